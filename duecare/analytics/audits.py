@@ -14,7 +14,7 @@ from duecare.functions.dates import days_between, instant_of, leading_day, local
 from duecare.functions.messages import DELIVERED, NAME_PARAMETER
 from duecare.operators.as_of import with_latest_record
 from duecare.operators.exclusions import coded_conditions
-from duecare.operators.relational import lookup
+from duecare.operators.relational import lookup, stacked
 from duecare.settings import RunSettings
 from duecare.sources.ledger import logged_on, was_sent
 from duecare.sources.report import is_live
@@ -25,12 +25,12 @@ def control_totals(matched: DataFrame, entries: DataFrame, report: DataFrame) ->
 
     ``matched`` has the due patients with their ``copies``, so the cohort need not be listed.
     """
-    stacked = (
-        matched.select(F.col("copies").alias("cohort_rows"))
-        .unionByName(entries.select(F.lit(1).alias("gateway_entries")), allowMissingColumns=True)
-        .unionByName(report.select(F.lit(1).alias("report_rows")), allowMissingColumns=True)
+    sizes = stacked(
+        matched.select(F.col("copies").alias("cohort_rows")),
+        entries.select(F.lit(1).alias("gateway_entries")),
+        report.select(F.lit(1).alias("report_rows")),
     )
-    return stacked.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns))
+    return sizes.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes.columns))
 
 
 def with_logged_flag(patients: DataFrame, entries: DataFrame, key: str = NAME_PARAMETER) -> DataFrame:
@@ -64,7 +64,7 @@ def ledger_against_gateway(ledger: DataFrame, entries: DataFrame) -> DataFrame:
         .distinct()
     )
     counts = (
-        recorded.unionByName(broadcast, allowMissingColumns=True)
+        stacked(recorded, broadcast)
         .where(F.col("name") != MISSING_TEXT)
         .groupBy(key)
         .agg(F.count("status").alias("ledger_sent"), F.count("broadcast_id").alias("gateway_sent"))
@@ -91,7 +91,7 @@ def ledger_against_report(ledger: DataFrame, sheet: DataFrame, template_id: str)
     )
     sides = ("ledger", "report")
     return (
-        recorded.unionByName(reported, allowMissingColumns=True)
+        stacked(recorded, reported)
         .where(F.col("run_day").isNotNull() & ~F.col("patient_id").isin("", MISSING_TEXT))
         .groupBy("run_day", "patient_id")
         .agg(
@@ -121,8 +121,7 @@ def triggers_against_ledger(
         .select(F.date_from_unix_date("day").alias("local_date"))
     )
     counts = (
-        calendar.unionByName(triggered, allowMissingColumns=True)
-        .unionByName(recorded.distinct().select("local_date", "status"), allowMissingColumns=True)
+        stacked(calendar, triggered, recorded.distinct().select("local_date", "status"))
         .groupBy("local_date")
         .agg(
             F.count_distinct("trigger_id").alias("trigger_count"),

@@ -14,6 +14,7 @@ from duecare.functions.schedule import BANDS, LONGEST_CADENCE_DAYS
 from duecare.functions.text import clean_city
 from duecare.operators import cohort, exclusions, staging
 from duecare.operators.readings import visit_date
+from duecare.operators.relational import stacked
 from duecare.settings import RunSettings
 
 _FUNNEL_STAGES = ("observed", "recent_visit", "estimated", "staged", "due", "selected")
@@ -31,7 +32,7 @@ def selection_progress(
         cohort.with_todays_matches(scheduled, conditions, ledger, settings)
         .withColumn("staged", F.col("trimester") > 0)
         .withColumn("due", F.col("staged") & F.col("due_rule").isNotNull())
-        .withColumn("selected", F.col("due") & (exclusions.cohort_copies() > 0))
+        .withColumn("selected", F.col("due") & (F.col("copies") > 0))
     )
 
 
@@ -44,7 +45,7 @@ def selection_funnel(
     estimated = selection_progress(observations, conditions, ledger, settings).select(
         F.lit(True).alias("estimated"), "staged", "due", "selected"
     )
-    totals = observed.unionByName(estimated, allowMissingColumns=True).agg(
+    totals = stacked(observed, estimated).agg(
         *(F.count_if(stage).alias(stage) for stage in _FUNNEL_STAGES)
     )
     steps = [

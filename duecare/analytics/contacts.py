@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecare.functions import phones
-from duecare.functions.json_text import member_text, member_texts
-from duecare.operators.estimates import with_every_contact
+from duecare.functions.json_text import member_text
+from duecare.operators.contacts import is_empty, per_name, per_telecom
 from duecare.operators.relational import computed_once, top_row
 from duecare.settings import DEFAULT_COUNTRY_CODE
 
@@ -15,7 +15,7 @@ from duecare.settings import DEFAULT_COUNTRY_CODE
 def directory(observations: DataFrame, country_code: str = DEFAULT_COUNTRY_CODE) -> DataFrame:
     """Every name and phone text seen together for an identifier, with the numbers to dial."""
     seen = (
-        with_every_contact(observations)
+        per_telecom(per_name(observations))
         .groupBy("identifier", "name", "telecom")
         .agg(
             F.count_distinct("observation_id").alias("observation_count"),
@@ -42,11 +42,10 @@ def shared_subscribers(
 
     A record repeats its telecoms on every observation, so they are grouped before being parsed.
     """
-    listed = (
-        observations.where(F.col("identifier").isNotNull() & ~_is_empty("names"))
+    listed = per_telecom(
+        observations.where(F.col("identifier").isNotNull() & ~is_empty("names"))
         .groupBy("identifier", "telecoms")
         .agg(F.max("last_updated").alias("last_seen"))
-        .withColumn("telecom", F.explode(member_texts("telecoms", "value")))
     )
     subscribers = [
         phones.subscriber_number(number, country_code)
@@ -75,11 +74,11 @@ def contact_quality(observations: DataFrame) -> DataFrame:
         "observation_id",
         "telecoms",
         (F.coalesce("identifier", F.lit("")) == "").alias("no_identifier"),
-        _is_empty("names").alias("no_name"),
+        is_empty("names").alias("no_name"),
     )
     latest = top_row(rows, ["source", "patient_id"], F.desc("last_updated"), F.desc("observation_id"))
     usable = F.exists("telecoms", lambda item: phones.is_usable(member_text(item, "value")))
-    flagged = computed_once(latest, no_telecom=_is_empty("telecoms"), usable=usable)
+    flagged = computed_once(latest, no_telecom=is_empty("telecoms"), usable=usable)
     flags = ("no_identifier", "no_name", "no_telecom", "usable")
     counts = flagged.groupBy("source").agg(
         F.count("*").alias("patients"), *(F.count_if(flag).alias(flag) for flag in flags)
@@ -90,7 +89,3 @@ def contact_quality(observations: DataFrame) -> DataFrame:
             "usable_rate": F.col("usable") / F.col("patients"),
         }
     )
-
-
-def _is_empty(elements: str) -> Column:
-    return F.coalesce(F.array_size(elements), F.lit(0)) == 0

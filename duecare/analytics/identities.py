@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecare.codes import FILLERS
-from duecare.functions.json_text import member_texts
 from duecare.operators.components import connected_components
-from duecare.operators.relational import lookup, match_keys
+from duecare.operators.contacts import per_match_key
+from duecare.operators.relational import lookup
 from duecare.sources.folders import materialize
 
 # A frequent-items sketch with n counters misjudges a key by less than 6 / n of all it was fed.
@@ -56,15 +56,15 @@ def linked_records(observations: DataFrame, fillers: Sequence[str] = FILLERS) ->
     records = materialize(
         observations.where(F.col("patient_id").isNotNull())
         .select(F.col("patient_id").alias("node"), "identifier", "telecoms")
-        .distinct()
-        .withColumn("telecoms", member_texts("telecoms", "value")),
+        .distinct(),
         "records",
     )
     key = ["key_kind", "key_value"]
-    holders = records.select(
-        F.col("node").alias("a"),
-        match_keys(identifier=F.array("identifier"), telecom=F.col("telecoms")),
-    ).where(~F.col("key_value").isin(list(fillers)))
+    holders = (
+        per_match_key(records)
+        .where(~F.col("key_value").isin(list(fillers)))
+        .select(*key, F.col("node").alias("a"))
+    )
     edges = lookup(holders, holders.groupBy(key).agg(F.min("a").alias("b")), key, "inner")
     clusters = connected_components(records.select("node").distinct(), edges)
     return clusters.withColumnRenamed("node", "patient_id")
@@ -83,9 +83,7 @@ def frequent_match_keys(
     rows, keys_per_row = observations.agg(F.count("*"), F.avg(keys_in_row)).first()
     counters = math.ceil(_SKETCH_ERROR_FACTOR * (keys_per_row or 1) / max_error)
 
-    keys = observations.select(
-        match_keys(identifier=F.array("identifier"), telecom=member_texts("telecoms", "value"))
-    ).select(F.concat_ws(":", "key_kind", "key_value").alias("item"))
+    keys = per_match_key(observations).select(F.concat_ws(":", "key_kind", "key_value").alias("item"))
     if counters > _MAX_SKETCH_COUNTERS:
         partial_counts = keys.withColumn("count", F.lit(1))
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from duecare.functions.dates import SECONDS_PER_DAY, days_between
 from duecare.functions.schedule import LONGEST_CADENCE_DAYS
 from duecare.operators.readings import visit_date
-from duecare.operators.relational import computed_once
+from duecare.operators.relational import computed_once, stacked
 from duecare.settings import RunSettings
 from duecare.sources.ledger import logged_on, names_a_patient, was_sent
 
@@ -60,7 +60,7 @@ def reminder_and_visit_events(
     seen = visits(observations, "patient_id", settings.today).select(
         "patient_id", F.col("visit_date").alias("day"), "visit_date", "district"
     )
-    return reminders.unionByName(seen, allowMissingColumns=True)
+    return stacked(reminders, seen)
 
 
 def patient_days(events: DataFrame, *facts: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecare.delivery.job import ReminderJob, Step
 from duecare.delivery.senders import Sender
+from duecare.operators.relational import stacked
 from duecare.settings import RunSettings
 
 
@@ -26,42 +27,31 @@ def restart_drill(
     sender: Sender,
     stops: Sequence[Step] = (Step.FIRST_NUMBERS, Step.LEDGER),
 ) -> DataFrame:
-    """Stop the day's first run after each of ``stops``, let it finish, and trigger it once more.
+    """Stop a new job's first run after each of ``stops``, let it finish, and trigger it once more.
 
     Returns per patient the sends made and the ledger and report rows added, all as stored. On a
     file system that is fit for the job, both row counts are 1.
     """
-    # A DataFrame lists its files when it is created, so these keep showing the earlier state.
-    ledger_before, report_before = job.ledger.read_day(settings.today), _run_rows(job)
+    start = partial(job.run, observations, conditions, settings, sender)
     for stop in stops:
         with suppress(_Stopped):
-            job.run(observations, conditions, settings, sender, partial(_stop_after, stop))
-    for _ in ("finish", "trigger again"):
-        job.run(observations, conditions, settings, sender)
-
-    outbox = job.outbox(settings).select("message_key", "identifier")
-    traces = {
-        "outbox_rows": outbox,
-        "attempts": outbox.join(job.attempts(settings).read(), "message_key").drop("status"),
-        "ledger_rows": job.ledger.read_day(settings.today).exceptAll(ledger_before),
-        "report_rows": _run_rows(job).exceptAll(report_before),
-    }
-    tagged = (rows.withColumn("trace", F.lit(name)) for name, rows in traces.items())
-    trace = F.col("trace")
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-        .groupBy("identifier")
-        .agg(
-            F.count_if(trace == "attempts").cast("int").alias("attempts"),
-            F.count_if(trace == "ledger_rows").alias("ledger_rows"),
-            F.count_if(trace == "report_rows").alias("report_rows"),
-            F.max("status").alias("ledger_status"),
-        )
+            start(after_step=partial(_stop_after, stop))
+    start()
+    start()
+
+    run = job.todays_runs(settings)[0]
+    sends = run.outbox().join(run.attempts().read(), "message_key", "left")
+    traces = stacked(
+        sends.select("identifier", "attempt"),
+        job.ledger.read_appended().select("identifier", "status"),
+        job.report.read_appended().select("identifier", "reported_at"),
+    )
+    return traces.groupBy("identifier").agg(
+        F.count("attempt").cast("int").alias("attempts"),
+        F.count("status").alias("ledger_rows"),
+        F.count("reported_at").alias("report_rows"),
+        F.max("status").alias("ledger_status"),
     )
-
-
-def _run_rows(job: ReminderJob) -> DataFrame:
-    return job.report.read().where(F.col("row_no").isNull()).select("identifier")
 
 
 def _stop_after(stop: Step, step: Step) -> None:

@@ -10,17 +10,19 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecare.delivery import outcomes
 from duecare.delivery.dispatch import AttemptLog
 from duecare.delivery.outbox import OUTBOX_SCHEMA, build_outbox, send_requests
 from duecare.delivery.senders import Sender
 from duecare.operators.cohort import selected_patients
-from duecare.operators.relational import same_keys
+from duecare.operators.relational import without_keys_of
 from duecare.settings import RunSettings
-from duecare.sources import folders
-from duecare.sources.ledger import StoredLedger
-from duecare.sources.report import StoredReport, typed_report
+from duecare.sources import folders, schemas
+from duecare.sources.ledger import logged_on
+from duecare.sources.report import report_month, typed_report
+from duecare.sources.stored import RunLog
 
 _LOG = logging.getLogger(__name__)
 _PATIENT_KEY = ("source", "patient_id", "identifier")
@@ -45,6 +47,42 @@ class RunResult:
     report_rows: DataFrame
 
 
+@dataclass(frozen=True)
+class LiveRun:
+    """What the job stores for one of a template's live runs of a day, which count from 0."""
+
+    spark: SparkSession
+    folder: str
+    settings: RunSettings
+    number: int
+
+    @property
+    def run_id(self) -> str:
+        """A name that is safe in a path, whatever the template is called."""
+        template = hashlib.sha256(self.settings.template_id.encode()).hexdigest()[:16]
+        return f"{self.settings.today}-{template}-{self.number}"
+
+    def path(self, table: str) -> str:
+        """The run's partition of ``outbox``, ``attempts`` or ``outcomes``."""
+        return f"{self.folder}/{table}/run_date={self.settings.today}/run_id={self.run_id}"
+
+    def has_started(self) -> bool:
+        """Whether the run's patients have been chosen."""
+        return folders.exists(self.spark, self.path("outbox"))
+
+    def outbox(self) -> DataFrame:
+        """The run's patients."""
+        return folders.read_or_empty(self.spark, self.path("outbox"), OUTBOX_SCHEMA)
+
+    def attempts(self) -> AttemptLog:
+        """The gateway's replies."""
+        return AttemptLog(self.spark, self.path("attempts"))
+
+    def outcomes(self) -> DataFrame:
+        """The run's patients with what became of their messages."""
+        return folders.read_or_empty(self.spark, self.path("outcomes"), outcomes.OUTCOME_SCHEMA)
+
+
 def _log_step(step: Step) -> None:
     _LOG.info(step.value)
 
@@ -61,8 +99,13 @@ class ReminderJob:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.ledger = StoredLedger(spark, f"{folder}/ledger")
-        self.report = StoredReport(spark, f"{folder}/report")
+        self.ledger = RunLog(spark, f"{folder}/ledger", schemas.SEND_LEDGER)
+        self.report = RunLog(spark, f"{folder}/report", schemas.REPORT_SHEET)
+
+    def take_over(self, ledger: DataFrame, report_sheet: DataFrame) -> None:
+        """Start from the rows of an earlier system. Does nothing once the job has its tables."""
+        self.ledger.start_from(ledger, F.trunc(logged_on(), "month"))
+        self.report.start_from(report_sheet, report_month())
 
     def run(
         self,
@@ -73,83 +116,67 @@ class ReminderJob:
         after_step: Callable[[Step], None] = _log_step,
     ) -> RunResult:
         """Remind everyone who is due and has not been handled today."""
-        ledger = self.ledger.read_day(settings.today)
-        cohort = selected_patients(observations, conditions, ledger, settings)
-        return self.deliver(cohort, settings, sender, after_step)
 
-    def deliver(
+        def select(ledger: DataFrame) -> DataFrame:
+            return selected_patients(observations, conditions, ledger, settings)
+
+        return self.run_selection(select, settings, sender, after_step)
+
+    def run_selection(
         self,
-        cohort: DataFrame,
+        select: Callable[[DataFrame], DataFrame],
         settings: RunSettings,
         sender: Sender | None = None,
         after_step: Callable[[Step], None] = _log_step,
     ) -> RunResult:
-        """Remind any cohort. If today has a stopped run, finish that one instead."""
+        """Remind any cohort, which ``select`` returns when given this month's ledger.
+
+        If today has a stopped run, that one is finished instead and nobody new is selected.
+        """
         if settings.testing:
-            dry = outcomes.dry_outcomes(build_outbox(cohort, settings), settings)
-            run_id = f"test-{uuid.uuid4().hex}"
-            self.report.append(outcomes.report_rows(dry, settings), settings.today, run_id)
-            return self._result(dry, settings, run_id)
+            return self._dry_run(select(self.ledger.read_month(settings.today)), settings)
         if sender is None:
             raise ValueError("a live run needs a sender")
 
-        number = self._finished_runs(settings)
-        run_id, outbox_path = _run_id(settings, number), self._path(settings, number, "outbox")
-        outbox = build_outbox(self._not_yet_handled(cohort, settings, number), settings)
-        folders.publish(outbox, outbox_path, unless_empty=True)
-        if folders.exists(self.spark, outbox_path):
+        *finished, run = self.todays_runs(settings)
+        if not run.has_started():
+            cohort = _not_handled_by(finished, select(self.ledger.read_month(settings.today)))
+            folders.publish(build_outbox(cohort, settings), run.path("outbox"), unless_empty=True)
+        if run.has_started():
             after_step(Step.OUTBOX)
-            self._send_and_record(settings, number, sender, after_step)
-        return self._result(self._outcomes(settings, number), settings, run_id)
-
-    def outbox(self, settings: RunSettings, number: int = 0) -> DataFrame:
-        """The stored outbox of one of today's live runs, which are numbered from 0."""
-        path = self._path(settings, number, "outbox")
-        return folders.read_or_empty(self.spark, path, OUTBOX_SCHEMA)
-
-    def attempts(self, settings: RunSettings, number: int = 0) -> AttemptLog:
-        """The stored replies of one of today's live runs."""
-        return AttemptLog(self.spark, self._path(settings, number, "attempts"))
+            self._send_and_record(run, sender, after_step)
+        return self._result(run.outcomes(), settings, run.run_id)
+
+    def todays_runs(self, settings: RunSettings) -> list[LiveRun]:
+        """Today's finished live runs, and last the one that was stopped or comes next."""
+        runs = [LiveRun(self.spark, self.folder, settings, 0)]
+        while self.report.has_run(settings.today, runs[-1].run_id):
+            runs.append(LiveRun(self.spark, self.folder, settings, len(runs)))
+        return runs
+
+    def _dry_run(self, cohort: DataFrame, settings: RunSettings) -> RunResult:
+        imagined = outcomes.dry_outcomes(build_outbox(cohort, settings), settings)
+        run_id = f"test-{uuid.uuid4().hex}"
+        self.report.append(outcomes.report_rows(imagined, settings), settings.today, run_id)
+        return self._result(imagined, settings, run_id)
 
     def _send_and_record(
-        self, settings: RunSettings, number: int, sender: Sender, after_step: Callable[[Step], None]
+        self, run: LiveRun, sender: Sender, after_step: Callable[[Step], None]
     ) -> None:
-        outbox, attempts = self.outbox(settings, number), self.attempts(settings, number)
+        settings, outbox, attempts = run.settings, run.outbox(), run.attempts()
         requests = send_requests(outbox, settings)
         attempts.send_first(requests, sender)
         after_step(Step.FIRST_NUMBERS)
         attempts.send_fallbacks(requests, sender)
         after_step(Step.SECOND_NUMBERS)
 
-        outcomes_path = self._path(settings, number, "outcomes")
-        folders.publish(outcomes.live_outcomes(outbox, attempts.read()), outcomes_path)
-        settled, run_id = self._outcomes(settings, number), _run_id(settings, number)
-        self.ledger.append(outcomes.ledger_rows(settled, settings), settings.today, run_id)
+        folders.publish(outcomes.live_outcomes(outbox, attempts.read()), run.path("outcomes"))
+        settled = run.outcomes()
+        self.ledger.append(outcomes.ledger_rows(settled, settings), settings.today, run.run_id)
         after_step(Step.LEDGER)
-        self.report.append(outcomes.report_rows(settled, settings), settings.today, run_id)
+        self.report.append(outcomes.report_rows(settled, settings), settings.today, run.run_id)
         after_step(Step.REPORT)
 
-    def _finished_runs(self, settings: RunSettings) -> int:
-        count = 0
-        while self.report.has_run(settings.today, _run_id(settings, count)):
-            count += 1
-        return count
-
-    def _not_yet_handled(self, cohort: DataFrame, settings: RunSettings, runs: int) -> DataFrame:
-        """The ledger can't recognise a patient who has no identifier and an untidy phone text."""
-        if not runs:
-            return cohort
-        paths = [self._path(settings, number, "outbox") for number in range(runs)]
-        earlier = self.spark.read.schema(OUTBOX_SCHEMA).parquet(*paths)
-        return cohort.join(earlier, same_keys(cohort, earlier, _PATIENT_KEY), "left_anti")
-
-    def _outcomes(self, settings: RunSettings, number: int) -> DataFrame:
-        path = self._path(settings, number, "outcomes")
-        return folders.read_or_empty(self.spark, path, outcomes.OUTCOME_SCHEMA)
-
-    def _path(self, settings: RunSettings, number: int, table: str) -> str:
-        return f"{self.folder}/{table}/run_date={settings.today}/run_id={_run_id(settings, number)}"
-
     def _result(self, settled: DataFrame, settings: RunSettings, run_id: str) -> RunResult:
         reported = typed_report(self.report.read_run(settings.today, run_id)).drop("row_no")
         handled = reported.count()
@@ -157,7 +184,10 @@ class ReminderJob:
         return RunResult(handled, settled, reported)
 
 
-def _run_id(settings: RunSettings, number: int) -> str:
-    """A name for a day's nth live run that is safe in a path, whatever the template is called."""
-    template = hashlib.sha256(settings.template_id.encode()).hexdigest()[:16]
-    return f"{settings.today}-{template}-{number}"
+def _not_handled_by(runs: list[LiveRun], cohort: DataFrame) -> DataFrame:
+    """The ledger can't recognise a patient who has no identifier and an untidy phone text."""
+    if not runs:
+        return cohort
+    reader = cohort.sparkSession.read.schema(OUTBOX_SCHEMA)
+    earlier = reader.parquet(*(run.path("outbox") for run in runs))
+    return without_keys_of(cohort, earlier, _PATIENT_KEY)

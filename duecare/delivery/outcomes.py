@@ -91,9 +91,10 @@ def report_rows(outcomes: DataFrame, settings: RunSettings) -> DataFrame:
         "reported_at": F.lit(settings.wall_clock.isoformat(sep=" ", timespec="seconds")),
         "mobile": F.col("last_mobile"),
         "status": F.coalesce(F.col("final_status").cast("string"), F.lit(messages.NOT_EXECUTED)),
-        "mode": F.lit(messages.TEST_MODE if settings.testing else None).cast("string"),
+        "mode": F.lit(messages.TEST_MODE if settings.testing else None),
     }
-    return outcomes.withColumns(cells).select(*REPORT_CELLS, "mode")
+    as_text = (F.col(name).cast("string") for name in (*REPORT_CELLS, "mode"))
+    return outcomes.withColumns(cells).select(*as_text)
 
 
 def _described(settled: DataFrame) -> DataFrame:

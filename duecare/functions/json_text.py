@@ -2,6 +2,10 @@
 
 A scalar reads as its text. A missing path, a JSON null, an object, an array and malformed JSON all
 read as null. FHIR forbids repeated member names, so those count as malformed too.
+
+Parsing JSON is the main cost of scanning health records, yet servers write nearly all of it in a
+few fixed layouts. Where a pattern proves that a text has such a layout, values are cut out of it,
+which is several times cheaper. Every other text goes to the parser, with the same result.
 """
 
 from __future__ import annotations
@@ -13,50 +17,56 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC_VALUE = r'("value"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Patterns for a JSON string without escapes, and for a JSON number.
+PLAIN_STRING = r'"[ !#-\[\]-\x{D7FF}]*"'
+NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+_UNQUOTED_MEMBER = rf'(\w"\s*:\s*)({NUMBER}|true|false)'
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "irregular",
+}
 
 
 def _enclosed(text: Column) -> Column:
     """Spark's parsers stop after the first value; inside brackets, trailing text is an error."""
-    return F.concat(F.lit('[{"v":'), text, F.lit("}]"))
+    return F.concat(F.lit('{"in":[{"it":'), text, F.lit("}]}"))
 
 
 def parse_document(text: Column) -> Column:
     """Parse once for any number of :func:`scalar_at` calls.
 
-    A numeric ``value`` is quoted first, so quantities and phone numbers keep their spelling.
+    Numbers and booleans are quoted first, so that they keep their spelling.
     """
-    return F.try_parse_json(_enclosed(F.regexp_replace(text, _NUMERIC_VALUE, '$1"$2"')))
-
-
-def variant_text(variant: Column, path: str = "$") -> Column:
-    """The text of a scalar inside a variant."""
-    # Only strings cast to binary. Of the rest, objects and arrays show by their first character.
-    return F.coalesce(
-        F.try_variant_get(variant, path, "binary").cast("string"),
-        F.regexp_substr(F.try_variant_get(variant, path, "string"), F.lit(r"^[^\[{].*")),
-    )
+    return F.try_parse_json(F.regexp_replace(_enclosed(text), _UNQUOTED_MEMBER, '$1"$2"'))
 
 
 def scalar_at(document: Column, path: str) -> Column:
     """The scalar at a path such as ``$`` or ``$.code.coding[0].code`` of a parsed document."""
-    return variant_text(document, "$[0].v" + path.removeprefix("$"))
+    # Objects and arrays would cast to string too, but only strings cast to binary.
+    enclosed_path = "$.in[0].it" + path.removeprefix("$")
+    return F.try_variant_get(document, enclosed_path, "binary").cast("string")
 
 
-def member_text(text: Column, member: str) -> Column:
-    """One top-level member of a small JSON object.
+def cut(text: Column, after: str, before: str = '"') -> Column:
+    """The part of a text between the last ``after`` and the next ``before``."""
+    return F.substring_index(F.substring_index(text, after, -1), before, 1)
 
-    Nearly all names, telecoms and codings are one or two plain strings with the wanted one last.
-    Those are cut out of the text, which is several times cheaper than parsing it.
-    """
-    other = rf'(?!"{member}"){_UNESCAPED_STRING}: ?{_UNESCAPED_STRING}, ?'
-    plain = rf'^\{{(?:{other})?"{member}": ?{_UNESCAPED_STRING}\}}\z'
-    last_string = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
-    return F.when(text.rlike(plain), last_string).otherwise(
-        scalar_at(parse_document(text), f"$.{member}")
-    )
+
+def last_string(text: Column) -> Column:
+    """The content of the last string in JSON text without escapes."""
+    return F.substring_index(F.substring_index(text, '"', -2), '"', 1)
+
+
+def member_text(text: Column, member: str) -> Column:
+    """One member of a name, telecom or coding: usually a string, with at most one on each side."""
+    other = rf'(?!"{member}")("\w+"): ?{PLAIN_STRING}'
+    usual = rf'^\{{(?:{other}, ?)?"{member}": ?{PLAIN_STRING}(?:, ?(?!\1){other})?\}}\z'
+    rest = F.substring_index(text, f'"{member}":', -1)
+    return F.when(
+        text.rlike(usual), F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
+    ).otherwise(scalar_at(parse_document(text), f"$.{member}"))
 
 
 def member_texts(elements: Column | str, member: str) -> Column:
@@ -64,16 +74,27 @@ def member_texts(elements: Column | str, member: str) -> Column:
     return F.transform(elements, lambda element: member_text(element, member))
 
 
-def parse_struct(text: Column, fields: str) -> Column:
-    """Parse an object with declared ``fields``; of a member written twice, the last counts."""
-    parsed = F.from_json(_enclosed(text), f"array<struct<v struct<{fields}>>>", _STANDARD_JSON)
-    return F.get(parsed, 0)["v"]
+def parse_struct(text: Column, fields: str, whole: bool = False) -> Column:
+    """Parse an object with declared ``fields``; of a member written twice, the last counts.
+
+    A member of another type than declared is null. With ``whole``, it makes the result null.
+    """
+    schema = f"`in` array<struct<it struct<{fields}>>>, irregular string"
+    parsed = F.from_json(_enclosed(text), schema, _STANDARD_JSON)
+    if whole:
+        parsed = F.get(F.filter(F.array(parsed), lambda result: result["irregular"].isNull()), 0)
+    return F.get(parsed["in"], 0)["it"]
+
+
+def variant_text(variant: Column) -> Column:
+    """The text of a variant that is a scalar."""
+    nested = F.schema_of_variant(variant).rlike("^(OBJECT|ARRAY)")
+    return F.when(~nested, variant.cast("string"))
 
 
 def may_mention(text: Column, values: Iterable[str]) -> Column:
     """A cheap test to run before parsing: false only if no scalar can equal one of ``values``.
 
-    The values must not hold quotes, slashes or control characters. Then a Unicode escape is the
-    only other way to spell them.
+    An escape could spell a value in another way, so any text with a backslash passes.
     """
-    return reduce(or_, (text.contains(value) for value in (*values, "\\u")))
+    return reduce(or_, (text.contains(value) for value in (*values, "\\")))

@@ -25,7 +25,7 @@ def clean_city(city: Column) -> Column:
 
 def without(text: Column, *placeholders: str) -> Column:
     """The text, or null if it is one of the placeholders."""
-    return F.when(~text.isin(*placeholders), text)
+    return F.when(~text.isin(list(placeholders)), text)
 
 
 def delimited_line(columns: Iterable[str]) -> Column:

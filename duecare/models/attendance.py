@@ -14,7 +14,7 @@ from duecare.functions.dates import week_number, weeks_between
 from duecare.functions.schedule import trimester_of
 from duecare.models.fitting import fit_probability, steps
 from duecare.operators.readings import typed_readings
-from duecare.operators.relational import lookup
+from duecare.operators.relational import lookup, stacked
 from duecare.settings import RunSettings
 from duecare.sources.folders import materialize
 
@@ -28,8 +28,8 @@ def reminder_histories(
     ledger: DataFrame, observations: DataFrame, settings: RunSettings
 ) -> DataFrame:
     """Each reminder with its attendance, and with what was known of the patient on that day."""
-    events = visits.reminder_and_visit_events(ledger, observations, settings).unionByName(
-        _conceptions(observations), allowMissingColumns=True
+    events = stacked(
+        visits.reminder_and_visit_events(ledger, observations, settings), _conceptions(observations)
     )
     days = visits.patient_days(events, "district", "week_zero")
 

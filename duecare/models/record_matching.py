@@ -24,7 +24,7 @@ from duecare.functions.json_text import member_texts
 from duecare.functions.phones import subscriber_number
 from duecare.operators.components import connected_components
 from duecare.operators.readings import typed_readings
-from duecare.operators.relational import computed_once, lookup
+from duecare.operators.relational import computed_once, lookup, stacked
 from duecare.settings import DEFAULT_COUNTRY_CODE
 from duecare.sources.folders import materialize
 
@@ -45,13 +45,17 @@ _AGREEMENTS = {
 _MISSPELT = 0.28
 _KINDS = (*_AGREEMENTS, "spelling")
 
+# A block is named by one fact of each of these two sorts.
+_HANDLES = ("spelling", "identifier")
+_LINKS = ("identifier", "phone", "period_date")
+
 _ACCENTED, _UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüý", "aaaaaaceeeeiiiinooooouuuuy"
 _WIDE_DIGITS = "０１２３４５６７８９"
 
 
 def scored_pairs(
     observations: DataFrame,
-    duplicates_per_record: float = 0.15,
+    duplicates_per_record: float = 0.1,
     fillers: Sequence[str] = FILLERS,
     country_code: str = DEFAULT_COUNTRY_CODE,
 ) -> DataFrame:
@@ -64,7 +68,8 @@ def scored_pairs(
     records = materialize(_records(sightings), "records")
     total = max(records.count(), 2)
 
-    evidence = _shared_facts(_candidate_pairs(sightings, records), _facts(sightings))
+    facts = materialize(_common_facts(sightings), "facts")
+    evidence = _shared_facts(_candidate_pairs(facts, records), facts)
     described = records.select("record", "source", "patient_id", "has")
     anchors = described.toDF("anchor", "other_source", "other_patient_id", "other_has")
     pairs = lookup(lookup(evidence, described, "record", "inner"), anchors, "anchor", "inner")
@@ -96,7 +101,7 @@ def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: st
     rows = observations.where(F.col("patient_id").isNotNull())
     state = ("source", "patient_id", "identifier", "names", "telecoms")
     dated = typed_readings(rows, [LMP_CODE]).select(*state, "date_value")
-    states = rows.select(*state).unionByName(dated, allowMissingColumns=True).distinct()
+    states = stacked(rows.select(*state), dated).distinct()
 
     identifiers = F.filter(F.array(F.trim("identifier")), lambda text: ~text.isin(list(fillers)))
     phone_texts = F.filter(member_texts("telecoms", "value"), lambda text: ~text.isin(list(fillers)))
@@ -113,6 +118,7 @@ def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: st
     }
     return parsed.select(
         F.unhex(F.md5(F.to_json(F.struct("source", "patient_id")))).alias("record"),
+        F.xxhash64(*states.columns).alias("sighting"),
         "source",
         "patient_id",
         *(_hashed(kind, values).alias(kind) for kind, values in facts.items()),
@@ -166,26 +172,34 @@ def _records(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _facts(sightings: DataFrame) -> DataFrame:
-    by_kind = sightings.select("record", F.posexplode(F.array(*_KINDS)).alias("kind", "facts"))
-    return by_kind.select("record", "kind", F.explode("facts").alias("fact")).distinct()
+def _common_facts(sightings: DataFrame) -> DataFrame:
+    """The facts of each sighting that another record has too, with their number of ``holders``.
+
+    Most facts belong to one record only. They can neither form a block nor count as shared.
+    """
+    by_kind = F.create_map(*(part for kind in _KINDS for part in (F.lit(kind), kind)))
+    facts = sightings.select("record", "sighting", F.explode(by_kind).alias("kind", "fact"))
+    facts = facts.withColumn("fact", F.explode("fact"))
+    holders = facts.groupBy("fact").agg(F.count_distinct("record").alias("holders"))
+    return lookup(facts, holders.where(F.col("holders") > 1), "fact", "inner")
 
 
-def _candidate_pairs(sightings: DataFrame, records: DataFrame) -> DataFrame:
-    members = (
-        lookup(sightings, records.select("record", "fullness"), "record", "inner")
-        .withColumn("link", F.explode(F.concat("identifier", "phone", "period_date")))
-        .withColumn("handle", F.explode(F.concat("identifier", "spelling")))
-        .select(F.xxhash64("link", "handle").alias("block"), "record", "fullness")
-        .distinct()
-    )
-    anchors = (
-        members.groupBy("block")
-        .agg(F.max(F.struct("fullness", "record"))["record"].alias("anchor"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+def _candidate_pairs(facts: DataFrame, records: DataFrame) -> DataFrame:
+    """Facts are combined within one sighting, whose size a single input row bounds."""
+
+    def of_kinds(kinds: Sequence[str], name: str) -> DataFrame:
+        chosen = facts.where(F.col("kind").isin(*kinds))
+        return chosen.select("record", "sighting", F.col("fact").alias(name))
+
+    blocks = (
+        of_kinds(_LINKS, "link")
+        .join(of_kinds(_HANDLES, "handle"), ["record", "sighting"])
+        .select(F.xxhash64("link", "handle").alias("block"), "record")
     )
-    pairs = lookup(members, anchors, "block", "inner").where(F.col("record") != F.col("anchor"))
-    return pairs.select("record", "anchor").distinct()
+    members = lookup(blocks, records.select("record", "fullness"), "record", "inner").distinct()
+    fullest = F.max(F.struct("fullness", "record"))["record"]
+    pairs = lookup(members, members.groupBy("block").agg(fullest.alias("anchor")), "block", "inner")
+    return pairs.where(F.col("record") != F.col("anchor")).select("record", "anchor").distinct()
 
 
 def _shared_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -193,15 +207,11 @@ def _shared_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
 
     The facts of the less full record are looked up among the anchor's, never the other way.
     """
-    holders = facts.groupBy("kind", "fact").count().where(F.col("count") > 1)
-    common = materialize(lookup(facts, holders, ["kind", "fact"], "inner"), "facts")
-    of_anchor = common.select(F.col("record").alias("anchor"), "fact")
-    shared = pairs.join(common, "record").join(of_anchor, ["anchor", "fact"], "left_semi")
+    per_record = facts.drop("sighting").distinct()
+    of_anchor = per_record.select(F.col("record").alias("anchor"), "fact")
+    shared = pairs.join(per_record, "record").join(of_anchor, ["anchor", "fact"], "left_semi")
     return shared.groupBy("record", "anchor").agg(
-        *(
-            F.min(F.when(F.col("kind") == place, F.col("count"))).alias(kind)
-            for place, kind in enumerate(_KINDS)
-        )
+        *(F.min(F.when(F.col("kind") == kind, F.col("holders"))).alias(kind) for kind in _KINDS)
     )
 
 

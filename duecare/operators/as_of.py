@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecare.operators.relational import stacked
+
 
 def with_latest_record(
     events: DataFrame, records: DataFrame, key: str, slice_seconds: int = 60
@@ -23,7 +25,7 @@ def with_latest_record(
         .agg(F.max("record").alias("record"))
         .select(key, time_slice, "at", "record")
     )
-    rows = asked.unionByName(known, allowMissingColumns=True)
+    rows = stacked(asked, known)
 
     summary = rows.groupBy(key, "slice").agg(F.max("record").alias("record"))
     handed_in = summary.withColumn("record", _greatest_before([key], F.col("slice")))
@@ -31,7 +33,7 @@ def with_latest_record(
     # The handed-in row has no instant and comes first; at one instant, records precede events.
     latest = _greatest_before([key, "slice"], F.col("at"), F.col("event").isNotNull())
     return (
-        rows.unionByName(handed_in.where(F.col("record").isNotNull()), allowMissingColumns=True)
+        stacked(rows, handed_in.where(F.col("record").isNotNull()))
         .withColumn("record", latest)
         .where(F.col("event").isNotNull())
         .select("event.*", "record")

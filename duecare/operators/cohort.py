@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duecare.codes import PREGNANCY_DAYS
 from duecare.functions.dates import utc_date
 from duecare.operators import estimates, exclusions, staging
+from duecare.operators.contacts import with_first_contact
 from duecare.operators.relational import repeat_rows
 from duecare.settings import DEFAULT_LEAD_DAYS, DEFAULT_LOOKBACK_WEEKS, RunSettings
 from duecare.sources.ledger import handled_on, logged_on
@@ -40,16 +41,14 @@ def matched_due_patients(
 ) -> DataFrame:
     """Every due patient with their matches, and the ``copies`` they have in the cohort."""
     due = staging.due_patients(observations, settings)
-    matched = with_todays_matches(due, conditions, ledger, settings)
-    return matched.withColumn("copies", exclusions.cohort_copies())
+    return with_todays_matches(due, conditions, ledger, settings)
 
 
 def due_cohort(
     observations: DataFrame, conditions: DataFrame, ledger: DataFrame, settings: RunSettings
 ) -> DataFrame:
-    """Today's cohort. See :func:`exclusions.cohort_copies` for when a patient is listed twice."""
-    matched = matched_due_patients(observations, conditions, ledger, settings)
-    return repeat_rows(matched.select(*COHORT_COLUMNS, "copies"), "copies")
+    """Today's cohort. See :func:`exclusions.with_matches` for when a patient is listed twice."""
+    return _listed(matched_due_patients(observations, conditions, ledger, settings))
 
 
 def selected_patients(
@@ -88,7 +87,7 @@ def campaign_cohorts(
 
     visited_after = F.date_sub(today, 7 * F.array_max(lookbacks))
     candidates = (
-        estimates.with_first_contact(estimates.datings(observations, visited_after, settings.strict))
+        with_first_contact(estimates.datings(observations, visited_after, settings.strict))
         .withColumns({"gestational_age": estimates.age_on(today), "lookbacks": lookbacks})
         .withColumn("lookback_weeks", F.explode_outer("lookbacks"))
         .where(estimates.last_usable_day(lookback) >= F.unix_date(today))
@@ -118,6 +117,18 @@ def replayed_cohorts(
     A day sees the health records stored by the time of day of ``settings.run_at``, so later rows
     never change it. It sees the whole of its own ledger, so what remains was never handled.
     """
+    matched = replayed_matches(observations, conditions, ledger, run_dates, settings)
+    return _listed(matched, "run_date")
+
+
+def replayed_matches(
+    observations: DataFrame,
+    conditions: DataFrame,
+    ledger: DataFrame,
+    run_dates: Collection[date],
+    settings: RunSettings,
+) -> DataFrame:
+    """:func:`matched_due_patients` as of each ``run_date``."""
     due = replayed_due_patients(observations, run_dates, settings)
     first, last = F.lit(min(run_dates)), F.lit(max(run_dates))
     known = conditions.where(exclusions.in_force_since(first) & _stored_by(max(run_dates), settings))
@@ -130,11 +141,10 @@ def replayed_cohorts(
     handled = ledger.where(
         (F.col("template") == settings.template_id) & logged_on().between(first, last)
     ).withColumns({"first_day": logged_on(), "last_day": logged_on()})
-    matched = exclusions.with_matches_per_run(
+    return exclusions.with_matches_per_run(
         due.withColumn("template_id", F.lit(settings.template_id)),
         exclusions.blockers(excluding, handled),
     )
-    return _listed(matched, "run_date")
 
 
 def replayed_due_patients(
@@ -157,7 +167,7 @@ def replayed_due_patients(
     day_numbers = ", ".join(str((day - date(1970, 1, 1)).days) for day in run_dates)
     run_date = F.col("run_date")
     candidates = (
-        estimates.with_first_contact(found.where(start <= end))
+        with_first_contact(found.where(start <= end))
         .withColumn("day_number", F.explode(F.sequence(start, end.cast("int"))))
         .where(f"day_number IN ({day_numbers})")
         .withColumn("run_date", F.date_from_unix_date("day_number"))
@@ -184,5 +194,4 @@ def _stored_by(run_date: date, settings: RunSettings) -> Column:
 
 
 def _listed(matched: DataFrame, *run_columns: str) -> DataFrame:
-    copies = exclusions.cohort_copies().alias("copies")
-    return repeat_rows(matched.select(*run_columns, *COHORT_COLUMNS, copies), "copies")
+    return repeat_rows(matched.select(*run_columns, *COHORT_COLUMNS, "copies"), "copies")

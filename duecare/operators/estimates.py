@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duecare.codes import DATING_CODES, LMP_CODE, PREGNANCY_DAYS
 from duecare.functions.dates import parse_date, weeks_between
-from duecare.functions.json_text import member_texts
 from duecare.functions.numbers import parse_rounded, parse_whole
+from duecare.operators.contacts import is_empty, per_name, per_telecom
 from duecare.operators.readings import is_top_level, origin, raw_readings, visit_date
 from duecare.operators.relational import computed_once
 from duecare.settings import RunSettings
@@ -34,11 +34,15 @@ def datings(observations: DataFrame, visited_after: Column, strict: bool = False
     the period date, or the recorded age on the visit date. That holds whichever day is asked
     about, so one pass can serve many run dates.
     """
+    if not strict:
+        # Padding is optional, so only the year compares as text; but that much reaches the scan.
+        year = F.lpad(F.year(visited_after).cast("string"), 4, "0")
+        observations = observations.where(F.col("last_visit_date") >= year)
     visited_on = _checked(visit_date(), F.col("last_visit_date"), "visit date", strict)
     recent = observations.withColumn("visit_date", visited_on).where(
         F.col("visit_date") > visited_after
     )
-    reachable = recent.where((F.array_size("names") > 0) & (F.array_size("telecoms") > 0))
+    reachable = recent.where(~is_empty("names") & ~is_empty("telecoms"))
     # An unknown active flag is good enough for a component, but not for a top-level value.
     active = (F.col("active") == "true") | (F.col("active").isNull() & ~is_top_level())
     readings = raw_readings(reachable, DATING_CODES).where(active)
@@ -74,33 +78,9 @@ def current_estimates(observations: DataFrame, settings: RunSettings) -> DataFra
     return usable.withColumn("gestational_age", age_on(today))
 
 
-def with_every_contact(rows: DataFrame) -> DataFrame:
-    """One row per ``name`` and ``telecom`` of a record; none if either list is empty."""
-    parsed = computed_once(
-        rows, name_texts=member_texts("names", "text"), phone_texts=member_texts("telecoms", "value")
-    )
-    return (
-        parsed.withColumn("name", F.explode("name_texts"))
-        .withColumn("telecom", F.explode("phone_texts"))
-        .drop("names", "telecoms", "name_texts", "phone_texts")
-    )
-
-
-def with_first_contact(rows: DataFrame) -> DataFrame:
-    """Only the smallest ``name`` and ``telecom`` of a record.
-
-    That pair wins every tie in staging, so the other pairs need not be produced at all.
-    """
-    first = {
-        "name": F.array_min(member_texts("names", "text")),
-        "telecom": F.array_min(member_texts("telecoms", "value")),
-    }
-    return rows.withColumns(first).drop("names", "telecoms")
-
-
 def gestational_estimates(observations: DataFrame, settings: RunSettings) -> DataFrame:
     """Every estimate of today, once per name and telecom. Repeats and versions stay."""
-    estimates = with_every_contact(current_estimates(observations, settings))
+    estimates = per_telecom(per_name(current_estimates(observations, settings)))
     return estimates.select("observation_id", origin().alias("origin"), *ESTIMATE_COLUMNS)
 
 

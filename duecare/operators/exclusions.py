@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from duecare.codes import PREGNANCY_DAYS
 from duecare.functions.dates import utc_date
-from duecare.functions.json_text import may_mention, member_texts
-from duecare.operators.relational import lookup
+from duecare.functions.json_text import may_mention, member_text
+from duecare.operators.contacts import per_telecom
+from duecare.operators.relational import computed_once, lookup, stacked
 from duecare.settings import RunSettings
 
 _MATCH_KEYS = ("identifier", "telecom")
@@ -23,19 +24,18 @@ _MATCH_KEYS = ("identifier", "telecom")
 
 def coded_conditions(conditions: DataFrame, codes: Sequence[str]) -> DataFrame:
     """One row per condition and coding with one of ``codes``; adds ``code`` and ``updated_on``."""
-    candidates = F.filter("codings", lambda coding: may_mention(coding, codes))
+    coding = F.col("coding")
+    candidates = conditions.withColumn("coding", F.explode("codings")).where(may_mention(coding, codes))
     return (
-        conditions.withColumn("code", F.explode(member_texts(candidates, "code")))
+        computed_once(candidates, code=member_text(coding, "code"))
         .where(F.col("code").isin(*codes))
         .withColumn("updated_on", utc_date(F.col("last_updated")))
-        .drop("codings")
     )
 
 
 def condition_contacts(conditions: DataFrame, codes: Sequence[str]) -> DataFrame:
     """:func:`coded_conditions`, once per ``telecom``. One without telecoms excludes nobody."""
-    coded = coded_conditions(conditions, codes)
-    return coded.withColumn("telecom", F.explode(member_texts("telecoms", "value")))
+    return per_telecom(coded_conditions(conditions, codes))
 
 
 def in_force_since(day: Column) -> Column:
@@ -65,16 +65,22 @@ def blockers(excluding: DataFrame, handled: DataFrame | None = None) -> DataFram
     if handled is None:
         return rows
     from_ledger = handled.withColumnRenamed("mobile_no", "telecom")
-    return rows.unionByName(from_ledger.withColumn("kind", F.lit("handled")), True)
+    return stacked(rows, from_ledger.withColumn("kind", F.lit("handled")))
 
 
 def with_matches(patients: DataFrame, todays_blockers: DataFrame) -> DataFrame:
-    """Add how many blockers of each kind match, as ``<kind>_by_identifier`` and ``_by_telecom``."""
+    """Add how many blockers of each kind match, as ``<kind>_by_identifier`` and ``_by_telecom``.
+
+    Also add ``copies``, how often the patient is in the cohort: once if nothing matches, and never
+    if a ledger row does. A condition without an identifier can't be tied to anyone. The
+    programme's rule lists the patient once for each such record on their phone, whatever other
+    conditions say.
+    """
     for key in _MATCH_KEYS:
         counts = {name: F.count_if(F.col("kind") == kind) for name, kind in _counters(key).items()}
         per_key = todays_blockers.groupBy(key).agg(*(c.alias(name) for name, c in counts.items()))
         patients = lookup(patients, per_key, key).fillna(0, list(counts))
-    return patients
+    return patients.withColumn("copies", _copies())
 
 
 def with_matches_per_run(patients: DataFrame, dated_blockers: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def with_matches_per_run(patients: DataFrame, dated_blockers: DataFrame) -> Data
         matched = lookup(patients, per_key, key).withColumn("spans", F.filter("spans", _holds))
         counts = {name: _span_total(kind) for name, kind in _counters(key).items()}
         patients = matched.withColumns(counts).drop("spans")
-    return patients
+    return patients.withColumn("copies", _copies())
 
 
 def matches_nothing() -> Column:
@@ -103,13 +109,7 @@ def matches_nothing() -> Column:
     return sum(F.col(name) for key in _MATCH_KEYS for name in _counters(key)) == 0
 
 
-def cohort_copies() -> Column:
-    """How often a matched patient appears in the cohort.
-
-    A condition without an identifier can't be tied to anyone. The programme's rule lists the
-    patient once for each such record on their phone, whatever other conditions say. Anyone else
-    appears once if nothing matches. A ledger match always removes the patient.
-    """
+def _copies() -> Column:
     handled = F.col("handled_by_identifier") + F.col("handled_by_telecom") > 0
     return F.when(matches_nothing(), 1).when(handled, 0).otherwise(F.col("unlinked_by_telecom"))
 

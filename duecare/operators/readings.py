@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from duecare.codes import DATING_CODES, LMP_CODE, LOINC
 from duecare.functions.dates import parse_date
-from duecare.functions.json_text import may_mention, parse_document, scalar_at
+from duecare.functions.json_text import (
+    NUMBER,
+    PLAIN_STRING,
+    cut,
+    last_string,
+    may_mention,
+    parse_document,
+    scalar_at,
+)
 from duecare.functions.numbers import is_decimal, is_whole, parse_amount
 from duecare.operators.relational import computed_once
 
@@ -19,6 +27,14 @@ TOP_LEVEL_POSITION = 0
 
 _VALUE_COLUMNS = ("components", "value_x", "code", "code_system")
 
+# The layouts in which servers write nearly every value and component.
+_QUANTITY = rf'\{{"value":{NUMBER},"unit":{PLAIN_STRING}\}}'
+_USUAL_VALUE = rf"^(?:{_QUANTITY}|{PLAIN_STRING})\z"
+_USUAL_COMPONENT = (
+    rf'^\{{"code":\{{"coding":\[\{{"system":{PLAIN_STRING},"code":{PLAIN_STRING}\}}\]\}},'
+    rf'"value(?:Quantity":{_QUANTITY}|DateTime":{PLAIN_STRING}|Integer":{NUMBER})\}}\z'
+)
+
 
 def visit_date() -> Column:
     """An observation's visit date, or null if it is unreadable."""
@@ -119,16 +135,28 @@ def _slots(observations: DataFrame) -> DataFrame:
 
 
 def _read_slots(slots: DataFrame) -> DataFrame:
-    document = F.col("document")
-
-    def either(top_level: Column, component_path: str) -> Column:
-        return F.when(is_top_level(), top_level).otherwise(scalar_at(document, component_path))
-
-    parsed = slots.withColumnsRenamed({"code": "own_code", "code_system": "own_system"})
+    top, text, usual, document = is_top_level(), F.col("json"), F.col("usual"), F.col("document")
+    is_usual = F.when(top, text.rlike(_USUAL_VALUE)).otherwise(text.rlike(_USUAL_COMPONENT))
+
+    def coded(own: str, member: str) -> Column:
+        parsed = scalar_at(document, f"$.code.coding[0].{member}")
+        return F.when(top, F.col(own)).when(usual, cut(text, f'"{member}":"')).otherwise(parsed)
+
+    def value(if_usual: Column, top_level_path: str, component_path: str) -> Column:
+        at_top_level = F.when(usual, if_usual).when(top, scalar_at(document, top_level_path))
+        return at_top_level.otherwise(scalar_at(document, component_path))
+
+    # The usual layouts differ in how they end.
+    has_date = text.endswith(F.when(top, '"').otherwise('"}'))
+    has_quantity = text.endswith(F.when(top, "}").otherwise("}}"))
+    usual_date = F.when(has_date, last_string(text))
+    usual_number = F.when(has_quantity, cut(text, '"value":', ","))
     return computed_once(
-        parsed.withColumn("document", parse_document(F.col("json"))),
-        code_system=either(F.col("own_system"), "$.code.coding[0].system"),
-        code=either(F.col("own_code"), "$.code.coding[0].code"),
-        date_text=either(scalar_at(document, "$"), "$.valueDateTime"),
-        number_text=either(scalar_at(document, "$.value"), "$.valueQuantity.value"),
-    ).drop("json", "document", "own_code", "own_system")
+        slots.withColumnsRenamed({"code": "own_code", "code_system": "own_system"})
+        .withColumn("usual", is_usual)
+        .withColumn("document", F.when(~usual, parse_document(text))),
+        code_system=coded("own_system", "system"),
+        code=coded("own_code", "code"),
+        date_text=value(usual_date, "$", "$.valueDateTime"),
+        number_text=value(usual_number, "$.value", "$.valueQuantity.value"),
+    ).drop("json", "usual", "document", "own_code", "own_system")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +31,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return _unpartitioned(rows.join(_unpartitioned(per_key), on, how))
 
 
-def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """An equi-join condition under which null equals null."""
-    return [left[key].eqNullSafe(right[key]) for key in keys]
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the others'. Null equals null."""
+    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys]
+    return rows.join(taken, same_key, "left_anti")
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -57,22 +65,6 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = 65_536) -> DataFrame:
     )
 
 
-def match_keys(**values_by_kind: Column) -> Column:
-    """A generator of ``key_kind`` and ``key_value`` from one array of texts per kind.
-
-    A row holds each key once, and null is no key.
-    """
-    tagged = (_tagged(kind, values) for kind, values in values_by_kind.items())
-    return F.inline(F.concat(*tagged))
-
-
 def _unpartitioned(rows: DataFrame) -> DataFrame:
     """The same partitions, but the planner no longer knows which key they are split by."""
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
-
-
-def _tagged(kind: str, values: Column) -> Column:
-    return F.transform(
-        F.array_except(F.coalesce(values, F.array()), F.array(F.lit(None).cast("string"))),
-        lambda value: F.struct(F.lit(kind).alias("key_kind"), value.alias("key_value")),
-    )

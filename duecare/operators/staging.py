@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from duecare.functions.dates import date_text_rank
 from duecare.functions.schedule import cadence_weeks, days_to_visit, due_rule, trimester_of
-from duecare.operators.estimates import ESTIMATE_COLUMNS, current_estimates, with_first_contact
+from duecare.operators.contacts import with_first_contact
+from duecare.operators.estimates import ESTIMATE_COLUMNS, current_estimates
 from duecare.operators.relational import computed_once, top_row
 from duecare.settings import RunSettings
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecare.analytics import caseload
+from duecare.analytics import blind_spots, caseload
 from duecare.functions.schedule import LONGEST_CADENCE_DAYS
 from duecare.operators import cohort, estimates, exclusions, staging
 from duecare.plans.defaults import EXTRACT_RUN, output_folder
@@ -85,11 +85,7 @@ def cohort_backfill(
 
     By default the days are the longest cadence up to today. A day stored earlier is replaced.
     """
-    last_day = last_day or settings.today
-    first_day = first_day or last_day - timedelta(days=LONGEST_CADENCE_DAYS - 1)
-    if first_day > last_day:
-        raise ValueError(f"the first day {first_day} is after the last day {last_day}")
-    days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    days = _run_dates(first_day, last_day or settings.today)
     table = DailyTable(spark, output_folder(spark, out_dir, "backfill"), cohort.DATED_COHORT_SCHEMA)
     inputs = read_cohort_inputs(spark, data_dir)
     table.replace_days(cohort.replayed_cohorts(*inputs, days, settings), days)
@@ -149,3 +145,30 @@ def overdue_patients(
     """Pregnant patients who have gone longer than their cadence without a visit."""
     tables = read_tables(spark, data_dir, "observations", "conditions")
     return caseload.overdue_for_a_visit(*tables, settings)
+
+
+def shadowed_patients(
+    spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
+) -> DataFrame:
+    """Patients due today who are passed over because another record wins their identifier."""
+    return blind_spots.hidden_by_identifier(*read_cohort_inputs(spark, data_dir), settings)
+
+
+def late_record_misses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = EXTRACT_RUN,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Reminders that were missed on past days only because a visit was stored too late."""
+    days = _run_dates(first_day, last_day or settings.today)
+    inputs = read_cohort_inputs(spark, data_dir)
+    return blind_spots.missed_through_late_records(*inputs, days, settings)
+
+
+def _run_dates(first_day: date | None, last_day: date) -> list[date]:
+    first_day = first_day or last_day - timedelta(days=LONGEST_CADENCE_DAYS - 1)
+    if first_day > last_day:
+        raise ValueError(f"the first day {first_day} is after the last day {last_day}")
+    return [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]

@@ -7,6 +7,9 @@ from duecare.plans.shared_sql import TEMPLATE, TODAY
 
 _COHORT = """source, patient_id, identifier, name, telecom, district, city, last_mens_date,
     gestational_age, trimester, last_visit_date, next_visit_date"""
+_BEST_FIRST = """gestational_age DESC NULLS LAST, last_mens_date DESC, last_visit_date DESC,
+    telecom, name, patient_id, source, district, city"""
+_LAST_FOUR_WEEKS = f"SELECT {TODAY} - n::INT AS run_date FROM range(28) days(n)"
 
 
 def _due_rule(today: str, lead_days: str) -> str:
@@ -15,7 +18,7 @@ def _due_rule(today: str, lead_days: str) -> str:
          WHEN day_diff < 0 AND dayofweek({today}) + 2 = trimester + {lead_days} THEN 'weekday' END"""
 
 
-def selection_steps(runs: str) -> str:
+def selection_steps(runs: str, stored_at: str = "last_updated") -> str:
     """A WITH clause holding every step of the selection, done separately for each row of ``runs``.
 
     A run has ``run_date``, ``template_id``, ``lookback_weeks``, ``lead_days`` and ``stored_by``,
@@ -39,7 +42,7 @@ aged AS (
            END AS gestational_age
     FROM datings JOIN runs ON run_date - visit_date < 7 * lookback_weeks
     WHERE (code <> {sql.LMP_CODE} OR run_date - lmp < 287)
-      AND coalesce(epoch_us(last_updated) <= stored_by, true)
+      AND coalesce(epoch_us({stored_at}) <= stored_by, true)
 ),
 estimates AS (
     SELECT *, {sql.json_scalar("name_item", "$.text")} AS name,
@@ -52,9 +55,7 @@ stages AS (
     SELECT *, [4, 2, 1][trimester]::BIGINT AS week_range
     FROM estimates
     QUALIFY trimester > 0 AND 1 = row_number() OVER (
-        PARTITION BY run_date, template_id, identifier
-        ORDER BY gestational_age DESC NULLS LAST, last_mens_date DESC, last_visit_date DESC,
-                 telecom, name, patient_id, source, district, city)
+        PARTITION BY run_date, template_id, identifier ORDER BY {_BEST_FIRST})
 ),
 due AS (
     SELECT *, run_date + lead_days AS next_visit_date, {_due_rule("run_date", "lead_days")} AS due_rule
@@ -100,13 +101,17 @@ def _one_run(lookback_weeks: int) -> str:
     )
 
 
-def replayed_cohorts(run_dates: str) -> str:
+def _past_runs(run_dates: str) -> str:
+    return f"""
+    SELECT run_date, {TEMPLATE} AS template_id, 1 AS lookback_weeks, 1 AS lead_days,
+           epoch_us(run_date + INTERVAL 1 HOUR) AS stored_by
+    FROM ({run_dates})"""
+
+
+def replayed_cohorts(run_dates: str, stored_at: str = "last_updated") -> str:
     """The cohort of every ``run_date`` of a query, from the records stored by 01:00 UTC."""
-    runs = f"""
-        SELECT run_date, {TEMPLATE} AS template_id, 1 AS lookback_weeks, 1 AS lead_days,
-               epoch_us(run_date + INTERVAL 1 HOUR) AS stored_by
-        FROM ({run_dates})"""
-    return f"{selection_steps(runs)} SELECT run_date, {_COHORT} FROM cohort"
+    steps = selection_steps(_past_runs(run_dates), stored_at)
+    return f"{steps} SELECT run_date, {_COHORT} FROM cohort"
 
 
 _TODAY_STEPS = _one_run(lookback_weeks=1)
@@ -150,7 +155,7 @@ ALL_CAMPAIGNS_COHORT_SQL = f"""{selection_steps(_CAMPAIGN_RUNS)}
 SELECT template_id, channel_id, {_COHORT} FROM cohort
 """
 
-COHORT_BACKFILL_SQL = replayed_cohorts(f"SELECT {TODAY} - n::INT AS run_date FROM range(28) days(n)")
+COHORT_BACKFILL_SQL = replayed_cohorts(_LAST_FOUR_WEEKS)
 
 VISIT_ESTIMATE_MAXIMA_SQL = f"""{_TODAY_STEPS}
 SELECT source, patient_id, identifier, name, district, city, telecom, last_visit_date,
@@ -221,3 +226,28 @@ WHERE days_overdue > 0
   AND NOT EXISTS (SELECT 1 FROM excluding e WHERE e.identifier = s.identifier)
   AND NOT EXISTS (SELECT 1 FROM excluding e WHERE e.telecom = s.telecom)
 """
+
+SHADOWED_PATIENTS_SQL = f"""{_TODAY_STEPS},
+records AS (
+    SELECT *, rank() OVER (PARTITION BY identifier ORDER BY {_BEST_FIRST}) AS place,
+           [4, 2, 1][trimester] AS week_range, run_date + 1 AS next_visit_date,
+           if(last_mens_date = '', -1, run_date - lmp + 1) AS day_diff,
+           if(identifier IN {sql.FILLERS}, NULL, identifier) AS real_identifier
+    FROM estimates
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY identifier, source, patient_id ORDER BY {_BEST_FIRST})
+)
+SELECT {_COHORT}, if(real_identifier IS NULL, 'no_identifier', 'shared_identifier') AS cause
+FROM records r
+WHERE place > 1 AND trimester > 0 AND {_due_rule("run_date", "1")} IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM (SELECT identifier, telecom FROM excluding UNION {SENT_IDENTIFIERS_TODAY_SQL}) b
+    WHERE b.identifier = r.real_identifier OR b.telecom = r.telecom)
+"""
+
+_STORED_BY_MIDNIGHT = "least(make_timestamp(epoch_us(last_updated)), visit_date + INTERVAL 17 HOUR)"
+
+LATE_RECORD_MISSES_SQL = f"""
+SELECT DISTINCT prompt.* FROM ({replayed_cohorts(_LAST_FOUR_WEEKS, _STORED_BY_MIDNIGHT)}) prompt
+ANTI JOIN ({selection_steps(_past_runs(_LAST_FOUR_WEEKS))} SELECT * FROM due) seen
+  ON prompt.run_date = seen.run_date AND prompt.identifier IS NOT DISTINCT FROM seen.identifier
+"""

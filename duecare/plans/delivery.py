@@ -20,7 +20,8 @@ from duecare.operators import cohort
 from duecare.plans.defaults import EXTRACT_RUN, LIVE_EXTRACT_RUN, output_folder
 from duecare.settings import RunSettings
 from duecare.sources.folders import materialize
-from duecare.sources.tables import read_cohort_inputs, read_table, read_tables
+from duecare.sources.ledger import logged_on
+from duecare.sources.tables import read_cohort_inputs, read_tables
 
 
 def message_outbox(
@@ -100,7 +101,7 @@ def ledger_append(
     """Run the daily job and return the whole stored ledger."""
     job = open_job(spark, data_dir, out_dir)
     job.run(*_health_records(spark, data_dir), settings, sender)
-    return job.ledger.read()
+    return job.ledger.read().withColumn("local_date", logged_on())
 
 
 def report_append(
@@ -140,8 +141,7 @@ def reminder_run_restart(
 def open_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> ReminderJob:
     """The job under ``out_dir``. On first use it takes over the data folder's ledger and report."""
     job = ReminderJob(spark, output_folder(spark, out_dir, "job"))
-    job.ledger.start_from(read_table(spark, data_dir, "send_ledger"))
-    job.report.start_from(read_table(spark, data_dir, "report_sheet"))
+    job.take_over(*read_tables(spark, data_dir, "send_ledger", "report_sheet"))
     return job
 
 

@@ -123,8 +123,7 @@ FROM observations
 IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE holders AS MATERIALIZED (
     SELECT DISTINCT * FROM ({MATCH_KEYS_SQL})
-    WHERE patient_id IS NOT NULL
-      AND key_value NOT IN ('', '0', '-', 'none', '0000000000', '0800000000000')
+    WHERE patient_id IS NOT NULL AND key_value NOT IN {sql.FILLERS}
 ),
 reached(origin, patient_id) AS (
     SELECT DISTINCT patient_id, patient_id FROM observations WHERE patient_id IS NOT NULL

@@ -12,6 +12,7 @@ LOINC = "'http://loinc.org'"
 LMP_CODE = "'8665-2'"
 AGE_CODES = "('11885-1', '11888-5')"
 EXCLUDING_CODES = "('234234234', '86569001')"
+FILLERS = "('', '0', '-', 'none', '0000000000', '0800000000000')"
 DECIMAL = r"'-?[0-9]+(\.[0-9]+)?'"
 
 _SPACE = r"[ \t\n\r\f\v]*"

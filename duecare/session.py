@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs. None of them changes a result."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column costs more than planning the query.
+    # Recording the Python call site of every column slows down the building of a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SPLITS_PER_CORE = 4
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,3 +25,24 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """
     builder = SparkSession.builder.appName("duecare").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has left open, and return their names."""
+    names = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in names:
+        spark.conf.set(name, conf[name])
+    return names
+
+
+def split_scans_finely(spark: SparkSession) -> None:
+    """Give each core several splits of a small table, where Spark would give it one.
+
+    Records lie in order of arrival, and most jobs work mainly on the recent ones. With one split
+    per core, the last split would be left working alone. Large tables are split as usual.
+    """
+    splits = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    set_if_unset(
+        spark,
+        {"spark.sql.files.minPartitionNum": str(splits), "spark.sql.files.openCostInBytes": "512k"},
+    )

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from duecare.functions.dates import parse_date, utc_date
+from duecare.functions.dates import utc_date
 from duecare.functions.json_text import member_text
+from duecare.operators.contacts import is_empty
+from duecare.operators.readings import visit_date
 from duecare.sources import schemas
 from duecare.sources.stored import SnapshotTable
 
@@ -37,6 +40,8 @@ CONDITION_EXPORT_NAMES = {
     "last_updated": "Condition's Meta LastUpdated",
 }
 
+_QUARANTINE = "quarantine"
+
 
 class ObservationLoad(NamedTuple):
     """Both halves of a load as read back. Together they are exactly the export."""
@@ -65,31 +70,39 @@ def read_export(
 def load_observations(spark: SparkSession, export_path: str, table_path: str) -> ObservationLoad:
     """Load an observation export, setting aside the rows without a readable visit date.
 
-    One pass over the export writes both halves, as the partitions ``area=loaded`` and
-    ``area=quarantine``. Nothing is shuffled.
+    One pass over the export writes both halves, and nothing is shuffled. The table is partitioned
+    by ``visit_month``, and the quarantine is the partition without one.
     """
     export = read_export(spark, export_path, schemas.OBSERVATIONS, OBSERVATION_EXPORT_NAMES)
-    text = F.col("last_visit_date")
-    reason = F.when(text.isNull(), "missing_visit_date").when(
-        F.col("visit_date").isNull(), "unreadable_visit_date"
+    month = F.trunc("visit_date", "month").cast("string")
+    reason = F.when(F.col("last_visit_date").isNull(), "missing_visit_date").when(
+        month.isNull(), "unreadable_visit_date"
     )
-    checked = export.withColumn("visit_date", parse_date(text)).withColumns(
-        {"reason": reason, "area": F.when(reason.isNull(), "loaded").otherwise("quarantine")}
+    checked = export.withColumn("visit_date", visit_date()).withColumns(
+        {"reason": reason, "visit_month": F.coalesce(month, F.lit(_QUARANTINE))}
     )
-    stored = SnapshotTable(spark, table_path).replace(checked, partition_by=["area"])
+    stored = SnapshotTable(spark, table_path).replace(checked, partition_by=["visit_month"])
+    set_aside = F.col("visit_month") == _QUARANTINE
     return ObservationLoad(
-        loaded=stored.where(F.col("area") == "loaded").drop("area", "reason"),
-        quarantine=stored.where(F.col("area") == "quarantine").drop("area", "visit_date"),
+        loaded=stored.where(~set_aside).drop("visit_month", "reason"),
+        quarantine=stored.where(set_aside).drop("visit_month", "visit_date"),
     )
 
 
+def read_visits_after(spark: SparkSession, table_path: str, day: date) -> DataFrame:
+    """The loaded observations of visits after a day. Earlier months are not opened at all."""
+    month = F.col("visit_month").try_cast("date")
+    recent = (month >= F.lit(day.replace(day=1))) & (F.col("visit_date") > F.lit(day))
+    return SnapshotTable(spark, table_path).read().where(recent).drop("visit_month", "reason")
+
+
 def load_conditions(spark: SparkSession, export_path: str, table_path: str) -> DataFrame:
     """Load a condition export, naming what would keep each row from excluding its patient."""
     export = read_export(spark, export_path, schemas.CONDITIONS, CONDITION_EXPORT_NAMES)
     has_code = F.exists("codings", lambda coding: member_text(coding, "code").isNotNull())
     problem = (
         F.when(~has_code.eqNullSafe(True), "no_code")
-        .when(F.coalesce(F.array_size("telecoms"), F.lit(0)) == 0, "no_telecom")
+        .when(is_empty("telecoms"), "no_telecom")
         .when(F.col("identifier").isNull(), "no_identifier")
     )
     checked = export.withColumns(

@@ -13,12 +13,7 @@ from duecare.functions.messages import NAME_PARAMETER, VISIT_PARAMETER
 
 _HTTP_OK = 200
 
-# Entries stay JSON text at first, so that one of an odd shape doesn't cost the whole response.
-_BODY = "data array<string>"
-_ENTRY = """
-    id string, send_at string, message_template struct<id string>,
-    contact_extra map<string, variant>
-"""
+_ENTRY = "id string, send_at string, message_template struct<id string>, contact_extra map<string, {}>"
 
 
 def log_entries(responses: DataFrame) -> DataFrame:
@@ -27,19 +22,24 @@ def log_entries(responses: DataFrame) -> DataFrame:
     Failed and malformed responses give no rows. Responses overlap, and their repeats stay.
     ``send_day`` is the day as the gateway wrote it; no time zone is converted.
     """
-    listed = responses.where(F.col("http_status") == _HTTP_OK).select(
-        "response_id", F.posexplode(parse_struct(F.col("body"), _BODY)["data"])
+    body, declared = F.col("body"), F.col("declared")
+    schema = f"data array<struct<{_ENTRY.format('string')}>>"
+    # Read as declared, a nested parameter would pass for text.
+    regular = declared.isNotNull() & ~F.exists(declared["data"], _may_nest).eqNullSafe(True)
+    entries = F.when(regular, declared["data"]).otherwise(_entry_by_entry(body))
+    listed = (
+        responses.where(F.col("http_status") == _HTTP_OK)
+        .withColumn("declared", parse_struct(body, schema, whole=True))
+        .select("response_id", F.posexplode(entries).alias("place", "entry"))
+        .withColumn("contact_extra", _last_of_each_key(F.col("entry.contact_extra")))
     )
-    parsed = listed.select(
-        "response_id", "pos", F.inline(F.array(parse_struct(F.col("col"), _ENTRY)))
-    ).withColumn("contact_extra", _parameter_texts(F.col("contact_extra")))
-    return parsed.select(
+    return listed.select(
         "response_id",
-        (F.col("pos") + 1).alias("position"),
-        F.col("id").alias("broadcast_id"),
-        "send_at",
-        leading_day(F.col("send_at")).alias("send_day"),
-        F.col("message_template.id").alias("template_id"),
+        (F.col("place") + 1).alias("position"),
+        F.col("entry.id").alias("broadcast_id"),
+        "entry.send_at",
+        leading_day(F.col("entry.send_at")).alias("send_day"),
+        F.col("entry.message_template.id").alias("template_id"),
         F.col("contact_extra")[NAME_PARAMETER].alias("customer_name"),
         F.col("contact_extra")[VISIT_PARAMETER].alias("next_visit_date"),
         "contact_extra",
@@ -59,11 +59,29 @@ def entry_parameters(entries: DataFrame) -> DataFrame:
     return entries.select("response_id", "position", parameter)
 
 
-def _parameter_texts(extra: Column) -> Column:
-    """A map of scalar texts. The parser keeps a key that is written twice; the last one counts."""
-    keys, values = F.reverse(F.map_keys(extra)), F.reverse(F.map_values(extra))
-    distinct_keys = F.array_distinct(keys)
-    chosen = F.transform(
-        distinct_keys, lambda key: F.get(values, F.array_position(keys, key).cast("int") - 1)
-    )
-    return F.map_from_arrays(distinct_keys, F.transform(chosen, lambda value: variant_text(value)))
+def _may_nest(entry: Column) -> Column:
+    values = F.map_values(entry["contact_extra"])
+    return F.exists(values, lambda value: value.startswith("{") | value.startswith("["))
+
+
+def _entry_by_entry(body: Column) -> Column:
+    """The slower way for an irregular body, in which an odd entry costs no more than itself."""
+
+    def with_scalar_parameters(entry: Column) -> Column:
+        texts = F.transform_values(entry["contact_extra"], lambda _, value: variant_text(value))
+        return entry.withField("contact_extra", texts)
+
+    texts = parse_struct(body, "data array<string>", whole=True)["data"]
+    entries = F.transform(texts, lambda text: parse_struct(text, _ENTRY.format("variant")))
+    return F.transform(entries, with_scalar_parameters)
+
+
+def _last_of_each_key(extra: Column) -> Column:
+    """Spark's parser keeps both values of a key that is written twice."""
+    keys = F.map_keys(extra)
+
+    def is_last(pair: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), pair["key"])
+
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, F.map_from_entries(F.filter(F.map_entries(extra), is_last))).otherwise(extra)

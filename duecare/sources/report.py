@@ -1,17 +1,17 @@
-"""The programme report: one row per handled patient, for staff to read and pivot."""
+"""The programme report: one row per handled patient, for staff to read and pivot.
 
-from __future__ import annotations
+It is stored with all cells as text, so that what staff typed by hand survives. Only the rows that
+came from their sheet have a ``row_no``.
+"""
 
-from dataclasses import dataclass
-from datetime import date
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecare.functions.dates import leading_day
 from duecare.functions.messages import TEST_MODE, status_label
 from duecare.functions.numbers import parse_integer
-from duecare.sources import folders, schemas
 
 # The report's cells up to the status, from left to right.
 REPORT_CELLS = (
@@ -61,42 +61,3 @@ def export_csv(report: DataFrame, path: str) -> None:
     report.write.options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
-
-
-@dataclass(frozen=True)
-class StoredReport:
-    """A Parquet table partitioned by month, and within it by the run that wrote the rows.
-
-    Cells stay text, so that what staff typed by hand survives; :func:`typed_report` types them.
-    Only rows that came from the sheet have a ``row_no``.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def start_from(self, sheet: DataFrame) -> None:
-        """Create the table from the existing sheet. Does nothing if the table exists."""
-        rows = sheet.withColumns({"month": report_month(), "run_id": F.lit("imported")})
-        folders.publish(rows.hint("rebalance", "month"), self.path, ["month", "run_id"])
-
-    def append(self, rows: DataFrame, day: date, run_id: str) -> None:
-        """Add one run's rows. Adding a run again changes nothing."""
-        cells = (F.col(name).cast("string") for name in (*REPORT_CELLS, "mode"))
-        folders.publish(rows.select(*cells), self._run_folder(day, run_id))
-
-    def has_run(self, day: date, run_id: str) -> bool:
-        """Whether a run's rows are in the report."""
-        return folders.exists(self.spark, self._run_folder(day, run_id))
-
-    def read(self) -> DataFrame:
-        """All rows, in the sheet's layout."""
-        schema = f"{schemas.REPORT_SHEET}, month string, run_id string"
-        return folders.read_or_empty(self.spark, self.path, schema).drop("month", "run_id")
-
-    def read_run(self, day: date, run_id: str) -> DataFrame:
-        """The rows that one run added, in the sheet's layout."""
-        folder = self._run_folder(day, run_id)
-        return folders.read_or_empty(self.spark, folder, schemas.REPORT_SHEET)
-
-    def _run_folder(self, day: date, run_id: str) -> str:
-        return f"{self.path}/month={day.replace(day=1)}/run_id={run_id}"

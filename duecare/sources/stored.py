@@ -1,7 +1,7 @@
-"""Tables that change, kept as numbered Parquet batches that never do.
+"""Tables that change, kept as Parquet folders that never do.
 
-Every write publishes one more ``batch=N`` folder, so readers never see half a write and nothing
-stored is ever removed. Clearing superseded batches is left to the owner's retention policy.
+Every write publishes one more folder, so readers never see half a write and nothing stored is ever
+removed. Clearing superseded folders is left to the owner's retention policy.
 """
 
 from __future__ import annotations
@@ -10,12 +10,63 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecare.operators.relational import same_keys, top_row
+from duecare.operators.relational import top_row, without_keys_of
 from duecare.sources import folders
 
+_IMPORTED = "imported"
+
+
+@dataclass(frozen=True)
+class RunLog:
+    """An append-only table, partitioned by month and within it by the run that added the rows."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def start_from(self, earlier_rows: DataFrame, month: Column) -> None:
+        """Create the table from rows kept elsewhere so far. Does nothing if the table exists."""
+        rows = earlier_rows.withColumns({"month": month, "run_id": F.lit(_IMPORTED)})
+        folders.publish(rows, self.path, ["month", "run_id"])
+
+    def append(self, rows: DataFrame, day: date, run_id: str) -> None:
+        """Add one run's rows. Adding a run again changes nothing."""
+        folders.publish(rows, self._run_folder(day, run_id))
+
+    def has_run(self, day: date, run_id: str) -> bool:
+        """Whether a run's rows have been added."""
+        return folders.exists(self.spark, self._run_folder(day, run_id))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read(self.path, "month", "run_id").drop("month", "run_id")
+
+    def read_appended(self) -> DataFrame:
+        """The rows that runs have added, without those the table started from."""
+        rows = self._read(self.path, "month", "run_id")
+        return rows.where(F.col("run_id") != _IMPORTED).drop("month", "run_id")
+
+    def read_month(self, day: date) -> DataFrame:
+        """The rows of one month, without so much as listing the others."""
+        return self._read(self._month_folder(day), "run_id").drop("run_id")
+
+    def read_run(self, day: date, run_id: str) -> DataFrame:
+        """The rows that one run added."""
+        return self._read(self._run_folder(day, run_id))
+
+    def _read(self, folder: str, *partitions: str) -> DataFrame:
+        schema = ", ".join([self.schema, *(f"{name} string" for name in partitions)])
+        return folders.read_or_empty(self.spark, folder, schema)
+
+    def _month_folder(self, day: date) -> str:
+        return f"{self.path}/month={day.replace(day=1)}"
+
+    def _run_folder(self, day: date, run_id: str) -> str:
+        return f"{self._month_folder(day)}/run_id={run_id}"
+
 
 @dataclass(frozen=True)
 class _Batches:
@@ -79,7 +130,7 @@ class KeyedTable(_Batches):
             return bulk
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
         changes = reader.option("basePath", self.path).parquet(*later)
-        unchanged = bulk.join(changes, same_keys(bulk, changes, self.keys), "left_anti")
+        unchanged = without_keys_of(bulk, changes, self.keys)
         if len(later) > 1:
             changes = top_row(changes, self.keys, F.desc("batch"))
         return unchanged.unionByName(changes.drop("batch"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecare.session import split_scans_finely
 from duecare.sources import folders, schemas
 
 
@@ -14,10 +15,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema. Only the ledger may be absent, as before the first run."""
+    split_scans_finely(spark)
     path, schema = table_path(data_dir, name), schemas.BY_TABLE[name]
     if name == "send_ledger":
         return folders.read_or_empty(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    return _spread(spark.read.schema(schema).parquet(path), data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -34,9 +36,21 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off ``files_per_batch`` at a time."""
+    split_scans_finely(spark)
     path = table_path(data_dir, name)
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so one file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(schemas.BY_TABLE[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _spread(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), data_dir, name)
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Share out the parsing of a gateway log that is one file, and so probably one row group.
+
+    Its rows are few, but each holds hundreds of entries. A folder of files is never shuffled.
+    """
+    spark = rows.sparkSession
+    if name == "gateway_log" and folders.is_file(spark, table_path(data_dir, name)):
+        return rows.repartition(spark.sparkContext.defaultParallelism, "response_id")
+    return rows

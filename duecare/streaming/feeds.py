@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duecare.session import set_if_unset
 from duecare.sources import folders
 from duecare.sources.stored import KeyedTable
 
@@ -97,15 +98,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     Adaptive execution doesn't resize stateful shuffles, so they default to one task per core.
     """
     cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {
-        name: value
-        for name, value in (_STATE_DEFAULTS | cores).items()
-        if spark.conf.get(name, None) is None
-    }
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+    filled_in = set_if_unset(spark, _STATE_DEFAULTS | cores)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled_in:
             spark.conf.unset(name)

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from duecare.analytics.visits import ATTENDANCE_DAYS, visits
 from duecare.codes import EXCLUDING_CODES, PREGNANCY_DAYS
 from duecare.functions.dates import utc_date
-from duecare.functions.json_text import member_texts
 from duecare.functions.messages import request_failed
 from duecare.functions.text import fingerprint
 from duecare.operators import staging
+from duecare.operators.contacts import is_empty, per_match_key
 from duecare.operators.estimates import ESTIMATE_COLUMNS
 from duecare.operators.exclusions import coded_conditions
-from duecare.operators.relational import match_keys
 from duecare.settings import RunSettings
 from duecare.sources.gateway_log import log_entries
 from duecare.sources.ledger import logged_on, per_suppression_key, was_sent
@@ -58,10 +57,9 @@ def best_estimates(observations: DataFrame, settings: RunSettings) -> DataFrame:
 
 def exclusion_register(conditions: DataFrame, codes: Sequence[str] = EXCLUDING_CODES) -> DataFrame:
     """The identifiers and phone texts that conditions exclude, and through which day."""
-    excluding = coded_conditions(conditions.where(F.array_size("telecoms") > 0), codes)
-    keys = match_keys(identifier=F.array("identifier"), telecom=member_texts("telecoms", "value"))
+    excluding = coded_conditions(conditions.where(~is_empty("telecoms")), codes)
     register = (
-        excluding.select(keys, "last_updated")
+        per_match_key(excluding)
         .groupBy("key_kind", "key_value")
         .agg(
             F.min("last_updated").alias("first_updated"),

@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from duecare.session import build_session
+from tests.awkward_tables import awkward_rows
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,18 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
