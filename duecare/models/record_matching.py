@@ -30,17 +30,24 @@ from duecare.sources.folders import materialize
 
 
 class _Agreement(NamedTuple):
-    """How often two records of one person share a kind of fact, and how often they differ in it."""
+    """What to expect of one kind of fact.
+
+    Attributes:
+        agree: How often two records of one person share it.
+        differ: How often they both have one, but not the same.
+        strangers: How many other people share, on average, a value that looks unique.
+    """
 
     agree: float
     differ: float
+    strangers: float
 
 
 _AGREEMENTS = {
-    "name": _Agreement(agree=0.7, differ=0.02),
-    "identifier": _Agreement(agree=0.6, differ=0.4),
-    "phone": _Agreement(agree=0.7, differ=0.3),
-    "period_date": _Agreement(agree=0.6, differ=0.4),
+    "name": _Agreement(agree=0.7, differ=0.02, strangers=0.5),
+    "identifier": _Agreement(agree=0.6, differ=0.4, strangers=0.01),
+    "phone": _Agreement(agree=0.7, differ=0.3, strangers=0.2),
+    "period_date": _Agreement(agree=0.6, differ=0.4, strangers=1),
 }
 _MISSPELT = 0.28
 _KINDS = (*_AGREEMENTS, "spelling")
@@ -221,12 +228,13 @@ def _agrees(kind: str, by: str) -> Column:
 
 def _weight(kind: str, total: int) -> Column:
     """The log likelihood ratio of what a pair shows for one kind of fact."""
+    agreement = _AGREEMENTS[kind]
 
     def if_shared(column: str, probability: float) -> Column:
-        by_chance = (F.col(column) - 1) / (total - 1)
+        # The pair itself is no evidence that its fact is common.
+        by_chance = (F.col(column) - 2 + agreement.strangers) / (total - 1)
         return F.log(probability / by_chance)
 
-    agreement = _AGREEMENTS[kind]
     shared = if_shared(kind, agreement.agree)
     if kind == "name":
         shared = F.coalesce(shared, if_shared("spelling", _MISSPELT))

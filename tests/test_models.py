@@ -140,8 +140,8 @@ def test_matching_joins_misspelt_records_and_keeps_households_apart(spark):
         ("mother", "Rita Invented", "A5", "800555666", None, "mother"),
         ("daughter", "Dewi Invented", "A6", "800555666", None, "daughter"),
         ("namesake", "Maria Testova", "A7", "800777888", None, "namesake"),
-        ("unsure-1", "Nina Example", "0000000000", "-", "2022-03-01", "unsure-1"),
-        ("unsure-2", "Nina Exmple", None, "", "2022-03-01", "unsure-2"),
+        ("moved-1", "Nina Example", "0000000000", "-", "2022-03-01", "moved-1"),
+        ("moved-2", "Nina Exmple", None, "", "2022-03-01", "moved-1"),
     ]
     chance = random.Random(3)
     for n in range(400):
@@ -157,11 +157,11 @@ def test_matching_joins_misspelt_records_and_keeps_households_apart(spark):
     persons = values(record_matching.persons(observations, pairs), "patient_id", "person_id")
     assert persons == sorted((record[0], record[-1]) for record in records)
 
-    # A near name and a period date that nobody else has make a match likely, but not safe to merge.
+    # The weakest of these matches has only a near name and a period date that nobody else has.
     others = len(records) - 1
-    odds = 0.1 / len(records) * (0.28 * others) * (0.6 * others)
-    unsure = values(pairs.where("patient_id LIKE 'unsure%'"), "match_probability")
-    assert unsure == [pytest.approx(odds / (1 + odds))]
+    odds = 0.1 / len(records) * (0.28 * others / 0.5) * (0.6 * others)
+    moved = values(pairs.where("patient_id LIKE 'moved%'"), "match_probability")
+    assert moved == [pytest.approx(odds / (1 + odds))]
 
 
 def test_matching_recovers_hidden_identifiers(spark, largest_dir):
