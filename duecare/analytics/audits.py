@@ -33,7 +33,9 @@ def control_totals(matched: DataFrame, entries: DataFrame, report: DataFrame) ->
     return sizes.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes.columns))
 
 
-def with_logged_flag(patients: DataFrame, entries: DataFrame, key: str = NAME_PARAMETER) -> DataFrame:
+def with_logged_flag(
+    patients: DataFrame, entries: DataFrame, key: str = NAME_PARAMETER
+) -> DataFrame:
     """Add ``already_logged``: whether an entry's parameter ``key`` is the patient's name.
 
     A missing name matches a parameter that is present with a null value, but not an absent one.
@@ -82,7 +84,7 @@ def ledger_against_report(ledger: DataFrame, sheet: DataFrame, template_id: str)
     recorded = (
         ledger.where(F.col("template") == template_id)
         .distinct()
-        .select(logged_on().cast("string").alias("run_day"), "patient_id", was_sent().alias("ledger"))
+        .withColumns({"run_day": logged_on().cast("string"), "ledger": was_sent()})
     )
     reported = sheet.where(is_live()).select(
         leading_day(F.col("reported_at")).alias("run_day"),

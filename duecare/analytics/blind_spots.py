@@ -60,7 +60,7 @@ def missed_through_late_records(
     """Who would have been selected on each day, had every visit been stored by its midnight."""
     midnight = instant_of(F.date_add(visit_date(), 1).cast("timestamp_ntz"), settings.time_zone)
     prompt = observations.withColumn("last_updated", F.least("last_updated", midnight))
-    selectable = cohort.replayed_matches(prompt, conditions, ledger, run_dates, settings)
+    matched = cohort.replayed_matches(prompt, conditions, ledger, run_dates, settings)
     seen = cohort.replayed_due_patients(observations, run_dates, settings)
-    missed = without_keys_of(selectable.where(F.col("copies") > 0), seen, ["identifier", "run_date"])
+    missed = without_keys_of(matched.where(F.col("copies") > 0), seen, ["identifier", "run_date"])
     return missed.select("run_date", *COHORT_COLUMNS)

@@ -76,7 +76,8 @@ def contact_quality(observations: DataFrame) -> DataFrame:
         (F.coalesce("identifier", F.lit("")) == "").alias("no_identifier"),
         is_empty("names").alias("no_name"),
     )
-    latest = top_row(rows, ["source", "patient_id"], F.desc("last_updated"), F.desc("observation_id"))
+    newest_first = F.desc("last_updated"), F.desc("observation_id")
+    latest = top_row(rows, ["source", "patient_id"], *newest_first)
     usable = F.exists("telecoms", lambda item: phones.is_usable(member_text(item, "value")))
     flagged = computed_once(latest, no_telecom=is_empty("telecoms"), usable=usable)
     flags = ("no_identifier", "no_name", "no_telecom", "usable")

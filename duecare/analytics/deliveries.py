@@ -66,7 +66,7 @@ def repeated_sends(ledger: DataFrame) -> DataFrame:
 
 
 def unreached_patients(ledger: DataFrame, min_misses: int = 3) -> DataFrame:
-    """Patients with at least ``min_misses`` undelivered reminders since their last delivered one."""
+    """Patients with at least ``min_misses`` undelivered reminders since the last delivery."""
     rows = ledger.where(names_a_patient())
     last_sent = (
         rows.where(was_sent()).groupBy("patient_id").agg(F.max("logged_at").alias("last_sent_at"))

@@ -40,10 +40,9 @@ def colliding_identifiers(observations: DataFrame) -> DataFrame:
     )
     # Counted apart, since a fourth distinct count would copy every observation four times.
     counts = rows.groupBy(key).agg(F.count_distinct("observation_id").alias("observation_count"))
-    return (
-        records.where(F.col("records") > 1)
-        .join(counts, "identifier_key")
-        .select("identifier_key", "records", "sources", "spellings", "observation_count", "last_seen")
+    colliding = records.where(F.col("records") > 1).join(counts, "identifier_key")
+    return colliding.select(
+        "identifier_key", "records", "sources", "spellings", "observation_count", "last_seen"
     )
 
 
@@ -83,7 +82,9 @@ def frequent_match_keys(
     rows, keys_per_row = observations.agg(F.count("*"), F.avg(keys_in_row)).first()
     counters = math.ceil(_SKETCH_ERROR_FACTOR * (keys_per_row or 1) / max_error)
 
-    keys = per_match_key(observations).select(F.concat_ws(":", "key_kind", "key_value").alias("item"))
+    keys = per_match_key(observations).select(
+        F.concat_ws(":", "key_kind", "key_value").alias("item")
+    )
     if counters > _MAX_SKETCH_COUNTERS:
         partial_counts = keys.withColumn("count", F.lit(1))
     else:

@@ -54,7 +54,8 @@ def reminder_and_visit_events(
 
     A reminder has ``delivered``; a visit has ``visit_date`` and ``district``.
     """
-    reminders = ledger.where((F.col("template") == settings.template_id) & names_a_patient()).select(
+    of_template = F.col("template") == settings.template_id
+    reminders = ledger.where(of_template & names_a_patient()).select(
         "patient_id", logged_on().alias("day"), was_sent().alias("delivered")
     )
     seen = visits(observations, "patient_id", settings.today).select(

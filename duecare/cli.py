@@ -98,8 +98,8 @@ def _settings(spark: SparkSession, arguments: argparse.Namespace, **fixed: objec
 def _remind(arguments: argparse.Namespace) -> None:
     spark = build_session()
     settings = _settings(spark, arguments, testing=arguments.live is None)
-    if arguments.observations:
-        observations = exports.read_visits_after(spark, arguments.observations, settings.visited_after)
+    if loaded_table := arguments.observations:
+        observations = exports.read_visits_after(spark, loaded_table, settings.visited_after)
     else:
         observations = read_table(spark, arguments.data, "observations")
     conditions = read_table(spark, arguments.data, "conditions")
@@ -124,8 +124,9 @@ def _plan(arguments: argparse.Namespace) -> None:
     if "settings" in parameters:
         testing = parameters["settings"].default.testing
         options["settings"] = _settings(spark, arguments, testing=testing)
-    if "out_dir" in parameters:
-        options["out_dir"] = arguments.store
+    if "out_dir" in parameters and arguments.store:
+        # A folder of its own, so that a rehearsal can never write to the live job's ledger.
+        options["out_dir"] = f"{arguments.store}/{arguments.name}"
     result = plan(spark, arguments.data, **options)
 
     if arguments.explain:

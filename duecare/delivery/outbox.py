@@ -36,11 +36,11 @@ def build_outbox(cohort: DataFrame, settings: RunSettings) -> DataFrame:
 
 def send_requests(outbox: DataFrame, settings: RunSettings) -> DataFrame:
     """A request for each usable number: ``attempt`` 1 for the first and 2 for the fallback."""
-    numbers = outbox.select("*", F.posexplode(F.array("mobile", "mobile2")).alias("place", "number"))
+    both = F.posexplode(F.array("mobile", "mobile2")).alias("place", "number")
+    numbers = outbox.select("*", both)
     to_number = dialled_number(F.col("number"), settings.country_code)
-    payload = request_payload(
-        to_number, F.col("name"), F.col("next_visit_date"), settings.template_id, settings.channel_id
-    )
+    name, visit = F.col("name"), F.col("next_visit_date")
+    payload = request_payload(to_number, name, visit, settings.template_id, settings.channel_id)
     return numbers.where(F.col("number") != "").select(
         "message_key",
         "identifier",

@@ -110,8 +110,10 @@ def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: st
     dated = typed_readings(rows, [LMP_CODE]).select(*state, "date_value")
     states = stacked(rows.select(*state), dated).distinct()
 
-    identifiers = F.filter(F.array(F.trim("identifier")), lambda text: ~text.isin(list(fillers)))
-    phone_texts = F.filter(member_texts("telecoms", "value"), lambda text: ~text.isin(list(fillers)))
+    identifiers, phone_texts = (
+        F.filter(texts, lambda text: ~text.isin(list(fillers)))
+        for texts in (F.array(F.trim("identifier")), member_texts("telecoms", "value"))
+    )
     parsed = computed_once(
         states,
         words=F.filter(F.transform(member_texts("names", "text"), _words), lambda w: F.size(w) > 0),

@@ -131,7 +131,8 @@ def replayed_matches(
     """:func:`matched_due_patients` as of each ``run_date``."""
     due = replayed_due_patients(observations, run_dates, settings)
     first, last = F.lit(min(run_dates)), F.lit(max(run_dates))
-    known = conditions.where(exclusions.in_force_since(first) & _stored_by(max(run_dates), settings))
+    recent = conditions.where(exclusions.in_force_since(first))
+    known = recent.where(_stored_by(max(run_dates), settings))
     excluding = exclusions.condition_contacts(known, settings.excluding_codes).select(
         "identifier",
         "telecom",

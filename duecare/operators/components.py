@@ -1,7 +1,7 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every node joins whichever of itself and its neighbours hashes lowest, and the graph
-of those groups replaces the old one. The graph shrinks geometrically, so even a long chain takes a
+In each pass every node joins the node that hashes lowest within two links of it, and the graph of
+those groups replaces the old one. A hub and all its spokes merge at once, a long chain takes a
 logarithmic number of passes, and finished components cost nothing further.
 """
 
@@ -46,12 +46,14 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("to"))
-    return offers.groupBy("node").agg(F.min("to")["node"].alias("group"))
+    def lowest_per_node(offers: DataFrame) -> DataFrame:
+        ranked = F.struct(F.xxhash64(F.lit(seed), "group"), "group")
+        return offers.groupBy("node").agg(F.min(ranked)["group"].alias("group"))
+
+    # Each end of a link is offered both ends, and then what those have chosen.
+    ends = F.explode(F.array("a", "b"))
+    offers = edges.withColumn("node", ends).select("node", ends.alias("group"))
+    return lowest_per_node(_regroup(offers, "group", lowest_per_node(offers)))
 
 
 def _regroup(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ _MATCH_KEYS = ("identifier", "telecom")
 def coded_conditions(conditions: DataFrame, codes: Sequence[str]) -> DataFrame:
     """One row per condition and coding with one of ``codes``; adds ``code`` and ``updated_on``."""
     coding = F.col("coding")
-    candidates = conditions.withColumn("coding", F.explode("codings")).where(may_mention(coding, codes))
+    codings = conditions.withColumn("coding", F.explode("codings"))
     return (
-        computed_once(candidates, code=member_text(coding, "code"))
+        computed_once(codings.where(may_mention(coding, codes)), code=member_text(coding, "code"))
         .where(F.col("code").isin(*codes))
         .withColumn("updated_on", utc_date(F.col("last_updated")))
     )

@@ -21,7 +21,9 @@ def top_row(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to an aggregate with one row per key.
 
     Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits the hot

@@ -53,7 +53,9 @@ def sent_identifiers_today(
     return handled_on(ledger, settings.today, settings.template_id)
 
 
-def due_cohort(spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN) -> DataFrame:
+def due_cohort(
+    spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
+) -> DataFrame:
     """Today's cohort: due patients, less those excluded by a condition or already handled."""
     return cohort.due_cohort(*read_cohort_inputs(spark, data_dir), settings)
 

@@ -15,7 +15,8 @@ _LAST_FOUR_WEEKS = f"SELECT {TODAY} - n::INT AS run_date FROM range(28) days(n)"
 def _due_rule(today: str, lead_days: str) -> str:
     return f"""
     CASE WHEN day_diff > 0 AND day_diff % (7 * week_range) = 0 THEN 'cadence'
-         WHEN day_diff < 0 AND dayofweek({today}) + 2 = trimester + {lead_days} THEN 'weekday' END"""
+         WHEN day_diff < 0 AND dayofweek({today}) + 2 = trimester + {lead_days}
+           THEN 'weekday' END"""
 
 
 def selection_steps(runs: str, stored_at: str = "last_updated") -> str:
@@ -38,7 +39,8 @@ aged AS (
     SELECT *, CASE WHEN code = {sql.LMP_CODE} THEN date_text ELSE '' END AS last_mens_date,
            CASE WHEN code = {sql.LMP_CODE} THEN {sql.sundays_between("run_date", "lmp")}
                 WHEN position = 0 OR weeks = trunc(weeks)
-                THEN try_cast(round(weeks) + {sql.sundays_between("run_date", "visit_date")} AS BIGINT)
+                THEN try_cast(round(weeks) AS BIGINT)
+                     + {sql.sundays_between("run_date", "visit_date")}
            END AS gestational_age
     FROM datings JOIN runs ON run_date - visit_date < 7 * lookback_weeks
     WHERE (code <> {sql.LMP_CODE} OR run_date - lmp < 287)
@@ -58,7 +60,8 @@ stages AS (
         PARTITION BY run_date, template_id, identifier ORDER BY {_BEST_FIRST})
 ),
 due AS (
-    SELECT *, run_date + lead_days AS next_visit_date, {_due_rule("run_date", "lead_days")} AS due_rule
+    SELECT *, run_date + lead_days AS next_visit_date,
+           {_due_rule("run_date", "lead_days")} AS due_rule
     FROM (SELECT *, if(last_mens_date = '', -1, run_date - lmp + lead_days) AS day_diff FROM stages)
     WHERE due_rule IS NOT NULL
 ),
@@ -75,7 +78,8 @@ audit AS (
                {_conditions("e.identifier = d.identifier")} AS own_conditions,
                {_conditions("e.telecom = d.telecom AND e.identifier IS NOT NULL"
                             " AND e.identifier IS DISTINCT FROM d.identifier")} AS phone_conditions,
-               {_conditions("e.telecom = d.telecom AND e.identifier IS NULL")} AS unlinked_conditions,
+               {_conditions("e.telecom = d.telecom AND e.identifier IS NULL")}
+                 AS unlinked_conditions,
                {_in_ledger("l.identifier = d.identifier")} AS ledger_by_identifier,
                {_in_ledger("l.mobile_no = d.telecom")} AS ledger_by_phone
         FROM due d)
@@ -95,10 +99,10 @@ def _in_ledger(match: str) -> str:
 
 
 def _one_run(lookback_weeks: int) -> str:
-    return selection_steps(
-        f"""SELECT {TODAY} AS run_date, {TEMPLATE} AS template_id, {lookback_weeks} AS lookback_weeks,
-                   1 AS lead_days, NULL::BIGINT AS stored_by"""
-    )
+    run = f"""
+    SELECT {TODAY} AS run_date, {TEMPLATE} AS template_id, {lookback_weeks} AS lookback_weeks,
+           1 AS lead_days, NULL::BIGINT AS stored_by"""
+    return selection_steps(run)
 
 
 def _past_runs(run_dates: str) -> str:
@@ -136,7 +140,8 @@ FROM ({sql.CONDITION_CONTACTS}) WHERE {TODAY} - updated_on < 287
 """
 
 SENT_IDENTIFIERS_TODAY_SQL = f"""
-SELECT identifier, mobile_no FROM send_ledger WHERE logged_at::DATE = {TODAY} AND template = {TEMPLATE}
+SELECT identifier, mobile_no FROM send_ledger
+WHERE logged_at::DATE = {TODAY} AND template = {TEMPLATE}
 """
 
 DUE_COHORT_SQL = f"{_TODAY_STEPS} SELECT {_COHORT} FROM cohort"
@@ -197,7 +202,8 @@ days AS (
            if(last_mens_date = '', -1, send_date - lmp + 1) AS day_diff
     FROM (SELECT *, unnest(range(28)) AS n FROM stages)
 ),
-banded AS (SELECT *, {sql.trimester("age")} AS trimester, [4, 2, 1][trimester] AS week_range FROM days)
+banded AS (SELECT *, {sql.trimester("age")} AS trimester, [4, 2, 1][trimester] AS week_range
+           FROM days)
 SELECT identifier, send_date, send_date + 1 AS next_visit_date, district, age AS gestational_age,
        trimester, {_due_rule("send_date", "1")} AS due_rule
 FROM banded WHERE trimester > 0 AND due_rule IS NOT NULL

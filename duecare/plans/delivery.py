@@ -68,6 +68,8 @@ def dispatch_attempts(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Send today's requests, falling back to second numbers, and return the stored attempts."""
+    if settings.testing:
+        raise ValueError("nothing is sent in test mode")
     outbox = materialize(_outbox(spark, data_dir, settings), "outbox")
     requests = send_requests(outbox, settings)
     log = AttemptLog(spark, f"{output_folder(spark, out_dir, 'dispatch')}/attempts")
@@ -87,7 +89,13 @@ def reminder_run(
     """The daily job from end to end; one row per handled patient with the outcome."""
     job = open_job(spark, data_dir, out_dir)
     return job.run(*_health_records(spark, data_dir), settings, sender).outcomes.select(
-        "identifier", "patient_id", "name", "attempts", "last_mobile", "final_status", "ledger_status"
+        "identifier",
+        "patient_id",
+        "name",
+        "attempts",
+        "last_mobile",
+        "final_status",
+        "ledger_status",
     )
 
 

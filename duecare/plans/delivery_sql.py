@@ -6,6 +6,7 @@ from duecare.plans import shared_sql as sql
 from duecare.plans.cohort_sql import DUE_COHORT_SQL
 from duecare.plans.shared_sql import TEMPLATE, TODAY
 
+_OWN_SERVER = "'^https://([^.]+)[.]example[.]org($|[/:?#])'"
 _REMAINDER = """
 list_reduce([digit::INT FOR digit IN string_split(to_number, '')],
             lambda rest, digit: (10 * rest + digit) % 19)"""
@@ -16,8 +17,7 @@ WITH outbox AS (
            sha256(json_merge_patch(json_object('template', {TEMPLATE}, 'day', {TODAY}),
                                    to_json(patient))::VARCHAR) AS message_key,
            {sql.phone("telecom", 1)} AS mobile, {sql.phone("telecom", 2)} AS mobile2,
-           coalesce(nullif(regexp_extract(source, '^https://([^.]+)[.]example[.]org($|[/:?#])', 1), ''),
-                    source) AS server_name
+           coalesce(nullif(regexp_extract(source, {_OWN_SERVER}, 1), ''), source) AS server_name
     FROM (SELECT DISTINCT * FROM ({DUE_COHORT_SQL})) patient
 ),
 requests AS (
@@ -26,7 +26,8 @@ requests AS (
     WHERE number <> ''
 ),
 replies AS (
-    SELECT *, CASE WHEN rest IN (0, 1, 3, 5, 11) THEN 500 WHEN rest = 12 THEN 422 ELSE 200 END AS status
+    SELECT *, CASE WHEN rest IN (0, 1, 3, 5, 11) THEN 500
+                   WHEN rest = 12 THEN 422 ELSE 200 END AS status
     FROM (SELECT *, {_REMAINDER} AS rest FROM requests)
 ),
 sent AS (
@@ -34,7 +35,8 @@ sent AS (
     QUALIFY attempt = 1 OR lag(status) OVER (PARTITION BY message_key ORDER BY attempt) = 500
 ),
 outcomes AS (
-    SELECT o.*, coalesce(tries, 0)::INT AS attempts, coalesce(number, '') AS last_mobile, final_status,
+    SELECT o.*, coalesce(tries, 0)::INT AS attempts,
+           coalesce(number, '') AS last_mobile, final_status,
            CASE WHEN tries IS NULL THEN 'NA' WHEN final_status = 200 THEN 'sent' ELSE 'failed' END
              AS ledger_status
     FROM outbox o LEFT JOIN (
@@ -47,8 +49,8 @@ outcomes AS (
 
 def _report_rows(mobile: str, code: str, mode: str) -> str:
     return f"""{_STEPS}
-SELECT '2024-01-15 08:00:00' AS reported_at, server_name, patient_id, identifier, {mobile} AS mobile,
-       name, district, city, last_mens_date, last_visit_date,
+SELECT '2024-01-15 08:00:00' AS reported_at, server_name, patient_id, identifier,
+       {mobile} AS mobile, name, district, city, last_mens_date, last_visit_date,
        next_visit_date::VARCHAR AS next_visit_date, gestational_age, trimester,
        coalesce({code}::VARCHAR, 'Not Executed') AS status, '2024-01-15' AS report_date,
        '2024-01-01' AS report_month, {sql.label("status")} AS status_label, {mode}::VARCHAR AS mode
@@ -86,7 +88,8 @@ FROM sent
 """
 
 REMINDER_RUN_SQL = f"""{_STEPS}
-SELECT identifier, patient_id, name, attempts, last_mobile, final_status, ledger_status FROM outcomes
+SELECT identifier, patient_id, name, attempts, last_mobile, final_status, ledger_status
+FROM outcomes
 """
 
 REMINDER_RUN_RESTART_SQL = f"""{_STEPS}

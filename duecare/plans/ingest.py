@@ -25,7 +25,9 @@ def observation_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.distinct_readings(read_table(spark, data_dir, "observations"))
 
 
-def observation_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def observation_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Quarantine every unreadable date or age, so that clinics can correct it."""
     rejects = readings.unreadable_values(read_table(spark, data_dir, "observations"))
     return SnapshotTable(spark, output_folder(spark, out_dir, "rejects")).replace(rejects)

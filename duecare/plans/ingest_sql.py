@@ -11,7 +11,8 @@ OBSERVATION_READINGS_SQL = f"""
 SELECT observation_id, last_updated, position, source, patient_id, identifier,
        {real_date("last_visit_date")} AS visit_date, code_system, code,
        {real_date("date_text")} AS date_value,
-       CASE WHEN regexp_full_match(number_text, {sql.DECIMAL}) THEN number_text::DOUBLE END AS amount
+       CASE WHEN regexp_full_match(number_text, {sql.DECIMAL})
+            THEN number_text::DOUBLE END AS amount
 FROM ({_READINGS})
 """
 
@@ -22,7 +23,8 @@ SELECT DISTINCT observation_id, last_updated, 0 AS position, 'visit_date' AS pro
 FROM observations WHERE last_visit_date IS NOT NULL AND {real_date("last_visit_date")} IS NULL
 UNION ALL
 SELECT observation_id, last_updated, position, 'lmp', date_text, source
-FROM readings WHERE code = {sql.LMP_CODE} AND date_text IS NOT NULL AND {real_date("date_text")} IS NULL
+FROM readings
+WHERE code = {sql.LMP_CODE} AND date_text IS NOT NULL AND {real_date("date_text")} IS NULL
 UNION ALL
 SELECT observation_id, last_updated, position, 'age', number_text, source
 FROM readings
@@ -62,7 +64,8 @@ GATEWAY_LOG_INGEST_SQL = f"SELECT * EXCLUDE (extra) FROM ({LOG_ENTRIES})"
 GATEWAY_DAY_PARAMETERS_SQL = f"""
 SELECT response_id, position, param_name, {json_scalar("param", "$")} AS param_value
 FROM (
-    SELECT *, json_extract(extra, '/' || replace(replace(param_name, '~', '~0'), '/', '~1')) AS param
+    SELECT *,
+           json_extract(extra, '/' || replace(replace(param_name, '~', '~0'), '/', '~1')) AS param
     FROM (SELECT *, unnest(if(len(json_keys(extra)) > 0, json_keys(extra), [NULL])) AS param_name
           FROM ({TODAYS_LOG_ENTRIES})))
 """
@@ -70,7 +73,8 @@ FROM (
 LEDGER_INGEST_SQL = """
 SELECT nullif(patient_id, 'None') AS patient_id, nullif(identifier, 'None') AS identifier,
        nullif(name, 'None') AS name, mobile_no, template, status, logged_at,
-       split_part(mobile_no, ' ', 1) AS mobile, regexp_extract(mobile_no, '(?s) (.*)', 1) AS mobile2,
+       split_part(mobile_no, ' ', 1) AS mobile,
+       regexp_extract(mobile_no, '(?s) (.*)', 1) AS mobile2,
        logged_at::DATE AS local_date, count(*) AS copies
 FROM send_ledger GROUP BY ALL
 """

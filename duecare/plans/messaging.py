@@ -67,7 +67,9 @@ def report_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_summaries.reach_by_area(read_table(spark, data_dir, "report_sheet"))
 
 
-def run_totals(spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN) -> DataFrame:
+def run_totals(
+    spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
+) -> DataFrame:
     """A run's control totals: cohort size, gateway log entries and report length."""
     matched = cohort.matched_due_patients(*read_cohort_inputs(spark, data_dir), settings)
     responses, sheet = read_tables(spark, data_dir, "gateway_log", "report_sheet")

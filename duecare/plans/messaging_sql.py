@@ -46,16 +46,21 @@ SELECT {sql.local_day("replied_at")} AS local_date, count(*) AS messages,
        count(first_status) - first_ok - first_failed AS first_refused,
        count(*) FILTER (final_attempt = 2) AS fallbacks,
        count(*) FILTER (final_attempt = 2 AND final_status = 200) AS rescued,
-       rescued / nullif(fallbacks, 0) AS rescue_rate, (first_ok + rescued) / messages AS delivery_rate
+       rescued / nullif(fallbacks, 0) AS rescue_rate,
+       (first_ok + rescued) / messages AS delivery_rate
 FROM ({DELIVERY_OUTCOMES_SQL}) GROUP BY local_date
 """
 
 LEDGER_DAILY_TREND_SQL = f"""
 WITH ledger AS ({DISTINCT_LEDGER}),
-calendar AS (SELECT template, {_days_spanned("local_date")} AS local_date FROM ledger GROUP BY template),
+calendar AS (
+    SELECT template, {_days_spanned("local_date")} AS local_date FROM ledger GROUP BY template
+),
 daily AS (
-    SELECT template, local_date, count(status) AS handled, count(*) FILTER (status = 'sent') AS sent,
-           count(*) FILTER (status = 'failed') AS failed, count(*) FILTER (status = 'NA') AS no_number
+    SELECT template, local_date, count(status) AS handled,
+           count(*) FILTER (status = 'sent') AS sent,
+           count(*) FILTER (status = 'failed') AS failed,
+           count(*) FILTER (status = 'NA') AS no_number
     FROM calendar LEFT JOIN ledger USING (template, local_date) GROUP BY ALL
 )
 SELECT *, sum(sent) OVER week / nullif(sum(handled) OVER week, 0) AS sent_rate_7d,
@@ -68,7 +73,8 @@ DUPLICATE_SENDS_SQL = f"""
 SELECT template, local_date, key_kind, key_value, count(*) AS messages,
        count(DISTINCT nullif(patient_id, 'None')) AS patients,
        min(logged_at) AS first_at, max(logged_at) AS last_at
-FROM (SELECT *, unnest(['identifier', 'mobile']) AS key_kind, unnest([identifier, mobile_no]) AS key_value
+FROM (SELECT *, unnest(['identifier', 'mobile']) AS key_kind,
+             unnest([identifier, mobile_no]) AS key_value
       FROM ({DISTINCT_LEDGER}) WHERE status = 'sent')
 WHERE key_value NOT IN ('', 'None')
 GROUP BY ALL HAVING messages >= 2
@@ -78,7 +84,8 @@ UNREACHABLE_PATIENTS_SQL = f"""
 SELECT patient_id, count(*) AS misses, count(*) FILTER (status = 'NA') AS no_number,
        min(logged_at) AS first_miss_at, max(logged_at) AS last_miss_at, last_sent_at,
        last(mobile_no ORDER BY logged_at, mobile_no) AS mobile_no
-FROM (SELECT *, max(logged_at) FILTER (status = 'sent') OVER (PARTITION BY patient_id) AS last_sent_at
+FROM (SELECT *, max(logged_at) FILTER (status = 'sent') OVER (PARTITION BY patient_id)
+               AS last_sent_at
       FROM ({DISTINCT_LEDGER}) WHERE patient_id <> 'None')
 WHERE coalesce(logged_at > last_sent_at, true)
 GROUP BY ALL HAVING misses >= 3
@@ -146,9 +153,11 @@ WITH recorded AS (
     FROM ({DISTINCT_LEDGER}) WHERE status = 'sent' AND name <> 'None' GROUP BY ALL
 ),
 logged AS (
-    SELECT send_day, template_id AS template, customer_name AS name, count(DISTINCT broadcast_id) AS n
+    SELECT send_day, template_id AS template, customer_name AS name,
+           count(DISTINCT broadcast_id) AS n
     FROM ({LOG_ENTRIES})
-    WHERE broadcast_id || send_day || template_id IS NOT NULL AND customer_name <> 'None' GROUP BY ALL
+    WHERE broadcast_id || send_day || template_id IS NOT NULL AND customer_name <> 'None'
+    GROUP BY ALL
 )
 SELECT send_day, template, name, coalesce(recorded.n, 0) AS ledger_sent,
        coalesce(logged.n, 0) AS gateway_sent,
@@ -169,7 +178,8 @@ reported AS (
            count(*) FILTER (status = '200') AS sent
     FROM ({_LIVE_REPORT}) WHERE run_day IS NOT NULL GROUP BY ALL
 )
-SELECT run_day, patient_id, coalesce(recorded.n, 0) AS ledger_rows, coalesce(reported.n, 0) AS report_rows,
+SELECT run_day, patient_id, coalesce(recorded.n, 0) AS ledger_rows,
+       coalesce(reported.n, 0) AS report_rows,
        coalesce(recorded.sent, 0) AS ledger_sent, coalesce(reported.sent, 0) AS report_sent
 FROM recorded FULL JOIN reported USING (run_day, patient_id)
 WHERE patient_id NOT IN ('', 'None') AND (ledger_rows, ledger_sent) <> (report_rows, report_sent)
@@ -180,7 +190,8 @@ WITH started AS (SELECT *, {sql.local_day("published_at")} AS on_day FROM run_tr
 recorded AS (SELECT local_date AS on_day FROM ({DISTINCT_LEDGER}) WHERE template = {TEMPLATE}),
 daily AS (
     SELECT local_date,
-           (SELECT count(DISTINCT trigger_id) FROM started WHERE on_day = local_date) AS trigger_count,
+           (SELECT count(DISTINCT trigger_id) FROM started
+            WHERE on_day = local_date) AS trigger_count,
            (SELECT count(*) FROM started WHERE on_day = local_date) AS deliveries,
            (SELECT count(*) FROM recorded WHERE on_day = local_date) AS ledger_rows
     FROM (SELECT {_days_spanned("on_day")} AS local_date

@@ -21,16 +21,21 @@ def observation_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pregnancy_episodes(spark: SparkSession, data_dir: str, gap_days: int = 90) -> DataFrame:
     """Each patient's period dates grouped into pregnancies, with the day that each ended."""
-    return pregnancies.episodes(*read_tables(spark, data_dir, "observations", "conditions"), gap_days)
+    tables = read_tables(spark, data_dir, "observations", "conditions")
+    return pregnancies.episodes(*tables, gap_days)
 
 
-def dating_disagreement(spark: SparkSession, data_dir: str, tolerance_weeks: float = 2) -> DataFrame:
+def dating_disagreement(
+    spark: SparkSession, data_dir: str, tolerance_weeks: float = 2
+) -> DataFrame:
     """Visits whose period date and recorded age contradict each other."""
     observations = read_table(spark, data_dir, "observations")
     return pregnancies.conflicting_datings(observations, tolerance_weeks)
 
 
-def visit_gaps(spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN) -> DataFrame:
+def visit_gaps(
+    spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
+) -> DataFrame:
     """Each patient's visit history, and the gaps that exceed the longest cadence."""
     return visits.visit_spacing(read_table(spark, data_dir, "observations"), settings.today)
 

@@ -27,7 +27,8 @@ starts AS (
     FROM dates WINDOW dated AS (PARTITION BY identifier ORDER BY date_value)
 ),
 numbered AS (
-    SELECT *, sum(starts_episode::INT) OVER (PARTITION BY identifier ORDER BY date_value)::INT AS episode
+    SELECT *, sum(starts_episode::INT) OVER (PARTITION BY identifier ORDER BY date_value)::INT
+             AS episode
     FROM starts
 ),
 episodes AS (
@@ -53,7 +54,8 @@ WHERE abs(difference) > 2
 """
 
 VISIT_GAPS_SQL = f"""
-SELECT identifier, count(*) AS visits, min(visit_date) AS first_visit, max(visit_date) AS last_visit,
+SELECT identifier, count(*) AS visits, min(visit_date) AS first_visit,
+       max(visit_date) AS last_visit,
        max(gap) AS longest_gap, median(gap::DOUBLE) AS median_gap,
        count(*) FILTER (gap > 28) AS long_gaps
 FROM (
@@ -88,7 +90,8 @@ GROUP BY ALL HAVING identifiers >= 2
 SOURCE_CONTACT_QUALITY_SQL = f"""
 WITH latest AS (
     SELECT *, coalesce(len(telecoms), 0) > 0 AS listed,
-           coalesce(list_bool_or([regexp_matches({json_scalar("item", "$.value")}, {sql.USABLE_TELECOM})
+           coalesce(list_bool_or([regexp_matches({json_scalar("item", "$.value")},
+                                                 {sql.USABLE_TELECOM})
                                   FOR item IN telecoms]), false) AS dialable
     FROM observations WHERE patient_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (
@@ -103,7 +106,8 @@ FROM latest GROUP BY source
 """
 
 IDENTIFIER_COLLISIONS_SQL = """
-SELECT upper(trim(identifier, ' ')) AS identifier_key, count(DISTINCT [source, patient_id]) AS records,
+SELECT upper(trim(identifier, ' ')) AS identifier_key,
+       count(DISTINCT [source, patient_id]) AS records,
        count(DISTINCT source) AS sources, count(DISTINCT identifier) AS spellings,
        count(DISTINCT observation_id) AS observation_count, max(last_updated) AS last_seen
 FROM observations WHERE identifier IS NOT NULL AND patient_id IS NOT NULL
@@ -139,6 +143,7 @@ FROM (SELECT patient_id, min(origin) AS cluster_id FROM reached GROUP BY ALL)
 # The exact lags, whose quantiles the plan estimates.
 SYNC_LAGS_SQL = f"""
 SELECT source,
-       floor((epoch_us(last_updated) - epoch_us(visit_date - INTERVAL 7 HOUR)) / 60e6)::BIGINT AS lag
+       floor((epoch_us(last_updated) - epoch_us(visit_date - INTERVAL 7 HOUR)) / 60e6)::BIGINT
+         AS lag
 FROM ({sql.VISITS})
 """

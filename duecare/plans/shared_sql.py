@@ -103,7 +103,8 @@ def raw_readings(observations: str) -> str:
 
 
 VISITS = f"""
-SELECT *, {real_date("last_visit_date")} AS visit_date FROM observations WHERE visit_date IS NOT NULL
+SELECT *, {real_date("last_visit_date")} AS visit_date FROM observations
+WHERE visit_date IS NOT NULL
 """
 
 CODED_CONDITIONS = f"""

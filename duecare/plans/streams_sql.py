@@ -15,7 +15,8 @@ STREAM_PREGNANCY_STAGE_SQL = PREGNANCY_STAGE_SQL
 STREAM_EXCLUSION_REGISTER_SQL = f"""
 SELECT key_kind, key_value, min(last_updated) AS first_updated, max(last_updated) AS last_updated,
        max(updated_on) + 286 AS excluded_through
-FROM (SELECT *, unnest(['identifier', 'telecom']) AS key_kind, unnest([identifier, telecom]) AS key_value
+FROM (SELECT *, unnest(['identifier', 'telecom']) AS key_kind,
+             unnest([identifier, telecom]) AS key_value
       FROM ({sql.CONDITION_CONTACTS}))
 WHERE key_value IS NOT NULL GROUP BY ALL
 """

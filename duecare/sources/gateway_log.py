@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecare.functions.dates import leading_day
@@ -13,7 +13,20 @@ from duecare.functions.messages import NAME_PARAMETER, VISIT_PARAMETER
 
 _HTTP_OK = 200
 
-_ENTRY = "id string, send_at string, message_template struct<id string>, contact_extra map<string, {}>"
+_ENTRY = """
+    id string, send_at string, message_template struct<id string>,
+    contact_extra map<string, {parameter_type}>
+"""
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Successful responses that were saved one to a file, in the layout of the landed table."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(_HTTP_OK).alias("http_status"),
+        F.col("value").alias("body"),
+    )
 
 
 def log_entries(responses: DataFrame) -> DataFrame:
@@ -23,7 +36,7 @@ def log_entries(responses: DataFrame) -> DataFrame:
     ``send_day`` is the day as the gateway wrote it; no time zone is converted.
     """
     body, declared = F.col("body"), F.col("declared")
-    schema = f"data array<struct<{_ENTRY.format('string')}>>"
+    schema = f"data array<struct<{_ENTRY.format(parameter_type='string')}>>"
     # Read as declared, a nested parameter would pass for text.
     regular = declared.isNotNull() & ~F.exists(declared["data"], _may_nest).eqNullSafe(True)
     entries = F.when(regular, declared["data"]).otherwise(_entry_by_entry(body))
@@ -72,7 +85,8 @@ def _entry_by_entry(body: Column) -> Column:
         return entry.withField("contact_extra", texts)
 
     texts = parse_struct(body, "data array<string>", whole=True)["data"]
-    entries = F.transform(texts, lambda text: parse_struct(text, _ENTRY.format("variant")))
+    fields = _ENTRY.format(parameter_type="variant")
+    entries = F.transform(texts, lambda text: parse_struct(text, fields))
     return F.transform(entries, with_scalar_parameters)
 
 
@@ -83,5 +97,5 @@ def _last_of_each_key(extra: Column) -> Column:
     def is_last(pair: Column, place: Column) -> Column:
         return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), pair["key"])
 
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.map_from_entries(F.filter(F.map_entries(extra), is_last))).otherwise(extra)
+    deduplicated = F.map_from_entries(F.filter(F.map_entries(extra), is_last))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), deduplicated).otherwise(extra)

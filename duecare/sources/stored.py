@@ -105,10 +105,13 @@ class KeyedTable(_Batches):
 
     keys: Sequence[str]
     schema: str
+    compact_every: int = 100
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Replace or add rows, at most one per key. Writing a batch again changes nothing."""
         folders.publish(changes, self._folder(batch))
+        if (batch + 1) % self.compact_every == 0:
+            self.compact()
 
     def next_batch(self) -> int:
         """The number that the next write gets, also after compacted batches were cleared."""

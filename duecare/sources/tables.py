@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from duecare.session import split_scans_finely
 from duecare.sources import folders, schemas
 
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+# Runs write these, so before the first run they are absent and read as empty.
+_WRITTEN_BY_RUNS = ("send_ledger", "report_sheet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema. Only the ledger may be absent, as before the first run."""
+    """A table under its declared schema."""
     split_scans_finely(spark)
-    path, schema = table_path(data_dir, name), schemas.BY_TABLE[name]
-    if name == "send_ledger":
+    path, schema = _path(data_dir, name), schemas.BY_TABLE[name]
+    if name in _WRITTEN_BY_RUNS:
         return folders.read_or_empty(spark, path, schema)
-    return _spread(spark.read.schema(schema).parquet(path), data_dir, name)
+    return _spread(spark.read.schema(schema).parquet(path), name, path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -37,20 +35,23 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off ``files_per_batch`` at a time."""
     split_scans_finely(spark)
-    path = table_path(data_dir, name)
-    if folders.is_file(spark, path):
-        # The file source takes a folder or a pattern, so one file is named by a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(schemas.BY_TABLE[name])
-    return _spread(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), data_dir, name)
+    path = _path(data_dir, name)
+    # The file source takes a folder or a pattern, so one file is named by a pattern.
+    source = _path(data_dir, f"{{{name}}}") if folders.is_file(spark, path) else path
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _spread(reader.schema(schemas.BY_TABLE[name]).parquet(source), name, path)
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Share out the parsing of a gateway log that is one file, and so probably one row group.
 
     Its rows are few, but each holds hundreds of entries. A folder of files is never shuffled.
     """
     spark = rows.sparkSession
-    if name == "gateway_log" and folders.is_file(spark, table_path(data_dir, name)):
+    if name == "gateway_log" and folders.is_file(spark, path):
         return rows.repartition(spark.sparkContext.defaultParallelism, "response_id")
     return rows

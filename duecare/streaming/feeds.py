@@ -35,9 +35,8 @@ class Feed(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or without one until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer().trigger(**trigger).option("checkpointLocation", self.checkpoint_path)
         with _state_defaults(self.spark):
-            return writer.start()
+            return self._writer().trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
 
     def catch_up(self) -> DataFrame:
         """Process what has landed since the last stop, and return the stored table."""
@@ -71,8 +70,8 @@ class UpdatingFeed(Feed):
         self, rows: DataFrame, folder: str, keys: Sequence[str], compact_every: int = 100
     ) -> None:
         super().__init__(rows, folder)
-        self.table = KeyedTable(self.spark, self.table_path, keys, rows.schema.toDDL())
-        self.compact_every = compact_every
+        schema = rows.schema.toDDL()
+        self.table = KeyedTable(self.spark, self.table_path, keys, schema, compact_every)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -87,8 +86,6 @@ class UpdatingFeed(Feed):
             changes.write.format("noop").mode("append").save()
         else:
             self.table.upsert(changes, batch)
-        if (batch + 1) % self.compact_every == 0:
-            self.table.compact()
 
 
 @contextmanager

@@ -76,7 +76,9 @@ class _Maker(random.Random):
         system = self.mostly(b.LOINC, [None, "urn:local", "HTTP://LOINC.ORG"], 0.1)
         texts = [
             b.component("8665-2", system, valueDateTime=self.period_date()),
-            b.component("11888-5", system, valueQuantity={"value": self.choice(_AGES), "unit": "w"}),
+            b.component(
+                "11888-5", system, valueQuantity={"value": self.choice(_AGES), "unit": "w"}
+            ),
             b.component("X1001-1", system, valueInteger=2),
         ]
         text = self.choice(texts)
@@ -95,7 +97,9 @@ class _Maker(random.Random):
             "district": self.choice([None, "", "Hill", "HILL", "Vale "]),
             "city": self.choice(_CITIES),
             "last_visit_date": self.date_text(visited),
-            "components": self.mostly([self.component() for _ in range(self.randint(0, 2))], [None]),
+            "components": self.mostly(
+                [self.component() for _ in range(self.randint(0, 2))], [None]
+            ),
             "names": self.elements(b.named, _NAMES),
             "telecoms": self.elements(b.phoned, [*_PHONES, 71, 1.5, False]),
             "active": self.mostly("true", [None, None, "false", "True", ""]),
@@ -143,12 +147,16 @@ class _Maker(random.Random):
 
     def log_entry(self) -> object:
         name, day = self.choice(_NAMES), b.days_ago(self.randint(0, 3))
-        extras = [None, {}, {"full_name": name}, {"customer_name": name, "n": 1, "a/b": [1], "": True}]
+        extras = [
+            None, {}, {"full_name": name}, {"customer_name": name, "n": 1, "a/b": [1], "": True}
+        ]
         entry = {
             "id": self.mostly(f"b{self.randint(0, 60)}", [None], 0.1),
             "send_at": self.mostly(f"{day}T23:00:00Z", _BAD_DATES),
             "message_template": self.mostly({"id": self.choice(_TEMPLATES)}, [None, {}, "x", [1]]),
-            "contact_extra": self.mostly({"customer_name": name, "next_visit_date": day}, extras, 0.4),
+            "contact_extra": self.mostly(
+                {"customer_name": name, "next_visit_date": day}, extras, 0.4
+            ),
         }
         return self.mostly(entry, [None, {}, 5, [], {**entry, "contact_extra": []}], 0.05)
 

@@ -148,8 +148,12 @@ def write_tables(folder: Path, **rows_by_table: Iterable[dict]) -> str:
     return str(folder)
 
 
-def evaluate(spark: SparkSession, expression, inputs: list, kind: pa.DataType = pa.string()) -> list:
+def evaluate(
+    spark: SparkSession, expression, inputs: list, kind: pa.DataType = pa.string()
+) -> list:
     """The values of ``expression(column)`` for a column of inputs, in their order."""
     column = pa.table({"value": pa.array(inputs, kind)})
-    rows = spark.createDataFrame(column, from_arrow_schema(column.schema, prefer_timestamp_ntz=True))
+    rows = spark.createDataFrame(
+        column, from_arrow_schema(column.schema, prefer_timestamp_ntz=True)
+    )
     return rows.select(expression(rows["value"])).toArrow().column(0).to_pylist()

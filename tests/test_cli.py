@@ -38,7 +38,8 @@ def test_the_job_runs_in_test_mode_unless_given_a_sender(options, tmp_path, caps
 def test_the_job_reads_a_loaded_export(spark, options, tmp_path, capsys):
     rows = [b.observation("M3"), b.observation("M4"), b.observation("M5", last_visit_date="")]
     export, table = str(tmp_path / "export"), str(tmp_path / "table")
-    b.table(spark, "observations", rows).withColumnsRenamed(OBSERVATION_EXPORT_NAMES).write.parquet(export)
+    observations = b.table(spark, "observations", rows)
+    observations.withColumnsRenamed(OBSERVATION_EXPORT_NAMES).write.parquet(export)
     main(["load", "observations", export, table])
     main(["remind", *options, "--store", str(tmp_path / "store"), "--observations", table])
     assert capsys.readouterr().out.splitlines() == [

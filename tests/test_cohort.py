@@ -68,7 +68,8 @@ def test_without_a_past_period_date_each_trimester_has_a_weekday(spark, day, lea
 
 
 def test_which_readings_give_an_estimate(spark):
-    second_coding = {"coding": [{"system": "x", "code": "x"}, {"system": b.LOINC, "code": "8665-2"}]}
+    codings = [{"system": "x", "code": "x"}, {"system": b.LOINC, "code": "8665-2"}]
+    second_coding = b.compact({"code": {"coding": codings}, "valueDateTime": b.DUE_LMP})
     period_component = b.component("8665-2", valueDateTime=b.DUE_LMP)
     cases = {
         "over the weekend": ({**b.age(27), "last_visit_date": "2024-01-13"}, [28]),
@@ -86,7 +87,7 @@ def test_which_readings_give_an_estimate(spark):
         "no names": ({"names": []}, []),
         "no telecoms": ({"telecoms": None}, []),
         "every contact": ({"names": b.named("A", None), "telecoms": b.phoned(1, 2, 2)}, [12] * 6),
-        "second coding": (b.components(b.compact({"code": second_coding, "valueDateTime": b.DUE_LMP})), []),
+        "second coding": (b.components(second_coding), []),
     }
     rows = [b.observation(name, **fields) for name, (fields, _) in cases.items()]
     found = estimates.gestational_estimates(b.table(spark, "observations", rows), EXTRACT_RUN)
@@ -142,13 +143,14 @@ def test_strict_mode_accepts_missing_values_and_other_codes(spark):
 
 
 def test_exclusions(spark):
+    next_day_locally = b.utc("2023-04-03 23:00")
     cases = {
         "own condition": (lambda key: [b.condition(key)], 0),
         "condition on the phone": (lambda key: [b.condition("other", key)], 0),
         "condition without telecoms": (lambda key: [b.condition(key, telecoms=[])], 1),
         "two unlinked conditions": (lambda key: [b.condition(None, key)] * 2, 2),
         "own and unlinked": (lambda key: [b.condition(key), b.condition(None, key)], 1),
-        "too old in UTC": (lambda key: [b.condition(key, last_updated=b.utc("2023-04-03 23:00"))], 1),
+        "too old in UTC": (lambda key: [b.condition(key, last_updated=next_day_locally)], 1),
         "just in force": (lambda key: [b.condition(key, last_updated=b.utc("2023-04-04"))], 0),
         "failed today": (lambda key: [b.ledger_row(key, status="failed")], 0),
         "phone handled today": (lambda key: [b.ledger_row(None, key, status="NA")], 0),
@@ -194,10 +196,13 @@ def test_a_ledger_that_does_not_exist_yet_is_empty(spark, tmp_path: Path):
 
 
 def test_all_campaigns_at_once_equal_one_run_each(spark, awkward_dir):
-    inputs, campaigns = read_cohort_inputs(spark, awkward_dir), read_table(spark, awkward_dir, "campaigns")
+    inputs = read_cohort_inputs(spark, awkward_dir)
+    campaigns = read_table(spark, awkward_dir, "campaigns")
     together = values(cohort.campaign_cohorts(*inputs, campaigns, EXTRACT_RUN))
     for template in values(campaigns, "template_id"):
-        alone = cohort.due_cohort(*inputs, campaign_settings(campaigns, template, EXTRACT_RUN.run_at))
+        alone = cohort.due_cohort(
+            *inputs, campaign_settings(campaigns, template, EXTRACT_RUN.run_at)
+        )
         assert [row[2:] for row in together if row[0] == template] == values(alone)
 
 

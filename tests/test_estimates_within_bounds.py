@@ -24,7 +24,9 @@ def key_shares(data_dir: str) -> tuple[dict, int]:
 
 
 def test_monthly_reach_is_within_five_percent(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in values(messaging.approx_monthly_reach(spark, data_dir))}
+    estimates = {
+        row[:2]: row[2:] for row in values(messaging.approx_monthly_reach(spark, data_dir))
+    }
     exact = run_sql(data_dir, EXACT_MONTHLY_REACH_SQL).to_pylist()
     assert len(estimates) == len(exact)
     for row in exact:

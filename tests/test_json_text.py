@@ -13,10 +13,16 @@ from tests import builders as b
 from tests.comparing import values
 
 in_batches = settings(
-    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 
-strings = st.text(alphabet='a1 ":,{}[]\\\n\té😀', max_size=5) | st.sampled_from(["value", "code", "}}"])
+strings = st.text(alphabet='a1 ":,{}[]\\\n\té😀', max_size=5) | st.sampled_from(
+    ["value", "code", "}}"]
+)
 scalars = strings | strings | st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30)
 anything = scalars | st.lists(scalars, max_size=1) | st.dictionaries(strings, scalars, max_size=1)
 
@@ -37,7 +43,9 @@ def scalar(text: str, *path):
             found = found[step] if isinstance(found, (dict, list)) else None
     except (ValueError, LookupError, TypeError):
         return None
-    return json.dumps(found) if isinstance(found, bool) else found if isinstance(found, str) else None
+    if isinstance(found, bool):
+        return json.dumps(found)
+    return found if isinstance(found, str) else None
 
 
 telecoms = st.dictionaries(st.sampled_from(["system", "value", "use", "a value"]), anything)
@@ -64,7 +72,9 @@ def test_members_read_as_python_reads_them(spark, texts):
 def test_readings_read_as_python_reads_them(spark, pairs):
     rows, expected = [], []
     for number, (value, part) in enumerate(pairs):
-        rows.append(b.observation(observation_id=number, code="c", value_x=value, components=[part]))
+        rows.append(
+            b.observation(observation_id=number, code="c", value_x=value, components=[part])
+        )
         coding = [scalar(part, "code", "coding", 0, member) for member in ("system", "code")]
         texts = scalar(part, "valueDateTime"), scalar(part, "valueQuantity", "value")
         expected.append((number, 0, b.LOINC, "c", scalar(value), scalar(value, "value")))

@@ -40,13 +40,17 @@ def held_out(data_dir: str, statement: str, day: str, columns: str = "*"):
 def assert_same_scores(first, second, score: str) -> None:
     """The scores up to the cut are equal, in the order of the rows' keys."""
     keys = [name for name in first.columns if name not in (score, "failed", "attended")]
-    one, other = (values(rows.where(F.col("send_date") <= CUT), *keys, score) for rows in (first, second))
+    one, other = (
+        values(rows.where(F.col("send_date") <= CUT), *keys, score) for rows in (first, second)
+    )
     assert one and [row[-1] for row in one] == pytest.approx([row[-1] for row in other], abs=1e-6)
 
 
 def test_delivery_failures_are_ranked_and_calibrated(spark, largest_dir):
     scored = learning.delivery_failure_model(spark, largest_dir)
-    assert_same_rows(scored.drop("failure_probability"), held_out(largest_dir, SENDS_SQL, "send_date"))
+    assert_same_rows(
+        scored.drop("failure_probability"), held_out(largest_dir, SENDS_SQL, "send_date")
+    )
     rows = scored.toArrow().to_pandas()
     assert rows.failure_probability.between(0, 1).all()
     assert area_under_curve(rows.failed, rows.failure_probability) >= 0.75
@@ -57,13 +61,17 @@ def test_failure_scores_ignore_statuses_of_the_day_and_later(spark, sample_dir):
     ledger = read_table(spark, sample_dir, "send_ledger")
     flipped = F.when((logged_on() >= CUT) & (F.col("status") == "sent"), "failed")
     altered = ledger.withColumn("status", F.coalesce(flipped, "status"))
-    scored = (delivery_failure.failure_probabilities(rows, PREDICT_FROM) for rows in (ledger, altered))
+    scored = (
+        delivery_failure.failure_probabilities(rows, PREDICT_FROM) for rows in (ledger, altered)
+    )
     assert_same_scores(*scored, "failure_probability")
 
 
 def test_attendance_is_ranked_and_calibrated(spark, largest_dir):
     scored = learning.attendance_model(spark, largest_dir)
-    examples = held_out(largest_dir, REMINDER_ATTENDANCE_SQL, "send_date", "patient_id, send_date, attended")
+    examples = held_out(
+        largest_dir, REMINDER_ATTENDANCE_SQL, "send_date", "patient_id, send_date, attended"
+    )
     assert_same_rows(scored.drop("attend_probability"), examples)
     rows = scored.toArrow().to_pandas()
     assert rows.attend_probability.between(0, 1).all()
@@ -75,10 +83,11 @@ def test_attendance_is_ranked_and_calibrated(spark, largest_dir):
 def test_attendance_scores_ignore_later_visits_and_reminders(spark, sample_dir):
     ledger, observations = read_tables(spark, sample_dir, "send_ledger", "observations")
     until_cut = ledger.where(logged_on() <= CUT), observations.where(visit_date() <= CUT)
-    scored = (
-        attendance.attendance_probabilities(attendance.reminder_histories(*tables, EXTRACT_RUN), PREDICT_FROM)
+    histories = (
+        attendance.reminder_histories(*tables, EXTRACT_RUN)
         for tables in ((ledger, observations), until_cut)
     )
+    scored = (attendance.attendance_probabilities(rows, PREDICT_FROM) for rows in histories)
     assert_same_scores(*scored, "attend_probability")
 
 
@@ -86,11 +95,12 @@ def test_imputed_ages_beat_the_mean_by_far(spark, largest_dir):
     imputed = learning.gestational_age_imputation(spark, largest_dir)
     expected = held_out(largest_dir, MEASURED_VISITS_SQL, "visit_date")
     assert_same_rows(imputed.drop("predicted_weeks"), expected)
-    rows, measured = imputed.toArrow().to_pandas(), run_sql(largest_dir, MEASURED_VISITS_SQL).to_pandas()
+    rows = imputed.toArrow().to_pandas()
+    measured = run_sql(largest_dir, MEASURED_VISITS_SQL).to_pandas()
     assert rows.predicted_weeks.between(1, 42).all()
     training_mean = measured.recorded_weeks[measured.visit_date < PREDICT_FROM].mean()
-    error, baseline = ((rows.recorded_weeks - guess).abs().mean() for guess in (rows.predicted_weeks, training_mean))
-    assert error <= 0.25 * baseline
+    error = (rows.recorded_weeks - rows.predicted_weeks).abs().mean()
+    assert error <= 0.25 * (rows.recorded_weeks - training_mean).abs().mean()
 
 
 def test_imputation_does_not_look_at_the_recorded_age(spark):
@@ -99,7 +109,8 @@ def test_imputation_does_not_look_at_the_recorded_age(spark):
         return [b.observation(patient, last_visit_date=day, **reading) for reading in fields]
 
     rows = [row for cm in range(12, 40) for row in visit(f"M{cm}", "2023-06-01", cm, b.age(cm + 1))]
-    rows += visit("bare", "2024-01-02", 25) + visit("misleading", "2024-01-02", 25, b.age(9), b.lmp(b.DUE_LMP))
+    rows += visit("bare", "2024-01-02", 25)
+    rows += visit("misleading", "2024-01-02", 25, b.age(9), b.lmp(b.DUE_LMP))
     imputed = gestational_age.imputed_ages(b.table(spark, "observations", rows), PREDICT_FROM)
     bare, misleading = values(imputed, "predicted_weeks")
     assert bare == misleading == pytest.approx(26, abs=0.1)
@@ -116,9 +127,13 @@ def test_the_effect_estimate_sees_through_a_confounding_district(spark):
         ledger.append(b.ledger_row(str(number), at=f"{reminded_on} 07:00", status=status))
         for offset in (-10, 3) if chance.random() < base + 0.1 * delivered else (-10,):
             day = str(reminded_on + timedelta(offset))
-            observations.append(b.observation(str(number), district=district, last_visit_date=day, **b.age(30)))
+            observations.append(
+                b.observation(str(number), district=district, last_visit_date=day, **b.age(30))
+            )
     histories = attendance.reminder_histories(
-        b.table(spark, "send_ledger", ledger), b.table(spark, "observations", observations), EXTRACT_RUN
+        b.table(spark, "send_ledger", ledger),
+        b.table(spark, "observations", observations),
+        EXTRACT_RUN,
     )
     overall, by_stage = attendance.delivery_effect(histories, b.TODAY).orderBy("scope").collect()
 
@@ -148,10 +163,14 @@ def test_matching_joins_misspelt_records_and_keeps_households_apart(spark):
         name = " ".join("".join(chance.choices("abcdefghijklmnop", k=6)) for _ in "12")
         records.append((f"o{n}", name, "0000000000", "0800000000000", b.days_ago(n // 2), f"o{n}"))
     rows = [
-        b.observation(key, patient_id=own, names=b.named(name), telecoms=b.phoned(phone)) | b.lmp(day)
+        b.observation(
+            key, patient_id=own, names=b.named(name), telecoms=b.phoned(phone), **b.lmp(day)
+        )
         for own, name, key, phone, day, _ in records
     ]
-    observations = b.table(spark, "observations", [*rows, *rows[:3], b.observation(patient_id=None)])
+    observations = b.table(
+        spark, "observations", [*rows, *rows[:3], b.observation(patient_id=None)]
+    )
     pairs = record_matching.scored_pairs(observations)
 
     persons = values(record_matching.persons(observations, pairs), "patient_id", "person_id")
@@ -168,7 +187,8 @@ def test_matching_recovers_hidden_identifiers(spark, largest_dir):
     """Records with one real identifier are one person, which the matcher is not told here."""
     observations = read_table(spark, largest_dir, "observations")
     holders = observations.where("identifier ILIKE 'M%'").groupBy(F.upper(F.trim("identifier")))
-    truth = {ids for ids in values(holders.agg(F.array_sort(F.collect_set("patient_id")).alias("ids")), "ids") if len(ids) == 2}
+    groups = values(holders.agg(F.collect_set("patient_id").alias("ids")), "ids")
+    truth = {tuple(sorted(ids)) for ids in groups if len(ids) == 2}
 
     pairs = record_matching.scored_pairs(observations.withColumn("identifier", F.lit("")))
     likely = values(pairs.where("match_probability >= 0.5"), "patient_id", "other_patient_id")

@@ -23,7 +23,8 @@ def test_latest_record_within_and_across_time_slices(spark):
 
     def rows(count: int) -> list[tuple]:
         keys = chance.choices(["hot", "hot", "hot", "a", "b", None], k=count)
-        return [(key, start + timedelta(seconds=chance.randint(0, 400)), n) for n, key in enumerate(keys)]
+        instants = (start + timedelta(seconds=chance.randint(0, 400)) for _ in keys)
+        return list(zip(keys, instants, range(count)))
 
     events, records = rows(400), rows(60)
     found = with_latest_record(

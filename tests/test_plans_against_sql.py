@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
@@ -17,7 +16,7 @@ FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 
 def statement_of(name: str) -> str | None:
     module = f"{PLANS[name].__module__}_sql"
-    return getattr(import_module(module), f"{name.upper()}_SQL", None) if find_spec(module) else None
+    return getattr(import_module(module), f"{name.upper()}_SQL", None)
 
 
 def check(spark, name: str, folder: str, expect_rows: bool) -> None:

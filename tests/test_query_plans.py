@@ -45,7 +45,9 @@ def like_a_cluster(spark):
         spark.conf.set(name, value)
 
 
-@pytest.mark.parametrize("plan", [cohort.due_cohort, cohort.all_campaigns_cohort, cohort.district_caseload])
+@pytest.mark.parametrize(
+    "plan", [cohort.due_cohort, cohort.all_campaigns_cohort, cohort.district_caseload]
+)
 def test_selections_scan_once_and_rank_before_the_shuffle(spark, sample_dir, plan):
     text = plan_of(plan(spark, sample_dir))
     assert len(scans_of(text, "observations")) == 1
@@ -82,7 +84,8 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     ],
 )
 def test_no_nested_loops_and_no_python(spark, sample_dir, plan):
-    assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", plan_of(plan(spark, sample_dir)))
+    text = plan_of(plan(spark, sample_dir))
+    assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", text)
 
 
 def test_a_phone_that_a_third_of_all_patients_share_is_split(spark, like_a_cluster):
@@ -91,7 +94,9 @@ def test_a_phone_that_a_third_of_all_patients_share_is_split(spark, like_a_clust
         number.cast("string").alias("identifier"),
         F.when(number % 3 == 0, "filler").otherwise(number.cast("string")).alias("telecom"),
     )
-    matched = exclusions.with_matches(people, exclusions.blockers(people.where("identifier LIKE '%0'")))
+    matched = exclusions.with_matches(
+        people, exclusions.blockers(people.where("identifier LIKE '%0'"))
+    )
     per_phone = matched.groupBy("telecom").agg(F.sum("copies").alias("copies"))
 
     assert sum(row.copies for row in per_phone.collect()) == 54_000

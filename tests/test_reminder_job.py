@@ -36,7 +36,7 @@ TELECOMS = {
     "unusable": "+6213200",
     None: "14200,15200",
 }
-DIALLED = ["1200", "2500", "3200", "5500", "16200", "7500", "8500", "9422", "11999", "12200", "14200"]
+DIALLED = [1200, 2500, 3200, 5500, 16200, 7500, 8500, 9422, 11999, 12200, 14200]
 EACH_ONCE = Counter(f"62{number}" for number in DIALLED)
 
 
@@ -153,7 +153,9 @@ def test_later_runs_handle_newcomers_and_other_templates(spark, job, gateway):
 def test_replies_of_finished_tasks_survive_a_failed_job(spark, tmp_path, gateway):
     numbers = [f"62{n}200" for n in range(24)]
     rows = [(number, 1, number, json.dumps({"to_number": number})) for number in numbers]
-    requests = spark.createDataFrame(rows, "message_key string, attempt int, to_number string, payload string")
+    requests = spark.createDataFrame(
+        rows, "message_key string, attempt int, to_number string, payload string"
+    )
     log = AttemptLog(spark, str(tmp_path / "attempts"), requests_per_task=1)
     # The request of the last task, which starts only when others have finished.
     fatal = requests.orderBy(F.pmod(F.hash("message_key"), F.lit(len(numbers))).desc()).first()[0]
@@ -220,7 +222,9 @@ def test_message_keys_tell_rows_templates_and_days_apart(spark, records):
 
 
 def test_the_rehearsal_gateway_takes_numbers_of_any_length():
-    statuses = [rehearsal_sender(Request("k", 1, "19" * 3000 + f"{n:02}", ""))[0] for n in range(19)]
+    statuses = [
+        rehearsal_sender(Request("k", 1, "19" * 3000 + f"{n:02}", ""))[0] for n in range(19)
+    ]
     assert [n for n in range(19) if statuses[n] == 500] == [0, 1, 3, 5, 11]
     assert Counter(statuses) == {200: 13, 500: 5, 422: 1} and statuses[12] == 422
 
@@ -241,5 +245,7 @@ def test_the_preview_is_unescaped_text(spark, tmp_path):
 def test_the_report_exports_as_standard_csv(spark, tmp_path):
     cells = {"row_no": 1, "name": ' Ann "A", Test ', "status": "no answer\nwill retry"}
     export_csv(b.table(spark, "report_sheet", [cells]), str(tmp_path / "csv"))
-    rows = [row for part in tmp_path.glob("csv/part-*") for row in csv.DictReader(part.open(newline=""))]
+    rows = [
+        row for part in tmp_path.glob("csv/part-*") for row in csv.DictReader(part.open(newline=""))
+    ]
     assert [(row["name"], row["status"]) for row in rows] == [(cells["name"], cells["status"])]

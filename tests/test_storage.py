@@ -23,7 +23,9 @@ from tests.comparing import values
 
 def test_a_failed_write_leaves_no_trace_and_a_repeated_one_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "table" / "part=1")
-    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("x")))
+    failing = spark.range(8).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("x"))
+    )
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         folders.publish(failing.toDF("id"), path)
     assert not folders.exists(spark, path)
@@ -104,7 +106,9 @@ def test_loaded_and_quarantined_observations_are_exactly_the_export(spark, awkwa
     assert reasons == {(True, "missing_visit_date"), (False, "unreadable_visit_date")}
 
     recent = exports.read_visits_after(spark, table, EXTRACT_RUN.visited_after)
-    from_table, from_input = (pregnancy_stages(rows, EXTRACT_RUN) for rows in (recent, observations))
+    from_table, from_input = (
+        pregnancy_stages(rows, EXTRACT_RUN) for rows in (recent, observations)
+    )
     assert values(from_table) == values(from_input)
 
 
@@ -151,3 +155,11 @@ def test_odd_log_entries_cost_only_themselves(spark):
         ("twice", 1, "k", "last"),
         ("twice", 1, "n", "1"),
     ]
+
+
+def test_responses_can_be_read_from_files(spark, tmp_path):
+    bodies = {"a": '{\n  "data": [{"id": "b1"}, {"id": "b2"}]\n}\n', "b": "<html>", "c": "{}"}
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.json").write_text(body)
+    entries = gateway_log.log_entries(gateway_log.read_response_files(spark, str(tmp_path)))
+    assert values(entries, "position", "broadcast_id") == [(1, "b1"), (2, "b2")]
