@@ -35,18 +35,23 @@ def _enclosed(text: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """Parse once for any number of :func:`scalar_at` calls.
+    """Parse once for any number of :func:`scalar_at` calls; null if the text is malformed."""
+    return F.try_parse_json(_enclosed(text))
 
-    Numbers and booleans are quoted first, so that they keep their spelling.
-    """
-    return F.try_parse_json(F.regexp_replace(_enclosed(text), _UNQUOTED_MEMBER, '$1"$2"'))
 
+def scalar_at(text: Column, document: Column, path: str) -> Column:
+    """The scalar at a path such as ``$`` or ``$.code.coding[0].code``, spelt as in the text.
 
-def scalar_at(document: Column, path: str) -> Column:
-    """The scalar at a path such as ``$`` or ``$.code.coding[0].code`` of a parsed document."""
-    # Objects and arrays would cast to string too, but only strings cast to binary.
-    enclosed_path = "$.in[0].it" + path.removeprefix("$")
-    return F.try_variant_get(document, enclosed_path, "binary").cast("string")
+    The parsed ``document`` only tells what kind of value is there. Spark decodes its strings with
+    the JVM's default charset, which garbles them on executors where that isn't UTF-8.
+    """
+    enclosed, path = _enclosed(text), "$.in[0].it" + path.removeprefix("$")
+    # Only strings cast to binary. Of the rest, only numbers and booleans cast to boolean.
+    is_string, is_literal = (
+        F.try_variant_get(document, path, kind).isNotNull() for kind in ("binary", "boolean")
+    )
+    literals_quoted = F.regexp_replace(enclosed, _UNQUOTED_MEMBER, '$1"$2"')
+    return F.get_json_object(F.when(is_string, enclosed).when(is_literal, literals_quoted), path)
 
 
 def cut(text: Column, after: str, before: str = '"') -> Column:
@@ -66,7 +71,7 @@ def member_text(text: Column, member: str) -> Column:
     rest = F.substring_index(text, f'"{member}":', -1)
     return F.when(
         text.rlike(usual), F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
-    ).otherwise(scalar_at(parse_document(text), f"$.{member}"))
+    ).otherwise(scalar_at(text, parse_document(text), f"$.{member}"))
 
 
 def member_texts(elements: Column | str, member: str) -> Column:
@@ -86,12 +91,6 @@ def parse_struct(text: Column, fields: str, whole: bool = False) -> Column:
     return F.get(parsed["in"], 0)["it"]
 
 
-def variant_text(variant: Column) -> Column:
-    """The text of a variant that is a scalar."""
-    nested = F.schema_of_variant(variant).rlike("^(OBJECT|ARRAY)")
-    return F.when(~nested, variant.cast("string"))
-
-
 def may_mention(text: Column, values: Iterable[str]) -> Column:
     """A cheap test to run before parsing: false only if no scalar can equal one of ``values``.
 

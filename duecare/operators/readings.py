@@ -139,12 +139,12 @@ def _read_slots(slots: DataFrame) -> DataFrame:
     is_usual = F.when(top, text.rlike(_USUAL_VALUE)).otherwise(text.rlike(_USUAL_COMPONENT))
 
     def coded(own: str, member: str) -> Column:
-        parsed = scalar_at(document, f"$.code.coding[0].{member}")
+        parsed = scalar_at(text, document, f"$.code.coding[0].{member}")
         return F.when(top, F.col(own)).when(usual, cut(text, f'"{member}":"')).otherwise(parsed)
 
     def value(if_usual: Column, top_level_path: str, component_path: str) -> Column:
-        at_top_level = F.when(usual, if_usual).when(top, scalar_at(document, top_level_path))
-        return at_top_level.otherwise(scalar_at(document, component_path))
+        at_top_level = F.when(usual, if_usual).when(top, scalar_at(text, document, top_level_path))
+        return at_top_level.otherwise(scalar_at(text, document, component_path))
 
     # The usual layouts differ in how they end.
     has_date = text.endswith(F.when(top, '"').otherwise('"}'))

@@ -68,7 +68,7 @@ def publish(
     hidden_name = f"_pending-{uuid.uuid4().hex}"
     pending = f"{target.getParent().toString()}/{hidden_name}"
     rows.write.partitionBy(*partition_by).parquet(pending)
-    if unless_empty and spark.read.schema(rows.schema).parquet(pending).isEmpty():
+    if unless_empty and spark.read.schema(rows.schema).parquet(f"{pending}/*.parquet").isEmpty():
         files.delete(_locate(spark, pending)[1], True)
         return
     for name in subfolders:

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecare.functions.dates import leading_day
-from duecare.functions.json_text import may_mention, parse_struct, variant_text
+from duecare.functions.json_text import may_mention, parse_struct
 from duecare.functions.messages import NAME_PARAMETER, VISIT_PARAMETER
 
 _HTTP_OK = 200
 
 _ENTRY = """
-    id string, send_at string, message_template struct<id string>,
-    contact_extra map<string, {parameter_type}>
+    id string, send_at string, message_template struct<id string>, contact_extra map<string, string>
 """
 
 
@@ -36,13 +35,12 @@ def log_entries(responses: DataFrame) -> DataFrame:
     ``send_day`` is the day as the gateway wrote it; no time zone is converted.
     """
     body, declared = F.col("body"), F.col("declared")
-    schema = f"data array<struct<{_ENTRY.format(parameter_type='string')}>>"
     # Read as declared, a nested parameter would pass for text.
     regular = declared.isNotNull() & ~F.exists(declared["data"], _may_nest).eqNullSafe(True)
     entries = F.when(regular, declared["data"]).otherwise(_entry_by_entry(body))
     listed = (
         responses.where(F.col("http_status") == _HTTP_OK)
-        .withColumn("declared", parse_struct(body, schema, whole=True))
+        .withColumn("declared", parse_struct(body, f"data array<struct<{_ENTRY}>>", whole=True))
         .select("response_id", F.posexplode(entries).alias("place", "entry"))
         .withColumn("contact_extra", _last_of_each_key(F.col("entry.contact_extra")))
     )
@@ -80,14 +78,21 @@ def _may_nest(entry: Column) -> Column:
 def _entry_by_entry(body: Column) -> Column:
     """The slower way for an irregular body, in which an odd entry costs no more than itself."""
 
-    def with_scalar_parameters(entry: Column) -> Column:
-        texts = F.transform_values(entry["contact_extra"], lambda _, value: variant_text(value))
-        return entry.withField("contact_extra", texts)
+    def read_as(fields: str) -> Column:
+        texts = parse_struct(body, "data array<string>", whole=True)["data"]
+        return F.transform(texts, lambda text: parse_struct(text, fields))
 
-    texts = parse_struct(body, "data array<string>", whole=True)["data"]
-    fields = _ENTRY.format(parameter_type="variant")
-    entries = F.transform(texts, lambda text: parse_struct(text, fields))
-    return F.transform(entries, with_scalar_parameters)
+    def without_nested_values(entry: Column, typed: Column) -> Column:
+        variants = _last_of_each_key(typed["contact_extra"])
+
+        def if_scalar(key: Column, value: Column) -> Column:
+            return F.when(~F.schema_of_variant(variants[key]).rlike("^(OBJECT|ARRAY)"), value)
+
+        scalars = F.transform_values(entry["contact_extra"], if_scalar)
+        return entry.withField("contact_extra", scalars)
+
+    typed_entries = read_as("contact_extra map<string, variant>")
+    return F.zip_with(read_as(_ENTRY), typed_entries, without_nested_values)
 
 
 def _last_of_each_key(extra: Column) -> Column:

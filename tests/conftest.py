@@ -21,8 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # Neither UTC nor the programme's zone, so that any reliance on it shows.
+            # An unhelpful time zone and default charset, so that any reliance on them shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         },
     )
     session.sparkContext.setLogLevel("OFF")

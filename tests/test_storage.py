@@ -137,7 +137,7 @@ def test_conditions_are_marked_and_a_missing_column_stops_the_load(spark, tmp_pa
 def test_odd_log_entries_cost_only_themselves(spark):
     bodies = [
         '{"data":[{"id":"twice","contact_extra":{"k":"first","n":1,"k":"last"}}]}',
-        '{"data":[7,{"id":"nested","contact_extra":{"k":1,"a":{"b":1},"t":"[x]","k":2}}]}',
+        '{"data":[7,{"id":"nested","contact_extra":{"k":1,"a":{"b":1},"t":"[é]","k":2}}]}',
         '{"data":[{"id":"odd","message_template":"x","contact_extra":[]}]}',
         '{"data":[{"id":"cut off"}]',
         '{"data":[{"id":"bad literal","contact_extra":{"a":tru}}]}',
@@ -150,7 +150,7 @@ def test_odd_log_entries_cost_only_themselves(spark):
         (None, 1, None, None),
         ("nested", 2, "a", None),
         ("nested", 2, "k", "2"),
-        ("nested", 2, "t", "[x]"),
+        ("nested", 2, "t", "[é]"),
         ("odd", 1, None, None),
         ("twice", 1, "k", "last"),
         ("twice", 1, "n", "1"),
