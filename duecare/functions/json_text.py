@@ -34,24 +34,22 @@ def _enclosed(text: Column) -> Column:
     return F.concat(F.lit('{"in":[{"it":'), text, F.lit("}]}"))
 
 
-def parse_document(text: Column) -> Column:
-    """Parse once for any number of :func:`scalar_at` calls; null if the text is malformed."""
-    return F.try_parse_json(_enclosed(text))
+def quoted(text: Column) -> Column:
+    """The text made ready for :func:`scalar_at`. Quoting keeps the spelling of its numbers."""
+    return F.regexp_replace(_enclosed(text), _UNQUOTED_MEMBER, '$1"$2"')
 
 
-def scalar_at(text: Column, document: Column, path: str) -> Column:
-    """The scalar at a path such as ``$`` or ``$.code.coding[0].code``, spelt as in the text.
+def scalar_at(quoted_text: Column, document: Column, path: str) -> Column:
+    """The scalar at a path such as ``$`` or ``$.code.coding[0].code`` of a :func:`quoted` text.
 
-    The parsed ``document`` only tells what kind of value is there. Spark decodes its strings with
-    the JVM's default charset, which garbles them on executors where that isn't UTF-8.
+    ``document`` is that text parsed into a variant, which tells whether it is well-formed and has
+    a scalar there. The value itself comes from the text, because Spark decodes a variant's strings
+    with the JVM's default charset and garbles them where that isn't UTF-8.
     """
-    enclosed, path = _enclosed(text), "$.in[0].it" + path.removeprefix("$")
-    # Only strings cast to binary. Of the rest, only numbers and booleans cast to boolean.
-    is_string, is_literal = (
-        F.try_variant_get(document, path, kind).isNotNull() for kind in ("binary", "boolean")
-    )
-    literals_quoted = F.regexp_replace(enclosed, _UNQUOTED_MEMBER, '$1"$2"')
-    return F.get_json_object(F.when(is_string, enclosed).when(is_literal, literals_quoted), path)
+    path = "$.in[0].it" + path.removeprefix("$")
+    # Objects and arrays would cast to string too, but only strings cast to binary.
+    is_scalar = F.try_variant_get(document, path, "binary").isNotNull()
+    return F.when(is_scalar, F.get_json_object(quoted_text, path))
 
 
 def cut(text: Column, after: str, before: str = '"') -> Column:
@@ -68,10 +66,10 @@ def member_text(text: Column, member: str) -> Column:
     """One member of a name, telecom or coding: usually a string, with at most one on each side."""
     other = rf'(?!"{member}")("\w+"): ?{PLAIN_STRING}'
     usual = rf'^\{{(?:{other}, ?)?"{member}": ?{PLAIN_STRING}(?:, ?(?!\1){other})?\}}\z'
-    rest = F.substring_index(text, f'"{member}":', -1)
-    return F.when(
-        text.rlike(usual), F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
-    ).otherwise(scalar_at(text, parse_document(text), f"$.{member}"))
+    rest, ready = F.substring_index(text, f'"{member}":', -1), quoted(text)
+    if_usual = F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
+    parsed = scalar_at(ready, F.try_parse_json(ready), f"$.{member}")
+    return F.when(text.rlike(usual), if_usual).otherwise(parsed)
 
 
 def member_texts(elements: Column | str, member: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from duecare.functions.json_text import (
     cut,
     last_string,
     may_mention,
-    parse_document,
+    quoted,
     scalar_at,
 )
 from duecare.functions.numbers import is_decimal, is_whole, parse_amount
@@ -135,16 +136,17 @@ def _slots(observations: DataFrame) -> DataFrame:
 
 
 def _read_slots(slots: DataFrame) -> DataFrame:
-    top, text, usual, document = is_top_level(), F.col("json"), F.col("usual"), F.col("document")
-    is_usual = F.when(top, text.rlike(_USUAL_VALUE)).otherwise(text.rlike(_USUAL_COMPONENT))
+    top, text = is_top_level(), F.col("json")
+    has_usual_layout = F.when(top, text.rlike(_USUAL_VALUE)).otherwise(text.rlike(_USUAL_COMPONENT))
+    usual = F.col("unusual").isNull()
+    parsed = partial(scalar_at, F.col("unusual"), F.col("document"))
 
     def coded(own: str, member: str) -> Column:
-        parsed = scalar_at(text, document, f"$.code.coding[0].{member}")
-        return F.when(top, F.col(own)).when(usual, cut(text, f'"{member}":"')).otherwise(parsed)
+        unparsed = F.when(top, F.col(own)).when(usual, cut(text, f'"{member}":"'))
+        return unparsed.otherwise(parsed(f"$.code.coding[0].{member}"))
 
-    def value(if_usual: Column, top_level_path: str, component_path: str) -> Column:
-        at_top_level = F.when(usual, if_usual).when(top, scalar_at(text, document, top_level_path))
-        return at_top_level.otherwise(scalar_at(text, document, component_path))
+    def value(if_usual: Column, top_path: str, component_path: str) -> Column:
+        return F.when(usual, if_usual).when(top, parsed(top_path)).otherwise(parsed(component_path))
 
     # The usual layouts differ in how they end.
     has_date = text.endswith(F.when(top, '"').otherwise('"}'))
@@ -153,10 +155,10 @@ def _read_slots(slots: DataFrame) -> DataFrame:
     usual_number = F.when(has_quantity, cut(text, '"value":', ","))
     return computed_once(
         slots.withColumnsRenamed({"code": "own_code", "code_system": "own_system"})
-        .withColumn("usual", is_usual)
-        .withColumn("document", F.when(~usual, parse_document(text))),
+        .withColumn("unusual", F.when(~has_usual_layout, quoted(text)))
+        .withColumn("document", F.try_parse_json("unusual")),
         code_system=coded("own_system", "system"),
         code=coded("own_code", "code"),
         date_text=value(usual_date, "$", "$.valueDateTime"),
         number_text=value(usual_number, "$.value", "$.valueQuantity.value"),
-    ).drop("json", "usual", "document", "own_code", "own_system")
+    ).drop("json", "unusual", "document", "own_code", "own_system")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecare.operators import exclusions
-from duecare.plans import cohort, delivery, messaging, records
+from duecare.plans import cohort, delivery, ingest, messaging, records
 from duecare.sources import exports
 from tests import builders as b
 
@@ -26,6 +26,18 @@ def scans_of(plan: str, table: str) -> list[str]:
     return [block for block in plan.split("\n\n") if f"/{table}.parquet]" in block]
 
 
+@contextmanager
+def configured(spark, conf: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     """Nothing is small enough to broadcast, and a few kilobytes make a partition skewed."""
@@ -37,12 +49,8 @@ def like_a_cluster(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     }
-    before = {name: spark.conf.get(name) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with configured(spark, conf):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -88,6 +96,13 @@ def test_no_nested_loops_and_no_python(spark, sample_dir, plan):
     assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", text)
 
 
+@pytest.mark.parametrize("plan", [cohort.due_cohort, ingest.observation_readings])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, plan):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(plan(spark, sample_dir), "codegen"))
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_a_phone_that_a_third_of_all_patients_share_is_split(spark, like_a_cluster):
     number = F.col("id")
     people = spark.range(0, 90_000, numPartitions=16).select(
