@@ -24,7 +24,7 @@ from duecare.functions.json_text import member_texts
 from duecare.functions.phones import subscriber_number
 from duecare.operators.components import connected_components
 from duecare.operators.readings import typed_readings
-from duecare.operators.relational import computed_once, lookup, stacked
+from duecare.operators.relational import lookup, stacked
 from duecare.settings import DEFAULT_COUNTRY_CODE
 from duecare.sources.folders import materialize
 
@@ -104,91 +104,74 @@ def persons(observations: DataFrame, pairs: DataFrame, min_probability: float =
 
 
 def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: str) -> DataFrame:
-    """The distinct states in which a record was seen, with an array of hashed facts per kind."""
+    """The distinct states in which a record was seen, with an array of tidied texts per kind."""
     rows = observations.where(F.col("patient_id").isNotNull())
     state = ("source", "patient_id", "identifier", "names", "telecoms")
     dated = typed_readings(rows, [LMP_CODE]).select(*state, "date_value")
     states = stacked(rows.select(*state), dated).distinct()
 
-    identifiers, phone_texts = (
-        F.filter(texts, lambda text: ~text.isin(list(fillers)))
-        for texts in (F.array(F.trim("identifier")), member_texts("telecoms", "value"))
-    )
-    parsed = computed_once(
-        states,
-        words=F.filter(F.transform(member_texts("names", "text"), _words), lambda w: F.size(w) > 0),
-    )
-    facts = {
-        "name": F.transform("words", _name_hash),
-        "spelling": F.flatten(F.transform("words", _spelling_hashes)),
-        "identifier": F.transform(identifiers, lambda text: F.upper(text)),
-        "phone": F.flatten(F.transform(phone_texts, lambda text: _numbers(text, country_code))),
-        "period_date": F.array("date_value"),
-    }
-    return parsed.select(
+    def real(texts: Column) -> Column:
+        return F.filter(F.coalesce(texts, F.array()), lambda text: ~text.isin("", *fillers))
+
+    phone_texts = real(member_texts("telecoms", "value"))
+    return states.select(
         F.unhex(F.md5(F.to_json(F.struct("source", "patient_id")))).alias("record"),
         F.xxhash64(*states.columns).alias("sighting"),
         "source",
         "patient_id",
-        *(_hashed(kind, values).alias(kind) for kind, values in facts.items()),
+        real(F.transform(member_texts("names", "text"), _plain_name)).alias("name"),
+        real(F.array(F.lower(F.trim("identifier")))).alias("identifier"),
+        _subscribers(F.array_join(phone_texts, "|"), country_code).alias("phone"),
+        real(F.array(F.col("date_value").cast("string"))).alias("period_date"),
     )
 
 
-def _words(name: Column) -> Column:
+def _plain_name(name: Column) -> Column:
+    """A name's words in alphabetical order, without case, accents or punctuation."""
     plain = F.translate(F.regexp_replace(F.lower(name), r"[\p{M}']", ""), _ACCENTED, _UNACCENTED)
-    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
-
-
-def _name_hash(words: Column) -> Column:
-    """A hash that ignores the order of the words, and from which one word can be taken out."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda h, word: h.bitwiseXOR(F.xxhash64(word)))
-
-
-def _spelling_hashes(words: Column) -> Column:
-    """The name, and the name with each letter left out. Names one typo apart share one of them."""
-
-    def respelt(whole: Column, word: Column) -> Column:
-        others = whole.bitwiseXOR(F.xxhash64(word))
-        # Cutting just past the end leaves the word as it is.
-        return F.transform(
-            F.sequence(F.lit(1), F.length(word) + 1),
-            lambda place: others.bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), place, 1))),
-        )
-
-    per_word = F.transform(
-        F.array(_name_hash(words)),
-        lambda whole: F.flatten(F.transform(words, lambda word: respelt(whole, word))),
-    )
-    return F.flatten(per_word)
+    return F.array_join(F.sort_array(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)), " ")
 
 
-def _numbers(telecom: Column, country_code: str) -> Column:
+def _subscribers(telecom: Column, country_code: str) -> Column:
     """Every subscriber in a phone text, also in one that is too untidy to be dialled."""
     digits = F.translate(telecom, _WIDE_DIGITS + "-", "0123456789")
     runs = F.regexp_extract_all(digits, F.lit("[0-9]{7,}"), 0)
     return F.transform(runs, lambda run: subscriber_number(run, country_code))
 
 
-def _hashed(kind: str, values: Column) -> Column:
-    present = F.array_compact(F.coalesce(values, F.array()))
-    return F.array_distinct(F.transform(present, lambda value: F.xxhash64(F.lit(kind), value)))
-
-
 def _records(sightings: DataFrame) -> DataFrame:
     has = F.struct(*(F.bool_or(F.size(kind) > 0).alias(kind) for kind in _AGREEMENTS))
     return sightings.groupBy("record", "source", "patient_id").agg(
-        F.sum(sum(F.size(kind) for kind in _KINDS)).alias("fullness"), has.alias("has")
+        F.sum(sum(F.size(kind) for kind in _AGREEMENTS)).alias("fullness"), has.alias("has")
+    )
+
+
+def _spellings(sightings: DataFrame) -> DataFrame:
+    """Each name, and the name with each letter left out. Names one typo apart share one of them."""
+    words = F.split("name", " ")
+    # Cutting just past its end leaves the word as it is.
+    places = F.sequence(F.lit(1), F.length("word") + 1)
+    spelling = F.xxhash64("other_words", F.overlay("word", F.lit(""), "place", 1))
+    return (
+        sightings.withColumn("name", F.explode("name"))
+        .withColumn("word", F.explode(words))
+        .withColumn("other_words", F.xxhash64(F.array_remove(words, F.col("word"))))
+        .withColumn("place", F.explode(places))
+        .select("record", "sighting", F.lit("spelling").alias("kind"), spelling.alias("fact"))
     )
 
 
 def _common_facts(sightings: DataFrame) -> DataFrame:
-    """The facts of each sighting that another record has too, with their number of ``holders``.
+    """The hashed facts of each sighting that another record has too, and their ``holders``.
 
     Most facts belong to one record only. They can neither form a block nor count as shared.
     """
-    by_kind = F.create_map(*(part for kind in _KINDS for part in (F.lit(kind), kind)))
-    facts = sightings.select("record", "sighting", F.explode(by_kind).alias("kind", "fact"))
-    facts = facts.withColumn("fact", F.explode("fact"))
+    by_kind = sightings.unpivot(["record", "sighting"], list(_AGREEMENTS), "kind", "texts")
+    facts = (
+        by_kind.withColumn("text", F.explode("texts"))
+        .select("record", "sighting", "kind", F.xxhash64("kind", "text").alias("fact"))
+        .union(_spellings(sightings))
+    )
     holders = facts.groupBy("fact").agg(F.count_distinct("record").alias("holders"))
     return lookup(facts, holders.where(F.col("holders") > 1), "fact", "inner")
 

@@ -12,7 +12,7 @@ from duecare.codes import PREGNANCY_DAYS
 from duecare.functions.dates import utc_date
 from duecare.operators import estimates, exclusions, staging
 from duecare.operators.contacts import with_first_contact
-from duecare.operators.relational import repeat_rows
+from duecare.operators.relational import repeat_rows, salted_join
 from duecare.settings import DEFAULT_LEAD_DAYS, DEFAULT_LOOKBACK_WEEKS, RunSettings
 from duecare.sources.ledger import handled_on, logged_on
 
@@ -93,13 +93,12 @@ def campaign_cohorts(
         .where(estimates.last_usable_day(lookback) >= F.unix_date(today))
     )
     stages = staging.staged(staging.highest_estimates(candidates, per=["lookback_weeks"]))
-    due = staging.due_on(stages.join(campaigns, "lookback_weeks"), today, F.col("lead_days"))
+    per_campaign = salted_join(stages, campaigns, "lookback_weeks", spread_by="identifier")
+    due = staging.due_on(per_campaign, today, F.col("lead_days"))
 
-    templates = campaigns.select(F.col("template_id").alias("template"))
-    handled = ledger.where(logged_on() == today).join(templates, "template", "left_semi")
     todays_blockers = exclusions.blockers(
         exclusions.excluding_conditions(conditions, settings),
-        handled.select("identifier", "mobile_no", "template"),
+        ledger.where(logged_on() == today).select("identifier", "mobile_no", "template"),
     ).withColumns({"first_day": today, "last_day": today})
     matched = exclusions.with_matches_per_run(due.withColumn("run_date", today), todays_blockers)
     return _listed(matched, "template_id", "channel_id")

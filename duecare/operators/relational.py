@@ -33,6 +33,15 @@ def lookup(
     return _unpartitioned(rows.join(_unpartitioned(per_key), on, how))
 
 
+def salted_join(
+    rows: DataFrame, few: DataFrame, on: str, spread_by: str, salts: int = 256
+) -> DataFrame:
+    """An inner join on a key with only a handful of values, which is parallel even if shuffled."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copied, [on, "_salt"]).drop("_salt")
+
+
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

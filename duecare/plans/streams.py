@@ -94,4 +94,5 @@ def stream_reminder_visits(
     matches = views.visits_after_reminders(
         stream_table(spark, data_dir, "send_ledger"), stream_table(spark, data_dir, "observations")
     )
-    return AppendingFeed(matches, output_folder(spark, out_dir, "reminder-visits")).catch_up()
+    key = ["identifier", "template", "send_date", "visit_date"]
+    return UpdatingFeed(matches, output_folder(spark, out_dir, "reminder-visits"), key).catch_up()

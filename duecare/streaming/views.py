@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecare.analytics.visits import ATTENDANCE_DAYS, visits
@@ -21,6 +21,7 @@ from duecare.operators import staging
 from duecare.operators.contacts import is_empty, per_match_key
 from duecare.operators.estimates import ESTIMATE_COLUMNS
 from duecare.operators.exclusions import coded_conditions
+from duecare.operators.relational import stacked
 from duecare.settings import RunSettings
 from duecare.sources.gateway_log import log_entries
 from duecare.sources.ledger import logged_on, per_suppression_key, was_sent
@@ -111,26 +112,42 @@ def failure_windows(
 
 
 def visits_after_reminders(
-    ledger: DataFrame, observations: DataFrame, within_days: int = ATTENDANCE_DAYS
+    ledger: DataFrame,
+    observations: DataFrame,
+    within_days: int = ATTENDANCE_DAYS,
+    period_days: int = 64,
 ) -> DataFrame:
     """Delivered reminders with the visits that follow them, whichever of the two arrives first.
 
-    The join is keyed by identifier and a period of ``within_days``, over distinct days. A key thus
-    holds a handful of rows, even for a placeholder identifier.
+    Both streams meet in one aggregate per identifier and period of send dates. It holds distinct
+    days only, so even a placeholder's state is small. A stream-stream join would keep every row in
+    two stores, and would combine nothing before its shuffle.
     """
-    reminders = distinct_stream(
-        ledger.where(was_sent() & F.col("identifier").isNotNull()).select(
-            "identifier", "template", logged_on().alias("send_date")
-        )
+
+    def period_of(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / period_days)
+
+    reminders = ledger.where(was_sent() & F.col("identifier").isNotNull()).select(
+        "identifier",
+        period_of(logged_on()).alias("period"),
+        F.struct("template", logged_on().alias("send_date")).alias("reminder"),
     )
-    seen = distinct_stream(visits(observations, "identifier").select("identifier", "visit_date"))
+    may_answer = F.sequence(*(period_of(F.date_sub("visit_date", n)) for n in (within_days, 1)))
+    seen = visits(observations, "identifier").select(
+        "identifier", F.explode(may_answer).alias("period"), "visit_date"
+    )
+    periods = (
+        stacked(reminders, seen)
+        .groupBy("identifier", "period")
+        .agg(F.collect_set("reminder").alias("sent"), F.collect_set("visit_date").alias("visited"))
+    )
+
+    def days_after(day: Column) -> Column:
+        return F.datediff(day, "send_date")
 
-    first, last = (F.floor((F.unix_date("send_date") + n) / within_days) for n in (1, within_days))
-    awaited = reminders.withColumn("period", F.explode(F.sequence(first, last)))
-    made = seen.withColumn("period", F.floor(F.unix_date("visit_date") / within_days))
+    in_time = F.filter("visited", lambda day: days_after(day).between(1, within_days))
     return (
-        awaited.join(made, ["identifier", "period"])
-        .withColumn("days_after", F.datediff("visit_date", "send_date"))
-        .where(F.col("days_after").between(1, within_days))
-        .drop("period")
+        periods.select("identifier", F.inline("sent"), "visited")
+        .select("identifier", "template", "send_date", F.explode(in_time).alias("visit_date"))
+        .withColumn("days_after", days_after(F.col("visit_date")))
     )
