@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duecare.codes import FILLERS
 from duecare.functions.dates import instant_of
 from duecare.functions.text import without
-from duecare.operators import cohort, exclusions, staging
+from duecare.operators import cohort, exclusions, replay, staging
 from duecare.operators.cohort import COHORT_COLUMNS
 from duecare.operators.readings import visit_date
 from duecare.operators.relational import without_keys_of
@@ -60,7 +60,7 @@ def missed_through_late_records(
     """Who would have been selected on each day, had every visit been stored by its midnight."""
     midnight = instant_of(F.date_add(visit_date(), 1).cast("timestamp_ntz"), settings.time_zone)
     prompt = observations.withColumn("last_updated", F.least("last_updated", midnight))
-    matched = cohort.replayed_matches(prompt, conditions, ledger, run_dates, settings)
-    seen = cohort.replayed_due_patients(observations, run_dates, settings)
+    matched = replay.replayed_matches(prompt, conditions, ledger, run_dates, settings)
+    seen = replay.replayed_due_patients(observations, run_dates, settings)
     missed = without_keys_of(matched.where(F.col("copies") > 0), seen, ["identifier", "run_date"])
     return missed.select("run_date", *COHORT_COLUMNS)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timezone
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,14 @@ from duecare.settings import RunSettings
 from duecare.sources import exports
 from duecare.sources.campaigns import campaign_settings
 from duecare.sources.report import export_csv
+from duecare.sources.stored import SnapshotTable
 from duecare.sources.tables import read_table
 
 _PLAN_MODULES = (cohort, delivery, ingest, records, messaging, streams, learning)
 
+# How to read a job's parameter from text, by its annotation.
+_READERS = {"int": int, "float": float, "str": str, "date": date.fromisoformat}
+
 
 def available_plans() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
@@ -60,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
 
     remind = commands.add_parser("remind", parents=[campaign], help="run the daily job")
     remind.add_argument("--store", required=True, help="the folder of the job's ledger and report")
-    remind.add_argument("--observations", help="read a table that 'load' wrote instead")
+    for table in ("--observations", "--conditions"):
+        remind.add_argument(table, metavar="TABLE", help="read a table that 'load' wrote instead")
     remind.add_argument(
         "--live",
         metavar="MODULE:SENDER",
@@ -79,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=available_plans(), metavar="NAME")
     plan.add_argument("--store", help="where a job that keeps tables keeps them")
     plan.add_argument("--out", help="write the result to this new folder instead of showing it")
+    plan.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     plan.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     plan.add_argument("--explain", action="store_true", help="print the result's physical plan")
     plan.set_defaults(command=_plan)
@@ -102,7 +110,10 @@ def _remind(arguments: argparse.Namespace) -> None:
         observations = exports.read_visits_after(spark, loaded_table, settings.visited_after)
     else:
         observations = read_table(spark, arguments.data, "observations")
-    conditions = read_table(spark, arguments.data, "conditions")
+    if loaded_table := arguments.conditions:
+        conditions = SnapshotTable(spark, loaded_table).read()
+    else:
+        conditions = read_table(spark, arguments.data, "conditions")
     job = delivery.open_job(spark, arguments.data, arguments.store)
     result = job.run(observations, conditions, settings, arguments.live)
     print(f"{result.handled} patients handled{' in test mode' if settings.testing else ''}")
@@ -120,7 +131,8 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _plan(arguments: argparse.Namespace) -> None:
     spark, plan = build_session(), available_plans()[arguments.name]
-    parameters, options = inspect.signature(plan).parameters, {}
+    parameters = inspect.signature(plan).parameters
+    options = dict(_read_option(text, parameters) for text in arguments.set)
     if "settings" in parameters:
         testing = parameters["settings"].default.testing
         options["settings"] = _settings(spark, arguments, testing=testing)
@@ -139,6 +151,15 @@ def _plan(arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.out)
 
 
+def _read_option(text: str, parameters: Mapping[str, inspect.Parameter]) -> tuple[str, object]:
+    kinds = {name: value.annotation.removesuffix(" | None") for name, value in parameters.items()}
+    settable = [name for name in kinds if kinds[name] in _READERS and not name.endswith("_dir")]
+    name, _, value = text.partition("=")
+    if name not in settable:
+        raise SystemExit(f"this job has no parameter {name!r}; it has {settable}")
+    return name, _READERS[kinds[name]](value)
+
+
 def _list_plans(_arguments: argparse.Namespace) -> None:
     for name, plan in available_plans().items():
         print(f"{name}: {plan.__doc__.splitlines()[0]}")

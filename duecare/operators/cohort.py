@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime, time, timedelta, timezone
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecare.codes import PREGNANCY_DAYS
-from duecare.functions.dates import utc_date
 from duecare.operators import estimates, exclusions, staging
 from duecare.operators.contacts import with_first_contact
 from duecare.operators.relational import repeat_rows, salted_join
@@ -22,7 +17,6 @@ COHORT_SCHEMA = """
     last_visit_date string, next_visit_date date
 """
 COHORT_COLUMNS = tuple(field.split()[0] for field in COHORT_SCHEMA.split(","))
-DATED_COHORT_SCHEMA = f"run_date date, {COHORT_SCHEMA}"
 
 
 def with_todays_matches(
@@ -48,7 +42,7 @@ def due_cohort(
     observations: DataFrame, conditions: DataFrame, ledger: DataFrame, settings: RunSettings
 ) -> DataFrame:
     """Today's cohort. See :func:`exclusions.with_matches` for when a patient is listed twice."""
-    return _listed(matched_due_patients(observations, conditions, ledger, settings))
+    return listed(matched_due_patients(observations, conditions, ledger, settings))
 
 
 def selected_patients(
@@ -101,97 +95,9 @@ def campaign_cohorts(
         ledger.where(logged_on() == today).select("identifier", "mobile_no", "template"),
     ).withColumns({"first_day": today, "last_day": today})
     matched = exclusions.with_matches_per_run(due.withColumn("run_date", today), todays_blockers)
-    return _listed(matched, "template_id", "channel_id")
-
-
-def replayed_cohorts(
-    observations: DataFrame,
-    conditions: DataFrame,
-    ledger: DataFrame,
-    run_dates: Collection[date],
-    settings: RunSettings,
-) -> DataFrame:
-    """The cohort of each of ``run_dates``, from one scan of the observations.
-
-    A day sees the health records stored by the time of day of ``settings.run_at``, so later rows
-    never change it. It sees the whole of its own ledger, so what remains was never handled.
-    """
-    matched = replayed_matches(observations, conditions, ledger, run_dates, settings)
-    return _listed(matched, "run_date")
-
-
-def replayed_matches(
-    observations: DataFrame,
-    conditions: DataFrame,
-    ledger: DataFrame,
-    run_dates: Collection[date],
-    settings: RunSettings,
-) -> DataFrame:
-    """:func:`matched_due_patients` as of each ``run_date``."""
-    due = replayed_due_patients(observations, run_dates, settings)
-    first, last = F.lit(min(run_dates)), F.lit(max(run_dates))
-    recent = conditions.where(exclusions.in_force_since(first))
-    known = recent.where(_stored_by(max(run_dates), settings))
-    excluding = exclusions.condition_contacts(known, settings.excluding_codes).select(
-        "identifier",
-        "telecom",
-        F.greatest(first_day_known(settings), first).alias("first_day"),
-        F.least(F.date_add("updated_on", PREGNANCY_DAYS - 1), last).alias("last_day"),
-    )
-    handled = ledger.where(
-        (F.col("template") == settings.template_id) & logged_on().between(first, last)
-    ).withColumns({"first_day": logged_on(), "last_day": logged_on()})
-    return exclusions.with_matches_per_run(
-        due.withColumn("template_id", F.lit(settings.template_id)),
-        exclusions.blockers(excluding, handled),
-    )
-
-
-def replayed_due_patients(
-    observations: DataFrame, run_dates: Collection[date], settings: RunSettings
-) -> DataFrame:
-    """The due patients of each ``run_date``, before any exclusion.
-
-    An estimate counts from the day it is known until its visit leaves the lookback. It is copied
-    to those few days only, so the work doesn't grow with the number of days replayed.
-    """
-    first, last = min(run_dates), max(run_dates)
-    visited_after = F.lit(first - timedelta(weeks=settings.lookback_weeks))
-    found = estimates.datings(
-        observations.where(_stored_by(last, settings)), visited_after, settings.strict
-    )
-    start = F.unix_date(F.greatest(first_day_known(settings), F.lit(first)))
-    end = F.least(
-        estimates.last_usable_day(F.lit(settings.lookback_weeks)), F.unix_date(F.lit(last))
-    )
-    day_numbers = ", ".join(str((day - date(1970, 1, 1)).days) for day in run_dates)
-    run_date = F.col("run_date")
-    candidates = (
-        with_first_contact(found.where(start <= end))
-        .withColumn("day_number", F.explode(F.sequence(start, end.cast("int"))))
-        .where(f"day_number IN ({day_numbers})")
-        .withColumn("run_date", F.date_from_unix_date("day_number"))
-        .withColumn("gestational_age", estimates.age_on(run_date))
-    )
-    stages = staging.staged(staging.highest_estimates(candidates, per=["run_date"]))
-    return staging.due_on(stages, run_date, F.lit(settings.lead_days))
-
-
-def first_day_known(settings: RunSettings) -> Column:
-    """The first run date whose run, at the usual time of day, finds a record already stored."""
-    lag_micros = _run_offset(settings) // timedelta(microseconds=1) + 1
-    return F.date_add(utc_date(F.timestamp_micros(F.unix_micros("last_updated") - lag_micros)), 1)
-
-
-def _run_offset(settings: RunSettings) -> timedelta:
-    """How long after its date's midnight in UTC a run starts; negative if before."""
-    return settings.run_at - datetime.combine(settings.today, time(), timezone.utc)
-
-
-def _stored_by(run_date: date, settings: RunSettings) -> Column:
-    run_at = datetime.combine(run_date, time(), timezone.utc) + _run_offset(settings)
-    return F.col("last_updated") <= F.lit(run_at)
+    return listed(matched, "template_id", "channel_id")
 
 
-def _listed(matched: DataFrame, *run_columns: str) -> DataFrame:
+def listed(matched: DataFrame, *run_columns: str) -> DataFrame:
+    """Matched patients as cohort rows, each as often as their ``copies`` say."""
     return repeat_rows(matched.select(*run_columns, *COHORT_COLUMNS, "copies"), "copies")

@@ -20,7 +20,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has each ``node`` once; ``edges`` links the nodes ``a`` and ``b``, in any direction.
     Every pass is written to shared storage, so a lost executor repeats one pass at most.
     """
-    passes = []
+    passes = [nodes.withColumn("group", F.col("node"))]
     edges = materialize(_simple(edges), "edges")
     while not edges.isEmpty():
         groups = materialize(_choose_groups(edges, seed=len(passes)), "groups")
@@ -28,9 +28,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(_simple(_regroup(_regroup(edges, "a", groups), "b", groups)), "edges")
 
     # Unwinding from the last pass, which is the smallest, touches each table once.
-    *earlier, members = nodes.withColumn("group", F.col("node")), *passes
-    for groups in reversed(earlier):
-        members = _regroup(groups, "group", members)
+    members = passes.pop()
+    while passes:
+        members = _regroup(passes.pop(), "group", members)
     members = materialize(members, "members")
 
     clusters = members.groupBy("group").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecare.analytics import blind_spots, caseload
 from duecare.functions.schedule import LONGEST_CADENCE_DAYS
-from duecare.operators import cohort, estimates, exclusions, staging
+from duecare.operators import cohort, estimates, exclusions, replay, staging
 from duecare.plans.defaults import EXTRACT_RUN, output_folder
 from duecare.settings import RunSettings
 from duecare.sources.ledger import handled_on
@@ -88,9 +88,9 @@ def cohort_backfill(
     By default the days are the longest cadence up to today. A day stored earlier is replaced.
     """
     days = _run_dates(first_day, last_day or settings.today)
-    table = DailyTable(spark, output_folder(spark, out_dir, "backfill"), cohort.DATED_COHORT_SCHEMA)
+    table = DailyTable(spark, output_folder(spark, out_dir, "backfill"), replay.DATED_COHORT_SCHEMA)
     inputs = read_cohort_inputs(spark, data_dir)
-    table.replace_days(cohort.replayed_cohorts(*inputs, days, settings), days)
+    table.replace_days(replay.replayed_cohorts(*inputs, days, settings), days)
     return table.read()
 
 

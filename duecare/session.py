@@ -12,10 +12,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide that hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column slows down the building of a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SPLITS_PER_CORE = 4
+_TASKS_PER_CORE = 4
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,14 +37,17 @@ def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
     return names
 
 
-def split_scans_finely(spark: SparkSession) -> None:
-    """Give each core several splits of a small table, where Spark would give it one.
+def fit_to_cores(spark: SparkSession) -> None:
+    """Give each core several tasks of every scan and shuffle, unless the session says otherwise.
 
-    Records lie in order of arrival, and most jobs work mainly on the recent ones. With one split
-    per core, the last split would be left working alone. Large tables are split as usual.
+    Records lie in order of arrival, and most jobs work mainly on the recent ones. With Spark's one
+    split per core of a small table, the last split would be left working alone.
     """
-    splits = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
-    set_if_unset(
-        spark,
-        {"spark.sql.files.minPartitionNum": str(splits), "spark.sql.files.openCostInBytes": "512k"},
-    )
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    conf = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        conf["spark.sql.shuffle.partitions"] = str(tasks)
+    set_if_unset(spark, conf)

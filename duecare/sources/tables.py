@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecare.session import split_scans_finely
+from duecare.session import fit_to_cores
 from duecare.sources import folders, schemas
 
 # Runs write these, so before the first run they are absent and read as empty.
@@ -13,7 +13,7 @@ _WRITTEN_BY_RUNS = ("send_ledger", "report_sheet")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    split_scans_finely(spark)
+    fit_to_cores(spark)
     path, schema = _path(data_dir, name), schemas.BY_TABLE[name]
     if name in _WRITTEN_BY_RUNS:
         return folders.read_or_empty(spark, path, schema)
@@ -34,7 +34,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off ``files_per_batch`` at a time."""
-    split_scans_finely(spark)
+    fit_to_cores(spark)
     path = _path(data_dir, name)
     # The file source takes a folder or a pattern, so one file is named by a pattern.
     source = _path(data_dir, f"{{{name}}}") if folders.is_file(spark, path) else path

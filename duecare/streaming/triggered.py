@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duecare.functions.dates import local_date
-from duecare.operators.cohort import DATED_COHORT_SCHEMA, replayed_cohorts
+from duecare.operators.replay import DATED_COHORT_SCHEMA, replayed_cohorts
 from duecare.settings import RunSettings
 from duecare.sources.stored import DailyTable
 from duecare.sources.tables import read_cohort_inputs

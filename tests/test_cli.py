@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from duecare.cli import main
-from duecare.sources.exports import OBSERVATION_EXPORT_NAMES
+from duecare.sources.exports import CONDITION_EXPORT_NAMES, OBSERVATION_EXPORT_NAMES
 from tests import builders as b
 from tests.comparing import values
 
@@ -35,15 +35,22 @@ def test_the_job_runs_in_test_mode_unless_given_a_sender(options, tmp_path, caps
     ]
 
 
-def test_the_job_reads_a_loaded_export(spark, options, tmp_path, capsys):
-    rows = [b.observation("M3"), b.observation("M4"), b.observation("M5", last_visit_date="")]
-    export, table = str(tmp_path / "export"), str(tmp_path / "table")
-    observations = b.table(spark, "observations", rows)
-    observations.withColumnsRenamed(OBSERVATION_EXPORT_NAMES).write.parquet(export)
-    main(["load", "observations", export, table])
-    main(["remind", *options, "--store", str(tmp_path / "store"), "--observations", table])
+def test_the_job_reads_loaded_exports(spark, options, tmp_path, capsys):
+    patients = [*map(b.observation, ["M3", "M4", "M5"]), b.observation("M6", last_visit_date="")]
+    exports = {
+        "observations": (patients, OBSERVATION_EXPORT_NAMES),
+        "conditions": ([b.condition("M5")], CONDITION_EXPORT_NAMES),
+    }
+    remind = ["remind", *options, "--store", str(tmp_path / "store")]
+    for kind, (rows, names) in exports.items():
+        export, table = str(tmp_path / f"{kind}-export"), str(tmp_path / kind)
+        b.table(spark, kind, rows).withColumnsRenamed(names).write.parquet(export)
+        main(["load", kind, export, table])
+        remind += [f"--{kind}", table]
+    main(remind)
     assert capsys.readouterr().out.splitlines() == [
-        "2 rows loaded, 1 quarantined",
+        "3 rows loaded, 1 quarantined",
+        "1 rows loaded, 0 marked",
         "2 patients handled in test mode",
     ]
 
@@ -57,7 +64,20 @@ def test_plans_take_their_settings_from_the_campaign(spark, options, tmp_path, c
     assert values(spark.read.parquet(str(tmp_path / "out")), "identifier") == due
 
 
-def test_an_unknown_campaign_is_refused(options):
+def test_a_plan_takes_its_own_parameters(spark, options, tmp_path):
+    out = str(tmp_path / "out")
+    main(["plan", "reminder_calendar", *options, "--set", "horizon_days=1", "--out", out])
+    assert values(spark.read.parquet(out), "identifier") == ["M1"]
+
+
+def test_a_rehearsal_leaves_the_live_store_alone(options, tmp_path):
+    main(["plan", "reminder_run", *options, "--store", str(tmp_path / "store")])
+    assert [path.name for path in (tmp_path / "store").iterdir()] == ["reminder_run"]
+
+
+def test_unknown_campaigns_and_parameters_are_refused(options):
+    with pytest.raises(SystemExit, match="it has ..min_misses"):
+        main(["plan", "unreachable_patients", *options, "--set", "misses=1"])
     with pytest.raises(LookupError, match="no campaign"):
         main(["plan", "due_cohort", *options, "--template", "unknown"])
 

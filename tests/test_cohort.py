@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duecare.analytics import blind_spots
-from duecare.operators import cohort, estimates, staging
+from duecare.operators import cohort, estimates, replay, staging
 from duecare.plans.cohort import due_cohort, sent_identifiers_today
 from duecare.plans.defaults import EXTRACT_RUN
 from duecare.sources.campaigns import campaign_settings
@@ -211,7 +211,7 @@ def test_replayed_days_equal_one_run_each(spark, awkward_dir):
     late_evening = replace(EXTRACT_RUN, run_at=b.utc("2024-01-14 23:30"), lookback_weeks=3)
     runs = [replace(late_evening, run_at=late_evening.run_at - timedelta(n)) for n in (0, 1, 14)]
     days = [run.today for run in runs]
-    together = values(cohort.replayed_cohorts(observations, conditions, ledger, days, late_evening))
+    together = values(replay.replayed_cohorts(observations, conditions, ledger, days, late_evening))
     assert {row[0] for row in together} == set(days)
     for run in runs:
         known = F.col("last_updated") <= F.lit(run.run_at)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from duecare.analytics.deliveries import monthly_reach
 from duecare.analytics.identities import frequent_match_keys
 from duecare.plans import messaging, records
 from duecare.plans.messaging_sql import EXACT_MONTHLY_REACH_SQL
 from duecare.plans.records_sql import MATCH_KEYS_SQL, SYNC_LAGS_SQL
 from duecare.sources.tables import read_table
+from tests import builders as b
 from tests.comparing import run_sql, values
 
 
@@ -36,6 +38,12 @@ def test_monthly_reach_is_within_five_percent(spark, data_dir):
         assert phones == pytest.approx(row["phones"], rel=0.05)
 
 
+def test_reach_is_zero_if_only_placeholders_were_reached(spark):
+    rows = [b.ledger_row(identifier, mobile_no="") for identifier in (None, "", "None")]
+    reach = monthly_reach(b.table(spark, "send_ledger", rows))
+    assert values(reach, "messages", "patients", "phones") == [(3, 0, 0)] * 2
+
+
 def test_lag_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
     lags = run_sql(data_dir, SYNC_LAGS_SQL).to_pandas()
     found = values(records.approx_sync_lag_quantiles(spark, data_dir))

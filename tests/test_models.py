@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect
+from collections import defaultdict
 from datetime import date, timedelta
+from statistics import fmean
 
 import pandas as pd
 import pytest
@@ -46,6 +49,22 @@ def assert_same_scores(first, second, score: str) -> None:
     assert one and [row[-1] for row in one] == pytest.approx([row[-1] for row in other], abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("plan", "examples", "day", "bounds"),
+    [
+        (learning.delivery_failure_model, SENDS_SQL, "send_date", (0, 1)),
+        (learning.attendance_model, REMINDER_ATTENDANCE_SQL, "send_date", (0, 1)),
+        (learning.gestational_age_imputation, MEASURED_VISITS_SQL, "visit_date", (1, 42)),
+    ],
+    ids=["failure", "attendance", "age"],
+)
+def test_every_awkward_example_gets_a_prediction(spark, awkward_dir, plan, examples, day, bounds):
+    scored = plan(spark, awkward_dir)
+    *columns, score = scored.columns
+    assert_same_rows(scored.drop(score), held_out(awkward_dir, examples, day, ", ".join(columns)))
+    assert all(bounds[0] <= value <= bounds[1] for value in values(scored, score))
+
+
 def test_delivery_failures_are_ranked_and_calibrated(spark, largest_dir):
     scored = learning.delivery_failure_model(spark, largest_dir)
     assert_same_rows(
@@ -143,6 +162,27 @@ def test_the_effect_estimate_sees_through_a_confounding_district(spark):
     assert overall.standard_error == pytest.approx(0.0105, abs=0.002)
 
 
+def test_the_effect_estimate_equals_a_weighted_mean_over_strata(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, "send_ledger", "observations")
+    histories = attendance.reminder_histories(*tables, EXTRACT_RUN)
+    strata = defaultdict(lambda: ([], []))
+    for row in histories.where(F.col("send_date") <= date(2024, 1, 7)).collect():
+        stratum = (
+            (row.district or "").strip().upper(),
+            bisect((28, 36), row.age) if row.age and row.age < 41 else None,
+            bisect((2, 3, 5), row.visits),
+            None if row.days_away is None else bisect((28, 56), row.days_away),
+        )
+        strata[stratum][row.delivered].append(row.attended)
+    compared = [arms for arms in strata.values() if all(arms)]
+    differences = [fmean(delivered) - fmean(missed) for missed, delivered in compared]
+    weights = [1 / (1 / len(missed) + 1 / len(delivered)) for missed, delivered in compared]
+
+    overall = attendance.delivery_effect(histories, b.TODAY).where("scope = 'all'").first()
+    assert overall.compared == sum(len(arm) for arms in compared for arm in arms)
+    assert overall.adjusted_effect == pytest.approx(fmean(differences, weights))
+
+
 def test_matching_joins_misspelt_records_and_keeps_households_apart(spark):
     # Made-up records: patient id, name, identifier, phone text, period date, and the person.
     records = [
