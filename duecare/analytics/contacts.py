@@ -67,17 +67,11 @@ def shared_subscribers(
 
 def contact_quality(observations: DataFrame) -> DataFrame:
     """Per server, how many patient records could be messaged as they last stood."""
-    rows = observations.where(F.col("patient_id").isNotNull()).select(
-        "source",
-        "patient_id",
-        "last_updated",
-        "observation_id",
-        "telecoms",
-        (F.coalesce("identifier", F.lit("")) == "").alias("no_identifier"),
-        is_empty("names").alias("no_name"),
-    )
-    newest_first = F.desc("last_updated"), F.desc("observation_id")
-    latest = top_row(rows, ["source", "patient_id"], *newest_first)
+    lacks = {
+        "no_identifier": F.coalesce("identifier", F.lit("")) == "",
+        "no_name": is_empty("names"),
+    }
+    latest = _current_records(observations.withColumns(lacks))
     usable = F.exists("telecoms", lambda item: phones.is_usable(member_text(item, "value")))
     flagged = computed_once(latest, no_telecom=is_empty("telecoms"), usable=usable)
     flags = ("no_identifier", "no_name", "no_telecom", "usable")
@@ -90,3 +84,36 @@ def contact_quality(observations: DataFrame) -> DataFrame:
             "usable_rate": F.col("usable") / F.col("patients"),
         }
     )
+
+
+def recoverable_numbers(
+    observations: DataFrame, country_code: str = DEFAULT_COUNTRY_CODE
+) -> DataFrame:
+    """The numbers in phone texts that the sender rejects, or of which it would dial a fragment.
+
+    The sender never guesses, since a wrong guess discloses a pregnancy to a stranger. These are
+    suggestions for clinics to confirm, from each record as it last stood.
+    """
+    telecom = F.col("telecom")
+    dialled = phones.split_phones(telecom)["mobile"]
+    subscribers = phones.subscribers_in(telecom, country_code)
+    return (
+        per_telecom(_current_records(observations))
+        .where(F.length(dialled) < phones.MIN_DIGITS)
+        .withColumn("subscriber", F.explode(subscribers))
+        .where(F.col("subscriber") != "")
+        .select(
+            "source",
+            "patient_id",
+            "telecom",
+            F.when(dialled == "", "rejected").otherwise("fragment_dialled").alias("problem"),
+            F.concat(F.lit(country_code), "subscriber").alias("suggested_number"),
+        )
+        .distinct()
+    )
+
+
+def _current_records(observations: DataFrame) -> DataFrame:
+    """The latest observation of each patient id on each server."""
+    rows = observations.where(F.col("patient_id").isNotNull())
+    return top_row(rows, ["source", "patient_id"], F.desc("last_updated"), F.desc("observation_id"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecare.codes import DATING_CODES, EXCLUDING_CODES, LMP_CODE, PREGNANCY_DAYS
+from duecare.analytics.visits import visits
+from duecare.codes import DATING_CODES, EXCLUDING_CODES, FILLERS, LMP_CODE, PREGNANCY_DAYS
 from duecare.functions.dates import weeks_between
 from duecare.operators.exclusions import coded_conditions
 from duecare.operators.readings import VERSION_KEY, is_loinc, origin, typed_readings
@@ -55,6 +57,40 @@ def episodes(
     )
 
 
+def care_coverage(
+    pregnancies: DataFrame, observations: DataFrame, today: date, fillers: Sequence[str] = FILLERS
+) -> DataFrame:
+    """Per district, how many finished :func:`episodes` had an early first visit and enough visits.
+
+    The marks are the World Health Organization's: a first visit within twelve weeks, and four or
+    eight in all. A pregnancy counts for the district of its last visit.
+    """
+    last_day = F.coalesce("ended_on", F.date_add("lmp", PREGNANCY_DAYS))
+    finished = pregnancies.where(~F.col("identifier").isin(*fillers) & (last_day <= F.lit(today)))
+    days = (
+        visits(observations, "identifier")
+        .groupBy("identifier", "visit_date")
+        .agg(F.max(F.upper(F.trim("district"))).alias("district"))
+    )
+    cared_for = (
+        finished.join(days, "identifier")
+        .where(F.col("visit_date").between(F.col("lmp"), last_day))
+        .groupBy("identifier", "episode")
+        .agg(
+            F.max_by("district", "visit_date").alias("district"),
+            F.count("*").alias("visits"),
+            F.min(F.datediff("visit_date", "lmp")).alias("days_to_first"),
+        )
+    )
+    return cared_for.groupBy("district").agg(
+        F.count("*").alias("pregnancies"),
+        F.count_if(F.col("days_to_first") <= 12 * 7).alias("early_first_visit"),
+        F.count_if(F.col("visits") >= 4).alias("four_visits"),
+        F.count_if(F.col("visits") >= 8).alias("eight_visits"),
+        F.avg("visits").alias("mean_visits"),
+    )
+
+
 def conflicting_datings(observations: DataFrame, tolerance_weeks: float = 2) -> DataFrame:
     """Visits whose recorded age is too far from the age that their period date gives."""
     is_lmp = F.col("code") == LMP_CODE

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # A usable telecom: one run of digits, or two split by a pipe, comma, semicolon or space.
 _USABLE = r"^\s*([0-9]+)(?:\s*[|,; ]\s*([0-9]+))?\s*\z"
 
+# A run of fewer digits is a filler or a fragment, not a phone number.
+MIN_DIGITS = 9
+_WIDE_DIGITS = "０１２３４５６７８９"
+
 
 def is_usable(telecom: Column) -> Column:
     """Whether a number can be dialled from the text. A plus sign or a third number spoils it."""
@@ -46,3 +50,11 @@ def dialled_number(mobile: Column, country_code: str) -> Column:
 def subscriber_number(mobile: Column, country_code: str) -> Column:
     """What all spellings of a number share: no country code and no leading zeros."""
     return F.regexp_replace(mobile, f"^(?:{re.escape(country_code)})?0*", "")
+
+
+def subscribers_in(telecom: Column, country_code: str) -> Column:
+    """Every subscriber that a person would read in a phone text, however untidy it is."""
+    unhyphenated = F.translate(telecom, _WIDE_DIGITS + "-", "0123456789")
+    ungrouped = F.regexp_replace(unhyphenated, r"\b([0-9]{1,5}) ", "$1")
+    runs = F.regexp_extract_all(ungrouped, F.lit(f"[0-9]{{{MIN_DIGITS},}}"), 0)
+    return F.transform(runs, lambda run: subscriber_number(run, country_code))

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecare.functions.messages import FAILED, SENT
-from duecare.functions.phones import split_ledger_phones
+from duecare.functions.phones import MIN_DIGITS, split_ledger_phones
 from duecare.models.fitting import fit_probability, steps
 from duecare.sources.folders import materialize
 from duecare.sources.ledger import logged_on, names_a_patient, was_sent
 
-_SHORTEST_REAL_NUMBER = 10
-
 
 def failure_probabilities(ledger: DataFrame, predict_from: date) -> DataFrame:
     """Learn from the sends before ``predict_from``, and score those from that day on.
@@ -56,9 +54,9 @@ def _features() -> list[Column]:
     failures, successes = F.col("failures"), F.col("successes")
     return [
         first.startswith("0"),
-        F.length(first) < _SHORTEST_REAL_NUMBER,
+        F.length(first) < MIN_DIGITS,
         first.endswith("000000"),
-        F.length(second) >= _SHORTEST_REAL_NUMBER,
+        F.length(second) >= MIN_DIGITS,
         *steps(successes, (1, 3)),
         *steps(failures, (1, 2, 3)),
         *steps(F.when(successes == 0, failures), (1, 2, 3)),

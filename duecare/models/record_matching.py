@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duecare.codes import FILLERS, LMP_CODE
 from duecare.functions.json_text import member_texts
-from duecare.functions.phones import subscriber_number
+from duecare.functions.phones import subscribers_in
 from duecare.operators.components import connected_components
 from duecare.operators.readings import typed_readings
 from duecare.operators.relational import lookup, stacked
@@ -57,7 +57,6 @@ _HANDLES = ("spelling", "identifier")
 _LINKS = ("identifier", "phone", "period_date")
 
 _ACCENTED, _UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüý", "aaaaaaceeeeiiiinooooouuuuy"
-_WIDE_DIGITS = "０１２３４５６７８９"
 
 
 def scored_pairs(
@@ -121,7 +120,7 @@ def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: st
         "patient_id",
         real(F.transform(member_texts("names", "text"), _plain_name)).alias("name"),
         real(F.array(F.lower(F.trim("identifier")))).alias("identifier"),
-        _subscribers(F.array_join(phone_texts, "|"), country_code).alias("phone"),
+        subscribers_in(F.array_join(phone_texts, "|"), country_code).alias("phone"),
         real(F.array(F.col("date_value").cast("string"))).alias("period_date"),
     )
 
@@ -132,13 +131,6 @@ def _plain_name(name: Column) -> Column:
     return F.array_join(F.sort_array(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)), " ")
 
 
-def _subscribers(telecom: Column, country_code: str) -> Column:
-    """Every subscriber in a phone text, also in one that is too untidy to be dialled."""
-    digits = F.translate(telecom, _WIDE_DIGITS + "-", "0123456789")
-    runs = F.regexp_extract_all(digits, F.lit("[0-9]{7,}"), 0)
-    return F.transform(runs, lambda run: subscriber_number(run, country_code))
-
-
 def _records(sightings: DataFrame) -> DataFrame:
     has = F.struct(*(F.bool_or(F.size(kind) > 0).alias(kind) for kind in _AGREEMENTS))
     return sightings.groupBy("record", "source", "patient_id").agg(

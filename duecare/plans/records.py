@@ -25,6 +25,15 @@ def pregnancy_episodes(spark: SparkSession, data_dir: str, gap_days: int = 90) -
     return pregnancies.episodes(*tables, gap_days)
 
 
+def visit_coverage(
+    spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
+) -> DataFrame:
+    """Per district, how many finished pregnancies had an early first visit and enough visits."""
+    observations = read_table(spark, data_dir, "observations")
+    episodes = pregnancy_episodes(spark, data_dir)
+    return pregnancies.care_coverage(episodes, observations, settings.today)
+
+
 def dating_disagreement(
     spark: SparkSession, data_dir: str, tolerance_weeks: float = 2
 ) -> DataFrame:
@@ -67,6 +76,14 @@ def source_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.contact_quality(read_table(spark, data_dir, "observations"))
 
 
+def phone_repairs(
+    spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
+) -> DataFrame:
+    """Phone texts that can't be dialled as typed, with the number that was probably meant."""
+    observations = read_table(spark, data_dir, "observations")
+    return contacts.recoverable_numbers(observations, settings.country_code)
+
+
 def identifier_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers that several patient records carry."""
     return identities.colliding_identifiers(read_table(spark, data_dir, "observations"))

@@ -41,6 +41,22 @@ SELECT *, (SELECT min(updated_on) FROM ({sql.CODED_CONDITIONS}) c
 FROM episodes e
 """
 
+VISIT_COVERAGE_SQL = f"""
+WITH cared_for AS (
+    SELECT identifier, episode, count(DISTINCT visit_date) AS visits, min(visit_date - lmp) AS wait,
+           first(place ORDER BY visit_date DESC, place DESC NULLS LAST) AS district
+    FROM ({PREGNANCY_EPISODES_SQL})
+    JOIN (SELECT *, upper(trim(district, ' ')) AS place FROM ({sql.VISITS})) USING (identifier)
+    WHERE identifier NOT IN {sql.FILLERS} AND coalesce(ended_on, lmp + 287) <= {TODAY}
+      AND visit_date BETWEEN lmp AND coalesce(ended_on, lmp + 287)
+    GROUP BY identifier, episode
+)
+SELECT district, count(*) AS pregnancies, count(*) FILTER (wait <= 84) AS early_first_visit,
+       count(*) FILTER (visits >= 4) AS four_visits, count(*) FILTER (visits >= 8) AS eight_visits,
+       avg(visits) AS mean_visits
+FROM cared_for GROUP BY district
+"""
+
 DATING_DISAGREEMENT_SQL = f"""
 SELECT patient_id, visit_date, lmp, {sql.sundays_between("visit_date", "lmp")} AS lmp_weeks,
        recorded_weeks, recorded_weeks - lmp_weeks AS difference
@@ -87,15 +103,33 @@ WHERE identifier IS NOT NULL AND subscriber <> ''
 GROUP BY ALL HAVING identifiers >= 2
 """
 
+_CURRENT_RECORDS = """
+SELECT DISTINCT ON (source, patient_id) * FROM observations WHERE patient_id IS NOT NULL
+ORDER BY last_updated DESC, observation_id DESC
+"""
+
+PHONE_REPAIRS_SQL = rf"""
+WITH texts AS (
+    SELECT source, patient_id, {json_scalar("item", "$.value")} AS telecom,
+           {sql.phone("telecom", 1)} AS dialled,
+           regexp_replace(translate(telecom, '０１２３４５６７８９-', '0123456789'),
+                          '\b([0-9]{{1,5}}) ', '\1', 'g') AS digits
+    FROM (SELECT *, unnest(telecoms) AS item FROM ({_CURRENT_RECORDS}))
+)
+SELECT DISTINCT source, patient_id, telecom,
+       if(dialled = '', 'rejected', 'fragment_dialled') AS problem,
+       regexp_replace(number, '^(62)?0*', '62') AS suggested_number
+FROM (SELECT *, unnest(regexp_extract_all(digits, '[0-9]{{9,}}')) AS number FROM texts)
+WHERE length(dialled) < 9 AND suggested_number <> '62'
+"""
+
 SOURCE_CONTACT_QUALITY_SQL = f"""
 WITH latest AS (
     SELECT *, coalesce(len(telecoms), 0) > 0 AS listed,
            coalesce(list_bool_or([regexp_matches({json_scalar("item", "$.value")},
                                                  {sql.USABLE_TELECOM})
                                   FOR item IN telecoms]), false) AS dialable
-    FROM observations WHERE patient_id IS NOT NULL
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY source, patient_id ORDER BY last_updated DESC, observation_id DESC)
+    FROM ({_CURRENT_RECORDS})
 )
 SELECT source, count(*) AS patients,
        count(*) FILTER (identifier IS NULL OR identifier = '') AS no_identifier,

@@ -29,6 +29,7 @@ _NAMES = [
     "ｚ Test",
 ]
 _PHONES = [None, "", "0", "-", "none", "+628001", "8001,", "1,2,3", "８００１", "8001\n", "000 62"]
+_PHONES += ["+62-800-123-456", "0800 123456", "800123456/800654321 (aunt)", "000000000."]
 _PHONES += ["9" * 40, *(f"{prefix}7{n}" for prefix in ("", "0", "62", "620") for n in range(30))]
 _PHONES += [f"5{n}{joint}6{n}" for n in range(25) for joint in ("|", " , ", ";", " ", "\t", " \t")]
 _BROKEN_JSON = [None, "", "{}", "null", "[]", '{"value":"80', '{"text":["x"]}', '{"value":"1"} x']
