@@ -138,7 +138,7 @@ def _plan(arguments: argparse.Namespace) -> None:
         options["settings"] = _settings(spark, arguments, testing=testing)
     if "out_dir" in parameters and arguments.store:
         # A folder of its own, so that a rehearsal can never write to the live job's ledger.
-        options["out_dir"] = f"{arguments.store}/{arguments.name}"
+        options["out_dir"] = f"{arguments.store}/{arguments.name}/{arguments.template}"
     result = plan(spark, arguments.data, **options)
 
     if arguments.explain:

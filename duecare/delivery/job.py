@@ -6,7 +6,8 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,6 +139,7 @@ class ReminderJob:
         if sender is None:
             raise ValueError("a live run needs a sender")
 
+        self._warn_of_hazards(settings)
         *finished, run = self.todays_runs(settings)
         if not run.has_started():
             cohort = _not_handled_by(finished, select(self.ledger.read_month(settings.today)))
@@ -154,6 +156,14 @@ class ReminderJob:
             runs.append(LiveRun(self.spark, self.folder, settings, len(runs)))
         return runs
 
+    def _warn_of_hazards(self, settings: RunSettings) -> None:
+        day_before = replace(settings, run_at=settings.run_at - timedelta(days=1))
+        if self.todays_runs(day_before)[-1].has_started():
+            # Its remaining reminders may be stale by now, so the operator decides about them.
+            _LOG.warning("a run of %s is unfinished; rerun that day to finish it", day_before.today)
+        if self.spark.conf.get("spark.speculation", "false") == "true":
+            _LOG.warning("speculative execution is on, so a slow task's requests may be sent twice")
+
     def _dry_run(self, cohort: DataFrame, settings: RunSettings) -> RunResult:
         imagined = outcomes.dry_outcomes(build_outbox(cohort, settings), settings)
         run_id = f"test-{uuid.uuid4().hex}"

@@ -85,7 +85,8 @@ def cohort_backfill(
 ) -> DataFrame:
     """Replay past days to find who was due but never handled, and store the result by day.
 
-    By default the days are the longest cadence up to today. A day stored earlier is replaced.
+    By default the days are the longest cadence up to today. A day stored earlier is replaced, and
+    all stored days are returned.
     """
     days = _run_dates(first_day, last_day or settings.today)
     table = DailyTable(spark, output_folder(spark, out_dir, "backfill"), replay.DATED_COHORT_SCHEMA)

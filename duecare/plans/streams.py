@@ -1,6 +1,6 @@
 """The streaming tables, each brought up to date with the files that have landed and then returned.
 
-Call a plan again with the same ``out_dir`` to resume from its checkpoint.
+Call a plan again with the same ``out_dir`` and parameters to resume from its checkpoint.
 """
 
 from __future__ import annotations
@@ -35,9 +35,13 @@ def stream_pregnancy_stage(
     settings: RunSettings = EXTRACT_RUN,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Each patient's gestational age and trimester, kept current as observations arrive."""
+    """Each patient's gestational age and trimester, kept current as observations arrive.
+
+    Ages and the lookback hold for one day, so each day has a table and a checkpoint of its own.
+    """
     best = views.best_estimates(stream_table(spark, data_dir, "observations"), settings)
-    feed = UpdatingFeed(best, output_folder(spark, out_dir, "stages"), ["identifier"])
+    folder = f"{output_folder(spark, out_dir, 'stages')}/{settings.visited_after}_{settings.today}"
+    feed = UpdatingFeed(best, folder, ["identifier"])
     return feed.catch_up().where(F.col("trimester") > 0).select(*STAGE_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Reports and audits on hand-worked cases at their boundaries."""
+"""Reports and audits on hand-worked cases at their boundaries. All inputs are made up."""
 
 from __future__ import annotations
 

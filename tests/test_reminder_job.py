@@ -138,6 +138,19 @@ def test_a_stop_after_every_step_changes_nothing(job, records, gateway):
     assert gateway.dialled() == EACH_ONCE
 
 
+def test_a_run_left_over_from_yesterday_is_reported_but_not_sent(job, records, gateway, caplog):
+    def interrupt(_step: Step) -> None:
+        raise Stop
+
+    with pytest.raises(Stop):
+        job.run(*records, LIVE_EXTRACT_RUN, gateway.sender, interrupt)
+    assert "unfinished" not in caplog.text
+
+    tomorrow = replace(LIVE_EXTRACT_RUN, run_at=LIVE_EXTRACT_RUN.run_at + timedelta(days=1))
+    assert job.run(*records, tomorrow, gateway.sender).handled == 0
+    assert "a run of 2024-01-15 is unfinished" in caplog.text and not gateway.dialled()
+
+
 def test_later_runs_handle_newcomers_and_other_templates(spark, job, gateway):
     early, newcomer = (b.observation(name, telecoms=b.phoned(f"{name}200")) for name in "12")
     job.run(*b.cohort_inputs(spark, [early])[:2], LIVE_EXTRACT_RUN, gateway.sender)

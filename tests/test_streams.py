@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -90,3 +91,12 @@ def test_a_running_stream_removes_a_patient_for_good(spark, tmp_path):
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_stages_are_never_carried_over_to_another_day(spark, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    land(data, "observations", [b.observation(**b.age(27))])
+    next_sunday = replace(EXTRACT_RUN, run_at=b.utc("2024-01-21 01:00"))
+    for settings, stage in [(EXTRACT_RUN, (27, 1)), (next_sunday, (28, 2))]:
+        stages = streams.stream_pregnancy_stage(spark, str(data), settings, out)
+        assert values(stages, "gestational_age", "trimester") == [stage]
