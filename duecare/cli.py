@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 
     plan = commands.add_parser("plan", parents=[campaign], help="run a ready-made job")
     plan.add_argument("name", choices=available_plans(), metavar="NAME")
-    plan.add_argument("--store", help="where a job that keeps tables keeps them")
+    plan.add_argument("--store", help="the daily job's folder: read its records, store beside them")
     plan.add_argument("--out", help="write the result to this new folder instead of showing it")
     plan.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
@@ -139,7 +139,8 @@ def _plan(arguments: argparse.Namespace) -> None:
     if "out_dir" in parameters and arguments.store:
         # A folder of its own, so that a rehearsal can never write to the live job's ledger.
         options["out_dir"] = f"{arguments.store}/{arguments.name}/{arguments.template}"
-    result = plan(spark, arguments.data, **options)
+    data_dir = f"{arguments.store},{arguments.data}" if arguments.store else arguments.data
+    result = plan(spark, data_dir, **options)
 
     if arguments.explain:
         result.explain("formatted")

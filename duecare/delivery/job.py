@@ -24,6 +24,7 @@ from duecare.sources import folders, schemas
 from duecare.sources.ledger import logged_on
 from duecare.sources.report import report_month, typed_report
 from duecare.sources.stored import RunLog
+from duecare.sources.tables import table_path
 
 _LOG = logging.getLogger(__name__)
 _PATIENT_KEY = ("source", "patient_id", "identifier")
@@ -64,8 +65,9 @@ class LiveRun:
         return f"{self.settings.today}-{template}-{self.number}"
 
     def path(self, table: str) -> str:
-        """The run's partition of ``outbox``, ``attempts`` or ``outcomes``."""
-        return f"{self.folder}/{table}/run_date={self.settings.today}/run_id={self.run_id}"
+        """The run's partition of ``outbox``, ``send_attempts`` or ``outcomes``."""
+        partition = f"run_date={self.settings.today}/run_id={self.run_id}"
+        return f"{table_path(self.folder, table)}/{partition}"
 
     def has_started(self) -> bool:
         """Whether the run's patients have been chosen."""
@@ -77,7 +79,7 @@ class LiveRun:
 
     def attempts(self) -> AttemptLog:
         """The gateway's replies."""
-        return AttemptLog(self.spark, self.path("attempts"))
+        return AttemptLog(self.spark, self.path("send_attempts"))
 
     def outcomes(self) -> DataFrame:
         """The run's patients with what became of their messages."""
@@ -100,8 +102,8 @@ class ReminderJob:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.ledger = RunLog(spark, f"{folder}/ledger", schemas.SEND_LEDGER)
-        self.report = RunLog(spark, f"{folder}/report", schemas.REPORT_SHEET)
+        self.ledger = RunLog(spark, table_path(folder, "send_ledger"), schemas.SEND_LEDGER)
+        self.report = RunLog(spark, table_path(folder, "report_sheet"), schemas.REPORT_SHEET)
 
     def take_over(self, ledger: DataFrame, report_sheet: DataFrame) -> None:
         """Start from the rows of an earlier system. Does nothing once the job has its tables."""

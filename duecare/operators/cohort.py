@@ -1,4 +1,4 @@
-"""The cohort: who gets a reminder, for one run, for every campaign, or for many past days."""
+"""The cohort: who gets a reminder, for one campaign or for all of them."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from duecare.operators.contacts import with_first_contact
 from duecare.operators.relational import repeat_rows, salted_join
 from duecare.settings import DEFAULT_LEAD_DAYS, DEFAULT_LOOKBACK_WEEKS, RunSettings
 from duecare.sources.ledger import handled_on, logged_on
+from duecare.sources.schemas import column_names
 
 COHORT_SCHEMA = """
     source string, patient_id string, identifier string, name string, telecom string,
     district string, city string, last_mens_date string, gestational_age bigint, trimester bigint,
     last_visit_date string, next_visit_date date
 """
-COHORT_COLUMNS = tuple(field.split()[0] for field in COHORT_SCHEMA.split(","))
+COHORT_COLUMNS = column_names(COHORT_SCHEMA)
 
 
 def with_todays_matches(

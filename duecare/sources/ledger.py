@@ -11,16 +11,9 @@ from duecare.codes import MISSING_TEXT
 from duecare.functions.messages import SENT
 from duecare.functions.phones import split_ledger_phones
 from duecare.functions.text import without
+from duecare.sources import schemas
 
-LEDGER_COLUMNS = (
-    "patient_id",
-    "identifier",
-    "name",
-    "mobile_no",
-    "template",
-    "status",
-    "logged_at",
-)
+LEDGER_COLUMNS = schemas.column_names(schemas.SEND_LEDGER)
 
 
 def logged_on() -> Column:

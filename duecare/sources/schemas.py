@@ -48,3 +48,8 @@ BY_TABLE = {
     "campaigns": CAMPAIGNS,
     "run_triggers": RUN_TRIGGERS,
 }
+
+
+def column_names(schema: str) -> tuple[str, ...]:
+    """The columns of a schema without structs or maps."""
+    return tuple(field.split()[0] for field in schema.split(","))

@@ -1,4 +1,8 @@
-"""The input tables of one data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``.
+
+Several folders may be named, separated by commas; a table comes from the first that has it. The
+daily job stores its tables under the same names, so ``"STORE,DATA"`` reads what it has recorded.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,18 @@ from duecare.sources import folders, schemas
 _WRITTEN_BY_RUNS = ("send_ledger", "report_sheet")
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies in one folder."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
     fit_to_cores(spark)
-    path, schema = _path(data_dir, name), schemas.BY_TABLE[name]
-    if name in _WRITTEN_BY_RUNS:
-        return folders.read_or_empty(spark, path, schema)
-    return _spread(spark.read.schema(schema).parquet(path), name, path)
+    path, schema = table_path(_folder_with(spark, data_dir, name), name), schemas.BY_TABLE[name]
+    if name in _WRITTEN_BY_RUNS and not folders.exists(spark, path):
+        return folders.no_rows(spark, schema)
+    return _prepared(spark.read.schema(schema).parquet(path), name, path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,23 +44,24 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off ``files_per_batch`` at a time."""
     fit_to_cores(spark)
-    path = _path(data_dir, name)
+    folder = _folder_with(spark, data_dir, name)
+    path = table_path(folder, name)
     # The file source takes a folder or a pattern, so one file is named by a pattern.
-    source = _path(data_dir, f"{{{name}}}") if folders.is_file(spark, path) else path
+    source = table_path(folder, f"{{{name}}}") if folders.is_file(spark, path) else path
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _spread(reader.schema(schemas.BY_TABLE[name]).parquet(source), name, path)
-
+    return _prepared(reader.schema(schemas.BY_TABLE[name]).parquet(source), name, path)
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
+def _folder_with(spark: SparkSession, data_dir: str, name: str) -> str:
+    *preferred, last = str(data_dir).split(",")
+    having = (folder for folder in preferred if folders.exists(spark, table_path(folder, name)))
+    return next(having, last)
 
-def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Share out the parsing of a gateway log that is one file, and so probably one row group.
 
-    Its rows are few, but each holds hundreds of entries. A folder of files is never shuffled.
-    """
-    spark = rows.sparkSession
+def _prepared(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """The declared columns only, without any that the table is partitioned by."""
+    spark, rows = rows.sparkSession, rows.select(*schemas.column_names(schemas.BY_TABLE[name]))
     if name == "gateway_log" and folders.is_file(spark, path):
+        # Few rows of hundreds of entries each: one file is one row group, and so one task.
         return rows.repartition(spark.sparkContext.defaultParallelism, "response_id")
     return rows

@@ -35,6 +35,21 @@ def test_the_job_runs_in_test_mode_unless_given_a_sender(options, tmp_path, caps
     ]
 
 
+def test_reports_and_streams_see_what_the_job_stored(spark, options, tmp_path):
+    options = [*options, "--store", str(tmp_path / "store")]
+    main(["remind", *options, "--live", "duecare.delivery.senders:rehearsal_sender"])
+    expected = {
+        "due_cohort": ("identifier", []),
+        "ledger_daily_trend": ("handled", [1]),
+        "report_monthly_pivot": ("total", [1]),
+        "delivery_outcomes": ("to_number", ["628001"]),
+        "stream_daily_suppression": ("key_value", ["8001", "M1"]),
+    }
+    for name, (column, found) in expected.items():
+        main(["plan", name, *options, "--out", str(tmp_path / name)])
+        assert values(spark.read.parquet(str(tmp_path / name)), column) == found
+
+
 def test_the_job_reads_loaded_exports(spark, options, tmp_path, capsys):
     patients = [*map(b.observation, ["M3", "M4", "M5"]), b.observation("M6", last_visit_date="")]
     exports = {
