@@ -107,7 +107,12 @@ def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: st
     rows = observations.where(F.col("patient_id").isNotNull())
     state = ("source", "patient_id", "identifier", "names", "telecoms")
     dated = typed_readings(rows, [LMP_CODE]).select(*state, "date_value")
-    states = stacked(rows.select(*state), dated).distinct()
+    states = (
+        stacked(rows.select(*state), dated)
+        .distinct()
+        .groupBy(*state)
+        .agg(F.collect_set("date_value").cast("array<string>").alias("period_date"))
+    )
 
     def real(texts: Column) -> Column:
         return F.filter(F.coalesce(texts, F.array()), lambda text: ~text.isin("", *fillers))
@@ -115,13 +120,13 @@ def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: st
     phone_texts = real(member_texts("telecoms", "value"))
     return states.select(
         F.unhex(F.md5(F.to_json(F.struct("source", "patient_id")))).alias("record"),
-        F.xxhash64(*states.columns).alias("sighting"),
+        F.xxhash64(*state).alias("sighting"),
         "source",
         "patient_id",
         real(F.transform(member_texts("names", "text"), _plain_name)).alias("name"),
         real(F.array(F.lower(F.trim("identifier")))).alias("identifier"),
         subscribers_in(F.array_join(phone_texts, "|"), country_code).alias("phone"),
-        real(F.array(F.col("date_value").cast("string"))).alias("period_date"),
+        "period_date",
     )
 
 
@@ -169,7 +174,7 @@ def _common_facts(sightings: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(facts: DataFrame, records: DataFrame) -> DataFrame:
-    """Facts are combined within one sighting, whose size a single input row bounds."""
+    """Facts are combined within one sighting, which one input row and the calendar bound."""
 
     def of_kinds(kinds: Sequence[str], name: str) -> DataFrame:
         chosen = facts.where(F.col("kind").isin(*kinds))
