@@ -32,7 +32,9 @@ def map_slices(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from compute(
-            batch[start:stop] for batch in batches for start, stop in row_ranges(batch, _SLICE_BYTES)
+            batch[start:stop]
+            for batch in batches
+            for start, stop in row_ranges(batch, _SLICE_BYTES)
         )
 
     # Otherwise Catalyst copies the call into every filter that reads its result.
