@@ -73,7 +73,8 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents that are not among ``keys.key``."""
     suspects, others = split_by_keys(docs, keys)
     unwanted = keys.select(F.col("key").alias("unwanted"))
-    return others.union(suspects.join(unwanted, document_key() == unwanted["unwanted"], "left_anti"))
+    cleared = suspects.join(unwanted, document_key() == unwanted["unwanted"], "left_anti")
+    return others.union(cleared)
 
 
 def is_held_out() -> Column:

@@ -117,9 +117,9 @@ class ContainmentSearch:
         _, largest = _partition_bounds(F.size("hashes"))
         sets = computed_once(sets.where(F.size("hashes") > 0), largest=largest)
         sketch = F.slice("hashes", 1, F.ceil(F.col("deepest") * F.col("largest")).cast("int"))
-        sketches = sets.select("key", "width", "largest", F.posexplode(sketch).alias("rank", "hash"))
         return (
-            sketches.join(index, ["hash", "width"])
+            sets.select("key", "width", "largest", F.posexplode(sketch).alias("rank", "hash"))
+            .join(index, ["hash", "width"])
             .where("largest >= least_shared AND rank < depth * largest")
             .select("key", "item")
             .distinct()

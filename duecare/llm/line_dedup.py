@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from duecare.llm.arrays import let, sliding
 from duecare.llm.corpus import document_key, split_by_keys
-from duecare.operators.relational import lookup
+from duecare.operators.relational import computed_once, lookup, stacked
 from duecare.sources.folders import materialize
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
-_SPANS = "array<struct<first: int, last: int>>"
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -27,22 +26,44 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     texts under one id are ordered by their hash. Rows equal in id and text are one document, and
     each gets its result.
     """
+    cut = _cut(docs, window)
+    spans = F.col("spans")
+    lines = F.aggregate(spans, F.lit(0), lambda n, span: n + span["last"] - span["first"] + 1)
+    return _unpacked(cut, text=F.col("rest"), removed_spans=spans, n_removed_lines=lines)
+
+
+def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+    """As :func:`remove_repeated_lines`, but in the columns of ``docs``, which include ``n_chars``.
+
+    A text that loses lines gets its new ``n_chars``, and is dropped if only white space is left.
+    """
+    untouched, rest = F.size("spans") == 0, F.col("rest")
+    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length(rest))
+    left = _cut(docs, window).where(untouched | rest.rlike(r"\S"))
+    return _unpacked(left, text=rest, n_chars=n_chars)
+
+
+def _cut(docs: DataFrame, window: int) -> DataFrame:
+    """Each ``row`` with its ``spans`` and the ``rest`` of its text. Only cut texts are shuffled."""
     if window < 1:
         raise ValueError("a window has at least one line")
-    spans = materialize(_repeated_spans(docs, window), "line-spans")
-    suspects, untouched = split_by_keys(docs, spans)
-
-    found = spans.select(F.col("key").alias("found"), F.col("spans").alias("removed"))
-    removed = F.coalesce(found["removed"], F.array().cast(_SPANS))
-    edited = suspects.join(found, document_key() == found["found"], "left")
-    edited = edited.withColumns({"text": _without_spans(F.col("text"), removed), **_audit(removed)})
-    untouched = untouched.withColumns(_audit(F.array().cast(_SPANS)))
-    return untouched.union(edited.drop(found["found"], found["removed"]))
+    found = materialize(_repeated_spans(docs, window), "line-spans")
+    suspects, others = (
+        part.select(document_key().alias("key"), F.struct("*").alias("row"))
+        for part in split_by_keys(docs, found)
+    )
+    rows = stacked(suspects.join(found, "key", "left"), others).select(
+        "row", F.coalesce("spans", F.array()).alias("spans")
+    )
+    return computed_once(rows, rest=_without_spans(F.col("row.text"), F.col("spans")))
 
 
-def _audit(spans: Column) -> dict[str, Column]:
-    lines = F.aggregate(spans, F.lit(0), lambda n, span: n + span["last"] - span["first"] + 1)
-    return {"removed_spans": spans, "n_removed_lines": lines}
+def _unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The columns of ``row``, with those given added or replaced."""
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
@@ -97,7 +118,7 @@ def _without_spans(text: Column, spans: Column) -> Column:
     def rest(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(spans, lambda span: span["last"] + 1), 0)
         stops = F.array_append(spans["first"], F.size(lines))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        kept = F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
         return F.array_join(F.flatten(kept), "\n")
 
     return F.when(F.size(spans) > 0, let(F.split(text, "\n"), rest)).otherwise(text)

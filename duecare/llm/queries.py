@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duecare.llm.corpus import read_corpus_table
+from duecare.llm import secret_scan
+from duecare.llm.batches import map_slices
+from duecare.llm.bpe import BytePairCodec
+from duecare.llm.chat import rotate_perspectives
+from duecare.llm.corpus import is_held_out, read_corpus_table, training_labels, whole_text
 from duecare.llm.decontamination import ContainmentSearch
 from duecare.llm.jaccard_join import JaccardJoin
 from duecare.llm.line_dedup import remove_repeated_lines
+from duecare.llm.quality_classifier import fit_quality_model, with_statistics
+from duecare.llm.quality_rules import judge_quality
+from duecare.llm.token_counts import chars_within, with_prefix_counts
+from duecare.llm.toxicity import ToxicityModel, fit_toxicity_model
+from duecare.llm.vocabulary import Vocabulary, tokenizer_path
+from duecare.sources.folders import materialize
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,15 +31,101 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ContainmentSearch().matches(_texts(spark, data_dir), benchmark)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Each document's toxicity, learnt from the labels that are not held out."""
+    docs = _texts(spark, data_dir)
+    return _predictions(toxicity_model(docs, data_dir).with_scores(docs), threshold)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component, linking at a Jaccard similarity of 0.85 on four-word shingles."""
     return JaccardJoin(_texts(spark, data_dir), width=4, threshold=0.85).components()
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the three-line windows that occurred before, and what it lost."""
-    return remove_repeated_lines(_texts(spark, data_dir))
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each text's token count, with digests of its ids and of the bytes that they decode to."""
+    codec = multilingual_codec(spark, tokenizer_dir)
+    encoded = _texts(spark, data_dir).select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        map_slices(F.col("ids"), _id_digests, "string").alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as each of its participants would be trained on it."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the known shapes of secret, and all spans."""
+
+    def of_kinds(*kinds: str):
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    base_kinds = secret_scan.BASE_KINDS
+    return secret_scan.with_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(secret_scan.describe(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        secret_scan.describe(F.col("secrets")).alias("spans"),
+    )
+
+
+def token_budgets(
+    spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each text's token count, and how many of its characters fit into ``limit`` tokens."""
+    vocabulary = Vocabulary.from_tokenizer_json(tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    return with_prefix_counts(_texts(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+        chars_within(F.col("prefix_tokens"), limit).alias("chars_within_limit"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's probability of good quality, learnt from the labels that are not held out."""
+    described = materialize(with_statistics(_texts(spark, data_dir)).drop("text"), "statistics")
+    labels = training_labels(read_corpus_table(spark, data_dir, "labels"), "quality")
+    score = fit_quality_model(described, labels).score(F.col("statistics"))
+    return _predictions(described.withColumn("score", score), threshold)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the rules and the outlier test keep it."""
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs`` by the folder's labels that are not held out."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity_model(docs, training_labels(labels, "toxic"))
+
+
+def multilingual_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairCodec:
+    """The codec of the vocabulary for many languages."""
+    path = tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    return BytePairCodec(spark, Vocabulary.from_rank_file(path))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def _id_digests(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """SHA-256 of each list as little-endian unsigned 32-bit numbers."""
+    for lists in slices:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
