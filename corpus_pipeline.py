@@ -42,13 +42,14 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     ``round_trip`` says whether the ids decode to the text.
     """
-    codec = multilingual_codec(spark)
-    encoded = docs.withColumn("token_ids", codec.encode(F.col("text")))
-    checks = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trip": codec.decode(F.col("token_ids")) == whole_text().cast("binary"),
+    encoded = docs.withColumn("token_ids", multilingual_codec(spark).round_trip(F.col("text")))
+    trip = F.col("token_ids")
+    columns = {
+        "token_ids": trip["ids"],
+        "n_tokens": F.size(trip["ids"]).cast("bigint"),
+        "round_trip": trip["decoded"] == whole_text().cast("binary"),
     }
-    return encoded.withColumns(checks).drop("text")
+    return encoded.withColumns(columns).drop("text")
 
 
 STAGES = [

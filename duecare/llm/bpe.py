@@ -14,7 +14,7 @@ A join re-encodes only a window around the seam, and doubles it until each side
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,9 +23,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from duecare.llm.batches import as_lists, map_slices, sorted_distinct
+from duecare.llm.batches import as_lists, as_structs, map_slices, sorted_distinct
+from duecare.llm.corpus import whole_text
 from duecare.llm.pieces import PieceMemo, character_classes, split_pieces
 from duecare.llm.vocabulary import Vocabulary
 
@@ -45,30 +45,47 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """The ids of the whole text. Null gives none; broken UTF-8 is replaced by U+FFFD."""
-        readable = F.make_valid_utf8(F.coalesce(text, F.lit("")))
-        return map_slices(readable, self._encode_slices, "array<int>")
+        return map_slices(whole_text(text), self._encode_slices, "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids spell; null if the list is null or has a null or unknown id."""
-        return map_slices(ids, self._decode_slices, "binary")
+        lists = ids.try_cast("array<int>")
+        return map_slices(lists, lambda slices: map(self._decoder(), slices), "binary")
 
-    def _encode_slices(self, slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    def round_trip(self, text: Column) -> Column:
+        """The ``ids``, those ``packed`` as little-endian 32-bit numbers, and ``decoded``.
+
+        Unlike :meth:`encode` followed by :meth:`decode`, this takes one Python worker per task.
+        """
+        fields = "ids array<int>, packed binary, decoded binary"
+        return map_slices(whole_text(text), self._round_trip_slices, fields)
+
+    def _encode_slices(self, slices: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         vocabulary = Vocabulary(**self._tables.value)
         encoder = TreeEncoder(vocabulary, self._classes.value, self._leaf_size)
         for texts in slices:
             encoded = encoder.encode(texts.to_pylist())
             yield as_lists(np.concatenate(encoded), [len(ids) for ids in encoded])
 
-    def _decode_slices(self, slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    def _round_trip_slices(self, slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        decode = self._decoder()
+        for lists in self._encode_slices(slices):
+            packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
+            yield as_structs(ids=lists, packed=packed, decoded=decode(lists))
+
+    def _decoder(self) -> Callable[[pa.ListArray], pa.Array]:
         by_id = {token: data for data, token in self._tables.value["ids"].items()}
         unknown = max(by_id) + 1
         spellings = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
-        for lists in slices:
+
+        def decode(lists: pa.ListArray) -> pa.Array:
             ids = lists.flatten().fill_null(unknown).to_numpy()
             tokens = spellings.take(np.where(ids < 0, unknown, np.minimum(ids, unknown)))
             rows = as_lists(tokens, pc.list_value_length(lists).fill_null(0).to_numpy())
             decoded = [_concatenate(row.values, self._leaf_size) for row in rows]
-            yield pc.if_else(lists.is_valid(), pa.array(decoded, pa.binary()), None)
+            return pc.if_else(lists.is_valid(), pa.array(decoded, pa.binary()), None)
+
+        return decode
 
 
 class _Encoded(NamedTuple):

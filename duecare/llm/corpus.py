@@ -25,9 +25,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def whole_text() -> Column:
-    """``text``, with a null as the empty text and broken UTF-8 as replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
+def whole_text(text: Column | str = "text") -> Column:
+    """The text, with a null as the empty text and broken UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def document_key() -> Column:

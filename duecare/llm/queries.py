@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecare.llm import secret_scan
-from duecare.llm.batches import map_slices
 from duecare.llm.bpe import BytePairCodec
 from duecare.llm.chat import rotate_perspectives
 from duecare.llm.corpus import is_held_out, read_corpus_table, training_labels, whole_text
@@ -46,13 +41,13 @@ def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each text's token count, with digests of its ids and of the bytes that they decode to."""
-    codec = multilingual_codec(spark, tokenizer_dir)
-    encoded = _texts(spark, data_dir).select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    trip = multilingual_codec(spark, tokenizer_dir).round_trip(F.col("text"))
+    encoded = _texts(spark, data_dir).withColumn("trip", trip)
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        map_slices(F.col("ids"), _id_digests, "string").alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -64,7 +59,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the known shapes of secret, and all spans."""
 
-    def of_kinds(*kinds: str):
+    def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     base_kinds = secret_scan.BASE_KINDS
@@ -127,10 +122,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
-
-
-def _id_digests(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """SHA-256 of each list as little-endian unsigned 32-bit numbers."""
-    for lists in slices:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
