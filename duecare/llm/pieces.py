@@ -7,24 +7,20 @@ class of each character, which is far faster than matching them one after anothe
 from __future__ import annotations
 
 import sys
-from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from duecare.llm.batches import as_lists
-
 # The split pattern of the public byte-level vocabularies, and the endings it has after a "'".
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_BYTES = 2**23
 
 
 class Pieces(NamedTuple):
@@ -43,24 +39,36 @@ class Pieces(NamedTuple):
 
 
 class PieceMemo:
-    """The lists that ``compute`` gives for byte strings, remembered for recent short ones."""
+    """The lists that ``compute`` gives for byte strings, remembered up to a few megabytes.
+
+    They are kept as Arrow arrays, so only the strings that are new reach Python, in sorted order.
+    """
 
     def __init__(self, compute: Callable[[bytes], list[int]]):
-        self._fresh = lambda part: array("i", compute(part)).tobytes()
-        self._recent = lru_cache(_REMEMBERED_PIECES)(self._fresh)
+        self._compute = compute
+        self._forget()
 
     def between(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists for the parts from each offset to the next, end to end, and their lengths."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
-        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = [
-            self._recent(part) if len(part) <= _LONGEST_REMEMBERED else self._fresh(part)
-            for part in parts.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        numbers = np.frombuffer(b"".join(packed), np.int32)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // numbers.itemsize
-        lists = as_lists(numbers, lengths).take(parts.indices)
-        return lists.flatten().to_numpy(), lengths[parts.indices.to_numpy()]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
+
+        new = coded.dictionary[n_known:]
+        order = pc.sort_indices(new)
+        computed = map(self._compute, new.take(order).to_numpy(zero_copy_only=False))
+        added = pa.array(computed, self._lists.type, size=len(new)).take(np.argsort(order))
+        self._known, self._lists = coded.dictionary, pa.concat_arrays([self._lists, added])
+
+        lists = self._lists.take(coded.indices[n_known:])
+        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_binary())
+        self._lists = pa.array([], pa.list_(pa.int32()))
 
 
 def character_classes() -> np.ndarray:

@@ -12,10 +12,10 @@ the JVM, with no tokenizer.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,8 @@ from duecare.llm.corpus import whole_text
 from duecare.llm.pieces import CONTRACTIONS, PieceMemo, character_classes, split_pieces
 from duecare.llm.vocabulary import Vocabulary
 
-_CACHED_PAIRS = 1_000_000
+_SEARCHES_REMEMBERED = 1_000_000
+_NO_GUESS = (0, -1, {})
 _LONG_CONTRACTIONS = {f"'{ending}".encode() for ending in CONTRACTIONS if len(ending) > 1}
 
 
@@ -115,43 +116,65 @@ class PrefixCounter:
 
 
 class _PieceRecurrence:
-    """The dynamic program over the bytes of one piece."""
+    """The dynamic program over the bytes of one piece after another.
+
+    It resumes where a piece parts from the one before. Only one token fits at each byte, so the
+    first that does is the answer; the one that last fitted after the same token is tried first.
+    """
 
     _START = -1
 
     def __init__(self, vocabulary: Vocabulary):
-        self._merge = vocabulary.merge
+        self._vocabulary = vocabulary
         self._spellings = {token: data for data, token in vocabulary.ids.items()}
-        self._verdicts: dict[int, dict[int, bool]] = {token: {} for token in self._spellings}
-        self._n_verdicts = 0
-        self._tokens_ending = ahocorasick.Automaton()
-        for token, data in self._spellings.items():
-            entry = token, -len(data), self._verdicts[token]
-            self._tokens_ending.add_word(data.decode("latin-1"), entry)
-        self._tokens_ending.make_automaton()
+        self._longest = max(map(len, vocabulary.ids))
+        self._piece, self._last_tokens, self._counts = b"", [self._START], [0]
+        self._forget()
 
     def counts(self, piece: bytes) -> list[int]:
         """The token count after each byte."""
-        last_tokens, counts, settled = [self._START], [0], 0
-        for last_byte, (token, back, verdicts) in self._tokens_ending.iter(piece.decode("latin-1")):
-            if last_byte == settled:
-                fits = verdicts.get(last_tokens[back])
-                if fits or (fits is None and self._may_follow(last_tokens[back], token)):
-                    counts.append(counts[back] + 1)
-                    last_tokens.append(token)
-                    settled += 1
-        if piece in _LONG_CONTRACTIONS:
-            # Half a contraction splits into two pieces, an apostrophe and a letter.
-            counts[2] = 2
-        return counts[1:]
+        if self._n_searches > _SEARCHES_REMEMBERED:
+            self._forget()
+        last_tokens, counts, guesses, shared = self._last_tokens, self._counts, self._guesses, 0
+        for byte, earlier in zip(piece, self._piece):
+            if byte != earlier:
+                break
+            shared += 1
+        del last_tokens[shared + 1 :], counts[shared + 1 :]
+        self._piece, token = piece, last_tokens[-1]
+        for byte in piece[shared:]:
+            token, back, verdicts = guesses.get(token << 8 | byte, _NO_GUESS)
+            if not verdicts.get(last_tokens[back]):
+                token, back = self._search(piece, last_tokens)
+            counts.append(counts[back] + 1)
+            last_tokens.append(token)
+        # Half a contraction splits into two pieces, an apostrophe and a letter.
+        return [1, 2, counts[3]] if piece in _LONG_CONTRACTIONS else counts[1:]
+
+    def _search(self, piece: bytes, last_tokens: list[int]) -> tuple[int, int]:
+        """The last token of the next longer prefix, and minus its length."""
+        self._n_searches += 1
+        end = len(last_tokens)
+        for start in range(max(end - self._longest, 0), end):
+            token = self._vocabulary.ids.get(piece[start:end])
+            if token is not None and self._may_follow(last_tokens[start], token):
+                break
+        # A guess must be spelt by the token and the byte that it is filed under.
+        if end - start <= len(self._spellings.get(last_tokens[-1], b"")) + 1:
+            guess = token, start - end, self._verdicts[token]
+            self._guesses[last_tokens[-1] << 8 | piece[end - 1]] = guess
+        return token, start - end
 
     def _may_follow(self, previous: int, token: int) -> bool:
         """Whether the two stay apart when their bytes are encoded together."""
-        self._n_verdicts += 1
-        if self._n_verdicts % _CACHED_PAIRS == 0:
-            for verdicts in self._verdicts.values():
-                verdicts.clear()
-        tokens = [token] if previous == self._START else [previous, token]
-        fits = self._merge(b"".join(map(self._spellings.get, tokens))) == tokens
-        self._verdicts[token][previous] = fits
-        return fits
+        verdicts = self._verdicts[token]
+        if previous not in verdicts:
+            tokens = [token] if previous == self._START else [previous, token]
+            spelling = b"".join(map(self._spellings.get, tokens))
+            verdicts[previous] = self._vocabulary.merge(spelling) == tokens
+        return verdicts[previous]
+
+    def _forget(self) -> None:
+        self._verdicts: dict[int, dict[int, bool]] = defaultdict(dict)
+        self._guesses: dict[int, tuple[int, int, dict[int, bool]]] = {}
+        self._n_searches = 0
