@@ -1,8 +1,9 @@
 """Minimum-covariance-determinant estimates for many groups at once, from all their rows.
 
 The estimate is the mean and covariance of the half of a group that lies closest together
-(Rousseeuw and Van Driessen, 1999). Starting from medians and quartiles, each *concentration step*
-keeps the half nearest to the current estimate and estimates again, which lowers the determinant.
+(Rousseeuw and Van Driessen, 1999). Each *concentration step* keeps the half nearest to the current
+estimate and estimates again, which lowers the determinant. The start is deterministic: medians and
+quartiles along the principal axes of a first rough estimate (Hubert et al., 2012).
 
 A step needs no sort. It sums the rows' moments per narrow ring of distance, within each task
 first, and then adds up a group's few hundred rings from the inside. So a group of any size costs
@@ -12,15 +13,16 @@ one pass, and is never in one place.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duecare.operators.relational import lookup
 from duecare.sources.folders import materialize
@@ -39,17 +41,26 @@ def fit_estimates(
 ) -> DataFrame:
     """Per ``group`` of the vectors ``x``: ``n``, ``centre``, ``whitening`` and ``log_determinant``.
 
-    ``whitening`` is the inverse Cholesky factor of the covariance, row by row. The squares of
+    ``whitening`` holds the principal axes in turn, each over its spread. The squares of
     ``floors`` are added to the variances, so a coordinate on which half a group agrees keeps a
     finite distance. A group is done once a step lowers its log determinant by less than
     ``tolerance``. Last, it is estimated again from all its rows within the 97.5% ellipsoid.
     """
-    estimates = materialize(_from_quartiles(points, floors), "estimates")
+    estimates = points.select("group").distinct()
+    estimates = estimates.withColumns(
+        {
+            "centre": F.lit([0.0] * len(floors)),
+            "whitening": F.lit(np.diag(np.reciprocal(floors)).ravel().tolist()),
+            "log_determinant": F.lit(math.inf),
+        }
+    )
+    for improve in (_from_quartiles, _step, _from_quartiles):
+        estimates = materialize(improve(points, estimates, floors), "estimates")
     for _ in range(max_steps):
         moving = F.col("gain") > tolerance
         if estimates.where(moving).isEmpty():
             break
-        stepped = _step(points, estimates.where(moving), floors, reweight=False)
+        stepped = _step(points, estimates.where(moving), floors)
         estimates = materialize(stepped.union(estimates.where(~moving)), "estimates")
     return materialize(_step(points, estimates, floors, reweight=True).drop("gain"), "estimates")
 
@@ -58,16 +69,8 @@ def with_distances(
     points: DataFrame, estimates: DataFrame, size: int, how: str = "left"
 ) -> DataFrame:
     """``points`` with ``distance``, the squared Mahalanobis distance of ``x`` within its group."""
-    ellipsoids = estimates.select("group", "centre", "whitening")
-    if ellipsoids.count() <= _MAX_BROADCAST_GROUPS:
-        ellipsoids = F.broadcast(ellipsoids)
-    offsets = [f"(x[{at}] - centre[{at}])" for at in range(size)]
-    axes = (
-        " + ".join(f"whitening[{row * size + at}] * {offsets[at]}" for at in range(row + 1))
-        for row in range(size)
-    )
-    distance = F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
-    measured = lookup(points, ellipsoids, "group", how).withColumn("distance", distance)
+    distance = sum(F.pow(coordinate, 2) for coordinate in _along_axes(size))
+    measured = _with_ellipsoids(points, estimates, how).withColumn("distance", distance)
     return measured.drop("centre", "whitening")
 
 
@@ -89,30 +92,40 @@ def chi_squared_quantile(level: float, freedom: int) -> float:
     return high
 
 
-def _from_quartiles(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """The start. Rounded to a tenth of their floor, the values are few enough to count exactly."""
-    rounded = (F.round(F.col("x")[at] * 10 / floor) * floor / 10 for at, floor in enumerate(floors))
-    quartiles = F.array(*(F.percentile(values, [0.25, 0.5, 0.75]) for values in rounded))
-    groups = points.groupBy("group").agg(F.count("*").alias("n"), quartiles.alias("quartiles"))
-
-    def whitening(row: int, column: int) -> Column:
-        own = F.col("quartiles")[row]
-        spread = F.hypot((own[2] - own[0]) / _NORMAL_QUARTILE_RANGE, F.lit(floors[row]))
-        return 1 / spread if row == column else F.lit(0.0)
-
-    cells = product(range(len(floors)), repeat=2)
-    return groups.select(
-        "group",
-        "n",
-        F.transform("quartiles", lambda own: own[1]).alias("centre"),
-        F.array(*(whitening(*cell) for cell in cells)).alias("whitening"),
-        F.lit(math.inf).alias("log_determinant"),
-        F.lit(math.inf).alias("gain"),
-    )
+def _with_ellipsoids(points: DataFrame, estimates: DataFrame, how: str) -> DataFrame:
+    ellipsoids = estimates.select("group", "centre", "whitening")
+    if ellipsoids.count() <= _MAX_BROADCAST_GROUPS:
+        ellipsoids = F.broadcast(ellipsoids)
+    return lookup(points, ellipsoids, "group", how)
+
+
+def _along_axes(size: int) -> list[Column]:
+    """The coordinates of ``x`` on its group's axes, in units of their spread."""
+    offsets = [f"(x[{at}] - centre[{at}])" for at in range(size)]
+    return [
+        F.expr(" + ".join(f"whitening[{axis * size + at}] * {offsets[at]}" for at in range(size)))
+        for axis in range(size)
+    ]
+
+
+def _from_quartiles(points: DataFrame, estimates: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Keep the axes, but take centre and spreads from quartiles, counted exactly in tenths."""
+    tenths = (F.rint(coordinate * 10) / 10 for coordinate in _along_axes(len(floors)))
+    quartiles = F.array(*(F.percentile(values, [0.25, 0.5, 0.75]) for values in tenths))
+    groups = _with_ellipsoids(points, estimates, "inner").groupBy("group")
+
+    def estimate(summary: pa.Table, previous: dict) -> dict:
+        low, median, high = np.transpose(summary["quartiles"][0].as_py())
+        axes = np.linalg.inv(np.reshape(previous["whitening"], (len(floors), -1)))
+        covariance = axes * ((high - low) / _NORMAL_QUARTILE_RANGE) ** 2 @ axes.T
+        ellipsoid = _ellipsoid(previous["centre"] + axes @ median, covariance, floors)
+        return ellipsoid | {"log_determinant": math.inf, "gain": math.inf}
+
+    return _per_group(groups.agg(quartiles.alias("quartiles")), estimates, estimate)
 
 
 def _step(
-    points: DataFrame, estimates: DataFrame, floors: Sequence[float], reweight: bool
+    points: DataFrame, estimates: DataFrame, floors: Sequence[float], reweight: bool = False
 ) -> DataFrame:
     size = len(floors)
     level = _REWEIGHTING_LEVEL if reweight else 0.5
@@ -126,18 +139,13 @@ def _step(
     if reweight:
         ring = (F.col("distance") > radius).cast("int")
     rings = with_distances(points, estimates, size, "inner").groupBy("group", ring.alias("ring"))
-    estimate = partial(_from_rings, floors=np.array(floors), widening=widening, reweight=reweight)
-    return (
-        rings.agg(moments.alias("moments"))
-        .groupBy("group")
-        .cogroup(estimates.select("group", "log_determinant").groupBy("group"))
-        .applyInArrow(lambda own, previous: estimate(own, previous), _ESTIMATE)
-    )
+    estimate = partial(_from_rings, floors=floors, widening=widening, reweight=reweight)
+    return _per_group(rings.agg(moments.alias("moments")), estimates, estimate)
 
 
 def _from_rings(
-    rings: pa.Table, previous: pa.Table, floors: np.ndarray, widening: float, reweight: bool
-) -> pa.Table:
+    rings: pa.Table, previous: dict, floors: Sequence[float], widening: float, reweight: bool
+) -> dict:
     """One group's estimate from its inner rings, the last of them counted in part."""
     size = len(floors) + 1
     moments = np.reshape(pc.list_flatten(rings.sort_by("ring")["moments"]), (-1, size, size))
@@ -146,15 +154,28 @@ def _from_rings(
     weights = np.clip((support - np.cumsum(counts)) / counts + 1, 0, 1)
     means = np.tensordot(weights, moments, 1) / (weights @ counts)
     centre = means[0, 1:]
-    covariance = widening * (means[1:, 1:] - np.outer(centre, centre)) + np.diag(floors**2)
-    log_determinant = np.linalg.slogdet(covariance).logabsdet
-    return pa.table(
-        {
-            "group": previous["group"],
-            "n": [int(counts.sum())],
-            "centre": [centre],
-            "whitening": [np.linalg.inv(np.linalg.cholesky(covariance)).ravel()],
-            "log_determinant": [log_determinant],
-            "gain": previous["log_determinant"].to_numpy() - log_determinant,
-        }
-    )
+    ellipsoid = _ellipsoid(centre, widening * (means[1:, 1:] - np.outer(centre, centre)), floors)
+    gain = previous["log_determinant"] - ellipsoid["log_determinant"]
+    return ellipsoid | {"n": int(counts.sum()), "gain": gain}
+
+
+def _ellipsoid(centre: np.ndarray, covariance: np.ndarray, floors: Sequence[float]) -> dict:
+    variances, axes = np.linalg.eigh(covariance + np.diag(np.square(floors)))
+    whitening = (axes / np.sqrt(variances)).T.ravel()
+    return {"centre": centre, "whitening": whitening, "log_determinant": np.log(variances).sum()}
+
+
+def _per_group(
+    summaries: DataFrame, estimates: DataFrame, estimate: Callable[[pa.Table, dict], dict]
+) -> DataFrame:
+    """New estimates, each from a group's few summary rows and its previous estimate."""
+    schema = to_arrow_schema(StructType.fromDDL(_ESTIMATE))
+
+    def improve(summary: pa.Table, own: pa.Table) -> pa.Table:
+        (row,) = own.to_pylist()
+        return pa.Table.from_pylist([row | estimate(summary, row)], schema)
+
+    # The summaries derive from the estimates, so the second side needs columns of its own.
+    previous = estimates.toDF(*estimates.columns)
+    paired = summaries.groupBy("group").cogroup(previous.groupBy("group"))
+    return paired.applyInArrow(improve, _ESTIMATE)
