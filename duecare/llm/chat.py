@@ -97,9 +97,9 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     long = materialize(sizes.where(F.col("n_rows") > max_turns), "long-conversations")
     numbers_per_part = F.greatest(F.floor(max_turns / F.col("most_tied")), F.lit(1))
     parts_per_number = F.ceil(F.col("most_tied") / max_turns)
-    is_long = F.col("n_rows").isNotNull()
+    is_long, number = F.col("n_rows").isNotNull(), F.col("turn").cast("decimal(20)")
     part = F.struct(
-        F.when(is_long, F.col("turn") - F.pmod("turn", numbers_per_part)).alias("numbers"),
+        F.when(is_long, number - F.pmod(number, numbers_per_part)).alias("numbers"),
         F.floor((F.col("tie_break") / 2.0**64 + 0.5) * parts_per_number).alias("hashes"),
     )
     return lookup(turns, long, "conversation").withColumn("part", part)
