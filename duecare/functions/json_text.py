@@ -1,7 +1,7 @@
 """Scalars out of JSON text that may be null, cut off or of an unexpected shape.
 
 A scalar reads as its text. A missing path, a JSON null, an object, an array and malformed JSON all
-read as null. FHIR forbids repeated member names, so those count as malformed too.
+read as null. Of a member that is written twice, the last counts.
 
 Parsing JSON is the main cost of scanning health records, yet servers write nearly all of it in a
 few fixed layouts. Where a pattern proves that a text has such a layout, values are cut out of it,
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 PLAIN_STRING = r'"[ !#-\[\]-\x{D7FF}]*"'
 NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-_UNQUOTED_MEMBER = rf'(\w"\s*:\s*)({NUMBER}|true|false)'
+# Any string, and any number or boolean in the place of a value.
+_SCALAR = rf'"((?:[^"\\]++|\\.)*+)"|({NUMBER}|true|false)(?=\s*(?:[,\]}}]|\z))'
+_MARK = "="
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,27 +31,31 @@ _STANDARD_JSON = {
 }
 
 
-def _enclosed(text: Column) -> Column:
-    """Spark's parsers stop after the first value; inside brackets, trailing text is an error."""
-    return F.concat(F.lit('{"in":[{"it":'), text, F.lit("}]}"))
+def root_node(text: Column) -> Column:
+    """Well-formed JSON as a *node* for :func:`node_at` and :func:`scalar_of`; otherwise null.
 
+    Spark's parser hands out a nested object as text, respells numbers, and stops after the first
+    value. So every scalar first becomes a string that starts with a mark. The text then has no bare
+    number left, and a 0 placed after it is reached only if the text is exactly one value.
+    """
+    marked = F.regexp_replace(text, _SCALAR, f'"{_MARK}$1$2"')
+    values = F.from_json(F.concat(F.lit("["), marked, F.lit(",0]")), "array<string>", _STANDARD_JSON)
+    return F.get(F.filter(F.array(values), lambda both: F.get(both, 1) == "0"), 0)[0]
 
-def quoted(text: Column) -> Column:
-    """The text made ready for :func:`scalar_at`. Quoting keeps the spelling of its numbers."""
-    return F.regexp_replace(_enclosed(text), _UNQUOTED_MEMBER, '$1"$2"')
 
+def node_at(node: Column, *path: str | int) -> Column:
+    """The node that member names and array indexes lead to, or null."""
+    for step in path:
+        if isinstance(step, int):
+            node = F.get(F.from_json(node, "array<string>"), step)
+        else:
+            node = F.from_json(node, f"`{_MARK}{step}` string")[_MARK + step]
+    return node
 
-def scalar_at(quoted_text: Column, document: Column, path: str) -> Column:
-    """The scalar at a path such as ``$`` or ``$.code.coding[0].code`` of a :func:`quoted` text.
 
-    ``document`` is that text parsed into a variant, which tells whether it is well-formed and has
-    a scalar there. The value itself comes from the text, because Spark decodes a variant's strings
-    with the JVM's default charset and garbles them where that isn't UTF-8.
-    """
-    path = "$.in[0].it" + path.removeprefix("$")
-    # Objects and arrays would cast to string too, but only strings cast to binary.
-    is_scalar = F.try_variant_get(document, path, "binary").isNotNull()
-    return F.when(is_scalar, F.get_json_object(quoted_text, path))
+def scalar_of(node: Column) -> Column:
+    """The text of a node that is a scalar, or null."""
+    return F.get(F.split(node, f"^{_MARK}", 2), 1)
 
 
 def cut(text: Column, after: str, before: str = '"') -> Column:
@@ -64,11 +70,11 @@ def last_string(text: Column) -> Column:
 
 def member_text(text: Column, member: str) -> Column:
     """One member of a name, telecom or coding: usually a string, with at most one on each side."""
-    other = rf'(?!"{member}")("\w+"): ?{PLAIN_STRING}'
-    usual = rf'^\{{(?:{other}, ?)?"{member}": ?{PLAIN_STRING}(?:, ?(?!\1){other})?\}}\z'
-    rest, ready = F.substring_index(text, f'"{member}":', -1), quoted(text)
+    other = rf'"\w+": ?{PLAIN_STRING}'
+    usual = rf'^\{{(?:{other}, ?)?"{member}": ?{PLAIN_STRING}(?:, ?{other})?\}}\z'
+    rest = F.substring_index(text, f'"{member}":', -1)
     if_usual = F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
-    parsed = scalar_at(ready, F.try_parse_json(ready), f"$.{member}")
+    parsed = scalar_of(node_at(root_node(text), member))
     return F.when(text.rlike(usual), if_usual).otherwise(parsed)
 
 
@@ -82,11 +88,17 @@ def parse_struct(text: Column, fields: str, whole: bool = False) -> Column:
 
     A member of another type than declared is null. With ``whole``, it makes the result null.
     """
-    schema = f"`in` array<struct<it struct<{fields}>>>, irregular string"
-    parsed = F.from_json(_enclosed(text), schema, _STANDARD_JSON)
-    if whole:
-        parsed = F.get(F.filter(F.array(parsed), lambda result: result["irregular"].isNull()), 0)
-    return F.get(parsed["in"], 0)["it"]
+    # A text can't hold its own hash, so the seal comes second only if the text is one value.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"in":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    schema = f"`in` array<struct<{fields}, seal string>>, irregular string"
+
+    def is_sound(result: Column) -> Column:
+        is_one_value = F.get(result["in"], 1)["seal"] == seal
+        return is_one_value & result["irregular"].isNull() if whole else is_one_value
+
+    parsed = F.filter(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), is_sound)
+    return F.get(parsed, 0)["in"][0]
 
 
 def may_mention(text: Column, values: Iterable[str]) -> Column:

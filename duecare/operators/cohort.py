@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecare.operators import estimates, exclusions, staging
 from duecare.operators.contacts import with_first_contact
-from duecare.operators.relational import repeat_rows, salted_join
-from duecare.settings import DEFAULT_LEAD_DAYS, DEFAULT_LOOKBACK_WEEKS, RunSettings
+from duecare.operators.relational import repeat_rows
+from duecare.settings import RunSettings
+from duecare.sources.campaigns import all_campaign_settings
 from duecare.sources.ledger import handled_on, logged_on
 from duecare.sources.schemas import column_names
 
@@ -20,15 +23,19 @@ COHORT_SCHEMA = """
 COHORT_COLUMNS = column_names(COHORT_SCHEMA)
 
 
+def todays_blockers(conditions: DataFrame, ledger: DataFrame, settings: RunSettings) -> DataFrame:
+    """The conditions and ledger rows that count today."""
+    return exclusions.blockers(
+        exclusions.excluding_conditions(conditions, settings),
+        handled_on(ledger, settings.today, settings.template_id),
+    )
+
+
 def with_todays_matches(
     patients: DataFrame, conditions: DataFrame, ledger: DataFrame, settings: RunSettings
 ) -> DataFrame:
     """Add the counts of the conditions and ledger rows that match each patient today."""
-    todays_blockers = exclusions.blockers(
-        exclusions.excluding_conditions(conditions, settings),
-        handled_on(ledger, settings.today, settings.template_id),
-    )
-    return exclusions.with_matches(patients, todays_blockers)
+    return exclusions.with_matches(patients, todays_blockers(conditions, ledger, settings))
 
 
 def matched_due_patients(
@@ -75,30 +82,35 @@ def campaign_cohorts(
     Patients are staged once per distinct lookback, however many campaigns share it.
     """
     today, lookback = F.lit(settings.today), F.col("lookback_weeks")
-    campaigns = campaigns.fillna(
-        {"lookback_weeks": DEFAULT_LOOKBACK_WEEKS, "lead_days": DEFAULT_LEAD_DAYS}
-    )
-    lookbacks = campaigns.agg(F.collect_set(lookback)).scalar()
+    runs = all_campaign_settings(campaigns, settings.run_at)
+    lookbacks = sorted({run.lookback_weeks for run in runs})
 
-    visited_after = F.date_sub(today, 7 * F.array_max(lookbacks))
+    visited_after = settings.today - timedelta(weeks=max(lookbacks, default=0))
     candidates = (
         with_first_contact(estimates.datings(observations, visited_after, settings.strict))
-        .withColumns({"gestational_age": estimates.age_on(today), "lookbacks": lookbacks})
-        .withColumn("lookback_weeks", F.explode_outer("lookbacks"))
+        .withColumn("gestational_age", estimates.age_on(today))
+        .withColumn("lookback_weeks", F.explode(F.lit(lookbacks).cast("array<int>")))
         .where(estimates.last_usable_day(lookback) >= F.unix_date(today))
     )
     stages = staging.staged(staging.highest_estimates(candidates, per=["lookback_weeks"]))
-    per_campaign = salted_join(stages, campaigns, "lookback_weeks", spread_by="identifier")
+    per_campaign = stages.select("*", F.inline(_as_literal(runs))).where(lookback == F.col("weeks"))
     due = staging.due_on(per_campaign, today, F.col("lead_days"))
 
-    todays_blockers = exclusions.blockers(
+    blockers = exclusions.blockers(
         exclusions.excluding_conditions(conditions, settings),
         ledger.where(logged_on() == today).select("identifier", "mobile_no", "template"),
     ).withColumns({"first_day": today, "last_day": today})
-    matched = exclusions.with_matches_per_run(due.withColumn("run_date", today), todays_blockers)
+    matched = exclusions.with_matches_per_run(due.withColumn("run_date", today), blockers)
     return listed(matched, "template_id", "channel_id")
 
 
+def _as_literal(runs: list[RunSettings]) -> Column:
+    fields = ((run.template_id, run.channel_id, run.lookback_weeks, run.lead_days) for run in runs)
+    return F.array(*(F.struct(*map(F.lit, values)) for values in fields)).cast(
+        "array<struct<template_id: string, channel_id: string, weeks: int, lead_days: int>>"
+    )
+
+
 def listed(matched: DataFrame, *run_columns: str) -> DataFrame:
     """Matched patients as cohort rows, each as often as their ``copies`` say."""
     return repeat_rows(matched.select(*run_columns, *COHORT_COLUMNS, "copies"), "copies")

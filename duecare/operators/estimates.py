@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from duecare.operators.contacts import is_empty, per_name, per_telecom
 from duecare.operators.readings import is_top_level, origin, raw_readings, visit_date
 from duecare.operators.relational import computed_once
 from duecare.settings import RunSettings
+from duecare.sources.schemas import QUARANTINE, VISIT_MONTH
 
 ESTIMATE_COLUMNS = (
     "source",
@@ -27,20 +30,18 @@ ESTIMATE_COLUMNS = (
 )
 
 
-def datings(observations: DataFrame, visited_after: Column, strict: bool = False) -> DataFrame:
+def datings(observations: DataFrame, visited_after: date, strict: bool = False) -> DataFrame:
     """The readings that date a pregnancy, for patients with a name, a telecom and a recent visit.
 
     A dating says that the pregnancy was ``weeks_then`` old on the day ``dated_on``: zero weeks on
     the period date, or the recorded age on the visit date. That holds whichever day is asked
     about, so one pass can serve many run dates.
     """
-    if not strict:
-        # Padding is optional, so only the year compares as text; but that much reaches the scan.
-        year = F.lpad(F.year(visited_after).cast("string"), 4, "0")
-        observations = observations.where(F.col("last_visit_date") >= year)
     visited_on = _checked(visit_date(), F.col("last_visit_date"), "visit date", strict)
-    recent = observations.withColumn("visit_date", visited_on).where(
-        F.col("visit_date") > visited_after
+    recent = (
+        _pruned(observations, visited_after, strict)
+        .withColumn("visit_date", visited_on)
+        .where(F.col("visit_date") > F.lit(visited_after))
     )
     reachable = recent.where(~is_empty("names") & ~is_empty("telecoms"))
     # An unknown active flag is good enough for a component, but not for a top-level value.
@@ -73,7 +74,7 @@ def last_usable_day(lookback_weeks: Column) -> Column:
 def current_estimates(observations: DataFrame, settings: RunSettings) -> DataFrame:
     """The datings that count today with their ``gestational_age``; contacts are still lists."""
     today = F.lit(settings.today)
-    found = datings(observations, F.lit(settings.visited_after), settings.strict)
+    found = datings(observations, settings.visited_after, settings.strict)
     usable = found.where(last_usable_day(F.lit(settings.lookback_weeks)) >= F.unix_date(today))
     return usable.withColumn("gestational_age", age_on(today))
 
@@ -84,6 +85,18 @@ def gestational_estimates(observations: DataFrame, settings: RunSettings) -> Dat
     return estimates.select("observation_id", origin().alias("origin"), *ESTIMATE_COLUMNS)
 
 
+def _pruned(observations: DataFrame, visited_after: date, strict: bool) -> DataFrame:
+    """Skip what the scan can tell is too old. A strict run must still meet unreadable dates."""
+    if VISIT_MONTH in observations.columns:
+        month = F.col(VISIT_MONTH).cast("string")
+        is_recent = month >= visited_after.replace(day=1).isoformat()
+        observations = observations.where(F.when(month == QUARANTINE, strict).otherwise(is_recent))
+    if strict:
+        return observations
+    # Padding is optional, so only the year compares as text.
+    return observations.where(F.col("last_visit_date") >= f"{visited_after.year:04}")
+
+
 def _checked(value: Column, text: Column, what: str, strict: bool) -> Column:
     if not strict:
         return value

@@ -68,18 +68,24 @@ def blockers(excluding: DataFrame, handled: DataFrame | None = None) -> DataFram
     return stacked(rows, from_ledger.withColumn("kind", F.lit("handled")))
 
 
-def with_matches(patients: DataFrame, todays_blockers: DataFrame) -> DataFrame:
+def with_matches(
+    patients: DataFrame, todays_blockers: DataFrame, hot_keys: Sequence[str] = ("telecom",)
+) -> DataFrame:
     """Add how many blockers of each kind match, as ``<kind>_by_identifier`` and ``_by_telecom``.
 
     Also add ``copies``, how often the patient is in the cohort: once if nothing matches, and never
     if a ledger row does. A condition without an identifier can't be tied to anyone. The
     programme's rule lists the patient once for each such record on their phone, whatever other
     conditions say.
+
+    Only the ``hot_keys``, which many patients may share, pay for a join that can be split. Staged
+    patients are unique by identifier and already partitioned by it.
     """
     for key in _MATCH_KEYS:
         counts = {name: F.count_if(F.col("kind") == kind) for name, kind in _counters(key).items()}
         per_key = todays_blockers.groupBy(key).agg(*(c.alias(name) for name, c in counts.items()))
-        patients = lookup(patients, per_key, key).fillna(0, list(counts))
+        join = lookup if key in hot_keys else DataFrame.join
+        patients = join(patients, per_key, key, "left").fillna(0, list(counts))
     return patients.withColumn("copies", _copies())
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,12 @@ from duecare.functions.json_text import (
     cut,
     last_string,
     may_mention,
-    quoted,
-    scalar_at,
+    node_at,
+    root_node,
+    scalar_of,
 )
 from duecare.functions.numbers import is_decimal, is_whole, parse_amount
-from duecare.operators.relational import computed_once
+from duecare.operators.relational import computed_once, without_copies
 
 # Rows that agree in these columns are copies of one version of an observation.
 VERSION_KEY = ("observation_id", "last_updated")
@@ -87,8 +87,8 @@ def typed_readings(observations: DataFrame, loinc_codes: Sequence[str] | None =
 def distinct_readings(observations: DataFrame) -> DataFrame:
     """Every reading of every version, typed. Copies of a row count once."""
     record = (*VERSION_KEY, "source", "patient_id", "identifier")
-    versions = observations.select(*record, "last_visit_date", *_VALUE_COLUMNS).distinct()
-    return typed_readings(versions).select(
+    rows = observations.select(*record, "last_visit_date", *_VALUE_COLUMNS)
+    return typed_readings(without_copies(rows, VERSION_KEY)).select(
         *VERSION_KEY,
         "position",
         "source",
@@ -138,15 +138,15 @@ def _slots(observations: DataFrame) -> DataFrame:
 def _read_slots(slots: DataFrame) -> DataFrame:
     top, text = is_top_level(), F.col("json")
     has_usual_layout = F.when(top, text.rlike(_USUAL_VALUE)).otherwise(text.rlike(_USUAL_COMPONENT))
-    usual = F.col("unusual").isNull()
-    parsed = partial(scalar_at, F.col("unusual"), F.col("document"))
+    usual, root = F.col("usual"), F.col("root")
 
     def coded(own: str, member: str) -> Column:
         unparsed = F.when(top, F.col(own)).when(usual, cut(text, f'"{member}":"'))
-        return unparsed.otherwise(parsed(f"$.code.coding[0].{member}"))
+        return unparsed.otherwise(scalar_of(node_at(F.col("coding"), member)))
 
-    def value(if_usual: Column, top_path: str, component_path: str) -> Column:
-        return F.when(usual, if_usual).when(top, parsed(top_path)).otherwise(parsed(component_path))
+    def value(if_usual: Column, member: str, *path: str) -> Column:
+        own = F.when(top, root).otherwise(node_at(root, member))
+        return F.when(usual, if_usual).otherwise(scalar_of(node_at(own, *path)))
 
     # The usual layouts differ in how they end.
     has_date = text.endswith(F.when(top, '"').otherwise('"}'))
@@ -155,10 +155,11 @@ def _read_slots(slots: DataFrame) -> DataFrame:
     usual_number = F.when(has_quantity, cut(text, '"value":', ","))
     return computed_once(
         slots.withColumnsRenamed({"code": "own_code", "code_system": "own_system"})
-        .withColumn("unusual", F.when(~has_usual_layout, quoted(text)))
-        .withColumn("document", F.try_parse_json("unusual")),
+        .withColumn("usual", has_usual_layout)
+        .withColumn("root", F.when(~usual, root_node(text)))
+        .withColumn("coding", node_at(root, "code", "coding", 0)),
         code_system=coded("own_system", "system"),
         code=coded("own_code", "code"),
-        date_text=value(usual_date, "$", "$.valueDateTime"),
-        number_text=value(usual_number, "$.value", "$.valueQuantity.value"),
-    ).drop("json", "unusual", "document", "own_code", "own_system")
+        date_text=value(usual_date, "valueDateTime"),
+        number_text=value(usual_number, "valueQuantity", "value"),
+    ).drop("json", "usual", "root", "coding", "own_code", "own_system")

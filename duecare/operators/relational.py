@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+_BITMAP_WORDS = 2**20
 
 
 def top_row(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
@@ -33,13 +34,35 @@ def lookup(
     return _unpartitioned(rows.join(_unpartitioned(per_key), on, how))
 
 
-def salted_join(
-    rows: DataFrame, few: DataFrame, on: str, spread_by: str, salts: int = 256
-) -> DataFrame:
-    """An inner join on a key with only a handful of values, which is parallel even if shuffled."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copied, [on, "_salt"]).drop("_salt")
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of ``keys``, and those where it surely isn't.
+
+    An exact join then has to shuffle only the first part of a wide table. The test is a bitmap of
+    64 million bits, so its broadcast is bounded; beyond that many keys it lets most rows through.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(_BITMAP_WORDS))
+
+    def bit(value: Column) -> Column:
+        place = F.xxhash64(value).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    words = keys.toDF("key").groupBy(word(F.col("key")).alias("word"))
+    bitmap = F.broadcast(words.agg(F.bit_or(bit(F.col("key"))).alias("bits")))
+    is_set = (word(key) == bitmap["word"]) & (bit(key).bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, where rows that agree in ``keys`` are copies of each other.
+
+    Only the keys of all rows are shuffled, and whole rows only if they may have a copy.
+    """
+    key = F.xxhash64(*keys)
+    repeated = rows.groupBy(key.alias("key")).count().where(F.col("count") > 1).select("key")
+    suspects, single = split_by_keys(rows, key, repeated)
+    return single.union(suspects.distinct())
 
 
 def stacked(*tables: DataFrame) -> DataFrame:
@@ -60,17 +83,19 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter through a projection by copying the projected expressions into it.
     It can't do that through a generator.
     """
-    fields = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    computed = rows.withColumn("_computed", fields)
+    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 65_536) -> DataFrame:
-    """Each row as often as its column ``count`` says, holding at most a chunk in memory."""
+    """Each row as often as its column ``count`` says, made a chunk at a time on all cores."""
     remaining = F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-chunk)))
     copies = F.explode(F.array_repeat(F.lit(0), F.least("_remaining", F.lit(chunk)).cast("int")))
     return (
         rows.where(F.col(count) > 0)
         .withColumn("_remaining", remaining)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn("_copy", copies)
         .drop(count, "_remaining", "_copy")
     )

@@ -71,7 +71,7 @@ def replayed_due_patients(
     to those few days only, so the work doesn't grow with the number of days replayed.
     """
     first, last = min(run_dates), max(run_dates)
-    visited_after = F.lit(first - timedelta(weeks=settings.lookback_weeks))
+    visited_after = first - timedelta(weeks=settings.lookback_weeks)
     found = estimates.datings(
         observations.where(_stored_by(last, settings)), visited_after, settings.strict
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from duecare.settings import RunSettings
 
+_MAX_CAMPAIGNS = 10_000
+
 
 def campaign_settings(
     campaigns: DataFrame, template_id: str, run_at: datetime, **overrides: object
@@ -17,5 +19,17 @@ def campaign_settings(
     campaign = campaigns.where(F.col("template_id") == template_id).first()
     if campaign is None:
         raise LookupError(f"no campaign has the template {template_id!r}")
+    return _settings_of(campaign, run_at, **overrides)
+
+
+def all_campaign_settings(campaigns: DataFrame, run_at: datetime) -> list[RunSettings]:
+    """The settings of every campaign. The table is configuration, and is refused if it is huge."""
+    rows = campaigns.take(_MAX_CAMPAIGNS + 1)
+    if len(rows) > _MAX_CAMPAIGNS:
+        raise ValueError(f"more than {_MAX_CAMPAIGNS} campaigns are configured")
+    return [_settings_of(campaign, run_at) for campaign in rows]
+
+
+def _settings_of(campaign: Row, run_at: datetime, **overrides: object) -> RunSettings:
     values = (*campaign.asDict().items(), *overrides.items())
     return RunSettings(run_at, **{name: value for name, value in values if value is not None})

@@ -89,7 +89,8 @@ def _entry_by_entry(body: Column) -> Column:
             return F.when(~F.schema_of_variant(variants[key]).rlike("^(OBJECT|ARRAY)"), value)
 
         scalars = F.transform_values(entry["contact_extra"], if_scalar)
-        return entry.withField("contact_extra", scalars)
+        plain = (entry[name].alias(name) for name in ("id", "send_at", "message_template"))
+        return F.struct(*plain, scalars.alias("contact_extra"))
 
     typed_entries = read_as("contact_extra map<string, variant>")
     return F.zip_with(read_as(_ENTRY), typed_entries, without_nested_values)

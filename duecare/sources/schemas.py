@@ -7,6 +7,11 @@ OBSERVATIONS = """
     last_updated timestamp
 """
 
+# Loaded observations are partitioned by the first day of their visit's month, as text. Those
+# without a readable visit date have a partition of their own.
+VISIT_MONTH = "visit_month"
+QUARANTINE = "quarantine"
+
 CONDITIONS = """
     condition_id bigint, identifier string, codings array<string>, telecoms array<string>,
     last_updated timestamp

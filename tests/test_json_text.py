@@ -6,9 +6,13 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from duecare.functions.json_text import member_text
+from duecare.functions.messages import reply_status
+from duecare.operators.cohort import due_cohort
 from duecare.operators.readings import raw_readings
+from duecare.plans.defaults import EXTRACT_RUN
 from tests import builders as b
 from tests.comparing import values
 
@@ -102,9 +106,39 @@ def test_unusual_spellings(spark):
         '{"value":"a",}': None,
         '{"value":"a\tb"}': None,
         '{"value":"a"},{"value":"b"}': None,
-        '{"value":"a","value":"b"}': None,
-        '{"use":"x","value":"a","use":"y"}': None,
+        '{"value":"a"},"x":1': None,
+        '{"value":"a"}}]} junk': None,
+        '{"value":"a"},0]': None,
+        '{"value":"a"},"0"] junk': None,
+        '{1:2,"value":"a"}': None,
+        '{"value":"a","use":"\\q"}': None,
+        '{"value":"=a"}': "=a",
+        '{"value":""}': "",
+        '{"value":"a","value":"b"}': "b",
+        '{"value":1,"valu\\u0065":2}': "2",
+        '{"value":"a","value":null}': None,
+        '{"value":"a","value":{"b":1}}': None,
+        '{"use":"x","value":"a","use":"y"}': "a",
+        '{"use":{"x":1,"x":2},"value":"a"}': "a",
         None: None,
     }
     found = b.evaluate(spark, lambda text: member_text(text, "value"), list(cases))
     assert dict(zip(cases, found)) == cases
+
+
+def test_an_error_code_counts_only_in_a_well_formed_reply(spark):
+    cases = {
+        '{"error":{"code":422}}': 422,
+        '{"error":{"code":1},"error":{"code":422}}': 422,
+        '{"error":{"code":422}},"x":1': 500,
+        '{"error":{"code":422}}}]} junk': 500,
+        '{"error":{"code":422}},{"seal":"0"}]} junk': 500,
+    }
+    found = b.evaluate(spark, lambda detail: reply_status(F.lit(400), detail), list(cases))
+    assert dict(zip(cases, found)) == cases
+
+
+def test_a_coding_with_a_repeated_member_still_excludes(spark):
+    condition = b.condition("M1", codings=['{"system":"s","system":"s","code":"86569001"}'])
+    inputs = b.cohort_inputs(spark, [b.observation("M1"), b.observation("M2")], [condition])
+    assert values(due_cohort(*inputs, EXTRACT_RUN), "identifier") == ["M2"]
