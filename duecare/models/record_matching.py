@@ -5,9 +5,12 @@ numbers and period dates. Sharing a fact is evidence in proportion to how rare t
 filler or a common name counts for little by itself. Having different names is evidence against,
 which keeps a household with one phone apart.
 
-No group of records is ever compared pair by pair. Records meet in a *block* when they share a
-spelling or identifier and also an identifier, phone or period date. Each is compared with the
-block's fullest record only, which connects all of them at a cost linear in the block's size.
+No group of records is ever compared pair by pair. A *block* holds the records that were seen with
+one combination of facts, at most one of each kind. A pair's score depends only on what it shares
+and on which kinds of fact each side has, its *shape*. So within a block, the fullest record of a
+shape scores at least as well as the block's own facts promise for any record of that shape. Each
+member is compared with these few *anchors* only. That connects every likely pair, whoever else is
+in the block, at a cost linear in its size.
 """
 
 from __future__ import annotations
@@ -52,9 +55,8 @@ _AGREEMENTS = {
 _MISSPELT = 0.28
 _KINDS = (*_AGREEMENTS, "spelling")
 
-# A block is named by one fact of each of these two sorts.
-_HANDLES = ("spelling", "identifier")
-_LINKS = ("identifier", "phone", "period_date")
+# The kinds of fact that can fill each place in the name of a block.
+_BLOCK_PLACES = (("name", "spelling"), ("identifier",), ("phone",), ("period_date",))
 
 _ACCENTED, _UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüý", "aaaaaaceeeeiiiinooooouuuuy"
 
@@ -64,25 +66,27 @@ def scored_pairs(
     duplicates_per_record: float = 0.1,
     fillers: Sequence[str] = FILLERS,
     country_code: str = DEFAULT_COUNTRY_CODE,
+    hopeless_below: float = 0.01,
 ) -> DataFrame:
     """Candidate pairs of records with their evidence and ``match_probability``.
 
     Each ``same_*`` column is null if one of the two records has no such fact.
-    ``duplicates_per_record`` is the prior: how many others a record is expected to duplicate.
+    ``duplicates_per_record`` is the prior: how many others a record is expected to duplicate. Facts
+    that together can't lift it to the probability ``hopeless_below`` form no block.
     """
     sightings = materialize(_sightings(observations, fillers, country_code), "sightings")
     records = materialize(_records(sightings), "records")
     total = max(records.count(), 2)
 
     facts = materialize(_common_facts(sightings), "facts")
-    evidence = _shared_facts(_candidate_pairs(facts, records), facts)
+    prior = math.log(duplicates_per_record / total)
+    blocks = _blocks(facts, total, math.log(hopeless_below / (1 - hopeless_below)) - prior)
+    evidence = _shared_facts(_candidate_pairs(blocks, records), facts)
     described = records.select("record", "source", "patient_id", "has")
     anchors = described.toDF("anchor", "other_source", "other_patient_id", "other_has")
     pairs = lookup(lookup(evidence, described, "record", "inner"), anchors, "anchor", "inner")
 
-    log_odds = math.log(duplicates_per_record / total) + sum(
-        _weight(kind, total) for kind in _AGREEMENTS
-    )
+    log_odds = prior + sum(_weight(kind, total) for kind in _AGREEMENTS)
     return pairs.select(
         "source",
         "patient_id",
@@ -95,11 +99,25 @@ def scored_pairs(
 
 
 def persons(observations: DataFrame, pairs: DataFrame, min_probability: float = 0.9) -> DataFrame:
-    """Every patient id with the ``person_id`` that its likely :func:`scored_pairs` join it to."""
-    nodes = observations.select(F.col("patient_id").alias("node")).dropna().distinct()
+    """Every record with the person that its likely :func:`scored_pairs` join it to.
+
+    Patient ids are per server, so a person goes by the ``person_source`` and ``person_id`` of the
+    record with the smallest id.
+    """
+
+    def record(prefix: str = "") -> Column:
+        return F.struct(*(F.col(prefix + name).alias(name) for name in ("patient_id", "source")))
+
+    nodes = observations.dropna(subset="patient_id").select(record().alias("node")).distinct()
     likely = pairs.where(F.col("match_probability") >= min_probability)
-    edges = likely.select(F.col("patient_id").alias("a"), F.col("other_patient_id").alias("b"))
-    return connected_components(nodes, edges).toDF("patient_id", "person_id", "records")
+    edges = likely.select(record().alias("a"), record("other_").alias("b"))
+    return connected_components(nodes, edges).select(
+        "node.source",
+        "node.patient_id",
+        F.col("cluster_id.source").alias("person_source"),
+        F.col("cluster_id.patient_id").alias("person_id"),
+        F.col("cluster_size").alias("records"),
+    )
 
 
 def _sightings(observations: DataFrame, fillers: Sequence[str], country_code: str) -> DataFrame:
@@ -173,22 +191,35 @@ def _common_facts(sightings: DataFrame) -> DataFrame:
     return lookup(facts, holders.where(F.col("holders") > 1), "fact", "inner")
 
 
-def _candidate_pairs(facts: DataFrame, records: DataFrame) -> DataFrame:
+def _blocks(facts: DataFrame, total: int, least_evidence: float) -> DataFrame:
     """Facts are combined within one sighting, which one input row and the calendar bound."""
-
-    def of_kinds(kinds: Sequence[str], name: str) -> DataFrame:
-        chosen = facts.where(F.col("kind").isin(*kinds))
-        return chosen.select("record", "sighting", F.col("fact").alias(name))
-
-    blocks = (
-        of_kinds(_LINKS, "link")
-        .join(of_kinds(_HANDLES, "handle"), ["record", "sighting"])
-        .select(F.xxhash64("link", "handle").alias("block"), "record")
+    holders = F.col("holders")
+    evidence = F.coalesce(
+        *(F.when(F.col("kind") == kind, _if_shared(kind, holders, total)) for kind in _KINDS)
+    )
+    option = F.struct("fact", evidence.alias("evidence"))
+    places = {f"place{n}": F.col("kind").isin(*kinds) for n, kinds in enumerate(_BLOCK_PLACES)}
+    rows = facts.groupBy("record", "sighting").agg(
+        *(F.collect_set(F.when(fits, option)).alias(place) for place, fits in places.items())
     )
-    members = lookup(blocks, records.select("record", "fullness"), "record", "inner").distinct()
-    fullest = F.max(F.struct("fullness", "record"))["record"]
-    pairs = lookup(members, members.groupBy("block").agg(fullest.alias("anchor")), "block", "inner")
-    return pairs.where(F.col("record") != F.col("anchor")).select("record", "anchor").distinct()
+    left_open = F.struct(F.lit(0).cast("long").alias("fact"), F.lit(0.0).alias("evidence"))
+    for place in places:
+        rows = rows.withColumn(place, F.explode(F.array_append(place, left_open)))
+    promising = rows.where(sum(F.col(place)["evidence"] for place in places) >= least_evidence)
+    block = F.xxhash64(*(F.col(place)["fact"] for place in places))
+    return promising.select(block.alias("block"), "record")
+
+
+def _candidate_pairs(blocks: DataFrame, records: DataFrame) -> DataFrame:
+    """Each member with the anchor of each shape in its block; ``anchor`` is the fuller one."""
+    ranked = records.select("record", "has", F.struct("fullness", "record").alias("rank"))
+    members = lookup(blocks, ranked, "record", "inner").select("block", "has", "rank").distinct()
+    anchors = members.groupBy("block", "has").agg(F.max("rank").alias("other")).drop("has")
+    pairs = lookup(members, anchors, "block", "inner").where(F.col("rank") != F.col("other"))
+    return pairs.select(
+        F.least("rank", "other")["record"].alias("record"),
+        F.greatest("rank", "other")["record"].alias("anchor"),
+    ).distinct()
 
 
 def _shared_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -208,17 +239,17 @@ def _agrees(kind: str, by: str) -> Column:
     return F.when(F.col("has")[kind] & F.col("other_has")[kind], F.col(by).isNotNull())
 
 
+def _if_shared(kind: str, holders: Column, total: int) -> Column:
+    """The log likelihood ratio of sharing a fact that so many records hold."""
+    agreement = _AGREEMENTS.get(kind) or _AGREEMENTS["name"]._replace(agree=_MISSPELT)
+    # The pair itself is no evidence that its fact is common.
+    by_chance = (holders - 2 + agreement.strangers) / (total - 1)
+    return F.log(agreement.agree / by_chance)
+
+
 def _weight(kind: str, total: int) -> Column:
     """The log likelihood ratio of what a pair shows for one kind of fact."""
-    agreement = _AGREEMENTS[kind]
-
-    def if_shared(column: str, probability: float) -> Column:
-        # The pair itself is no evidence that its fact is common.
-        by_chance = (F.col(column) - 2 + agreement.strangers) / (total - 1)
-        return F.log(probability / by_chance)
-
-    shared = if_shared(kind, agreement.agree)
-    if kind == "name":
-        shared = F.coalesce(shared, if_shared("spelling", _MISSPELT))
-    differing = F.when(_agrees(kind, by=kind).isNotNull(), math.log(agreement.differ))
-    return F.coalesce(shared, differing, F.lit(0.0))
+    ways = (kind, "spelling") if kind == "name" else (kind,)
+    shared = (_if_shared(way, F.col(way), total) for way in ways)
+    differing = F.when(_agrees(kind, by=kind).isNotNull(), math.log(_AGREEMENTS[kind].differ))
+    return F.coalesce(*shared, differing, F.lit(0.0))

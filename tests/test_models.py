@@ -223,6 +223,52 @@ def test_matching_joins_misspelt_records_and_keeps_households_apart(spark):
     assert moved == [pytest.approx(odds / (1 + odds))]
 
 
+def patient(own: str, name: str | None, key: str, phone: str = "", day=None, **fields) -> dict:
+    """A made-up record with at most one fact of each kind."""
+    contact = {"names": b.named(name), "telecoms": b.phoned(phone)}
+    return b.observation(key, patient_id=own, **contact, **b.lmp(day), **fields)
+
+
+def strangers(count: int) -> list[dict]:
+    chance = random.Random(4)
+    names = ("".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(count))
+    return [patient(f"s{n}", name, f"S{n}") for n, name in enumerate(names)]
+
+
+def test_a_fuller_stranger_or_two_typos_hide_no_pair(spark):
+    rows = [
+        patient("A", "Lena Fictive", "X1"),
+        patient("B", None, "X1", "800111222"),
+        patient("C", "Rita Invented", "X1", "800333444", "2023-05-05"),
+        patient("typos-1", "Maria Testova", "Y1", "800555666", "2023-06-06"),
+        patient("typos-2", "Mariq Testowa", "Y2", "800555666", "2023-06-06"),
+    ]
+    pairs = record_matching.scored_pairs(b.table(spark, "observations", rows + strangers(200)))
+    scored = {frozenset(pair) for pair in values(pairs, "patient_id", "other_patient_id")}
+    assert {frozenset("AB"), frozenset({"typos-1", "typos-2"})} <= scored
+
+
+def test_a_large_block_is_joined_up_by_a_linear_number_of_pairs(spark):
+    facts = "Nina Example", "Z1", "800777888", "2023-07-07"
+    rows = [patient(f"copy{n:03}", *facts) for n in range(60)] + strangers(3_000)
+    observations = b.table(spark, "observations", rows)
+    pairs = record_matching.scored_pairs(observations)
+    assert pairs.count() == 59
+    persons = record_matching.persons(observations, pairs).where("records > 1")
+    assert values(persons, "person_id") == ["copy000"] * 60
+
+
+def test_the_same_patient_id_on_two_servers_is_two_persons(spark):
+    rows = [
+        patient("7", "Lena Fictive", "A1", source="north"),
+        patient("7", "Rita Invented", "B1", source="south"),
+        patient("7", "Dewi Sample", "C1", source=None),
+    ]
+    observations = b.table(spark, "observations", rows)
+    persons = record_matching.persons(observations, record_matching.scored_pairs(observations))
+    assert values(persons) == [(source, "7", source, "7", 1) for source in (None, "north", "south")]
+
+
 def test_matching_recovers_hidden_identifiers(spark, largest_dir):
     """Records with one real identifier are one person, which the matcher is not told here."""
     observations = read_table(spark, largest_dir, "observations")
