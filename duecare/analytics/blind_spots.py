@@ -14,7 +14,7 @@ from duecare.functions.text import without
 from duecare.operators import cohort, exclusions, replay, staging
 from duecare.operators.cohort import COHORT_COLUMNS
 from duecare.operators.readings import visit_date
-from duecare.operators.relational import without_keys_of
+from duecare.operators.relational import lookup, without_keys_of
 from duecare.settings import RunSettings
 
 _RECORD = ("source", "patient_id")
@@ -31,19 +31,24 @@ def hidden_by_identifier(
 
     The selection keeps one patient per identifier, so of everyone without a real one it reminds
     one at most. A filler says nothing about the patient, so here it matches no condition either.
+    A record that wins under another of its identifiers is seen by the selection, and isn't listed.
     """
     per_record = staging.highest_estimates(
         staging.candidate_estimates(observations, settings), per=_RECORD
     )
-    winners = staging.highest_estimates(per_record)
-    losers = staging.staged(without_keys_of(per_record, winners, ["identifier", *_RECORD]))
+    # Rows without a patient id are told apart by their identifier alone.
+    stand_in = F.when(F.col("patient_id").isNull(), F.col("identifier")).alias("stand_in")
+    winners = staging.highest_estimates(per_record).select("*", stand_in)
+    unseen = without_keys_of(per_record.select("*", stand_in), winners, [*_RECORD, "stand_in"])
+    losers = staging.staged(unseen)
     due = staging.due_on(losers, F.lit(settings.today), F.lit(settings.lead_days))
 
     identifier = F.col("identifier")
     anonymised = due.withColumns({"typed": identifier, "identifier": without(identifier, *fillers)})
     cause = F.when(identifier.isNull(), "no_identifier").otherwise("shared_identifier")
+    blockers = cohort.todays_blockers(conditions, ledger, settings)
     return (
-        cohort.with_todays_matches(anonymised, conditions, ledger, settings)
+        exclusions.with_matches(anonymised, blockers, hot_keys=("identifier", "telecom"))
         .where(exclusions.matches_nothing())
         .withColumns({"cause": cause, "identifier": F.col("typed")})
         .select(*COHORT_COLUMNS, "cause")
@@ -57,9 +62,19 @@ def missed_through_late_records(
     run_dates: Collection[date],
     settings: RunSettings,
 ) -> DataFrame:
-    """Who would have been selected on each day, had every visit been stored by its midnight."""
+    """Who would have been selected on each day, had every visit been stored by its midnight.
+
+    Only an observation's first version is moved up. A later correction is not the server's delay.
+    """
+    corrected = (
+        observations.groupBy("observation_id")
+        .agg(F.min("last_updated").alias("first_stored"), F.max("last_updated").alias("latest"))
+        .where(F.col("first_stored") < F.col("latest"))
+    )
+    stored = F.col("last_updated")
     midnight = instant_of(F.date_add(visit_date(), 1).cast("timestamp_ntz"), settings.time_zone)
-    prompt = observations.withColumn("last_updated", F.least("last_updated", midnight))
+    in_time = F.when(stored > F.col("first_stored"), stored).otherwise(F.least(stored, midnight))
+    prompt = lookup(observations, corrected, "observation_id").withColumn("last_updated", in_time)
     matched = replay.replayed_matches(prompt, conditions, ledger, run_dates, settings)
     seen = replay.replayed_due_patients(observations, run_dates, settings)
     missed = without_keys_of(matched.where(F.col("copies") > 0), seen, ["identifier", "run_date"])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecare.codes import FILLERS
 from duecare.functions import phones
 from duecare.functions.json_text import member_text
 from duecare.operators.contacts import is_empty, per_name, per_telecom
@@ -87,28 +90,31 @@ def contact_quality(observations: DataFrame) -> DataFrame:
 
 
 def recoverable_numbers(
-    observations: DataFrame, country_code: str = DEFAULT_COUNTRY_CODE
+    observations: DataFrame,
+    country_code: str = DEFAULT_COUNTRY_CODE,
+    fillers: Sequence[str] = FILLERS,
 ) -> DataFrame:
-    """The numbers in phone texts that the sender rejects, or of which it would dial a fragment.
+    """The numbers in phone texts that the sender rejects or misdials.
 
-    The sender never guesses, since a wrong guess discloses a pregnancy to a stranger. These are
-    suggestions for clinics to confirm, from each record as it last stood.
+    It misdials if it takes a fragment for the number, or keeps a leading zero after the country
+    code. The sender never guesses, since a wrong guess discloses a pregnancy to a stranger. These
+    are suggestions for clinics to confirm, from each record as it last stood.
     """
-    telecom = F.col("telecom")
-    dialled = phones.split_phones(telecom)["mobile"]
-    subscribers = phones.subscribers_in(telecom, country_code)
+    telecom, number = F.col("telecom"), F.col("number")
+    first, fallback = phones.split_phones(telecom).values()
+    keeps_zero = phones.dialled_number(number, country_code).startswith(f"{country_code}0")
+    problem = (
+        F.when(first == "", "rejected")
+        .when(F.length(first) < phones.MIN_DIGITS, "fragment_dialled")
+        .when(number.isin(first, fallback) & keeps_zero, "leading_zero")
+    )
+    subscriber = phones.subscriber_number(number, country_code)
+    suggested = F.concat(F.lit(country_code), subscriber).alias("suggested_number")
     return (
         per_telecom(_current_records(observations))
-        .where(F.length(dialled) < phones.MIN_DIGITS)
-        .withColumn("subscriber", F.explode(subscribers))
-        .where(F.col("subscriber") != "")
-        .select(
-            "source",
-            "patient_id",
-            "telecom",
-            F.when(dialled == "", "rejected").otherwise("fragment_dialled").alias("problem"),
-            F.concat(F.lit(country_code), "subscriber").alias("suggested_number"),
-        )
+        .withColumn("number", F.explode(phones.numbers_in(telecom, country_code)))
+        .where(problem.isNotNull() & ~number.isin(*fillers) & (subscriber != ""))
+        .select("source", "patient_id", "telecom", problem.alias("problem"), suggested)
         .distinct()
     )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,11 +13,6 @@ from duecare.operators.contacts import per_match_key
 from duecare.operators.relational import lookup
 from duecare.sources.folders import materialize
 
-# A frequent-items sketch with n counters misjudges a key by less than 6 / n of all it was fed.
-_SKETCH_ERROR_FACTOR = 6
-_MAX_SKETCH_COUNTERS = 1_000_000
-_SKETCHES = 1_024
-
 
 def colliding_identifiers(observations: DataFrame) -> DataFrame:
     """Identifiers, ignoring case and padding, that several patient records carry.
@@ -69,33 +63,11 @@ def linked_records(observations: DataFrame, fillers: Sequence[str] = FILLERS) ->
     return clusters.withColumnRenamed("node", "patient_id")
 
 
-def frequent_match_keys(
-    observations: DataFrame, min_share: float = 0.003, max_error: float = 0.001
-) -> DataFrame:
-    """Identifiers and phone texts on about ``min_share`` of the rows or more: likely placeholders.
+def frequent_match_keys(observations: DataFrame, min_share: float = 0.003) -> DataFrame:
+    """Identifiers and phone texts on ``min_share`` of the rows or more: likely placeholders.
 
-    Each estimate is off by at most ``max_error`` of the rows. Tasks shuffle sketches of a fixed
-    size instead of every distinct key. A first pass sizes them; if no sketch is large enough for
-    that error, the keys are counted exactly.
+    The counts are exact. Each task adds up its own rows first, so a hot key costs one row a task.
     """
-    keys_in_row = 1 + F.coalesce(F.array_size("telecoms"), F.lit(0))
-    rows, keys_per_row = observations.agg(F.count("*"), F.avg(keys_in_row)).first()
-    counters = math.ceil(_SKETCH_ERROR_FACTOR * (keys_per_row or 1) / max_error)
-
-    keys = per_match_key(observations).select(
-        F.concat_ws(":", "key_kind", "key_value").alias("item")
-    )
-    if counters > _MAX_SKETCH_COUNTERS:
-        partial_counts = keys.withColumn("count", F.lit(1))
-    else:
-        partial_counts = (
-            keys.withColumn("sketch", F.spark_partition_id() % _SKETCHES)
-            .groupBy("sketch")
-            .agg(F.expr(f"approx_top_k(item, {counters}, {counters})").alias("frequent"))
-            .select(F.inline("frequent"))
-        )
-    totals = partial_counts.groupBy("item").agg(F.sum("count").alias("estimated_rows"))
-    parts = F.split("item", ":", 2)
-    return totals.where(F.col("estimated_rows") >= min_share * rows).select(
-        parts[0].alias("key_kind"), parts[1].alias("key_value"), "estimated_rows"
-    )
+    counts = per_match_key(observations).groupBy("key_kind", "key_value").count()
+    frequent = counts.where(F.col("count") >= min_share * observations.count())
+    return frequent.withColumnRenamed("count", "estimated_rows")

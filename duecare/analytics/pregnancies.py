@@ -14,6 +14,8 @@ from duecare.functions.dates import weeks_between
 from duecare.operators.exclusions import coded_conditions
 from duecare.operators.readings import VERSION_KEY, is_loinc, origin, typed_readings
 
+_EARLY_VISIT_DAYS = 12 * 7
+
 
 def episodes(
     observations: DataFrame,
@@ -58,33 +60,46 @@ def episodes(
 
 
 def care_coverage(
-    pregnancies: DataFrame, observations: DataFrame, today: date, fillers: Sequence[str] = FILLERS
+    pregnancies: DataFrame,
+    observations: DataFrame,
+    today: date,
+    records_from: date | None = None,
+    fillers: Sequence[str] = FILLERS,
 ) -> DataFrame:
     """Per district, how many finished :func:`episodes` had an early first visit and enough visits.
 
     The marks are the World Health Organization's: a first visit within twelve weeks, and four or
-    eight in all. A pregnancy counts for the district of its last visit.
+    eight in all. A pregnancy counts for the district of its last visit. One ``without_visit``
+    counts too, for the district of the patient's last visit at any time.
+
+    If the twelve weeks ended before ``records_from``, by default the earliest visit on record, an
+    early visit can't have been seen. So ``early_first_visit`` is out of ``early_observable``.
     """
     last_day = F.coalesce("ended_on", F.date_add("lmp", PREGNANCY_DAYS))
     finished = pregnancies.where(~F.col("identifier").isin(*fillers) & (last_day <= F.lit(today)))
-    days = (
-        visits(observations, "identifier")
-        .groupBy("identifier", "visit_date")
-        .agg(F.max(F.upper(F.trim("district"))).alias("district"))
+    seen = visits(observations, "identifier")
+    days = seen.groupBy("identifier", "visit_date").agg(
+        F.max(F.upper(F.trim("district"))).alias("district")
     )
+    during = F.col("visit_date").between(F.col("lmp"), last_day)
     cared_for = (
-        finished.join(days, "identifier")
-        .where(F.col("visit_date").between(F.col("lmp"), last_day))
-        .groupBy("identifier", "episode")
+        finished.join(days, "identifier", "left")
+        .groupBy("identifier", "episode", "lmp")
         .agg(
-            F.max_by("district", "visit_date").alias("district"),
-            F.count("*").alias("visits"),
-            F.min(F.datediff("visit_date", "lmp")).alias("days_to_first"),
+            F.max_by("district", F.struct(during, "visit_date")).alias("district"),
+            F.count_if(during).alias("visits"),
+            F.min(F.when(during, F.col("visit_date"))).alias("first_visit"),
         )
     )
+    early_until = F.date_add("lmp", _EARLY_VISIT_DAYS)
+    records_from = records_from or seen.agg(F.min("visit_date")).first()[0] or today
+    observable = early_until >= F.lit(records_from)
     return cared_for.groupBy("district").agg(
         F.count("*").alias("pregnancies"),
-        F.count_if(F.col("days_to_first") <= 12 * 7).alias("early_first_visit"),
+        F.count_if(F.col("visits") == 0).alias("without_visit"),
+        F.count_if(~observable).alias("early_unobservable"),
+        F.count_if(observable).alias("early_observable"),
+        F.count_if(observable & (F.col("first_visit") <= early_until)).alias("early_first_visit"),
         F.count_if(F.col("visits") >= 4).alias("four_visits"),
         F.count_if(F.col("visits") >= 8).alias("eight_visits"),
         F.avg("visits").alias("mean_visits"),

@@ -52,9 +52,20 @@ def subscriber_number(mobile: Column, country_code: str) -> Column:
     return F.regexp_replace(mobile, f"^(?:{re.escape(country_code)})?0*", "")
 
 
+def numbers_in(telecom: Column, country_code: str) -> Column:
+    """The digits of every number that a person would read in a phone text, however untidy it is.
+
+    A hyphen groups the digits of one number, unless it has a whole number on either side.
+    """
+    rest = f"(?:-?[0-9]){{{MIN_DIGITS - 1}}}"
+    next_number = f"[0-9]{{{MIN_DIGITS}}}|(?:0|{re.escape(country_code)}){rest}"
+    narrow = F.translate(telecom, _WIDE_DIGITS, "0123456789")
+    apart = F.regexp_replace(narrow, f"([0-9]{rest})-(?={next_number})", "$1|")
+    ungrouped = F.regexp_replace(F.replace(apart, F.lit("-")), r"\b([0-9]{1,5}) ", "$1")
+    return F.regexp_extract_all(ungrouped, F.lit(f"[0-9]{{{MIN_DIGITS},}}"), 0)
+
+
 def subscribers_in(telecom: Column, country_code: str) -> Column:
-    """Every subscriber that a person would read in a phone text, however untidy it is."""
-    unhyphenated = F.translate(telecom, _WIDE_DIGITS + "-", "0123456789")
-    ungrouped = F.regexp_replace(unhyphenated, r"\b([0-9]{1,5}) ", "$1")
-    runs = F.regexp_extract_all(ungrouped, F.lit(f"[0-9]{{{MIN_DIGITS},}}"), 0)
-    return F.transform(runs, lambda run: subscriber_number(run, country_code))
+    """The :func:`subscriber_number` of each of the :func:`numbers_in` a phone text."""
+    numbers = numbers_in(telecom, country_code)
+    return F.transform(numbers, lambda number: subscriber_number(number, country_code))

@@ -114,8 +114,12 @@ def _past_runs(run_dates: str) -> str:
 
 def replayed_cohorts(run_dates: str, stored_at: str = "last_updated") -> str:
     """The cohort of every ``run_date`` of a query, from the records stored by 01:00 UTC."""
-    steps = selection_steps(_past_runs(run_dates), stored_at)
-    return f"{steps} SELECT run_date, {_COHORT} FROM cohort"
+    return cohorts_of(_past_runs(run_dates), stored_at)
+
+
+def cohorts_of(runs: str, stored_at: str = "last_updated") -> str:
+    """The cohort of each of the runs of :func:`selection_steps`, with its ``run_date``."""
+    return f"{selection_steps(runs, stored_at)} SELECT run_date, {_COHORT} FROM cohort"
 
 
 _TODAY_STEPS = _one_run(lookback_weeks=1)
@@ -245,12 +249,16 @@ records AS (
 )
 SELECT {_COHORT}, if(real_identifier IS NULL, 'no_identifier', 'shared_identifier') AS cause
 FROM records r
+ANTI JOIN (SELECT * FROM records WHERE place = 1) w
+  ON w.source IS NOT DISTINCT FROM r.source AND w.patient_id = r.patient_id
 WHERE place > 1 AND trimester > 0 AND {_due_rule("run_date", "1")} IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM (SELECT identifier, telecom FROM excluding UNION {SENT_IDENTIFIERS_TODAY_SQL}) b
     WHERE b.identifier = r.real_identifier OR b.telecom = r.telecom)
 """
 
-_STORED_BY_MIDNIGHT = "least(make_timestamp(epoch_us(last_updated)), visit_date + INTERVAL 17 HOUR)"
+_STORED_BY_MIDNIGHT = """least(make_timestamp(epoch_us(last_updated)), CASE WHEN NOT EXISTS (
+    SELECT 1 FROM observations earlier WHERE earlier.observation_id = datings.observation_id
+    AND earlier.last_updated < datings.last_updated) THEN visit_date + INTERVAL 17 HOUR END)"""
 
 LATE_RECORD_MISSES_SQL = f"""
 SELECT DISTINCT prompt.* FROM ({replayed_cohorts(_LAST_FOUR_WEEKS, _STORED_BY_MIDNIGHT)}) prompt

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +27,15 @@ def pregnancy_episodes(spark: SparkSession, data_dir: str, gap_days: int = 90) -
 
 
 def visit_coverage(
-    spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = EXTRACT_RUN,
+    records_from: date | None = None,
 ) -> DataFrame:
     """Per district, how many finished pregnancies had an early first visit and enough visits."""
     observations = read_table(spark, data_dir, "observations")
     episodes = pregnancy_episodes(spark, data_dir)
-    return pregnancies.care_coverage(episodes, observations, settings.today)
+    return pregnancies.care_coverage(episodes, observations, settings.today, records_from)
 
 
 def dating_disagreement(

@@ -42,16 +42,23 @@ FROM episodes e
 """
 
 VISIT_COVERAGE_SQL = f"""
-WITH cared_for AS (
-    SELECT identifier, episode, count(DISTINCT visit_date) AS visits, min(visit_date - lmp) AS wait,
-           first(place ORDER BY visit_date DESC, place DESC NULLS LAST) AS district
-    FROM ({PREGNANCY_EPISODES_SQL})
-    JOIN (SELECT *, upper(trim(district, ' ')) AS place FROM ({sql.VISITS})) USING (identifier)
+WITH seen AS (
+    SELECT *, upper(trim(district, ' ')) AS place FROM ({sql.VISITS}) WHERE identifier IS NOT NULL
+),
+cared_for AS (
+    SELECT count(DISTINCT visit_date) FILTER (during) AS visits,
+           min(visit_date - lmp) FILTER (during) AS wait,
+           first(place ORDER BY during DESC, visit_date DESC, place DESC NULLS LAST) AS district,
+           lmp + 84 >= (SELECT min(visit_date) FROM seen) AS observable
+    FROM (SELECT *, visit_date BETWEEN lmp AND coalesce(ended_on, lmp + 287) AS during
+          FROM ({PREGNANCY_EPISODES_SQL}) LEFT JOIN seen USING (identifier))
     WHERE identifier NOT IN {sql.FILLERS} AND coalesce(ended_on, lmp + 287) <= {TODAY}
-      AND visit_date BETWEEN lmp AND coalesce(ended_on, lmp + 287)
-    GROUP BY identifier, episode
+    GROUP BY identifier, episode, lmp
 )
-SELECT district, count(*) AS pregnancies, count(*) FILTER (wait <= 84) AS early_first_visit,
+SELECT district, count(*) AS pregnancies, count(*) FILTER (visits = 0) AS without_visit,
+       count(*) FILTER (NOT observable) AS early_unobservable,
+       count(*) FILTER (observable) AS early_observable,
+       count(*) FILTER (observable AND wait <= 84) AS early_first_visit,
        count(*) FILTER (visits >= 4) AS four_visits, count(*) FILTER (visits >= 8) AS eight_visits,
        avg(visits) AS mean_visits
 FROM cared_for GROUP BY district
@@ -111,16 +118,19 @@ ORDER BY last_updated DESC, observation_id DESC
 PHONE_REPAIRS_SQL = rf"""
 WITH texts AS (
     SELECT source, patient_id, {json_scalar("item", "$.value")} AS telecom,
-           {sql.phone("telecom", 1)} AS dialled,
-           regexp_replace(translate(telecom, '０１２３４５６７８９-', '0123456789'),
-                          '\b([0-9]{{1,5}}) ', '\1', 'g') AS digits
+           {sql.phone("telecom", 1)} AS dialled, {sql.phone("telecom", 2)} AS fallback,
+           regexp_replace(translate(telecom, '０１２３４５６７８９', '0123456789'),
+                          '((?:\d-?){{8}}\d)-(\d{{9}}|(?:0|62)(?:-?\d){{8}})', '\1|\2', 'g') AS apart,
+           regexp_replace(replace(apart, '-', ''), '\b([0-9]{{1,5}}) ', '\1', 'g') AS digits
     FROM (SELECT *, unnest(telecoms) AS item FROM ({_CURRENT_RECORDS}))
 )
 SELECT DISTINCT source, patient_id, telecom,
-       if(dialled = '', 'rejected', 'fragment_dialled') AS problem,
+       CASE WHEN dialled = '' THEN 'rejected' WHEN length(dialled) < 9 THEN 'fragment_dialled'
+            WHEN number IN (dialled, fallback) AND regexp_matches(number, '^(62)?0')
+              THEN 'leading_zero' END AS problem,
        regexp_replace(number, '^(62)?0*', '62') AS suggested_number
 FROM (SELECT *, unnest(regexp_extract_all(digits, '[0-9]{{9,}}')) AS number FROM texts)
-WHERE length(dialled) < 9 AND suggested_number <> '62'
+WHERE problem IS NOT NULL AND number NOT IN {sql.FILLERS} AND suggested_number <> '62'
 """
 
 SOURCE_CONTACT_QUALITY_SQL = f"""

@@ -33,7 +33,19 @@ def test_coverage_counts_distinct_visits_of_finished_pregnancies(spark):
     observations, conditions, _ = b.cohort_inputs(spark, [*rows, b.observation("still pregnant")])
     episodes = pregnancies.episodes(observations, conditions)
     coverage = pregnancies.care_coverage(episodes, observations, b.TODAY)
-    assert values(coverage) == [("HILL", 1, 1, 1, 0, 4.0)]
+    assert values(coverage) == [("HILL", 1, 0, 0, 1, 1, 1, 0, 4.0)]
+
+
+def test_coverage_keeps_pregnancies_without_a_visit_or_from_before_the_records(spark):
+    rows = [
+        b.observation("seen only afterwards", last_visit_date="2023-12-01", **b.lmp("2023-01-01")),
+        b.observation("began too early", last_visit_date="2023-01-05", **b.lmp("2022-08-01")),
+    ]
+    observations, conditions, _ = b.cohort_inputs(spark, rows)
+    episodes = pregnancies.episodes(observations, conditions)
+    coverage = pregnancies.care_coverage(episodes, observations, b.TODAY)
+    columns = "pregnancies", "without_visit", "early_unobservable", "early_observable", "mean_visits"
+    assert values(coverage, "district", *columns) == [("HILL", 2, 1, 1, 1, 0.5)]
 
 
 def test_attendance_is_open_until_the_seventh_day_is_over(spark):
@@ -114,7 +126,8 @@ def test_the_trend_shows_idle_days_and_forgets_after_a_week(spark):
 
 def test_repairs_are_suggested_only_where_a_whole_number_can_be_read(spark):
     texts = ["+62-800-111-222", "0800 333 444", "0800 444555", "８００５５５６６６"]
-    texts += ["0800777888", "none", "12345"]
+    texts += ["0800777888", "62800000111;620800888999", "0811111222-0822333444"]
+    texts += ["800123456", "62800123456", "0800000000000", "none", "12345"]
     rows = [b.observation(text, telecoms=b.phoned(text, text)) for text in texts]
     found = contacts.recoverable_numbers(b.table(spark, "observations", rows))
     assert values(found, "suggested_number", "problem") == [
@@ -122,4 +135,8 @@ def test_repairs_are_suggested_only_where_a_whole_number_can_be_read(spark):
         ("62800333444", "rejected"),
         ("62800444555", "fragment_dialled"),
         ("62800555666", "rejected"),
+        ("62800777888", "leading_zero"),
+        ("62800888999", "leading_zero"),
+        ("62811111222", "rejected"),
+        ("62822333444", "rejected"),
     ]

@@ -242,3 +242,26 @@ def test_only_visits_stored_after_the_run_count_as_missed(spark):
     inputs = b.cohort_inputs(spark, rows)
     missed = blind_spots.missed_through_late_records(*inputs, [b.TODAY], EXTRACT_RUN)
     assert values(missed, "run_date", "identifier") == [(b.TODAY, "late")]
+
+
+def test_a_record_that_is_reminded_under_another_identifier_is_not_shadowed(spark):
+    rows = [
+        b.observation("0000000000", patient_id="winner", **b.age(39)),
+        b.observation("0000000000", patient_id="passed over"),
+        b.observation("0000000000", patient_id="has both"),
+        b.observation("M1", patient_id="has both"),
+    ]
+    inputs = b.cohort_inputs(spark, rows)
+    assert values(cohort.due_cohort(*inputs, EXTRACT_RUN), "patient_id") == ["has both"]
+    hidden = blind_spots.hidden_by_identifier(*inputs, EXTRACT_RUN)
+    assert values(hidden, "patient_id") == ["passed over"]
+
+
+def test_a_correction_after_the_run_is_not_blamed_on_the_server(spark):
+    in_time = {"last_visit_date": "2024-01-12", "last_updated": b.utc("2024-01-12 05:00")}
+    first = b.observation("corrected", **b.lmp("2023-10-20"), **in_time)
+    afterwards = {"last_updated": b.utc("2024-01-15 03:00")}
+    rows = [first, first | b.lmp(b.DUE_LMP) | afterwards, b.observation("slow", **in_time) | afterwards]
+    inputs = b.cohort_inputs(spark, rows)
+    missed = blind_spots.missed_through_late_records(*inputs, [b.TODAY], EXTRACT_RUN)
+    assert values(missed, "identifier") == ["slow"]

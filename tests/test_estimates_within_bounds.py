@@ -65,8 +65,8 @@ def test_frequent_keys_are_all_found_and_rare_ones_never(spark, data_dir):
         assert estimate / rows == pytest.approx(shares[key], abs=0.001)
 
 
-def test_keys_are_counted_exactly_if_no_sketch_is_precise_enough(spark, awkward_dir):
+def test_frequent_keys_are_counted_exactly(spark, awkward_dir):
     shares, rows = key_shares(awkward_dir)
-    found = frequent_match_keys(read_table(spark, awkward_dir, "observations"), 0.01, 1e-9)
+    found = frequent_match_keys(read_table(spark, awkward_dir, "observations"), 0.01)
     expected = [(*key, round(share * rows)) for key, share in shares.items() if share >= 0.01]
     assert values(found) == sorted(expected)
