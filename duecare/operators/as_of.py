@@ -1,4 +1,4 @@
-"""An as-of join that splits a hot key along the time axis."""
+"""Joins on time that split a hot key along the time axis, and never list all matching pairs."""
 
 from __future__ import annotations
 
@@ -40,6 +40,44 @@ def with_latest_record(
     )
 
 
+def with_following_records(
+    events: DataFrame, records: DataFrame, key: str, within_seconds: int
+) -> DataFrame:
+    """Add how many ``records`` of its key lie at an event or within so long after it.
+
+    Also add the earliest ``record``, the least on ties. Both tables have ``key`` and the timestamp
+    ``at``, and the events are distinct. Time is cut into slices as long as the range, so a range is
+    the end of one slice and the start of the next. Either part is a running total from its border.
+    """
+    length = within_seconds * 1_000_000 + 1
+    instant = F.unix_micros("at")
+    into_slice = F.pmod(instant, F.lit(length))
+
+    def parts(next_border: int, next_reach: Column) -> Column:
+        start, fields = instant - into_slice, "struct<border: long, ahead: boolean, reach: long>"
+        behind = F.struct(start + length, F.lit(False), length - into_slice).cast(fields)
+        ahead = F.struct(start + next_border, F.lit(True), next_reach).cast(fields)
+        return F.inline(F.array(behind, ahead))
+
+    asked = events.select(key, F.struct("*").alias("event"), parts(length, into_slice - 1))
+    known = (
+        records.where(F.col(key).isNotNull())
+        .groupBy(key, "at")
+        .agg(F.count("*").alias("records"), F.min("record").alias("record"))
+        .select(key, "records", F.struct("at", "record").alias("first"), parts(0, into_slice))
+    )
+    in_reach = Window.partitionBy(key, "border", "ahead").orderBy("reach")
+    totals = {"records": F.sum("records"), "first": F.min("first")}
+    return (
+        stacked(asked, known)
+        .withColumns({name: total.over(in_reach) for name, total in totals.items()})
+        .where(F.col("event").isNotNull())
+        .groupBy("event")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select("event.*", F.zeroifnull("records").alias("records"), "first.record")
+    )
+
+
 def _greatest_before(keys: list[str], *order: Column) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.max("record").over(earlier)

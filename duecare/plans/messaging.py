@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecare.analytics import audits, deliveries, report_summaries, visits
+from duecare.analytics import attribution, audits, deliveries, report_summaries, visits
 from duecare.delivery.outcomes import settle_messages
 from duecare.functions.messages import NAME_PARAMETER
 from duecare.operators import cohort, staging
@@ -19,6 +19,17 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_messages(read_table(spark, data_dir, "send_attempts"))
 
 
+def reply_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = EXTRACT_RUN,
+    within_seconds: int = 60,
+) -> DataFrame:
+    """The ledger row behind each past message, and the sends that were never recorded."""
+    tables = read_tables(spark, data_dir, "send_attempts", "send_ledger")
+    return attribution.attributed_messages(*tables, settings, within_seconds)
+
+
 def fallback_effectiveness(
     spark: SparkSession, data_dir: str, settings: RunSettings = EXTRACT_RUN
 ) -> DataFrame:

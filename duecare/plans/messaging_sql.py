@@ -39,6 +39,27 @@ FROM paired WHERE attempt = 1 OR coalesce(first_status, 500) = 500
 ORDER BY attempt DESC
 """
 
+REPLY_ATTRIBUTION_SQL = f"""
+WITH messages AS (
+    SELECT DISTINCT ON (message_key) message_key, a.to_number, a.replied_at AS first_reply_at,
+           ledger_status AS gateway_status
+    FROM send_attempts a JOIN ({DELIVERY_OUTCOMES_SQL}) USING (message_key)
+    WHERE attempt IN (1, 2) ORDER BY a.replied_at, a.to_number
+),
+logged AS (
+    SELECT DISTINCT * EXCLUDE (part), {sql.dialled("part")} AS number
+    FROM (SELECT *, unnest(string_split(mobile_no, ' ')) AS part FROM send_ledger)
+)
+SELECT DISTINCT ON (message_key) messages.*,
+       count(logged_at) OVER (PARTITION BY message_key) AS candidates,
+       patient_id, template, status AS ledger_status, logged_at,
+       CASE WHEN status IS NULL THEN 'unrecorded' WHEN status = gateway_status THEN 'agrees'
+            ELSE 'differs' END AS verdict
+FROM messages LEFT JOIN logged ON number = to_number
+ AND epoch_us(logged_at - INTERVAL 7 HOUR) - epoch_us(first_reply_at) BETWEEN 0 AND 60000000
+ORDER BY logged_at, patient_id NULLS LAST, template, status
+"""
+
 FALLBACK_EFFECTIVENESS_SQL = f"""
 SELECT {sql.local_day("replied_at")} AS local_date, count(*) AS messages,
        count(*) FILTER (first_status = 200) AS first_ok,

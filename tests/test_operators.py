@@ -6,9 +6,13 @@ import random
 from collections import Counter
 from datetime import timedelta
 
-from duecare.operators.as_of import with_latest_record
+import pytest
+from pyspark.sql import functions as F
+
+from duecare.operators.as_of import with_following_records, with_latest_record
 from duecare.operators.components import connected_components
-from duecare.operators.relational import repeat_rows
+from duecare.operators.numbering import NumberedRows
+from duecare.operators.relational import repeat_rows, split_by_keys
 from tests.builders import utc
 from tests.comparing import values
 
@@ -18,6 +22,51 @@ def test_rows_repeat_across_chunks(spark):
     assert Counter(values(repeat_rows(rows, "copies", chunk=3))) == {n: n for n in range(1, 8)}
 
 
+def test_the_copies_of_one_row_come_from_many_tasks(spark):
+    repeated = repeat_rows(spark.range(1).withColumn("copies", F.lit(1_000)), "copies", chunk=10)
+    tasks = repeated.select(F.spark_partition_id()).distinct().count()
+    assert tasks == min(spark.sparkContext.defaultParallelism, 100)
+
+
+def test_the_bitmap_lets_all_listed_keys_through_and_few_others(spark):
+    rows = spark.range(100_000)
+    suspects, others = split_by_keys(rows, F.col("id"), spark.range(0, 100_000, 100))
+    assert others.where("id % 100 = 0").isEmpty()
+    assert 1_000 <= suspects.count() == 100_000 - others.count() < 1_020
+
+
+def test_rows_are_numbered_across_uneven_and_empty_partitions(spark):
+    kept = [n for n in range(100) if n % 7 and not 20 <= n < 60]
+    numbered = NumberedRows(spark.range(0, 100, 1, 10).where(F.col("id").isin(kept)))
+    assert len(numbered) == len(kept)
+    for start, stop in [(0, len(kept)), (8, 17), (17, 18), (40, 90)]:
+        expected = list(enumerate(kept))[start:stop]
+        assert values(numbered.between(start, stop, "n"), "n", "id") == expected
+
+
+@pytest.mark.parametrize("within_seconds", [0, 20])
+def test_following_records_within_and_across_time_slices(spark, within_seconds):
+    chance, start = random.Random(6), utc("2024-01-01")
+
+    def rows(count: int) -> list[tuple]:
+        keys = chance.choices(["hot", "hot", "hot", "a", None], k=count)
+        delays = (timedelta(0, chance.randint(0, 200), chance.randint(0, 1)) for _ in keys)
+        return [(key, start + delay, n) for n, (key, delay) in enumerate(zip(keys, delays))]
+
+    events, records, expected = rows(400), rows(150), []
+    for key, at, event in events:
+        until = at + timedelta(seconds=within_seconds)
+        following = sorted((t, n) for k, t, n in records if key and k == key and at <= t <= until)
+        expected.append((event, len(following), following[0][1] if following else None))
+    found = with_following_records(
+        spark.createDataFrame(events, "key string, at timestamp, event_id int"),
+        spark.createDataFrame(records, "key string, at timestamp, record int"),
+        "key",
+        within_seconds,
+    )
+    assert values(found, "event_id", "records", "record") == expected
+
+
 def test_latest_record_within_and_across_time_slices(spark):
     chance, start = random.Random(5), utc("2024-01-01")
 
