@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecare.operators import relational
 from duecare.sources.tables import table_path
 
 SCHEMAS = {
@@ -17,7 +18,6 @@ KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 MISSING_ID = 2**63 - 1
 
 _FOLDS = 5
-_BITMAP_WORDS = 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,24 +42,8 @@ def document_key() -> Column:
 
 
 def split_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may be among ``keys.key``, and those that surely are not.
-
-    An exact join then has to shuffle the texts of the first part only. The test is a bitmap of
-    64 million bits, so its broadcast is bounded however many keys there are.
-    """
-
-    def word(key: Column) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
-
-    def bit(key: Column) -> Column:
-        place = F.xxhash64(key).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    words = keys.groupBy(word(F.col("key")).alias("word"))
-    bitmap = F.broadcast(words.agg(F.bit_or(bit(F.col("key"))).alias("bits")))
-    key = document_key()
-    is_set = (word(key) == bitmap["word"]) & (bit(key).bitwiseAND(bitmap["bits"]) != 0)
-    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+    """The documents that may be among ``keys.key``, and those that need no shuffle to tell."""
+    return relational.split_by_keys(docs, document_key(), keys.select("key"))
 
 
 def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
