@@ -11,12 +11,13 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecare.delivery.dispatch import Pacing
 from duecare.plans import cohort, delivery, ingest, learning, messaging, records, streams
 from duecare.session import build_session
 from duecare.settings import RunSettings
 from duecare.sources import exports
 from duecare.sources.campaigns import campaign_settings
-from duecare.sources.report import export_csv
+from duecare.sources.report import export_csv, export_sheet
 from duecare.sources.stored import SnapshotTable
 from duecare.sources.tables import read_table
 
@@ -64,8 +65,14 @@ def _parser() -> argparse.ArgumentParser:
 
     remind = commands.add_parser("remind", parents=[campaign], help="run the daily job")
     remind.add_argument("--store", required=True, help="the folder of the job's ledger and report")
-    for table in ("--observations", "--conditions"):
-        remind.add_argument(table, metavar="TABLE", help="read a table that 'load' wrote instead")
+    remind.add_argument("--conditions", metavar="TABLE", help="read what 'load' wrote instead")
+    remind.add_argument(
+        "--requests-per-task",
+        type=int,
+        default=Pacing.requests_per_task,
+        help="the most sends that one lost task repeats",
+    )
+    remind.add_argument("--concurrency", type=int, help="the most tasks that send at once")
     remind.add_argument(
         "--live",
         metavar="MODULE:SENDER",
@@ -74,6 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     remind.set_defaults(command=_remind)
 
+    sheet = commands.add_parser("sheet", help="publish the whole report as CSV")
+    sheet.add_argument("--data", required=True, help="the folder of the input tables")
+    sheet.add_argument("--store", required=True, help="the folder of the job's ledger and report")
+    sheet.set_defaults(command=_sheet)
+
     load = commands.add_parser("load", help="load one of the warehouse's exports")
     load.add_argument("kind", choices=["observations", "conditions"])
     load.add_argument("export", help="the export's Parquet folder")
@@ -106,19 +118,22 @@ def _settings(spark: SparkSession, arguments: argparse.Namespace, **fixed: objec
 def _remind(arguments: argparse.Namespace) -> None:
     spark = build_session()
     settings = _settings(spark, arguments, testing=arguments.live is None)
-    if loaded_table := arguments.observations:
-        observations = exports.read_visits_after(spark, loaded_table, settings.visited_after)
-    else:
-        observations = read_table(spark, arguments.data, "observations")
+    observations = read_table(spark, arguments.data, "observations")
     if loaded_table := arguments.conditions:
         conditions = SnapshotTable(spark, loaded_table).read()
     else:
         conditions = read_table(spark, arguments.data, "conditions")
-    job = delivery.open_job(spark, arguments.data, arguments.store)
+    pacing = Pacing(arguments.requests_per_task, arguments.concurrency)
+    job = delivery.open_job(spark, arguments.data, arguments.store, pacing)
     result = job.run(observations, conditions, settings, arguments.live)
     print(f"{result.handled} patients handled{' in test mode' if settings.testing else ''}")
 
 
+def _sheet(arguments: argparse.Namespace) -> None:
+    report = read_table(build_session(), f"{arguments.store},{arguments.data}", "report_sheet")
+    print(f"{export_sheet(report, f'{arguments.store}/sheet').count()} rows published")
+
+
 def _load(arguments: argparse.Namespace) -> None:
     spark = build_session()
     if arguments.kind == "observations":

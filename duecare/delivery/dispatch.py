@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,26 +10,41 @@ from pyspark.sql import functions as F
 
 from duecare.delivery.senders import Request, Sender, send_batches
 from duecare.functions.messages import UNDELIVERED, reply_status
+from duecare.operators.numbering import NumberedRows
 from duecare.sources import folders, schemas
 
-_MAX_TASKS = 50_000
-
 # Each task's replies become visible when the task ends, not when the whole job does. A job that
 # fails half way thus keeps what it has sent.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
+@dataclass(frozen=True)
+class Pacing:
+    """Requests go out in waves of tasks, and a task's replies are stored when it ends.
+
+    Attributes:
+        requests_per_task: The most sends that one lost task repeats. It may be as low as 1.
+        concurrency: The most tasks that send at once; by default one for each core.
+    """
+
+    requests_per_task: int = 1_000
+    concurrency: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.requests_per_task < 1 or (self.concurrency is not None and self.concurrency < 1):
+            raise ValueError("requests_per_task and concurrency must be positive")
+
+
 @dataclass(frozen=True)
 class AttemptLog:
     """The stored replies of one run. A request whose reply is stored is never sent again.
 
-    ``requests_per_task`` sets how many sends a lost task can repeat. Keep speculative execution
-    off for these jobs, since it runs tasks twice on purpose.
+    Keep speculative execution off for these jobs, since it runs tasks twice on purpose.
     """
 
     spark: SparkSession
     path: str
-    requests_per_task: int = 1_000
+    pacing: Pacing = Pacing()
 
     def send_first(self, requests: DataFrame, sender: Sender) -> None:
         """Message every patient's first number."""
@@ -49,13 +63,16 @@ class AttemptLog:
 
     def _send(self, requests: DataFrame, sender: Sender) -> None:
         unanswered = requests.join(self.read(), ["message_key", "attempt"], "left_anti")
+        pending = NumberedRows(unanswered.select(*Request._fields))
         # Sending waits on the network, so tasks are sized by requests and not by bytes.
-        tasks = min(math.ceil(unanswered.count() / self.requests_per_task), _MAX_TASKS)
-        if not tasks:
-            return
-        replies = (
-            unanswered.select(*Request._fields)
-            .repartition(tasks, "message_key")
-            .mapInArrow(partial(send_batches, sender), schemas.SEND_ATTEMPTS)
-        )
-        replies.write.mode("append").options(**_COMMIT_PER_TASK).parquet(self.path)
+        concurrency = self.pacing.concurrency or self.spark.sparkContext.defaultParallelism
+        wave = concurrency * self.pacing.requests_per_task
+        for start in range(0, len(pending), wave):
+            tasks = min(concurrency, len(pending) - start)
+            replies = (
+                pending.between(start, start + wave, "number")
+                .repartitionById(tasks, (F.col("number") % tasks).cast("int"))
+                .drop("number")
+                .mapInArrow(partial(send_batches, sender), schemas.SEND_ATTEMPTS)
+            )
+            replies.write.mode("append").options(**_COMMIT_PER_TASK).parquet(self.path)

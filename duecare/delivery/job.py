@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecare.delivery import outcomes
-from duecare.delivery.dispatch import AttemptLog
+from duecare.delivery.dispatch import AttemptLog, Pacing
 from duecare.delivery.outbox import OUTBOX_SCHEMA, build_outbox, send_requests
 from duecare.delivery.senders import Sender
 from duecare.operators.cohort import selected_patients
+from duecare.operators.numbering import NumberedRows
 from duecare.operators.relational import without_keys_of
 from duecare.settings import RunSettings
 from duecare.sources import folders, schemas
 from duecare.sources.ledger import logged_on
 from duecare.sources.report import report_month, typed_report
 from duecare.sources.stored import RunLog
-from duecare.sources.tables import table_path
+from duecare.sources.tables import read_table, table_path
 
 _LOG = logging.getLogger(__name__)
-_PATIENT_KEY = ("source", "patient_id", "identifier")
+_PATIENT_KEY = ("patient_id", "identifier")
 
 
 class Step(Enum):
@@ -77,9 +78,9 @@ class LiveRun:
         """The run's patients."""
         return folders.read_or_empty(self.spark, self.path("outbox"), OUTBOX_SCHEMA)
 
-    def attempts(self) -> AttemptLog:
+    def attempts(self, pacing: Pacing = Pacing()) -> AttemptLog:
         """The gateway's replies."""
-        return AttemptLog(self.spark, self.path("send_attempts"))
+        return AttemptLog(self.spark, self.path("send_attempts"), pacing)
 
     def outcomes(self) -> DataFrame:
         """The run's patients with what became of their messages."""
@@ -95,20 +96,36 @@ class ReminderJob:
 
     A live run stores its outbox first and derives all else from that copy. Selecting again would
     not do, because the ledger that the run writes is also an input of the selection. To finish a
-    stopped run, start it again with a run time on the same day. Allow one run per template at a
-    time.
+    stopped run, start it again with a run time on the same day. Allow one run at a time.
+
+    ``shared_dir`` is a data folder with the ledger and report of another system, which may still be
+    writing them. Every run reads them where they are and as they stand, and never writes to them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        shared_dir: str | None = None,
+        pacing: Pacing = Pacing(),
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.shared_dir = shared_dir
+        self.pacing = pacing
         self.ledger = RunLog(spark, table_path(folder, "send_ledger"), schemas.SEND_LEDGER)
         self.report = RunLog(spark, table_path(folder, "report_sheet"), schemas.REPORT_SHEET)
 
-    def take_over(self, ledger: DataFrame, report_sheet: DataFrame) -> None:
-        """Start from the rows of an earlier system. Does nothing once the job has its tables."""
-        self.ledger.start_from(ledger, F.trunc(logged_on(), "month"))
-        self.report.start_from(report_sheet, report_month())
+    def take_over_ledger(self) -> None:
+        """Start the job's ledger from a copy of the shared one, so that it can be retired.
+
+        Does nothing once the job has a ledger.
+        """
+        self.ledger.start_from(self._shared("send_ledger"), F.trunc(logged_on(), "month"))
+
+    def take_over_report(self) -> None:
+        """The same as :meth:`take_over_ledger`, for the report."""
+        self.report.start_from(self._shared("report_sheet"), report_month())
 
     def run(
         self,
@@ -132,19 +149,19 @@ class ReminderJob:
         sender: Sender | None = None,
         after_step: Callable[[Step], None] = _log_step,
     ) -> RunResult:
-        """Remind any cohort, which ``select`` returns when given this month's ledger.
+        """Remind any cohort, which ``select`` returns when given the ledger as it stands.
 
         If today has a stopped run, that one is finished instead and nobody new is selected.
         """
         if settings.testing:
-            return self._dry_run(select(self.ledger.read_month(settings.today)), settings)
+            return self._dry_run(select(self._current_ledger(settings)), settings)
         if sender is None:
             raise ValueError("a live run needs a sender")
 
         self._warn_of_hazards(settings)
         *finished, run = self.todays_runs(settings)
         if not run.has_started():
-            cohort = _not_handled_by(finished, select(self.ledger.read_month(settings.today)))
+            cohort = _not_handled_by(finished, select(self._current_ledger(settings)))
             folders.publish(build_outbox(cohort, settings), run.path("outbox"), unless_empty=True)
         if run.has_started():
             after_step(Step.OUTBOX)
@@ -158,6 +175,24 @@ class ReminderJob:
             runs.append(LiveRun(self.spark, self.folder, settings, len(runs)))
         return runs
 
+    def _shared(self, table: str) -> DataFrame:
+        if self.shared_dir is None:
+            return folders.no_rows(self.spark, schemas.BY_TABLE[table])
+        return read_table(self.spark, self.shared_dir, table)
+
+    def _current_ledger(self, settings: RunSettings) -> DataFrame:
+        return self._shared("send_ledger").union(self.ledger.read_month(settings.today))
+
+    def _append_report(self, settled: DataFrame, settings: RunSettings, run_id: str) -> None:
+        """Add a run's rows in order of identifier, numbered on from the last existing row."""
+        existing = self._shared("report_sheet").union(self.report.read())
+        last = existing.agg(F.max("row_no")).first()[0] or 0
+        rows = outcomes.report_rows(settled, settings).orderBy(F.asc_nulls_last("identifier"))
+        numbered = NumberedRows(rows)
+        rows = numbered.between(0, len(numbered), "row_no")
+        rows = rows.withColumn("row_no", F.col("row_no") + last + 1)
+        self.report.append(rows, settings.today, run_id)
+
     def _warn_of_hazards(self, settings: RunSettings) -> None:
         day_before = replace(settings, run_at=settings.run_at - timedelta(days=1))
         if self.todays_runs(day_before)[-1].has_started():
@@ -168,14 +203,14 @@ class ReminderJob:
 
     def _dry_run(self, cohort: DataFrame, settings: RunSettings) -> RunResult:
         imagined = outcomes.dry_outcomes(build_outbox(cohort, settings), settings)
-        run_id = f"test-{uuid.uuid4().hex}"
-        self.report.append(outcomes.report_rows(imagined, settings), settings.today, run_id)
+        imagined, run_id = folders.materialize(imagined, "test-run"), f"test-{uuid.uuid4().hex}"
+        self._append_report(imagined, settings, run_id)
         return self._result(imagined, settings, run_id)
 
     def _send_and_record(
         self, run: LiveRun, sender: Sender, after_step: Callable[[Step], None]
     ) -> None:
-        settings, outbox, attempts = run.settings, run.outbox(), run.attempts()
+        settings, outbox, attempts = run.settings, run.outbox(), run.attempts(self.pacing)
         requests = send_requests(outbox, settings)
         attempts.send_first(requests, sender)
         after_step(Step.FIRST_NUMBERS)
@@ -186,7 +221,7 @@ class ReminderJob:
         settled = run.outcomes()
         self.ledger.append(outcomes.ledger_rows(settled, settings), settings.today, run.run_id)
         after_step(Step.LEDGER)
-        self.report.append(outcomes.report_rows(settled, settings), settings.today, run.run_id)
+        self._append_report(settled, settings, run.run_id)
         after_step(Step.REPORT)
 
     def _result(self, settled: DataFrame, settings: RunSettings, run_id: str) -> RunResult:

@@ -63,7 +63,10 @@ def live_outcomes(outbox: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def dry_outcomes(outbox: DataFrame, settings: RunSettings) -> DataFrame:
-    """The outcomes of test mode: every try succeeds if there is a test number, else none does."""
+    """The outcomes of test mode: every try succeeds if there is a test number, else none does.
+
+    The tries are only imagined, so there are no ``attempts`` and there is no ``ledger_status``.
+    """
     status = DELIVERED if settings.test_number else UNDELIVERED
     falls_back = F.lit(status == UNDELIVERED) & (F.col("mobile2") != "")
     contactable = F.col("contactable")
@@ -71,7 +74,8 @@ def dry_outcomes(outbox: DataFrame, settings: RunSettings) -> DataFrame:
         "final_attempt": F.when(falls_back, 2).when(contactable, 1),
         "final_status": F.when(contactable, status),
     }
-    return _described(outbox.withColumns(final))
+    nothing_done = {"attempts": F.lit(0), "ledger_status": F.lit(None).cast("string")}
+    return _described(outbox.withColumns(final)).withColumns(nothing_done)
 
 
 def ledger_rows(outcomes: DataFrame, settings: RunSettings) -> DataFrame:

@@ -12,7 +12,7 @@ from duecare.operators import cohort, estimates, exclusions, replay, staging
 from duecare.plans.defaults import EXTRACT_RUN, output_folder
 from duecare.settings import RunSettings
 from duecare.sources.ledger import handled_on
-from duecare.sources.stored import DailyTable
+from duecare.sources.stored import PartitionedTable
 from duecare.sources.tables import read_cohort_inputs, read_table, read_tables
 
 
@@ -89,9 +89,10 @@ def cohort_backfill(
     all stored days are returned.
     """
     days = _run_dates(first_day, last_day or settings.today)
-    table = DailyTable(spark, output_folder(spark, out_dir, "backfill"), replay.DATED_COHORT_SCHEMA)
+    folder = output_folder(spark, out_dir, "backfill")
+    table = PartitionedTable(spark, folder, "run_date", replay.DATED_COHORT_SCHEMA)
     inputs = read_cohort_inputs(spark, data_dir)
-    table.replace_days(replay.replayed_cohorts(*inputs, days, settings), days)
+    table.replace(replay.replayed_cohorts(*inputs, days, settings), days)
     return table.read()
 
 

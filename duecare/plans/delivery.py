@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecare.delivery.dispatch import AttemptLog
+from duecare.delivery.dispatch import AttemptLog, Pacing
 from duecare.delivery.drill import restart_drill
 from duecare.delivery.job import ReminderJob
 from duecare.delivery.outbox import build_outbox, send_requests
@@ -21,6 +21,8 @@ from duecare.plans.defaults import EXTRACT_RUN, LIVE_EXTRACT_RUN, output_folder
 from duecare.settings import RunSettings
 from duecare.sources.folders import materialize
 from duecare.sources.ledger import logged_on
+from duecare.sources.report import export_sheet
+from duecare.sources.stored import Batches
 from duecare.sources.tables import read_cohort_inputs, read_tables
 
 
@@ -55,9 +57,10 @@ def cohort_preview_export(
     settings: RunSettings = EXTRACT_RUN,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write today's cohort as text to ``preview`` under ``out_dir``, and return the lines."""
+    """Write today's cohort as text to a new folder of the day, and return the lines."""
     rows = cohort.due_cohort(*read_cohort_inputs(spark, data_dir), settings)
-    return export_preview(rows, f"{output_folder(spark, out_dir, 'preview')}/preview").lines
+    day = f"{output_folder(spark, out_dir, 'preview')}/run_date={settings.today}"
+    return export_preview(rows, Batches(spark, day).next_folder()).lines
 
 
 def dispatch_attempts(
@@ -66,13 +69,14 @@ def dispatch_attempts(
     settings: RunSettings = LIVE_EXTRACT_RUN,
     sender: Sender = rehearsal_sender,
     out_dir: str | None = None,
+    pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Send today's requests, falling back to second numbers, and return the stored attempts."""
     if settings.testing:
         raise ValueError("nothing is sent in test mode")
     outbox = materialize(_outbox(spark, data_dir, settings), "outbox")
     requests = send_requests(outbox, settings)
-    log = AttemptLog(spark, f"{output_folder(spark, out_dir, 'dispatch')}/attempts")
+    log = AttemptLog(spark, f"{output_folder(spark, out_dir, 'dispatch')}/attempts", pacing)
     log.send_first(requests, sender)
     log.send_fallbacks(requests, sender)
     attempts = log.read().join(outbox, "message_key")
@@ -85,9 +89,10 @@ def reminder_run(
     settings: RunSettings = LIVE_EXTRACT_RUN,
     sender: Sender = rehearsal_sender,
     out_dir: str | None = None,
+    pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """The daily job from end to end; one row per handled patient with the outcome."""
-    job = open_job(spark, data_dir, out_dir)
+    job = open_job(spark, data_dir, out_dir, pacing)
     return job.run(*_health_records(spark, data_dir), settings, sender).outcomes.select(
         "identifier",
         "patient_id",
@@ -106,8 +111,10 @@ def ledger_append(
     sender: Sender = rehearsal_sender,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the daily job and return the whole stored ledger."""
+    """Take over the ledger, run the daily job, and return the whole stored ledger."""
     job = open_job(spark, data_dir, out_dir)
+    if not settings.testing:
+        job.take_over_ledger()
     job.run(*_health_records(spark, data_dir), settings, sender)
     return job.ledger.read().withColumn("local_date", logged_on())
 
@@ -119,11 +126,26 @@ def report_append(
     sender: Sender = rehearsal_sender,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the daily job and return the rows that it added to the stored report."""
+    """Take over the report, run the daily job, and return the rows that it added."""
     job = open_job(spark, data_dir, out_dir)
+    job.take_over_report()
     return job.run(*_health_records(spark, data_dir), settings, sender).report_rows
 
 
+def report_sheet_export(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = LIVE_EXTRACT_RUN,
+    sender: Sender = rehearsal_sender,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run the daily job and publish the whole report for staff, as CSV under ``sheet``."""
+    job = open_job(spark, data_dir, out_dir)
+    job.take_over_report()
+    job.run(*_health_records(spark, data_dir), settings, sender)
+    return export_sheet(job.report.read(), f"{job.folder}/sheet")
+
+
 def reminder_dry_run(
     spark: SparkSession,
     data_dir: str,
@@ -146,11 +168,11 @@ def reminder_run_restart(
     return restart_drill(job, *_health_records(spark, data_dir), settings, rehearsal_sender)
 
 
-def open_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> ReminderJob:
-    """The job under ``out_dir``. On first use it takes over the data folder's ledger and report."""
-    job = ReminderJob(spark, output_folder(spark, out_dir, "job"))
-    job.take_over(*read_tables(spark, data_dir, "send_ledger", "report_sheet"))
-    return job
+def open_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pacing: Pacing = Pacing()
+) -> ReminderJob:
+    """The job under ``out_dir``, which reads the data folder's ledger and report in place."""
+    return ReminderJob(spark, output_folder(spark, out_dir, "job"), data_dir, pacing)
 
 
 def _health_records(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from duecare.plans import shared_sql as sql
 from duecare.plans.cohort_sql import DUE_COHORT_SQL
+from duecare.plans.ingest_sql import REPORT_IMPORT_SQL
 from duecare.plans.shared_sql import TEMPLATE, TODAY
 
 _OWN_SERVER = "'^https://([^.]+)[.]example[.]org($|[/:?#])'"
@@ -11,14 +12,17 @@ _REMAINDER = """
 list_reduce([digit::INT FOR digit IN string_split(to_number, '')],
             lambda rest, digit: (10 * rest + digit) % 19)"""
 
-_STEPS = f"""
+
+def delivery_steps(cohort: str) -> str:
+    """A WITH clause from a cohort's ``outbox`` to its ``outcomes``."""
+    return f"""
 WITH outbox AS (
     SELECT * REPLACE ({sql.tidy_city("city")} AS city),
            sha256(json_merge_patch(json_object('template', {TEMPLATE}, 'day', {TODAY}),
                                    to_json(patient))::VARCHAR) AS message_key,
            {sql.phone("telecom", 1)} AS mobile, {sql.phone("telecom", 2)} AS mobile2,
            coalesce(nullif(regexp_extract(source, {_OWN_SERVER}, 1), ''), source) AS server_name
-    FROM (SELECT DISTINCT * FROM ({DUE_COHORT_SQL})) patient
+    FROM (SELECT DISTINCT * FROM ({cohort})) patient
 ),
 requests AS (
     SELECT *, {sql.dialled("number")} AS to_number
@@ -47,6 +51,9 @@ outcomes AS (
 """
 
 
+_STEPS = delivery_steps(DUE_COHORT_SQL)
+
+
 def _report_rows(mobile: str, code: str, mode: str) -> str:
     return f"""{_STEPS}
 SELECT '2024-01-15 08:00:00' AS reported_at, server_name, patient_id, identifier,
@@ -107,4 +114,14 @@ FROM outcomes
 
 REPORT_APPEND_SQL = _report_rows("last_mobile", "final_status", "NULL")
 
+REPORT_SHEET_EXPORT_SQL = f"""
+SELECT row_no, coalesce(COLUMNS(* EXCLUDE (row_no))::VARCHAR, '') FROM (
+    SELECT typed.* REPLACE (sheet.gestational_age AS gestational_age, sheet.trimester AS trimester)
+    FROM ({REPORT_IMPORT_SQL}) typed JOIN report_sheet sheet ON typed.row_no = sheet.row_no
+    UNION ALL BY NAME
+    SELECT *, (SELECT coalesce(max(row_no), 0) FROM report_sheet)
+              + row_number() OVER (ORDER BY identifier NULLS LAST) AS row_no
+    FROM ({REPORT_APPEND_SQL}))
+"""
+
 REMINDER_DRY_RUN_SQL = _report_rows("mobile", "if(mobile = '', NULL, 200)", "'Testing'")

@@ -1,6 +1,7 @@
 """The streaming tables, each brought up to date with the files that have landed and then returned.
 
-Call a plan again with the same ``out_dir`` and parameters to resume from its checkpoint.
+Call a plan again with the same ``out_dir`` and parameters to resume from its checkpoint. The
+checkpoint keeps the ``state_partitions`` of the first call.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def stream_pregnancy_stage(
     data_dir: str,
     settings: RunSettings = EXTRACT_RUN,
     out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Each patient's gestational age and trimester, kept current as observations arrive.
 
@@ -41,7 +43,7 @@ def stream_pregnancy_stage(
     """
     best = views.best_estimates(stream_table(spark, data_dir, "observations"), settings)
     folder = f"{output_folder(spark, out_dir, 'stages')}/{settings.visited_after}_{settings.today}"
-    feed = UpdatingFeed(best, folder, ["identifier"])
+    feed = UpdatingFeed(best, folder, ["identifier"], state_partitions)
     return feed.catch_up().where(F.col("trimester") > 0).select(*STAGE_COLUMNS)
 
 
@@ -50,29 +52,37 @@ def stream_exclusion_register(
     data_dir: str,
     settings: RunSettings = EXTRACT_RUN,
     out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Who must not be reminded and until when, kept current as conditions arrive."""
     conditions = stream_table(spark, data_dir, "conditions")
     register = views.exclusion_register(conditions, settings.excluding_codes)
     folder = output_folder(spark, out_dir, "register")
-    return UpdatingFeed(register, folder, ["key_kind", "key_value"]).catch_up()
+    return UpdatingFeed(register, folder, ["key_kind", "key_value"], state_partitions).catch_up()
 
 
 def stream_daily_suppression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The once-a-day suppression list, fed from ledger rows as they are written."""
     entries = views.suppression_entries(stream_table(spark, data_dir, "send_ledger"))
-    return AppendingFeed(entries, output_folder(spark, out_dir, "suppression")).catch_up()
+    folder = output_folder(spark, out_dir, "suppression")
+    return AppendingFeed(entries, folder, state_partitions).catch_up()
 
 
 def stream_gateway_daily_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The gateway's broadcasts per day and template, as its overlapping log responses land."""
     counts = views.broadcast_counts(stream_table(spark, data_dir, "gateway_log"))
     folder = output_folder(spark, out_dir, "broadcasts")
-    return UpdatingFeed(counts, folder, ["send_day", "template_id"]).catch_up()
+    return UpdatingFeed(counts, folder, ["send_day", "template_id"], state_partitions).catch_up()
 
 
 def stream_gateway_failure_windows(
@@ -83,20 +93,25 @@ def stream_gateway_failure_windows(
     min_replies: int = 5,
     max_failure_rate: float = 0.5,
     out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The gateway's failure rate in sliding windows, flagging outages while a run is sending."""
     replies = stream_table(spark, data_dir, "send_attempts")
     windows = views.failure_windows(replies, length, slide, min_replies, max_failure_rate)
     folder = output_folder(spark, out_dir, "failures")
-    return UpdatingFeed(windows, folder, ["window_start"]).catch_up()
+    return UpdatingFeed(windows, folder, ["window_start"], state_partitions).catch_up()
 
 
 def stream_reminder_visits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Delivered reminders matched with the visits of the following week, both read as streams."""
     matches = views.visits_after_reminders(
         stream_table(spark, data_dir, "send_ledger"), stream_table(spark, data_dir, "observations")
     )
     key = ["identifier", "template", "send_date", "visit_date"]
-    return UpdatingFeed(matches, output_folder(spark, out_dir, "reminder-visits"), key).catch_up()
+    folder = output_folder(spark, out_dir, "reminder-visits")
+    return UpdatingFeed(matches, folder, key, state_partitions).catch_up()

@@ -26,7 +26,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     The library works with any other session too; no result depends on the session's time zone.
     """
     builder = SparkSession.builder.appName("duecare").config(map={**_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _fit_to_cores(spark)
+    return spark
 
 
 def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
@@ -37,7 +39,7 @@ def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
     return names
 
 
-def fit_to_cores(spark: SparkSession) -> None:
+def _fit_to_cores(spark: SparkSession) -> None:
     """Give each core several tasks of every scan and shuffle, unless the session says otherwise.
 
     Records lie in order of arrival, and most jobs work mainly on the recent ones. With Spark's one

@@ -7,35 +7,43 @@ from pyspark.sql import functions as F
 
 from duecare.operators.relational import top_row
 from duecare.sources import schemas
-from duecare.sources.stored import KeyedTable
+from duecare.sources.stored import PartitionedTable
 
-_SCHEMA = f"{schemas.OBSERVATIONS}, first_load bigint, last_load bigint"
+_SCHEMA = f"{schemas.OBSERVATIONS}, first_load bigint, last_load bigint, bucket int"
 
 
 class CurrentObservations:
-    """Merges loads of new and corrected observations. An older version never wins."""
+    """Merges loads of new and corrected observations. An older version never wins.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["observation_id"], _SCHEMA)
+    The table is kept in ``buckets``, each holding every so many runs of ``ids_per_run`` consecutive
+    ids. Servers number observations as they come, so a day's load touches few buckets. Keep both
+    numbers the same for the life of a table.
+    """
 
-    def merge(self, observations: DataFrame) -> None:
-        """Store the versions that are newer than the stored ones.
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = 65_536, ids_per_run: int = 2**22
+    ) -> None:
+        self.table = PartitionedTable(spark, path, "bucket", _SCHEMA)
+        self._bucket = F.expr(f"cast(pmod(observation_id div {ids_per_run}, {buckets}) AS int)")
 
-        Of the stored table only three narrow columns are read, and none of it is rewritten.
-        """
-        load = self.table.next_batch()
-        stored = self.table.read().select(
-            "observation_id", "first_load", F.col("last_updated").alias("stored_version")
+    def merge(self, observations: DataFrame) -> None:
+        """Rewrite the buckets that the load has ids in; the others are not even opened."""
+        load = F.lit(self.table.next_batch()).cast("long")
+        rows = observations.select(*schemas.column_names(schemas.OBSERVATIONS))
+        touched = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+
+        stored = self.table.read().where(F.col("bucket").isin(touched)).drop("bucket")
+        loaded = top_row(rows, ["observation_id"], F.desc("last_updated"))
+        loaded = loaded.withColumns({"first_load": load, "last_load": load})
+        both = stored.select("observation_id", F.struct("*").alias("old")).join(
+            loaded.select("observation_id", F.struct("*").alias("new")), "observation_id", "full"
         )
-        newer = (
-            top_row(observations, ["observation_id"], F.desc("last_updated"))
-            .join(stored, "observation_id", "left")
-            .where("stored_version IS NULL OR last_updated > stored_version")
-            .drop("stored_version")
+        corrected = F.when(
+            F.col("new.last_updated") > F.col("old.last_updated"),
+            F.col("new").withField("first_load", F.col("old.first_load")),
         )
-        this_load = F.lit(load).cast("long")
-        loads = {"first_load": F.coalesce("first_load", this_load), "last_load": this_load}
-        self.table.upsert(newer.withColumns(loads), load)
+        current = both.select(F.coalesce(corrected, "old", "new").alias("row")).select("row.*")
+        self.table.replace(current.withColumn("bucket", self._bucket), touched)
 
     def read(self) -> DataFrame:
         """The current versions. ``outcome`` says what the latest load did to each."""

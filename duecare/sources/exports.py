@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,11 @@ from pyspark.sql.types import StructField, StructType
 from duecare.functions.dates import utc_date
 from duecare.functions.json_text import member_text
 from duecare.operators.contacts import is_empty
-from duecare.operators.readings import visit_date
-from duecare.sources import schemas
-from duecare.sources.stored import SnapshotTable
+from duecare.operators.readings import VERSION_KEY, visit_date
+from duecare.operators.relational import split_by_keys
+from duecare.sources import folders, schemas
+from duecare.sources.schemas import QUARANTINE, VISIT_MONTH
+from duecare.sources.stored import Batches, SnapshotTable
 
 # The warehouse's column names, by their short name. Other columns are named alike in both.
 OBSERVATION_EXPORT_NAMES = {
@@ -40,11 +41,11 @@ CONDITION_EXPORT_NAMES = {
     "last_updated": "Condition's Meta LastUpdated",
 }
 
-_QUARANTINE = "quarantine"
+_LOADED = f"{schemas.OBSERVATIONS}, visit_date date, reason string, {VISIT_MONTH} string"
 
 
 class ObservationLoad(NamedTuple):
-    """Both halves of a load as read back. Together they are exactly the export."""
+    """Both halves of the table as read back. After a first load, they are exactly the export."""
 
     loaded: DataFrame
     quarantine: DataFrame
@@ -68,32 +69,38 @@ def read_export(
 
 
 def load_observations(spark: SparkSession, export_path: str, table_path: str) -> ObservationLoad:
-    """Load an observation export, setting aside the rows without a readable visit date.
+    """Add an export's new versions to a table, setting aside those without a readable visit date.
 
-    One pass over the export writes both halves, and nothing is shuffled. The table is partitioned
-    by ``visit_month``, and the quarantine is the partition without one.
+    The export may be whole or only the latest rows; nothing stored is written again. The table is
+    partitioned by ``visit_month``, and the quarantine is the partition without one. Placed in a
+    data folder as ``observations.parquet``, it lets every selection open only the months it needs.
     """
     export = read_export(spark, export_path, schemas.OBSERVATIONS, OBSERVATION_EXPORT_NAMES)
+    table = Batches(spark, table_path)
+    if table.next_batch():
+        export = _not_yet_stored(export, spark.read.schema(_LOADED).parquet(table_path))
     month = F.trunc("visit_date", "month").cast("string")
     reason = F.when(F.col("last_visit_date").isNull(), "missing_visit_date").when(
         month.isNull(), "unreadable_visit_date"
     )
     checked = export.withColumn("visit_date", visit_date()).withColumns(
-        {"reason": reason, "visit_month": F.coalesce(month, F.lit(_QUARANTINE))}
+        {"reason": reason, VISIT_MONTH: F.coalesce(month, F.lit(QUARANTINE))}
     )
-    stored = SnapshotTable(spark, table_path).replace(checked, partition_by=["visit_month"])
-    set_aside = F.col("visit_month") == _QUARANTINE
+    folders.publish(checked, table.next_folder(), partition_by=[VISIT_MONTH])
+    stored = spark.read.schema(_LOADED).parquet(table_path).select(*checked.columns)
+    set_aside = F.col(VISIT_MONTH) == QUARANTINE
     return ObservationLoad(
-        loaded=stored.where(~set_aside).drop("visit_month", "reason"),
-        quarantine=stored.where(set_aside).drop("visit_month", "visit_date"),
+        loaded=stored.where(~set_aside).drop(VISIT_MONTH, "reason"),
+        quarantine=stored.where(set_aside).drop(VISIT_MONTH, "visit_date"),
     )
 
 
-def read_visits_after(spark: SparkSession, table_path: str, day: date) -> DataFrame:
-    """The loaded observations of visits after a day. Earlier months are not opened at all."""
-    month = F.col("visit_month").try_cast("date")
-    recent = (month >= F.lit(day.replace(day=1))) & (F.col("visit_date") > F.lit(day))
-    return SnapshotTable(spark, table_path).read().where(recent).drop("visit_month", "reason")
+def _not_yet_stored(export: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new versions are found from the keys alone, so only their rows are shuffled."""
+    key = list(VERSION_KEY)
+    new = folders.materialize(export.select(key).join(stored, key, "left_anti"), "new-versions")
+    suspects, _ = split_by_keys(export, F.struct(key), new.select(F.struct(key)))
+    return suspects.join(new, key, "left_semi").select(*export.columns)
 
 
 def load_conditions(spark: SparkSession, export_path: str, table_path: str) -> DataFrame:

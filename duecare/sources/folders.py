@@ -104,7 +104,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duecare-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -1,7 +1,6 @@
 """The programme report: one row per handled patient, for staff to read and pivot.
 
-It is stored with all cells as text, so that what staff typed by hand survives. Only the rows that
-came from their sheet have a ``row_no``.
+It is stored with all cells as text, so that what staff typed by hand survives.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from duecare.functions.dates import leading_day
 from duecare.functions.messages import TEST_MODE, status_label
 from duecare.functions.numbers import parse_integer
+from duecare.sources.stored import Batches
 
 # The report's cells up to the status, from left to right.
 REPORT_CELLS = (
@@ -31,6 +31,15 @@ REPORT_CELLS = (
     "status",
 )
 
+# CSV as spreadsheet programs expect it, with every cell kept exactly.
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def is_live() -> Column:
     """Whether a report row comes from a real run."""
@@ -46,7 +55,12 @@ def report_month() -> Column:
 def typed_report(sheet: DataFrame) -> DataFrame:
     """Sheet rows with integer ages and the three helper columns that pivots group by."""
     integers = {name: parse_integer(F.col(name)) for name in ("gestational_age", "trimester")}
-    return sheet.withColumns(integers).select(
+    return with_pivot_helpers(sheet.withColumns(integers))
+
+
+def with_pivot_helpers(sheet: DataFrame) -> DataFrame:
+    """Sheet rows with their day, month and status label, and their cells as written."""
+    return sheet.select(
         "row_no",
         *REPORT_CELLS,
         F.coalesce(leading_day(F.col("reported_at")), F.lit("")).alias("report_date"),
@@ -58,6 +72,17 @@ def typed_report(sheet: DataFrame) -> DataFrame:
 
 def export_csv(report: DataFrame, path: str) -> None:
     """Write report rows to a new folder, quoted as spreadsheet programs expect."""
-    report.write.options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
+    report.write.options(**_CSV_DIALECT, quoteAll=True).csv(path)
+
+
+def export_sheet(sheet: DataFrame, folder: str) -> DataFrame:
+    """Publish the whole report as CSV files in order of ``row_no``, and return it as read back.
+
+    The files go to a new ``batch=N`` under ``folder``, which supersedes the earlier ones as soon as
+    it has its ``_SUCCESS`` file. A null is an empty cell, and comes back as ``''``.
+    """
+    spark, rows = sheet.sparkSession, with_pivot_helpers(sheet)
+    path = Batches(spark, folder).next_folder()
+    export_csv(rows.orderBy("row_no"), path)
+    reader = spark.read.schema(rows.schema).options(**_CSV_DIALECT, multiLine=True)
+    return reader.csv(path).fillna("")

@@ -6,7 +6,7 @@ removed. Clearing superseded folders is left to the owner's retention policy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -69,7 +69,9 @@ class RunLog:
 
 
 @dataclass(frozen=True)
-class _Batches:
+class Batches:
+    """A folder that gets one more subfolder ``batch=N`` with every write."""
+
     spark: SparkSession
     path: str
 
@@ -83,16 +85,20 @@ class _Batches:
         """The number that the next write gets."""
         return max(self._numbers(), default=-1) + 1
 
+    def next_folder(self) -> str:
+        """Where the next write goes."""
+        return self._folder(self.next_batch())
+
 
 @dataclass(frozen=True)
-class SnapshotTable(_Batches):
+class SnapshotTable(Batches):
     """A table that each load replaces as a whole."""
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the current content, and return them as read back."""
-        folder = self._folder(self.next_batch())
-        folders.publish(rows, folder, partition_by)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        folder = self.next_folder()
+        folders.publish(rows, folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -100,7 +106,7 @@ class SnapshotTable(_Batches):
 
 
 @dataclass(frozen=True)
-class KeyedTable(_Batches):
+class KeyedTable(Batches):
     """One row per key. A write costs as much as the rows it changes, not as the table."""
 
     keys: Sequence[str]
@@ -145,36 +151,34 @@ class KeyedTable(_Batches):
 
 
 @dataclass(frozen=True)
-class DailyTable(_Batches):
-    """Rows by ``run_date``, where a day is replaced without touching the others."""
+class PartitionedTable(Batches):
+    """Rows partitioned by ``column``, where replacing one partition leaves the others alone."""
 
+    column: str
     schema: str
 
-    def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Make ``rows`` the content of ``days``. A listed day without rows becomes empty."""
+    def replace(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Make ``rows`` the content of the partitions ``values``, even of those that get none."""
         folders.publish(
-            rows.hint("rebalance", "run_date"),
-            self._folder(self.next_batch()),
-            partition_by=["run_date"],
-            subfolders=[f"run_date={day}" for day in days],
+            rows.hint("rebalance", self.column),
+            self.next_folder(),
+            partition_by=[self.column],
+            subfolders=[f"{self.column}={value}" for value in values],
         )
 
-    def days(self) -> set[date]:
-        """The days that have been stored, with or without rows."""
-        return {date.fromisoformat(day) for day in self._current_folders()}
+    def partitions(self) -> dict[str, str]:
+        """The current folder of every stored partition, by its value as text."""
+        return {
+            value: f"{self._folder(number)}/{self.column}={value}"
+            for number in self._numbers()
+            for value in folders.partition_values(self.spark, self._folder(number), self.column)
+        }
 
     def read(self) -> DataFrame:
-        """Every stored day, as last written."""
+        """Every stored partition as last written, by a plain scan."""
         empty = folders.no_rows(self.spark, self.schema)
-        current = self._current_folders().values()
+        current = self.partitions().values()
         if not current:
             return empty
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*current).select(*empty.columns)
-
-    def _current_folders(self) -> dict[str, str]:
-        return {
-            day: f"{self._folder(number)}/run_date={day}"
-            for number in self._numbers()
-            for day in folders.partition_values(self.spark, self._folder(number), "run_date")
-        }

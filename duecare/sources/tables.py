@@ -1,18 +1,21 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``.
 
-Several folders may be named, separated by commas; a table comes from the first that has it. The
-daily job stores its tables under the same names, so ``"STORE,DATA"`` reads what it has recorded.
+Several folders may be named, separated by commas. The daily job adds to the ledger, the report and
+the replies under its own folder, so those are read from all of them, as in ``"STORE,DATA"``. Any
+other table comes from the first folder that has it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from duecare.session import fit_to_cores
 from duecare.sources import folders, schemas
 
-# Runs write these, so before the first run they are absent and read as empty.
-_WRITTEN_BY_RUNS = ("send_ledger", "report_sheet")
+_ADDED_TO_BY_RUNS = ("send_ledger", "report_sheet", "send_attempts")
+# Before the first run these are absent, and read as empty.
+_OPTIONAL = ("send_ledger", "report_sheet")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,12 +24,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema."""
-    fit_to_cores(spark)
-    path, schema = table_path(_folder_with(spark, data_dir, name), name), schemas.BY_TABLE[name]
-    if name in _WRITTEN_BY_RUNS and not folders.exists(spark, path):
+    """A table under its declared schema. Loaded observations also keep their ``visit_month``."""
+    schema = schemas.BY_TABLE[name]
+    paths = [table_path(folder, name) for folder in _folders_with(spark, data_dir, name)]
+    if name in _OPTIONAL and not folders.exists(spark, paths[0]):
         return folders.no_rows(spark, schema)
-    return _prepared(spark.read.schema(schema).parquet(path), name, path)
+    wanted = (*schemas.column_names(schema), schemas.VISIT_MONTH)
+    parts = (spark.read.schema(schema).parquet(path) for path in paths)
+    return reduce(DataFrame.union, (part.drop(*{*part.columns} - {*wanted}) for part in parts))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,25 +48,19 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off ``files_per_batch`` at a time."""
-    fit_to_cores(spark)
-    folder = _folder_with(spark, data_dir, name)
-    path = table_path(folder, name)
-    # The file source takes a folder or a pattern, so one file is named by a pattern.
-    source = table_path(folder, f"{{{name}}}") if folders.is_file(spark, path) else path
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _prepared(reader.schema(schemas.BY_TABLE[name]).parquet(source), name, path)
-
-
-def _folder_with(spark: SparkSession, data_dir: str, name: str) -> str:
-    *preferred, last = str(data_dir).split(",")
-    having = (folder for folder in preferred if folders.exists(spark, table_path(folder, name)))
-    return next(having, last)
-
-
-def _prepared(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """The declared columns only, without any that the table is partitioned by."""
-    spark, rows = rows.sparkSession, rows.select(*schemas.column_names(schemas.BY_TABLE[name]))
-    if name == "gateway_log" and folders.is_file(spark, path):
-        # Few rows of hundreds of entries each: one file is one row group, and so one task.
-        return rows.repartition(spark.sparkContext.defaultParallelism, "response_id")
-    return rows
+    schema = schemas.BY_TABLE[name]
+
+    def stream(folder: str) -> DataFrame:
+        path = table_path(folder, name)
+        # The file source takes a folder or a pattern, so one file is named by a pattern.
+        source = table_path(folder, f"{{{name}}}") if folders.is_file(spark, path) else path
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(schema)
+        return reader.parquet(source).select(*schemas.column_names(schema))
+
+    return reduce(DataFrame.union, map(stream, _folders_with(spark, data_dir, name)))
+
+
+def _folders_with(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    named = str(data_dir).split(",")
+    having = [folder for folder in named if folders.exists(spark, table_path(folder, name))]
+    return (having if name in _ADDED_TO_BY_RUNS else having[:1]) or named[-1:]

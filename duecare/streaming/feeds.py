@@ -13,6 +13,7 @@ from duecare.session import set_if_unset
 from duecare.sources import folders
 from duecare.sources.stored import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # No row may be dropped for coming late, so state is never evicted and must live off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,9 +25,15 @@ _STATE_DEFAULTS = {
 
 
 class Feed(ABC):
-    """A stream whose table and checkpoint lie under one folder."""
+    """A stream whose table and checkpoint lie under one folder.
 
-    def __init__(self, rows: DataFrame, folder: str) -> None:
+    The first start fixes the number of ``state_partitions`` for good, and state is never evicted.
+    Choose it for the size that the state will reach. Without it, the session's number of shuffle
+    partitions applies, or else the number of cores.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str, state_partitions: int | None = None) -> None:
+        self.state_partitions = state_partitions
         self.spark = rows.sparkSession
         self.rows = rows
         self.table_path = f"{folder}/table"
@@ -35,7 +42,7 @@ class Feed(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or without one until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, self.state_partitions):
             return self._writer().trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
 
     def catch_up(self) -> DataFrame:
@@ -67,9 +74,14 @@ class UpdatingFeed(Feed):
     """For streaming aggregates: each micro-batch stores only the keys that it touched."""
 
     def __init__(
-        self, rows: DataFrame, folder: str, keys: Sequence[str], compact_every: int = 100
+        self,
+        rows: DataFrame,
+        folder: str,
+        keys: Sequence[str],
+        state_partitions: int | None = None,
+        compact_every: int = 100,
     ) -> None:
-        super().__init__(rows, folder)
+        super().__init__(rows, folder, state_partitions)
         schema = rows.schema.toDDL()
         self.table = KeyedTable(self.spark, self.table_path, keys, schema, compact_every)
 
@@ -89,15 +101,17 @@ class UpdatingFeed(Feed):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves open, for as long as a starting query takes to copy it.
-
-    Adaptive execution doesn't resize stateful shuffles, so they default to one task per core.
-    """
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    filled_in = set_if_unset(spark, _STATE_DEFAULTS | cores)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Apply the settings for state, for as long as a starting query takes to copy them."""
+    own = spark.conf.get(_PARTITIONS, None)
+    filled_in = set_if_unset(spark, _STATE_DEFAULTS)
+    spark.conf.set(_PARTITIONS, partitions or own or spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
         for name in filled_in:
             spark.conf.unset(name)
+        if own:
+            spark.conf.set(_PARTITIONS, own)
+        else:
+            spark.conf.unset(_PARTITIONS)

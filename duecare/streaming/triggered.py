@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from duecare.functions.dates import local_date
 from duecare.operators.replay import DATED_COHORT_SCHEMA, replayed_cohorts
 from duecare.settings import RunSettings
-from duecare.sources.stored import DailyTable
+from duecare.sources.stored import PartitionedTable
 from duecare.sources.tables import read_cohort_inputs
 from duecare.streaming.feeds import Feed
 
@@ -26,7 +26,7 @@ class TriggeredCohorts(Feed):
     ) -> None:
         run_date = local_date(F.col("published_at"), settings.time_zone)
         super().__init__(triggers.select(run_date.alias("run_date")), folder)
-        self.table = DailyTable(self.spark, self.table_path, DATED_COHORT_SCHEMA)
+        self.table = PartitionedTable(self.spark, self.table_path, "run_date", DATED_COHORT_SCHEMA)
         self.data_dir = data_dir
         self.settings = settings
 
@@ -39,8 +39,9 @@ class TriggeredCohorts(Feed):
 
     def _select(self, triggers: DataFrame, _batch: int) -> None:
         # One value per calendar day, however many triggers there are.
-        days = {row.run_date for row in triggers.distinct().collect()} - self.table.days()
+        done = self.table.partitions()
+        days = {day for (day,) in triggers.distinct().collect() if str(day) not in done}
         if days:
             # Read anew for every batch, to see the files that have landed in the meantime.
             inputs = read_cohort_inputs(self.spark, self.data_dir)
-            self.table.replace_days(replayed_cohorts(*inputs, days, self.settings), sorted(days))
+            self.table.replace(replayed_cohorts(*inputs, days, self.settings), sorted(days))

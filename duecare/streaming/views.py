@@ -31,7 +31,8 @@ def distinct_stream(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, when it first arrives.
 
     Unlike an aggregate, Spark's streaming deduplication combines nothing before its shuffle and
-    would send all copies of a hot row to one task. So each Arrow batch is deduplicated first.
+    would send all copies of a hot row to one task. So each Arrow batch is deduplicated first. That
+    takes the rows through Python, and pays only where a good share of them are repeats.
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,7 @@ def failure_windows(
         F.unhex(digest).alias("digest"),
     )
     counts = (
-        distinct_stream(outcomes)
+        outcomes.dropDuplicates()
         .groupBy(F.window("replied_at", length, slide))
         .agg(F.count("*").alias("replies"), F.count_if("failed").alias("failures"))
     )

@@ -26,12 +26,15 @@ def options(spark, tmp_path) -> list[str]:
 def test_the_job_runs_in_test_mode_unless_given_a_sender(options, tmp_path, capsys):
     remind = ["remind", *options, "--store", str(tmp_path / "store")]
     live = [*remind, "--live", "duecare.delivery.senders:rehearsal_sender"]
-    for arguments in (remind, live, live):
+    paced = [*live, "--requests-per-task", "1", "--concurrency", "2"]
+    sheet = ["sheet", "--data", str(tmp_path / "data"), "--store", str(tmp_path / "store")]
+    for arguments in (remind, paced, live, sheet):
         main(arguments)
     assert capsys.readouterr().out.splitlines() == [
         "1 patients handled in test mode",
         "1 patients handled",
         "0 patients handled",
+        "2 rows published",
     ]
 
 
@@ -56,13 +59,13 @@ def test_the_job_reads_loaded_exports(spark, options, tmp_path, capsys):
         "observations": (patients, OBSERVATION_EXPORT_NAMES),
         "conditions": ([b.condition("M5")], CONDITION_EXPORT_NAMES),
     }
-    remind = ["remind", *options, "--store", str(tmp_path / "store")]
     for kind, (rows, names) in exports.items():
-        export, table = str(tmp_path / f"{kind}-export"), str(tmp_path / kind)
+        export = str(tmp_path / f"{kind}-export")
         b.table(spark, kind, rows).withColumnsRenamed(names).write.parquet(export)
-        main(["load", kind, export, table])
-        remind += [f"--{kind}", table]
-    main(remind)
+        main(["load", kind, export, f"{tmp_path}/loaded/{kind}.parquet"])
+    loaded = ["--data", f"{tmp_path}/loaded,{tmp_path}/data"]
+    loaded += ["--conditions", f"{tmp_path}/loaded/conditions.parquet"]
+    main(["remind", *options, *loaded, "--store", str(tmp_path / "store")])
     assert capsys.readouterr().out.splitlines() == [
         "3 rows loaded, 1 quarantined",
         "1 rows loaded, 0 marked",

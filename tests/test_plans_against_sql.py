@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from duecare.cli import available_plans
 from tests.comparing import assert_same_rows, run_sql
 
 PLANS = available_plans()
-FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
+FOLDERS = ["sample_dir", "odd_dir", "awkward_dir", "empty_dir"]
 
 
 def statement_of(name: str) -> str | None:
@@ -49,7 +50,9 @@ def checks(spark, request):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", PLANS)
-def test_plan(checks, name, folder):
+def test_plan(checks, odd_dir, name, folder):
+    if folder == "odd_dir" and not Path(odd_dir).exists():
+        pytest.skip("the data folder has no odd tables")
     checks[name, folder].result()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from duecare.operators import exclusions
 from duecare.plans import cohort, delivery, ingest, messaging, records
+from duecare.plans.defaults import EXTRACT_RUN
 from duecare.sources import exports
 from tests import builders as b
+from tests.comparing import values
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -86,6 +89,7 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
         messaging.gateway_name_check,
         messaging.ledger_daily_trend,
         messaging.missed_run_days,
+        messaging.reply_attribution,
         messaging.run_totals,
         messaging.sent_after_exclusion,
         records.pregnancy_episodes,
@@ -118,12 +122,53 @@ def test_a_phone_that_a_third_of_all_patients_share_is_split(spark, like_a_clust
     assert "SortMergeJoin(skew=true) [telecom" in plan_of(per_phone, "simple")
 
 
-def test_recent_visits_are_found_by_partition(spark, tmp_path):
-    rows = [b.observation(last_visit_date=day) for day in ("2023-05-01", "2024-01-12", "?")]
-    export, table = str(tmp_path / "export"), str(tmp_path / "table")
-    observations = b.table(spark, "observations", rows)
-    observations.withColumnsRenamed(exports.OBSERVATION_EXPORT_NAMES).write.parquet(export)
-    exports.load_observations(spark, export, table)
-    recent = exports.read_visits_after(spark, table, b.TODAY.replace(day=8))
-    assert re.search(r"PartitionFilters: .*visit_month.* >= 2024-01-01", plan_of(recent))
-    assert recent.count() == 1
+def shuffled_columns(plan: str) -> list[str]:
+    return [block for block in plan.split("\n\n") if re.match(r"\n?\(\d+\) Exchange", block)]
+
+
+def test_the_identifier_counts_are_shuffled_once(spark, sample_dir, like_a_cluster):
+    plan = plan_of(cohort.due_cohort(spark, sample_dir), "simple")
+    assert plan.count("Exchange hashpartitioning(identifier") == 2, "estimates and blockers"
+
+
+def test_campaigns_are_bound_as_literals(spark, sample_dir):
+    text = plan_of(cohort.all_campaigns_cohort(spark, sample_dir))
+    assert "GreaterThanOrEqual(last_visit_date,20" in scans_of(text, "observations")[0]
+    assert not scans_of(text, "campaigns")
+
+
+def test_readings_shuffle_json_only_after_the_bitmap(spark, sample_dir, like_a_cluster):
+    readings = ingest.observation_readings(spark, sample_dir)
+    assert sum("components" in shuffle for shuffle in shuffled_columns(plan_of(readings))) == 1
+    below_shuffle = re.split("Exchange hashpartitioning.*components", plan_of(readings, "simple"))[1]
+    assert "LeftSemi" in below_shuffle.split("FileScan")[0]
+
+
+@pytest.mark.parametrize("plan", [ingest.observation_upsert, ingest.gateway_day_parameters])
+def test_reads_without_any_shuffle(spark, sample_dir, like_a_cluster, plan):
+    assert "Exchange" not in plan_of(plan(spark, sample_dir))
+
+
+def test_selections_open_only_recent_and_future_months_of_a_loaded_table(spark, tmp_path):
+    days = ["2023-05-01", "2023-12-28", "2024-01-12", "2024-3-1", "free text"]
+    rows = [b.observation(day, last_visit_date=day) for day in days]
+    campaigns = [{"template_id": "t", "channel_id": "c", "lookback_weeks": 4}]
+    flat = b.write_tables(tmp_path / "flat", observations=rows, campaigns=campaigns)
+    export = b.table(spark, "observations", rows)
+    export.withColumnsRenamed(exports.OBSERVATION_EXPORT_NAMES).write.parquet(f"{tmp_path}/export")
+    table = tmp_path / "loaded" / "observations.parquet"
+    exports.load_observations(spark, f"{tmp_path}/export", str(table))
+    loaded = f"{table.parent},{flat}"
+
+    with pytest.raises(Exception, match="unreadable visit date 'free text'"):
+        cohort.due_cohort(spark, loaded, replace(EXTRACT_RUN, strict=True)).collect()
+
+    # The files that must not be opened are deliberately ruined.
+    unneeded = [*table.glob("*/*=2023-05-01/part-*"), *table.glob("*/*=quarantine/part-*")]
+    assert len(unneeded) == 2
+    for file in unneeded:
+        file.write_text("not Parquet")
+    expected = {cohort.due_cohort: 2, cohort.all_campaigns_cohort: 3, delivery.reminder_run: 2}
+    for plan, patients in expected.items():
+        found = values(plan(spark, loaded))
+        assert found == values(plan(spark, flat)) and len(found) == patients

@@ -10,16 +10,16 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from duecare.delivery.dispatch import AttemptLog
+from duecare.delivery.dispatch import AttemptLog, Pacing
 from duecare.delivery.job import ReminderJob, Step
 from duecare.delivery.outbox import build_outbox
 from duecare.delivery.preview import export_preview
 from duecare.delivery.senders import Request, rehearsal_sender
 from duecare.operators.cohort import due_cohort, unmatched_cohort
+from duecare.plans import delivery
 from duecare.plans.defaults import EXTRACT_RUN, LIVE_EXTRACT_RUN
-from duecare.sources.report import export_csv
+from duecare.sources.report import export_csv, export_sheet
 from duecare.sources.tables import read_tables
 from tests import builders as b
 from tests.comparing import values
@@ -163,15 +163,31 @@ def test_later_runs_handle_newcomers_and_other_templates(spark, job, gateway):
     assert gateway.dialled() == {"621200": 2, "622200": 2}
 
 
+def first_requests(spark, numbers: list[str]):
+    rows = [(number, 1, number, json.dumps({"to_number": number})) for number in numbers]
+    schema = "message_key string, attempt int, to_number string, payload string"
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize(
+    ("pacing", "sends_per_task"),
+    [(Pacing(concurrency=4), [5, 6, 6, 6]), (Pacing(5, 2), [1, 2, 5, 5, 5, 5])],
+)
+def test_sends_are_spread_and_no_task_exceeds_its_bound(spark, tmp_path, pacing, sends_per_task):
+    numbers = [f"62{n}200" for n in range(23)]
+    log = AttemptLog(spark, str(tmp_path / "attempts"), pacing)
+    log.send_first(first_requests(spark, numbers), rehearsal_sender)
+    per_file = spark.read.parquet(log.path).groupBy("_metadata.file_name").count()
+    assert values(per_file, "count") == sends_per_task
+    assert values(log.read(), "message_key") == sorted(numbers)
+
+
 def test_replies_of_finished_tasks_survive_a_failed_job(spark, tmp_path, gateway):
     numbers = [f"62{n}200" for n in range(24)]
-    rows = [(number, 1, number, json.dumps({"to_number": number})) for number in numbers]
-    requests = spark.createDataFrame(
-        rows, "message_key string, attempt int, to_number string, payload string"
-    )
-    log = AttemptLog(spark, str(tmp_path / "attempts"), requests_per_task=1)
+    requests = first_requests(spark, numbers)
+    log = AttemptLog(spark, str(tmp_path / "attempts"), Pacing(1, concurrency=len(numbers)))
     # The request of the last task, which starts only when others have finished.
-    fatal = requests.orderBy(F.pmod(F.hash("message_key"), F.lit(len(numbers))).desc()).first()[0]
+    fatal = numbers[-1]
 
     def crash_once(request):
         return ("not a status", "") if request.message_key == fatal else (200, "ok")
@@ -202,21 +218,52 @@ def test_test_mode_only_writes_marked_report_rows(job, records, gateway, test_nu
     assert job.ledger.read().isEmpty() and not gateway.dialled()
 
 
+def test_every_run_reads_the_shared_ledger_as_it_stands(spark, tmp_path, gateway):
+    patients = [b.observation(f"M{n}", telecoms=b.phoned(f"{n}200")) for n in (1, 2, 3)]
+    data, store = tmp_path / "data", str(tmp_path / "store")
+
+    def run(observations: list[dict], *handled_elsewhere: str) -> list[str]:
+        ledger = map(b.ledger_row, handled_elsewhere)
+        b.write_tables(data, observations=observations, send_ledger=ledger)
+        handled = delivery.reminder_run(spark, str(data), sender=gateway.sender, out_dir=store)
+        return values(handled, "identifier")
+
+    b.write_tables(data, observations=patients[:2])
+    assert delivery.reminder_dry_run(spark, str(data), out_dir=store).count() == 2
+    assert [path.name for path in Path(store).iterdir()] == ["report_sheet.parquet"]
+    assert run(patients[:2], "M1") == ["M2"]
+    assert run(patients, "M1", "M3") == []
+    assert gateway.dialled() == {"622200": 1}
+
+
+def test_report_rows_are_numbered_on_from_the_shared_sheet(spark, tmp_path):
+    patients = [b.observation(name, telecoms=b.phoned(str(name))) for name in ("b", None, "B")]
+    data = b.write_tables(tmp_path / "data", observations=patients, report_sheet=[{"row_no": 7}])
+    for _ in range(2):
+        delivery.reminder_dry_run(spark, data, out_dir=str(tmp_path / "store"))
+    (report,) = read_tables(spark, f"{tmp_path}/store,{data}", "report_sheet")
+    identifiers = [None, "B", "b", None, "B", "b", None]
+    assert values(report, "row_no", "identifier") == list(enumerate(identifiers, start=7))
+
+
 def test_a_live_run_needs_a_sender(job, records):
     with pytest.raises(ValueError, match="sender"):
         job.run(*records, LIVE_EXTRACT_RUN)
 
 
-def test_earlier_rows_stay_as_they_were(spark, job, awkward_dir):
+def test_earlier_rows_stay_as_they_were(spark, tmp_path, awkward_dir):
+    job = ReminderJob(spark, str(tmp_path), awkward_dir)
     ledger, sheet = read_tables(spark, awkward_dir, "send_ledger", "report_sheet")
-    job.take_over(ledger, sheet)
+    job.take_over_ledger()
+    job.take_over_report()
     records = read_tables(spark, awkward_dir, "observations", "conditions")
     cautious = job.run_selection(
         lambda month: unmatched_cohort(*records, month, LIVE_EXTRACT_RUN),
         LIVE_EXTRACT_RUN,
         rehearsal_sender,
     )
-    job.take_over(ledger, sheet)
+    job.take_over_ledger()
+    job.take_over_report()
 
     assert cautious.handled == unmatched_cohort(*records, ledger, LIVE_EXTRACT_RUN).count() > 0
     for stored, earlier in ((job.ledger, ledger), (job.report, sheet)):
@@ -255,6 +302,31 @@ def test_the_preview_is_unescaped_text(spark, tmp_path):
     assert (preview.rows, values(preview.lines), written) == (1, [line], line + "\n")
 
 
+def test_the_preview_can_be_written_to_one_folder_day_after_day(spark, tmp_path):
+    data = b.write_tables(tmp_path / "data", observations=[b.observation()])
+    tomorrow = replace(EXTRACT_RUN, run_at=EXTRACT_RUN.run_at + timedelta(days=1))
+    for settings in (EXTRACT_RUN, EXTRACT_RUN, tomorrow):
+        delivery.cohort_preview_export(spark, data, settings, str(tmp_path / "out"))
+    written = sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.glob("out/*/batch=*"))
+    assert written == [f"run_date=2024-01-{end}" for end in ("15/batch=0", "15/batch=1", "16/batch=0")]
+
+
+def test_the_sheet_is_ordered_across_its_files_and_keeps_every_cell(spark, tmp_path):
+    cells = ["007", " a ", "a,b", '"', '""', 'a\\"', "\\", "a\nb", "a\r\nb", "\r", "#", "é😀", "", None]
+    rows = [{"row_no": -n, "name": cell, "mode": cell} for n, cell in enumerate(cells * 3)]
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.enabled", "false")
+    export_sheet(b.table(spark, "report_sheet", rows[:1]), str(tmp_path))
+    exported = export_sheet(b.table(many_files, "report_sheet", rows), str(tmp_path))
+
+    expected = sorted((row["row_no"], row["name"] or "", row["mode"] or "") for row in rows)
+    assert values(exported, "row_no", "name", "mode") == expected
+    files = sorted(tmp_path.glob("batch=1/part-*"))
+    lines = [row for file in files for row in csv.DictReader(file.open(newline="", encoding="utf8"))]
+    assert len(files) > 1
+    assert [(int(row["row_no"]), row["name"], row["mode"]) for row in lines] == expected
+
+
 def test_the_report_exports_as_standard_csv(spark, tmp_path):
     cells = {"row_no": 1, "name": ' Ann "A", Test ', "status": "no answer\nwill retry"}
     export_csv(b.table(spark, "report_sheet", [cells]), str(tmp_path / "csv"))

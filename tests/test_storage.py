@@ -9,9 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from duecare.operators.staging import pregnancy_stages
 from duecare.plans.cohort import cohort_backfill
-from duecare.plans.defaults import EXTRACT_RUN
 from duecare.plans.ingest import ledger_ingest
 from duecare.sources import exports, folders, gateway_log
 from duecare.sources.current_observations import CurrentObservations
@@ -40,6 +38,15 @@ def test_scratch_space_lies_under_the_checkpoint_setting(spark):
     assert first != second and first.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_reading_a_table_leaves_the_session_alone(spark, sample_dir):
+    own = spark.newSession()
+    for name in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
+        own.conf.unset(name)
+    before = own.conf.getAll
+    read_table(own, sample_dir, "observations").count()
+    assert own.conf.getAll == before
+
+
 def test_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], "key string, n int")
     assert values(table.read()) == []
@@ -65,12 +72,13 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
         stored.merge(b.table(spark, "observations", rows))
         return values(stored.read(), "observation_id", "identifier", "outcome")
 
-    stored = CurrentObservations(spark, str(tmp_path))
+    stored = CurrentObservations(spark, str(tmp_path), buckets=8, ids_per_run=2)
     first = [(1, 2, "a"), (1, 1, "older"), (2, 2, "b"), (3, 2, "c")]
     second = [(2, 3, None), (3, 1, "stale"), (4, 3, "d"), (4, 3, "d")]
     load(*first)
     merged = [(1, "a", "kept"), (2, None, "updated"), (3, "c", "kept"), (4, "d", "inserted")]
     assert load(*second) == merged
+    assert sorted(path.name for path in tmp_path.glob("batch=1/b*")) == ["bucket=1", "bucket=2"]
     unchanged = [(number, identifier, "kept") for number, identifier, _ in merged]
     assert load(*first) == load(*second) == unchanged
 
@@ -105,11 +113,23 @@ def test_loaded_and_quarantined_observations_are_exactly_the_export(spark, awkwa
     reasons = set(values(quarantine.select(F.col("last_visit_date").isNull(), "reason")))
     assert reasons == {(True, "missing_visit_date"), (False, "unreadable_visit_date")}
 
-    recent = exports.read_visits_after(spark, table, EXTRACT_RUN.visited_after)
-    from_table, from_input = (
-        pregnancy_stages(rows, EXTRACT_RUN) for rows in (recent, observations)
-    )
-    assert values(from_table) == values(from_input)
+
+def test_a_later_load_adds_only_the_new_versions(spark, tmp_path):
+    def load(name: str, *rows: dict) -> list[tuple]:
+        export = b.table(spark, "observations", rows)
+        export = export.withColumnsRenamed(exports.OBSERVATION_EXPORT_NAMES)
+        export.write.parquet(f"{tmp_path}/{name}")
+        halves = exports.load_observations(spark, f"{tmp_path}/{name}", f"{tmp_path}/table")
+        return [values(half, "identifier") for half in halves]
+
+    old, bad = b.observation("old"), b.observation("bad", last_visit_date="?")
+    new = b.observation("new")
+    corrected = old | {"identifier": "corrected", "last_updated": b.utc("2024-01-16")}
+    assert load("first", old, old, bad) == [["old", "old"], ["bad"]]
+    both = [["corrected", "new", "new", "old", "old"], ["bad"]]
+    assert load("whole", old, old, bad, new, new, corrected) == load("again", corrected) == both
+    added = spark.read.parquet(f"{tmp_path}/table/batch=1")
+    assert values(added, "identifier") == ["corrected", "new", "new"]
 
 
 def test_conditions_are_marked_and_a_missing_column_stops_the_load(spark, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 
 from duecare.plans import streams, streams_sql
 from duecare.plans.defaults import EXTRACT_RUN
-from duecare.sources.stored import DailyTable, KeyedTable
+from duecare.sources.stored import KeyedTable, PartitionedTable
 from duecare.sources.tables import stream_table
 from duecare.streaming import views
 from duecare.streaming.feeds import UpdatingFeed
@@ -55,7 +55,7 @@ def test_deliveries_and_restarts_do_not_change_the_result(spark, tmp_path, name)
     ("name", "table_class", "write"),
     [
         ("stream_gateway_daily_counts", KeyedTable, "upsert"),
-        ("stream_triggered_runs", DailyTable, "replace_days"),
+        ("stream_triggered_runs", PartitionedTable, "replace"),
     ],
 )
 def test_a_stop_between_storing_and_checkpointing(spark, tmp_path, name, table_class, write):
@@ -93,6 +93,14 @@ def test_a_running_stream_removes_a_patient_for_good(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_caller_chooses_the_number_of_state_partitions(spark, tmp_path):
+    land(tmp_path / "data", "send_ledger", [b.ledger_row("M1")])
+    before = spark.conf.getAll
+    streams.stream_daily_suppression(spark, str(tmp_path / "data"), str(tmp_path / "out"), 13)
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 13
+    assert spark.conf.getAll == before
+
+
 def test_stages_are_never_carried_over_to_another_day(spark, tmp_path):
     data, out = tmp_path / "data", str(tmp_path / "out")
     land(data, "observations", [b.observation(**b.age(27))])
