@@ -31,16 +31,26 @@ def map_slices(
     """A column that ``compute`` makes from a task's texts or lists, about a megabyte at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(
-            batch[start:stop]
-            for batch in batches
-            for start, stop in row_ranges(batch, _SLICE_BYTES)
-        )
+        yield from compute(slices(batches))
+        release_memory()
 
     # Otherwise Catalyst copies the call into every filter that reads its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
 
+def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of the batches, about a megabyte at a time."""
+    for batch in batches:
+        for start, stop in row_ranges(batch, _SLICE_BYTES):
+            yield batch[start:stop]
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and both allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def row_ranges(
     values: pa.Array, size: int, row_bytes: int = _ROW_BYTES
 ) -> Iterator[tuple[int, int]]:

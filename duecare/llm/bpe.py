@@ -122,14 +122,16 @@ class TreeEncoder:
         roots = list(pairwise(pieces.offsets[pieces.text_edges].tolist()))
         ranges = [leaf for root in roots for leaf in self._leaves(*root)]
         leaves = self._encode_leaves(pieces.data, edges, ranges)
+        return [self._reduce(*root, leaves, pieces.data, edges).ids for root in roots]
 
-        def reduce(start: int, stop: int) -> _Encoded:
-            if stop - start <= self._leaf_size:
-                return next(leaves)
-            seam = (start + stop) // 2
-            return self._join(reduce(start, seam), reduce(seam, stop), pieces.data, edges)
-
-        return [reduce(*root).ids for root in roots]
+    def _reduce(
+        self, start: int, stop: int, leaves: Iterator[_Encoded], data: bytes, edges: np.ndarray
+    ) -> _Encoded:
+        if stop - start <= self._leaf_size:
+            return next(leaves)
+        seam = (start + stop) // 2
+        left = self._reduce(start, seam, leaves, data, edges)
+        return self._join(left, self._reduce(seam, stop, leaves, data, edges), data, edges)
 
     def _leaves(self, start: int, stop: int) -> list[tuple[int, int]]:
         if stop - start <= self._leaf_size:

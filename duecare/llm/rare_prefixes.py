@@ -100,10 +100,11 @@ def _tally_blocks(
     )
     for number, block in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
         yield _tally(block, number, width, buckets)
+    batches.release_memory()
 
 
 def _tally(block: pa.RecordBatch, number: int, width: int, buckets: int) -> pa.RecordBatch:
-    sets = shingle_sets(block["text"], width)
+    sets = [own for texts in batches.slices([block["text"]]) for own in shingle_sets(texts, width)]
     sizes = np.array([len(shingles) for shingles in sets])
     tokens = (np.concatenate(sets) % np.uint64(buckets << 32)).astype(np.int64)
     order = np.argsort(tokens)
