@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecare.llm.arrays import sliding
-from duecare.llm.corpus import document_key, split_by_keys, whole_text, without_keys
-from duecare.operators.relational import computed_once
+from duecare.llm.corpus import document_key, whole_text, without_keys
+from duecare.operators.relational import computed_once, split_by_keys
 from duecare.sources.folders import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -56,20 +56,19 @@ class ContainmentSearch:
         return without_keys(docs, materialize(leaked, "contaminated"))
 
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        docs = docs.select("doc_id", "text")
         items = materialize(self._items(benchmark), "items")
-        candidates = materialize(self._candidates(docs, items), "candidates")
-
-        suspects, _ = split_by_keys(docs, candidates)
-        texts = suspects.withColumn("key", document_key()).dropDuplicates(["key"])
-        pairs = candidates.join(items, "item").join(texts, "key")
-        shared = F.array_intersect(_shingles(_words(), F.col("width")), "shingles")
-        return (
-            computed_once(pairs, n_shared=F.size(shared))
-            .withColumn("containment", F.col("n_shared") / F.size("shingles"))
-            .where(F.col("containment") >= self.threshold)
-            .select("key", "doc_id", "item_id", "n_shared", "containment")
-        )
+        # One row per shingle width in use, so a handful at most.
+        widths = items.groupBy("width").agg(F.max("depth"), F.sum(F.size("sketch"))).collect()
+        passes = F.array(*(F.struct(F.lit(width), F.lit(depth)) for width, depth, _ in widths))
+        passes = passes.cast("array<struct<width: int, deepest: double>>")
+        texts = docs.select(document_key().alias("key"), "doc_id", "text", F.inline(passes))
+
+        index = items.withColumn("hash", F.explode("sketch")).drop("shingles", "sketch")
+        if sum(n_hashes for *_, n_hashes in widths) <= _MAX_BROADCAST_HASHES:
+            index = F.broadcast(index)
+        candidates = materialize(_candidates(texts, index), "candidates")
+        measured = _containments(candidates, texts, items)
+        return measured.where(F.col("containment") >= self.threshold)
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
         """The items with their shingles, their sketch, and what their size partition demands."""
@@ -80,7 +79,6 @@ class ContainmentSearch:
         words, width = F.col("words"), F.col("width")
         items = items.select(
             F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
-            "item_id",
             "width",
             F.array_distinct(_shingles(words, width)).alias("shingles"),
             F.slice(_ascending_hashes(words, width), 1, self._item_sketch_size()).alias("sketch"),
@@ -96,34 +94,40 @@ class ContainmentSearch:
             return 1
         return math.ceil(math.log(self.miss_rate / 2, 1 - self.threshold))
 
-    def _candidates(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """``key`` and ``item`` of the pairs whose sketches agree within their partitions' depth."""
-        widths = items.groupBy("width").agg(
-            F.max("depth").alias("deepest"), F.sum(F.size("sketch")).alias("n_hashes")
-        )
-        widths = widths.collect()
-        index = items.select(
-            "item", "width", "least_shared", "depth", F.explode("sketch").alias("hash")
-        )
-        if sum(row.n_hashes for row in widths) <= _MAX_BROADCAST_HASHES:
-            index = F.broadcast(index)
 
-        passes = F.array(*(F.struct(F.lit(row.width), F.lit(row.deepest)) for row in widths))
-        passes = passes.cast("array<struct<width: int, deepest: double>>")
-        sets = computed_once(
-            docs.select(document_key().alias("key"), "text", F.inline(passes)),
-            hashes=_ascending_hashes(_words(), F.col("width")),
-        )
-        _, largest = _partition_bounds(F.size("hashes"))
-        sets = computed_once(sets.where(F.size("hashes") > 0), largest=largest)
-        sketch = F.slice("hashes", 1, F.ceil(F.col("deepest") * F.col("largest")).cast("int"))
-        return (
-            sets.select("key", "width", "largest", F.posexplode(sketch).alias("rank", "hash"))
-            .join(index, ["hash", "width"])
-            .where("largest >= least_shared AND rank < depth * largest")
-            .select("key", "item")
-            .distinct()
-        )
+def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """``key`` and ``item`` of the pairs whose sketches agree within their partitions' depth."""
+    sets = computed_once(texts, hashes=_ascending_hashes(_words(), F.col("width")))
+    _, largest = _partition_bounds(F.size("hashes"))
+    sets = computed_once(sets.where(F.size("hashes") > 0), largest=largest)
+    sketch = F.slice("hashes", 1, F.ceil(F.col("deepest") * F.col("largest")).cast("int"))
+    return (
+        sets.select("key", "width", "largest", F.posexplode(sketch).alias("rank", "hash"))
+        .join(index, ["hash", "width"])
+        .where("largest >= least_shared AND rank < depth * largest")
+        .select("key", "item")
+        .distinct()
+    )
+
+
+def _containments(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The exact ``n_shared`` and ``containment`` of the candidates.
+
+    A text is shingled once however many items it may hold, and only those of its shingles that may
+    be in the benchmark are shuffled.
+    """
+    wanted = items.select(
+        "item", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    suspects, _ = split_by_keys(texts, F.col("key"), candidates.select("key"))
+    shingles = F.explode(_shingles(_words(), F.col("width"))).alias("shingle")
+    held, _ = split_by_keys(
+        suspects.select("key", "doc_id", shingles), F.col("shingle"), wanted.select("shingle")
+    )
+    shared = candidates.join(wanted, "item").join(held.distinct(), ["key", "shingle"])
+    counts = shared.groupBy("key", "doc_id", "item", "size").agg(F.count("*").alias("n_shared"))
+    containment = (F.col("n_shared") / F.col("size")).alias("containment")
+    return counts.select("key", "doc_id", "item.item_id", "n_shared", containment)
 
 
 def _partition_bounds(size: Column) -> tuple[Column, Column]:

@@ -59,6 +59,13 @@ def test_the_sample_corpus(spark, sample_dir):
     assert found and found == every_pair(rows, items)
 
 
+def test_a_document_that_holds_the_whole_benchmark(spark):
+    items = [(n, t.sentence(n, 40)) for n in range(5_000)]
+    dump = t.documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = ContainmentSearch().matches(dump, benchmark(spark, items))
+    assert values(found, "item_id", "containment") == [(n, 1.0) for n, _ in items]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     item, clean = t.sentence("item", 20), t.sentence("clean", 20)
     rows = [(None, item), (None, clean), (1, item), (1, item), (1, clean), (2, None)]
