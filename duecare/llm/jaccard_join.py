@@ -32,14 +32,24 @@ class JaccardJoin:
 
     Rows are told apart by id and text, so a row with a null or repeated id links by its own text.
     The nodes that share a prefix shingle are compared in tiles of about ``tile`` by ``tile``.
+    Shingles are counted ``block_bytes`` of text at a time, which takes some twenty times as much
+    memory. Larger blocks pack the counts of a larger corpus more tightly.
     """
 
-    def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, tile: int = 512):
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int = 5,
+        threshold: float = 0.8,
+        tile: int = 512,
+        block_bytes: int = 2**23,
+    ):
         if width < 1 or tile < 1 or not 0 < threshold <= 1:
             raise ValueError("width and tile must be positive, and the threshold in (0, 1]")
         self._docs, self._width, self._tile = docs, width, tile
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._profiles = materialize(prefix_profiles(docs, width, self._threshold), "profiles")
+        profiles = prefix_profiles(docs, width, self._threshold, block_bytes)
+        self._profiles = materialize(profiles, "profiles")
         self._nodes = materialize(_nodes(self._profiles), "nodes")
         self._postings = materialize(self._shared_postings(), "postings")
         needed = with_keys(docs, self._postings.select(F.col("entry.node").alias("key")))

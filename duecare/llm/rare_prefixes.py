@@ -44,7 +44,7 @@ _PROFILE = f"{_DOCUMENT}, prefix: array<struct<token: bigint, position: bigint,
 
 
 def prefix_profiles(
-    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int = 2**23
+    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
 ) -> DataFrame:
     """Per row: ``key``, ``doc_id``, ``n_shingles``, the set's ``fingerprint`` and its ``prefix``.
 

@@ -101,40 +101,47 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 12_000,
+    max_terms: int = 16_000_000,
     rank: int = 8,
     steps: int = 1_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Fit on a sample of at most ``max_rows`` of the documents that have a ``label`` of 0 or 1.
+    """Fit on a sample of the documents that have a ``label`` of 0 or 1.
 
-    The sample is the ids that hash lowest, so it doesn't depend on partitioning, and only its term
-    hashes leave the executors. Null ids and labels are passed over, an id counts once, and 1 wins
-    among its labels. With no labelled row, nothing is toxic. ``rank`` is the length of the terms'
-    vectors; 0 gives an additive model.
+    The sample is the ids that hash lowest, up to ``max_rows`` whole texts and ``max_terms`` terms
+    in all, and only its term hashes leave the executors. Null ids and labels are passed over, an id
+    counts once, and 1 wins among its labels. With no labelled row, nothing is toxic. ``rank`` is
+    the length of the terms' vectors; 0 gives an additive model.
     """
-    sample = _sample(docs, labels, max_rows, seed)
-    term_lists, toxic = sample["terms"].combine_chunks(), sample["label"].to_numpy()
-    by_id = np.argsort(sample["doc_id"].to_numpy())
-    del sample
-
+    term_lists, toxic = _sample(docs, labels, max_rows, max_terms, seed)
     space, random = TermSpace.learn(term_lists, toxic), np.random.default_rng(seed)
     bias = math.log(_toxic_share(toxic) / (1 - _toxic_share(toxic)))
     machine = FactorizationMachine.untrained(len(space.terms), rank, bias, random)
     trainer = AdagradTrainer(machine, weight_rate=2.0, factor_rate=0.1, decay=0.001)
     for _ in range(min(steps, _MAX_EPOCHS * len(toxic) // _BATCH_ROWS)):
-        chosen = random.choice(by_id, _BATCH_ROWS)
+        chosen = random.choice(len(toxic), _BATCH_ROWS)
         trainer.step(space.rows(term_lists.take(chosen)), toxic[chosen])
     return ToxicityModel(TermSpace(space.terms, space.salience), machine)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> pa.Table:
+def _sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_terms: int, seed: int
+) -> tuple[pa.ListArray, np.ndarray]:
+    """The term lists and labels, in an order that doesn't depend on partitioning."""
     present = usable_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
-    shuffled = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"))
-    chosen = materialize(shuffled.limit(max_rows), "toxicity-sample")
-    terms = batches.map_slices(whole_text(), _hashed_terms, "array<int>")
+    drawn = present.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw")
+    chosen = materialize(drawn.limit(max_rows), "toxicity-sample")
+    terms = batches.map_slices(whole_text(), _hashed_terms, "array<int>").alias("terms")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("doc_id", "label", terms.alias("terms"))
-    return rows.groupBy("doc_id", "label").agg(F.max("terms").alias("terms")).toArrow()
+    rows = texts.select("draw", "label", terms).groupBy("draw", "label")
+    rows = materialize(rows.agg(F.max("terms").alias("terms")), "toxicity-terms")
+
+    sizes = sorted(rows.select("draw", F.size("terms")).collect())
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_terms, "right")
+    if fitting < len(sizes):
+        rows = rows.where(F.col("draw") < sizes[fitting].draw)
+    sample = rows.toArrow().sort_by("draw")
+    return sample["terms"].combine_chunks(), sample["label"].to_numpy()
 
 
 def _toxic_share(labels: np.ndarray) -> float:

@@ -104,7 +104,8 @@ def test_insults_at_the_end_of_a_long_text_count_and_the_sample_is_bounded(spark
     labels = t.labels(spark, [(n, int(n % 5 == 0)) for n in range(600)])
     kept = fit_toxicity_model(docs, labels, max_rows=200).clean_documents(docs)
     assert values(kept, "doc_id") == [-2, *(n for n in range(600) if n % 5)]
-    assert len(fit_toxicity_model(docs, labels, max_rows=1).space.terms) == 0
+    for one_text_only in ({"max_rows": 1}, {"max_terms": 200}):
+        assert len(fit_toxicity_model(docs, labels, **one_text_only).space.terms) == 0
 
 
 @pytest.mark.parametrize("scored", [toxicity_of, quality_of])
