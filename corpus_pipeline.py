@@ -1,11 +1,15 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, what the stage before kept, and the folder of the tables. All but the
-last return the columns that they were given.
+last return the columns that they were given. To run it as a job:
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from duecare.llm.decontamination import ContainmentSearch
 from duecare.llm.jaccard_join import JaccardJoin
 from duecare.llm.line_dedup import without_repeated_lines
 from duecare.llm.queries import multilingual_codec, toxicity_model
+from duecare.session import build_session
 from duecare.sources.folders import materialize
 
 
@@ -28,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words all stay."""
+    """Keep the smallest id of each group of near copies. Texts without words form none."""
     return JaccardJoin(docs, width=5, threshold=0.8).one_per_component()
 
 
@@ -67,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
