@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecare.llm import queries
-from duecare.llm.corpus import is_held_out
+from duecare.llm.corpus import is_held_out, read_corpus_table
 from duecare.llm.factorization_machine import FactorizationMachine, SparseRows
 from duecare.llm.quality_classifier import (
     FourierFeatures,
@@ -46,25 +46,27 @@ def test_accuracy_on_the_held_out_documents(spark, data_root, label, threshold):
     for doc_id, held_out, score, predicted in rows:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= threshold)
+    judged = [(truth.get(row.doc_id), row.predicted) for row in rows if row.held_out]
     for side in (0, 1):
-        right = [row.predicted == side for row in rows if row.held_out and truth.get(row.doc_id) == side]
-        assert np.mean(right) > 0.88
+        assert np.mean([predicted == side for actual, predicted in judged if actual == side]) > 0.88
 
 
 @pytest.mark.parametrize("label", SCORERS)
 def test_held_out_labels_language_and_source_have_no_effect(spark, data_root, tmp_path, label):
     folder = str(data_root / "sf0.001")
-    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     flipped = F.when(is_held_out(), 1 - F.col(label)).otherwise(F.col(label))
     labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = (dict(values(SCORERS[label](spark, each), "doc_id", "score")) for each in (folder, str(tmp_path)))
+    results = (SCORERS[label](spark, each) for each in (folder, str(tmp_path)))
+    before, after = (dict(values(scored, "doc_id", "score")) for scored in results)
     assert after == pytest.approx(before, abs=1e-6)
 
 
 def test_the_machine_learns_pairs_that_additive_weights_cannot(spark):
     # Either word is as common in toxic as in harmless texts; only the pairing tells them apart.
-    pairs = {"useless martians": 1, "useless printers": 0, "welcome martians": 0, "welcome printers": 1}
+    pairs = {"useless martians": 1, "useless printers": 0}
+    pairs |= {"welcome martians": 0, "welcome printers": 1}
     chance, fillers, rows = random.Random(8), t.prose("filler", 30), []
     for n, pair in enumerate([*pairs] * 250):
         rows.append((n, " ".join([*chance.sample(fillers, 3), pair]), pairs[pair]))
@@ -90,7 +92,8 @@ def test_the_machine_adds_up_every_pair_and_its_gradient_is_right():
 
     _, by_entry = machine.gradients(row, np.ones(1))
     machine.factors[1, 2] += 1e-6
-    assert np.log(before / machine.predict(row)[0]) / 1e-6 == pytest.approx(by_entry[2, 2], rel=1e-3)
+    slope = np.log(before / machine.predict(row)[0]) / 1e-6
+    assert slope == pytest.approx(by_entry[2, 2], rel=1e-3)
 
 
 def test_insults_at_the_end_of_a_long_text_count_and_the_sample_is_bounded(spark):
@@ -109,7 +112,9 @@ def test_insults_at_the_end_of_a_long_text_count_and_the_sample_is_bounded(spark
 
 
 @pytest.mark.parametrize("scored", [toxicity_of, quality_of])
-@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 0), (0, 1), (3, 0), (None, 1), (4, None), (5, 7)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 1), (1, 1)], [(0, 0), (0, 1), (3, 0), (None, 1), (4, None), (5, 7)]]
+)
 def test_odd_rows_and_labels_still_give_every_row_a_score(spark, scored, labels):
     rows = [*enumerate(t.ODD_TEXTS), (3, "one"), (None, t.sentence("long", 200_000))]
     docs = t.with_clashing_columns(t.documents(spark, rows).union(t.broken_utf8(spark)))
@@ -129,9 +134,10 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 def test_partition_sums_give_the_ridge_solution_of_all_rows(spark):
     rows = [(n, t.sentence(n, 20 + n) + " |" * (n % 7)) for n in range(90)]
     described = with_statistics(t.documents(spark, rows, partitions=5))
-    model = fit_quality_model(described, t.labels(spark, [(n, int(n % 7 < 3)) for n in range(90)]), 32)
+    good = [int(n % 7 < 3) for n in range(90)]
+    model = fit_quality_model(described, t.labels(spark, enumerate(good)), n_features=32)
     design = model.features(described.orderBy("doc_id").toArrow()["statistics"].combine_chunks())
-    expected = np.linalg.solve(design.T @ design + 0.1 * np.eye(33), design.T @ (np.arange(90) % 7 < 3))
+    expected = np.linalg.solve(design.T @ design + 0.1 * np.eye(33), design.T @ good)
     assert model.weights == pytest.approx(expected)
     assert (np.diff(model.knots) > 0).all() and (np.diff(model.probabilities) > 0).all()
 

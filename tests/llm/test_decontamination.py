@@ -23,8 +23,8 @@ def every_pair(rows: list[tuple], items: list[tuple]) -> list[tuple]:
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
         return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
-    widest = ((item, max((n for n in range(1, 6) if shingles(text, n)), default=0), text) for item, text in items)
-    wanted = [(item, width, shingles(text, width)) for item, width, text in widest if width]
+    widths = {text: max(n for n in range(6) if shingles(text, n)) for _, text in items}
+    wanted = [(item, n, shingles(text, n)) for item, text in items if (n := widths[text])]
     found = []
     for doc_id, text in rows:
         own = {width: shingles(text, width) for width in {width for _, width, _ in wanted}}

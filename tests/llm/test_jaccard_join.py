@@ -44,14 +44,15 @@ def brute_components(rows: list[tuple], width: int, percent: int) -> list[tuple]
 
 
 def families(seed: int) -> list[tuple]:
-    """Texts that drift from each other by small edits, so that many pairs lie near any threshold."""
+    """Texts that drift apart by small edits, so that many pairs lie near any threshold."""
     chance, texts = random.Random(seed), list(t.ODD_TEXTS * 2)
     for family in range(14):
-        members = [t.prose((seed, family), chance.choice([2, 5, 12, 40, 90])) + ["the", "same", "end"]]
+        length = chance.choice([2, 5, 12, 40, 90])
+        members = [[*t.prose((seed, family), length), "the", "same", "end"]]
         for _ in range(14):
             words = list(chance.choice(members))
             at = chance.randrange(len(words))
-            words[at : at + chance.randint(0, 2)] = chance.choices(["x", "X", "É", "é"], k=chance.randint(0, 2))
+            words[at : at + chance.randint(0, 2)] = chance.choices("xXÉé", k=chance.randint(0, 2))
             members.append(words or ["x"])
         texts += [chance.choice([" ", "\t\n"]).join(words) for words in members]
     chance.shuffle(texts)
@@ -94,7 +95,7 @@ def test_prefixes_do_not_depend_on_how_blocks_are_cut(spark):
 
 def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     words, verified = t.prose("base", 150), []
-    rows = [(n, " ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]])) for n in range(900)]
+    rows = [(n, " ".join([*words[: n % 150], f"x{n}", *words[n % 150 + 1 :]])) for n in range(900)]
     verify = JaccardJoin._verified
 
     def noting(join, pairs):

@@ -49,8 +49,8 @@ def test_overlapping_and_touching_windows_merge(spark):
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, "a\nb\nc\nrest"), (3, "a\nb\nc"), (3, "a\nb\nc"), (4, "a\nb\nc\n "), (5, ""), (6, None)]
-    docs = t.with_clashing_columns(t.documents(spark, rows))
+    rows = [(None, "a\nb\nc\nrest"), (3, "a\nb\nc"), (3, "a\nb\nc"), (4, "a\nb\nc\n ")]
+    docs = t.with_clashing_columns(t.documents(spark, [*rows, (5, ""), (6, None)]))
     kept = without_repeated_lines(docs)
     expected = [(None, "rest", 4), *[(3, "a\nb\nc", 5)] * 2, (5, "", 0), (6, None, None)]
     assert values(kept, "doc_id", "text", "n_chars") == expected and kept.dtypes == docs.dtypes

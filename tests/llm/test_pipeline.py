@@ -103,7 +103,7 @@ def test_no_step_runs_python_or_compares_all_pairs(spark, sample_dir, monkeypatc
 
 
 def test_workers_need_no_copy_of_the_package_and_may_die(data_root, tmp_path):
-    """In a session of its own, where the first attempt of every task that reads the corpus fails."""
+    """In a session of its own, where every task that reads for the join fails at first."""
     script = f"""
 import sys
 sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
@@ -119,7 +119,8 @@ spark = build_session("local[2,2]", {{"spark.sql.shuffle.partitions": "2"}})
 folder = {str(data_root / "sf0.001")!r}
 docs = spark.read.parquet(folder + "/documents.parquet")
 retried = jaccard_join.JaccardJoin(docs.mapInArrow(fails_once, docs.schema), 4, 0.85).components()
-assert sorted(retried.collect()) == sorted(queries.near_duplicate_components(spark, folder).collect())
+undisturbed = queries.near_duplicate_components(spark, folder)
+assert sorted(retried.collect()) == sorted(undisturbed.collect())
 for name in {[job.__name__ for job in WITH_PYTHON]!r}:
     assert len(getattr(queries, name)(spark, folder).collect()) == docs.count()
 """

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from duecare.llm import robust_covariance
+from duecare.llm.corpus import read_corpus_table
 from duecare.llm.quality_rules import BASE_COUNTS_SQL, judge_quality
 from duecare.llm.queries import quality_verdicts
 from tests.comparing import assert_same_rows, values
@@ -30,11 +31,13 @@ def test_counts_of_odd_repetitive_and_very_long_texts(spark):
     docs = t.documents(spark, enumerate(texts))
     judged = judge_quality(t.with_clashing_columns(docs))
     assert_counts_as_in_sql(judged, docs)
-    assert set(values(judged, "base_failed", "kept", "distance")) == {(True, False, None), (False, True, None)}
+    verdicts = set(values(judged, "base_failed", "kept", "distance"))
+    assert verdicts == {(True, False, None), (False, True, None)}
 
 
 def test_the_sample_corpus_keeps_good_texts_and_loses_junk(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    labels = read_corpus_table(spark, sample_dir, "labels")
     judged = quality_verdicts(spark, sample_dir)
     assert_counts_as_in_sql(judged, docs)
     verdicts = values(judged.where("NOT base_failed").join(labels, "doc_id"), "quality", "kept")
@@ -62,7 +65,9 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_estimates_ignore_outliers_that_only_the_correlation_reveals(spark, monkeypatch, broadcast_limit):
+def test_estimates_ignore_outliers_that_only_the_correlation_reveals(
+    spark, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(robust_covariance, "_MAX_BROADCAST_GROUPS", broadcast_limit)
     chance, covariance = np.random.default_rng(3), np.array([[1, 0.95], [0.95, 1]])
     regular = chance.multivariate_normal([5, -5], covariance, 8_000)
@@ -83,4 +88,4 @@ def test_estimates_ignore_outliers_that_only_the_correlation_reveals(spark, monk
 def test_chi_squared_quantiles_are_those_of_the_tables():
     cases = {(0.5, 1): 0.455, (0.975, 2): 7.378, (0.999, 7): 24.322}
     for (level, freedom), value in cases.items():
-        assert robust_covariance.chi_squared_quantile(level, freedom) == pytest.approx(value, abs=1e-3)
+        assert round(robust_covariance.chi_squared_quantile(level, freedom), 3) == value

@@ -21,7 +21,8 @@ CLASHING_NAMES = (
 def prose(seed: object, n_words: int) -> list[str]:
     """Words that other seeds are unlikely to give."""
     chance = random.Random(str(seed))
-    return ["".join(chance.choices("abcdefghiklmnoprstu", k=chance.randint(3, 8))) for _ in range(n_words)]
+    lengths = (chance.randint(3, 8) for _ in range(n_words))
+    return ["".join(chance.choices("abcdefghiklmnoprstu", k=length)) for length in lengths]
 
 
 def sentence(seed: object, n_words: int) -> str:
