@@ -39,7 +39,8 @@ def root_node(text: Column) -> Column:
     number left, and a 0 placed after it is reached only if the text is exactly one value.
     """
     marked = F.regexp_replace(text, _SCALAR, f'"{_MARK}$1$2"')
-    values = F.from_json(F.concat(F.lit("["), marked, F.lit(",0]")), "array<string>", _STANDARD_JSON)
+    enclosed = F.concat(F.lit("["), marked, F.lit(",0]"))
+    values = F.from_json(enclosed, "array<string>", _STANDARD_JSON)
     return F.get(F.filter(F.array(values), lambda both: F.get(both, 1) == "0"), 0)[0]
 
 

@@ -120,7 +120,8 @@ WITH texts AS (
     SELECT source, patient_id, {json_scalar("item", "$.value")} AS telecom,
            {sql.phone("telecom", 1)} AS dialled, {sql.phone("telecom", 2)} AS fallback,
            regexp_replace(translate(telecom, '０１２３４５６７８９', '0123456789'),
-                          '((?:\d-?){{8}}\d)-(\d{{9}}|(?:0|62)(?:-?\d){{8}})', '\1|\2', 'g') AS apart,
+                          '((?:\d-?){{8}}\d)-(\d{{9}}|(?:0|62)(?:-?\d){{8}})',
+                          '\1|\2', 'g') AS apart,
            regexp_replace(replace(apart, '-', ''), '\b([0-9]{{1,5}}) ', '\1', 'g') AS digits
     FROM (SELECT *, unnest(telecoms) AS item FROM ({_CURRENT_RECORDS}))
 )

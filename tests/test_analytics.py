@@ -44,8 +44,8 @@ def test_coverage_keeps_pregnancies_without_a_visit_or_from_before_the_records(s
     observations, conditions, _ = b.cohort_inputs(spark, rows)
     episodes = pregnancies.episodes(observations, conditions)
     coverage = pregnancies.care_coverage(episodes, observations, b.TODAY)
-    columns = "pregnancies", "without_visit", "early_unobservable", "early_observable", "mean_visits"
-    assert values(coverage, "district", *columns) == [("HILL", 2, 1, 1, 1, 0.5)]
+    counts = "pregnancies", "without_visit", "early_unobservable", "early_observable"
+    assert values(coverage, "district", *counts, "mean_visits") == [("HILL", 2, 1, 1, 1, 0.5)]
 
 
 def test_attendance_is_open_until_the_seventh_day_is_over(spark):

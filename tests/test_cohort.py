@@ -261,7 +261,7 @@ def test_a_correction_after_the_run_is_not_blamed_on_the_server(spark):
     in_time = {"last_visit_date": "2024-01-12", "last_updated": b.utc("2024-01-12 05:00")}
     first = b.observation("corrected", **b.lmp("2023-10-20"), **in_time)
     afterwards = {"last_updated": b.utc("2024-01-15 03:00")}
-    rows = [first, first | b.lmp(b.DUE_LMP) | afterwards, b.observation("slow", **in_time) | afterwards]
-    inputs = b.cohort_inputs(spark, rows)
+    slow = b.observation("slow", **in_time) | afterwards
+    inputs = b.cohort_inputs(spark, [first, first | b.lmp(b.DUE_LMP) | afterwards, slow])
     missed = blind_spots.missed_through_late_records(*inputs, [b.TODAY], EXTRACT_RUN)
     assert values(missed, "identifier") == ["slow"]

@@ -140,7 +140,7 @@ def test_campaigns_are_bound_as_literals(spark, sample_dir):
 def test_readings_shuffle_json_only_after_the_bitmap(spark, sample_dir, like_a_cluster):
     readings = ingest.observation_readings(spark, sample_dir)
     assert sum("components" in shuffle for shuffle in shuffled_columns(plan_of(readings))) == 1
-    below_shuffle = re.split("Exchange hashpartitioning.*components", plan_of(readings, "simple"))[1]
+    below_shuffle = re.split("Exchange hash.*components", plan_of(readings, "simple"))[1]
     assert "LeftSemi" in below_shuffle.split("FileScan")[0]
 
 

@@ -307,12 +307,13 @@ def test_the_preview_can_be_written_to_one_folder_day_after_day(spark, tmp_path)
     tomorrow = replace(EXTRACT_RUN, run_at=EXTRACT_RUN.run_at + timedelta(days=1))
     for settings in (EXTRACT_RUN, EXTRACT_RUN, tomorrow):
         delivery.cohort_preview_export(spark, data, settings, str(tmp_path / "out"))
-    written = sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.glob("out/*/batch=*"))
-    assert written == [f"run_date=2024-01-{end}" for end in ("15/batch=0", "15/batch=1", "16/batch=0")]
+    written = Counter(path.parent.name for path in tmp_path.glob("out/*/batch=*"))
+    assert written == {"run_date=2024-01-15": 2, "run_date=2024-01-16": 1}
 
 
 def test_the_sheet_is_ordered_across_its_files_and_keeps_every_cell(spark, tmp_path):
-    cells = ["007", " a ", "a,b", '"', '""', 'a\\"', "\\", "a\nb", "a\r\nb", "\r", "#", "é😀", "", None]
+    cells = ["007", " a ", "a,b", '"', '""', 'a\\"', "\\", "a\nb", "a\r\nb", "\r", "#", "é😀"]
+    cells += ["", None]
     rows = [{"row_no": -n, "name": cell, "mode": cell} for n, cell in enumerate(cells * 3)]
     many_files = spark.newSession()
     many_files.conf.set("spark.sql.adaptive.enabled", "false")
@@ -322,7 +323,8 @@ def test_the_sheet_is_ordered_across_its_files_and_keeps_every_cell(spark, tmp_p
     expected = sorted((row["row_no"], row["name"] or "", row["mode"] or "") for row in rows)
     assert values(exported, "row_no", "name", "mode") == expected
     files = sorted(tmp_path.glob("batch=1/part-*"))
-    lines = [row for file in files for row in csv.DictReader(file.open(newline="", encoding="utf8"))]
+    readers = (csv.DictReader(file.open(newline="", encoding="utf8")) for file in files)
+    lines = [row for reader in readers for row in reader]
     assert len(files) > 1
     assert [(int(row["row_no"]), row["name"], row["mode"]) for row in lines] == expected
 
