@@ -19,11 +19,10 @@ from duecare.delivery.outbox import OUTBOX_SCHEMA, build_outbox, send_requests
 from duecare.delivery.senders import Sender
 from duecare.operators.cohort import selected_patients
 from duecare.operators.numbering import NumberedRows
-from duecare.operators.relational import without_keys_of
+from duecare.operators.relational import stacked, without_keys_of
 from duecare.settings import RunSettings
 from duecare.sources import folders, schemas
-from duecare.sources.ledger import logged_on
-from duecare.sources.report import report_month, typed_report
+from duecare.sources.report import typed_report
 from duecare.sources.stored import RunLog
 from duecare.sources.tables import read_table, table_path
 
@@ -117,15 +116,18 @@ class ReminderJob:
         self.report = RunLog(spark, table_path(folder, "report_sheet"), schemas.REPORT_SHEET)
 
     def take_over_ledger(self) -> None:
-        """Start the job's ledger from a copy of the shared one, so that it can be retired.
-
-        Does nothing once the job has a ledger.
-        """
-        self.ledger.start_from(self._shared("send_ledger"), F.trunc(logged_on(), "month"))
+        """Copy the shared ledger's rows that the job's own lacks, so that it can be retired."""
+        self.ledger.take_over(self._shared("send_ledger"))
 
     def take_over_report(self) -> None:
-        """The same as :meth:`take_over_ledger`, for the report."""
-        self.report.start_from(self._shared("report_sheet"), report_month())
+        """Copy the shared report's rows that the job's own lacks, so that it can be retired."""
+        self.report.take_over(self._shared("report_sheet"), key="row_no")
+
+    def whole_report(self) -> DataFrame:
+        """The shared report as it stands, copies of the rows it has lost, and the job's rows."""
+        shared = self._shared("report_sheet")
+        retired = without_keys_of(self.report.read_imported(), shared, ["row_no"])
+        return stacked(shared, retired, self.report.read_appended())
 
     def run(
         self,
@@ -181,7 +183,8 @@ class ReminderJob:
         return read_table(self.spark, self.shared_dir, table)
 
     def _current_ledger(self, settings: RunSettings) -> DataFrame:
-        return self._shared("send_ledger").union(self.ledger.read_month(settings.today))
+        own = self.ledger.read_imported(), self.ledger.read_month(settings.today)
+        return stacked(self._shared("send_ledger"), *own)
 
     def _append_report(self, settled: DataFrame, settings: RunSettings, run_id: str) -> None:
         """Add a run's rows in order of identifier, numbered on from the last existing row."""

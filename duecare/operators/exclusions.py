@@ -20,6 +20,7 @@ from duecare.operators.relational import computed_once, lookup, stacked
 from duecare.settings import RunSettings
 
 _MATCH_KEYS = ("identifier", "telecom")
+_HOT_KEYS = ("telecom",)
 
 
 def coded_conditions(conditions: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -69,7 +70,7 @@ def blockers(excluding: DataFrame, handled: DataFrame | None = None) -> DataFram
 
 
 def with_matches(
-    patients: DataFrame, todays_blockers: DataFrame, hot_keys: Sequence[str] = ("telecom",)
+    patients: DataFrame, todays_blockers: DataFrame, hot_keys: Sequence[str] = _HOT_KEYS
 ) -> DataFrame:
     """Add how many blockers of each kind match, as ``<kind>_by_identifier`` and ``_by_telecom``.
 
@@ -84,8 +85,7 @@ def with_matches(
     for key in _MATCH_KEYS:
         counts = {name: F.count_if(F.col("kind") == kind) for name, kind in _counters(key).items()}
         per_key = todays_blockers.groupBy(key).agg(*(c.alias(name) for name, c in counts.items()))
-        join = lookup if key in hot_keys else DataFrame.join
-        patients = join(patients, per_key, key, "left").fillna(0, list(counts))
+        patients = _joined(patients, per_key, key, hot_keys).fillna(0, list(counts))
     return patients.withColumn("copies", _copies())
 
 
@@ -104,7 +104,7 @@ def with_matches_per_run(patients: DataFrame, dated_blockers: DataFrame) -> Data
             .groupBy(key)
             .agg(F.collect_list(F.struct(*span, "count")).alias("spans"))
         )
-        matched = lookup(patients, per_key, key).withColumn("spans", F.filter("spans", _holds))
+        matched = _joined(patients, per_key, key).withColumn("spans", F.filter("spans", _holds))
         counts = {name: _span_total(kind) for name, kind in _counters(key).items()}
         patients = matched.withColumns(counts).drop("spans")
     return patients.withColumn("copies", _copies())
@@ -115,6 +115,13 @@ def matches_nothing() -> Column:
     return sum(F.col(name) for key in _MATCH_KEYS for name in _counters(key)) == 0
 
 
+def _joined(
+    patients: DataFrame, per_key: DataFrame, key: str, hot_keys: Sequence[str] = _HOT_KEYS
+) -> DataFrame:
+    join = lookup if key in hot_keys else DataFrame.join
+    return join(patients, per_key, key, "left")
+
+
 def _copies() -> Column:
     handled = F.col("handled_by_identifier") + F.col("handled_by_telecom") > 0
     return F.when(matches_nothing(), 1).when(handled, 0).otherwise(F.col("unlinked_by_telecom"))

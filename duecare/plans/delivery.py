@@ -141,9 +141,8 @@ def report_sheet_export(
 ) -> DataFrame:
     """Run the daily job and publish the whole report for staff, as CSV under ``sheet``."""
     job = open_job(spark, data_dir, out_dir)
-    job.take_over_report()
     job.run(*_health_records(spark, data_dir), settings, sender)
-    return export_sheet(job.report.read(), f"{job.folder}/sheet")
+    return export_sheet(job.whole_report(), f"{job.folder}/sheet")
 
 
 def reminder_dry_run(

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecare.operators.relational import top_row, without_keys_of
@@ -21,16 +21,22 @@ _IMPORTED = "imported"
 
 @dataclass(frozen=True)
 class RunLog:
-    """An append-only table, partitioned by month and within it by the run that added the rows."""
+    """An append-only table, partitioned by month and within it by the run that added the rows.
+
+    Rows taken over from elsewhere lie apart, under ``month=imported``.
+    """
 
     spark: SparkSession
     path: str
     schema: str
 
-    def start_from(self, earlier_rows: DataFrame, month: Column) -> None:
-        """Create the table from rows kept elsewhere so far. Does nothing if the table exists."""
-        rows = earlier_rows.withColumns({"month": month, "run_id": F.lit(_IMPORTED)})
-        folders.publish(rows, self.path, ["month", "run_id"])
+    def take_over(self, earlier_rows: DataFrame, key: str | None = None) -> None:
+        """Copy in the rows that aren't imported yet, told by ``key`` or else by all their cells."""
+        folder, rows = self._imported_folder(), earlier_rows
+        if imports := folders.partition_values(self.spark, folder, "run_id"):
+            known = self.read_imported()
+            rows = without_keys_of(rows, known, [key]) if key else rows.exceptAll(known)
+        folders.publish(rows, f"{folder}/run_id=copy-{len(imports)}", unless_empty=bool(imports))
 
     def append(self, rows: DataFrame, day: date, run_id: str) -> None:
         """Add one run's rows. Adding a run again changes nothing."""
@@ -45,12 +51,16 @@ class RunLog:
         return self._read(self.path, "month", "run_id").drop("month", "run_id")
 
     def read_appended(self) -> DataFrame:
-        """The rows that runs have added, without those the table started from."""
+        """The rows that runs have added, without the imported ones."""
         rows = self._read(self.path, "month", "run_id")
-        return rows.where(F.col("run_id") != _IMPORTED).drop("month", "run_id")
+        return rows.where(F.col("month") != _IMPORTED).drop("month", "run_id")
+
+    def read_imported(self) -> DataFrame:
+        """The rows that were taken over."""
+        return self._read(self._imported_folder(), "run_id").drop("run_id")
 
     def read_month(self, day: date) -> DataFrame:
-        """The rows of one month, without so much as listing the others."""
+        """The rows that runs added in one month, without so much as listing the others."""
         return self._read(self._month_folder(day), "run_id").drop("run_id")
 
     def read_run(self, day: date, run_id: str) -> DataFrame:
@@ -61,6 +71,9 @@ class RunLog:
         schema = ", ".join([self.schema, *(f"{name} string" for name in partitions)])
         return folders.read_or_empty(self.spark, folder, schema)
 
+    def _imported_folder(self) -> str:
+        return f"{self.path}/month={_IMPORTED}"
+
     def _month_folder(self, day: date) -> str:
         return f"{self.path}/month={day.replace(day=1)}"
 

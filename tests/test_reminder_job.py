@@ -246,6 +246,22 @@ def test_report_rows_are_numbered_on_from_the_shared_sheet(spark, tmp_path):
     assert values(report, "row_no", "identifier") == list(enumerate(identifiers, start=7))
 
 
+def test_a_store_in_use_still_gets_all_earlier_rows(spark, tmp_path):
+    data, store = tmp_path / "data", str(tmp_path / "store")
+    old = b.ledger_row("old", at="2023-12-01")
+    b.write_tables(data, observations=[b.observation("M1")], report_sheet=[{"row_no": 5}])
+    delivery.reminder_run(spark, str(data), out_dir=store)
+    for copies in (1, 2, 2):
+        edited = [{"row_no": 5, "identifier": f"edit {copies}"}]
+        b.write_tables(data, send_ledger=[old] * copies, report_sheet=edited)
+        ledger = delivery.ledger_append(spark, str(data), out_dir=store)
+        assert values(ledger, "identifier") == ["M1", *["old"] * copies]
+        ReminderJob(spark, store, str(data)).take_over_report()
+    sheet = delivery.report_sheet_export(spark, str(data), out_dir=store)
+    assert values(sheet, "row_no", "identifier") == [(5, "edit 2"), (6, "M1")]
+    assert values(ReminderJob(spark, store).whole_report(), "row_no") == [5, 6]
+
+
 def test_a_live_run_needs_a_sender(job, records):
     with pytest.raises(ValueError, match="sender"):
         job.run(*records, LIVE_EXTRACT_RUN)
