@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from duecare.llm.arrays import sliding
 from duecare.llm.corpus import document_key, whole_text, without_keys
-from duecare.operators.relational import computed_once, split_by_keys
+from duecare.operators.relational import computed_once, lookup, split_by_keys
 from duecare.sources.folders import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PARTITIONS_PER_DOUBLING = 4
+_ITEMS_IN_A_TEMPLATE = 8
 _MAX_BROADCAST_HASHES = 500_000
 
 
@@ -81,18 +82,33 @@ class ContainmentSearch:
             F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
             "width",
             F.array_distinct(_shingles(words, width)).alias("shingles"),
-            F.slice(_ascending_hashes(words, width), 1, self._item_sketch_size()).alias("sketch"),
+            _ascending_hashes(words, width).alias("hashes"),
         )
         smallest, _ = _partition_bounds(F.size("shingles"))
-        least_shared = F.greatest(F.floor(self.threshold * smallest), F.lit(1))
-        depth = 1 - F.pow(self.miss_rate / 2, 1 / least_shared)
-        return items.withColumns({"least_shared": least_shared, "depth": depth})
-
-    def _item_sketch_size(self) -> int:
-        """So many min-hashes that a document at the threshold hardly ever lacks them all."""
-        if self.threshold == 1:
-            return 1
-        return math.ceil(math.log(self.miss_rate / 2, 1 - self.threshold))
+        needed = F.greatest(F.floor(self.threshold * smallest), F.lit(1)).cast("int")
+        skipped = F.slice(F.coalesce("template", F.array()), 1, needed - 1)
+        items = items.join(_templates(items), "item", "left").withColumns(
+            {"hashes": F.array_except("hashes", skipped), "least_shared": needed - F.size(skipped)}
+        )
+
+        # Either sketch may miss the shared shingles, and each gets half of the allowed chance.
+        allowed, least_shared = self.miss_rate / 2, F.col("least_shared")
+        length = F.ceil(math.log(allowed) / F.log1p(-least_shared / F.size("hashes"))).cast("int")
+        sketch = F.slice("hashes", 1, F.coalesce(length, F.lit(1)))
+        depth = 1 - F.pow(allowed, 1 / least_shared)
+        return items.withColumns({"sketch": sketch, "depth": depth}).drop("hashes", "template")
+
+
+def _templates(items: DataFrame) -> DataFrame:
+    """Per ``item``, its hashes that many items have, such as an instruction's; commonest first.
+
+    They stay out of sketches as long as a match needs another shingle too. Otherwise every document
+    that quotes the instruction would pair with every item.
+    """
+    hashes = items.select("item", F.explode("hashes").alias("hash"))
+    common = hashes.groupBy("hash").count().where(F.col("count") >= _ITEMS_IN_A_TEMPLATE)
+    ranked = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)["hash"]
+    return lookup(hashes, common, "hash", "inner").groupBy("item").agg(ranked.alias("template"))
 
 
 def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:

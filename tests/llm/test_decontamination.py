@@ -66,6 +66,20 @@ def test_a_document_that_holds_the_whole_benchmark(spark):
     assert values(found, "item_id", "containment") == [(n, 1.0) for n, _ in items]
 
 
+def test_an_instruction_that_all_items_share_pairs_nothing_by_itself(spark, monkeypatch):
+    instruction, find, counts = t.sentence("instruction", 30), decontamination._candidates, []
+    items = [(n, f"{instruction} {t.sentence(n, 20)}") for n in range(200)]
+    rows = [(n, f"{instruction} {t.sentence(n, 20)} and more") for n in range(195, 400)]
+
+    def counting(texts, index):
+        counts.append(find(texts, index).count())
+        return find(texts, index)
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    found = ContainmentSearch().matches(t.documents(spark, rows), benchmark(spark, items))
+    assert values(found, "doc_id", "item_id") == [(n, n) for n in range(195, 200)] and counts == [5]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     item, clean = t.sentence("item", 20), t.sentence("clean", 20)
     rows = [(None, item), (None, clean), (1, item), (1, item), (1, clean), (2, None)]
