@@ -113,7 +113,7 @@ class TreeEncoder:
             except UnicodeDecodeError:
                 return vocabulary.merge(data)
 
-        self._merge, self._parts = merge, PieceMemo(merge)
+        self._merge, self._parts = merge, PieceMemo(merge, capacity=2**21)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""

@@ -20,7 +20,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_REMEMBERED_BYTES = 2**23
 
 
 class Pieces(NamedTuple):
@@ -39,18 +38,18 @@ class Pieces(NamedTuple):
 
 
 class PieceMemo:
-    """The lists that ``compute`` gives for byte strings, remembered up to a few megabytes.
+    """The lists that ``compute`` gives for byte strings, remembered for ``capacity`` bytes.
 
     They are kept as Arrow arrays, so only the strings that are new reach Python, in sorted order.
     """
 
-    def __init__(self, compute: Callable[[bytes], list[int]]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[bytes], list[int]], capacity: int):
+        self._compute, self._capacity = compute, capacity
         self._forget()
 
     def between(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists for the parts from each offset to the next, end to end, and their lengths."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
+        if self._known.nbytes > self._capacity:
             self._forget()
         buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)

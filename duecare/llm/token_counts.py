@@ -76,7 +76,7 @@ class PrefixCounter:
         longest_first = sorted(vocabulary.special_tokens, key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._piece_counts = _PieceRecurrence(vocabulary).counts
-        self._pieces, self._classes = PieceMemo(self._piece_counts), classes
+        self._pieces, self._classes = PieceMemo(self._piece_counts, capacity=2**23), classes
 
     def counts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the token counts of ``text[:0]``, ``text[:1]`` and so on to its end."""
