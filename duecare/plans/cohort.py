@@ -92,7 +92,8 @@ def cohort_backfill(
     folder = output_folder(spark, out_dir, "backfill")
     table = PartitionedTable(spark, folder, "run_date", replay.DATED_COHORT_SCHEMA)
     inputs = read_cohort_inputs(spark, data_dir)
-    table.replace(replay.replayed_cohorts(*inputs, days, settings), days)
+    cohorts = replay.replayed_cohorts(*inputs, days, settings)
+    table.replace(cohorts.hint("rebalance", "run_date"), days)
     return table.read()
 
 

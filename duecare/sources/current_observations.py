@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duecare.operators.relational import top_row
@@ -10,6 +10,7 @@ from duecare.sources import schemas
 from duecare.sources.stored import PartitionedTable
 
 _SCHEMA = f"{schemas.OBSERVATIONS}, first_load bigint, last_load bigint, bucket int"
+_IDS_PER_STRETCH = 2**15
 
 
 class CurrentObservations:
@@ -35,14 +36,23 @@ class CurrentObservations:
         stored = self.table.read().where(F.col("bucket").isin(touched)).drop("bucket")
         loaded = top_row(rows, ["observation_id"], F.desc("last_updated"))
         loaded = loaded.withColumns({"first_load": load, "last_load": load})
-        both = stored.select("observation_id", F.struct("*").alias("old")).join(
-            loaded.select("observation_id", F.struct("*").alias("new")), "observation_id", "full"
+        # Tasks get stretches of neighbouring ids, so that each writes few files.
+        stretch = F.expr(f"observation_id div {_IDS_PER_STRETCH}")
+        versions = Window.partitionBy("stretch", "observation_id")
+        newest_first = versions.orderBy(F.desc("last_updated"), "last_load")
+        whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        merged = {
+            "rank": F.row_number().over(newest_first),
+            "first_load": F.min("first_load").over(whole),
+        }
+        current = (
+            stored.unionByName(loaded)
+            .withColumn("stretch", stretch)
+            .repartition("stretch")
+            .withColumns(merged)
+            .where(F.col("rank") == 1)
+            .drop("stretch", "rank")
         )
-        corrected = F.when(
-            F.col("new.last_updated") > F.col("old.last_updated"),
-            F.col("new").withField("first_load", F.col("old.first_load")),
-        )
-        current = both.select(F.coalesce(corrected, "old", "new").alias("row")).select("row.*")
         self.table.replace(current.withColumn("bucket", self._bucket), touched)
 
     def read(self) -> DataFrame:

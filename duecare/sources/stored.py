@@ -171,9 +171,12 @@ class PartitionedTable(Batches):
     schema: str
 
     def replace(self, rows: DataFrame, values: Iterable[object]) -> None:
-        """Make ``rows`` the content of the partitions ``values``, even of those that get none."""
+        """Make ``rows`` the content of the partitions ``values``, even of those that get none.
+
+        Each task writes a file per value that it has, so bring a value's rows together first.
+        """
         folders.publish(
-            rows.hint("rebalance", self.column),
+            rows,
             self.next_folder(),
             partition_by=[self.column],
             subfolders=[f"{self.column}={value}" for value in values],

@@ -44,4 +44,5 @@ class TriggeredCohorts(Feed):
         if days:
             # Read anew for every batch, to see the files that have landed in the meantime.
             inputs = read_cohort_inputs(self.spark, self.data_dir)
-            self.table.replace(replayed_cohorts(*inputs, days, self.settings), sorted(days))
+            cohorts = replayed_cohorts(*inputs, days, self.settings)
+            self.table.replace(cohorts.hint("rebalance", "run_date"), sorted(days))
