@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecare.operators import relational
+from duecare.operators.relational import split_by_keys
 from duecare.sources.tables import table_path
 
 SCHEMAS = {
@@ -41,21 +41,21 @@ def document_key() -> Column:
     )
 
 
-def split_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_documents(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that may be among ``keys.key``, and those that need no shuffle to tell."""
-    return relational.split_by_keys(docs, document_key(), keys.select("key"))
+    return split_by_keys(docs, document_key(), keys.select("key"))
 
 
 def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents among ``keys.key``."""
-    suspects, _ = split_by_keys(docs, keys)
+    suspects, _ = split_documents(docs, keys)
     wanted = keys.select(F.col("key").alias("wanted"))
     return suspects.join(wanted, document_key() == wanted["wanted"], "left_semi")
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents that are not among ``keys.key``."""
-    suspects, others = split_by_keys(docs, keys)
+    suspects, others = split_documents(docs, keys)
     unwanted = keys.select(F.col("key").alias("unwanted"))
     cleared = suspects.join(unwanted, document_key() == unwanted["unwanted"], "left_anti")
     return others.union(cleared)

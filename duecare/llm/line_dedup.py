@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecare.llm.arrays import let, sliding
-from duecare.llm.corpus import document_key, split_by_keys
-from duecare.operators.relational import computed_once, lookup, stacked
+from duecare.llm.corpus import document_key, split_documents
+from duecare.operators.relational import computed_once, lookup, split_by_keys, stacked
 from duecare.sources.folders import materialize
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -50,7 +50,7 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     found = materialize(_repeated_spans(docs, window), "line-spans")
     suspects, others = (
         part.select(document_key().alias("key"), F.struct("*").alias("row"))
-        for part in split_by_keys(docs, found)
+        for part in split_documents(docs, found)
     )
     rows = stacked(suspects.join(found, "key", "left"), others).select(
         "row", F.coalesce("spans", F.array()).alias("spans")
@@ -76,6 +76,8 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         .agg(F.min(place).alias("original"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
+    repeated = materialize(repeated, "repeated-windows")
+    windows, _ = split_by_keys(windows, F.col("hash0"), repeated.select("hash0"))
     later = lookup(windows, repeated, ["hash0", "hash1"], "inner").where(place != F.col("original"))
     covered = F.sort_array(F.collect_set(F.struct("first", "last")))
     return later.groupBy("key").agg(let(covered, _merged).alias("spans"))
