@@ -81,7 +81,7 @@ def suppression_entries(ledger: DataFrame) -> DataFrame:
 def broadcast_counts(responses: DataFrame) -> DataFrame:
     """Distinct broadcasts per day and template, although the log's responses overlap."""
     entries = log_entries(responses).select("send_day", "template_id", "broadcast_id")
-    broadcasts = distinct_stream(entries.dropna(subset=["send_day", "broadcast_id"]))
+    broadcasts = entries.dropna(subset=["send_day", "broadcast_id"]).dropDuplicates()
     return broadcasts.groupBy("send_day", "template_id").agg(F.count("*").alias("broadcasts"))
 
 
