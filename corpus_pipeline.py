@@ -18,12 +18,17 @@ from duecare.llm.decontamination import ContainmentSearch
 from duecare.llm.jaccard_join import JaccardJoin
 from duecare.llm.line_dedup import without_repeated_lines
 from duecare.llm.queries import multilingual_codec, toxicity_model
-from duecare.session import build_session
+from duecare.session import build_session, set_if_unset
 from duecare.sources.folders import materialize
 
+# A batch of texts is held several times over, outside the JVM's heap and in the Python worker. The
+# stages that use Python keep batches small, unless the session's owner has chosen a size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more. Null and empty texts score as having no terms."""
+    set_if_unset(spark, _SMALL_BATCHES)
     return toxicity_model(docs, sf_dir).clean_documents(docs)
 
 
@@ -34,6 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words form none."""
+    set_if_unset(spark, _SMALL_BATCHES)
     return JaccardJoin(docs, width=5, threshold=0.8).one_per_component()
 
 
@@ -47,6 +53,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     ``round_trip`` says whether the ids decode to the text.
     """
+    set_if_unset(spark, _SMALL_BATCHES)
     encoded = docs.withColumn("token_ids", multilingual_codec(spark).round_trip(F.col("text")))
     trip = F.col("token_ids")
     columns = {
