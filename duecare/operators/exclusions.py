@@ -2,7 +2,8 @@
 
 A patient is matched by identifier *or* by raw phone text. Written as one join, that condition
 would compare every patient with every record. Here the records are first reduced to one row per
-identifier and one per phone text, and each patient is looked up once in either.
+text that is an identifier or a phone, and each patient is looked up there twice. Both lookups read
+the same shuffle, so the records are scanned and parsed once.
 """
 
 from __future__ import annotations
@@ -82,10 +83,18 @@ def with_matches(
     Only the ``hot_keys``, which many patients may share, pay for a join that can be split. Staged
     patients are unique by identifier and already partitioned by it.
     """
+    counts = {
+        name: F.count_if((F.col("match_key") == key) & (F.col("kind") == kind))
+        for key in _MATCH_KEYS
+        for name, kind in _counters(key).items()
+    }
+    # As separate columns, each lookup would prune the other's counts and need a scan of its own.
+    per_text = _under_each_key(todays_blockers).groupBy("match_text")
+    per_text = per_text.agg(F.array(*counts.values()).alias("counts"))
+    found = {name: F.coalesce(F.col("counts")[at], F.lit(0)) for at, name in enumerate(counts)}
     for key in _MATCH_KEYS:
-        counts = {name: F.count_if(F.col("kind") == kind) for name, kind in _counters(key).items()}
-        per_key = todays_blockers.groupBy(key).agg(*(c.alias(name) for name, c in counts.items()))
-        patients = _joined(patients, per_key, key, hot_keys).fillna(0, list(counts))
+        own = {name: found[name] for name in _counters(key)}
+        patients = _joined(patients, per_text, key, hot_keys).withColumns(own).drop("counts")
     return patients.withColumn("copies", _copies())
 
 
@@ -96,16 +105,17 @@ def with_matches_per_run(patients: DataFrame, dated_blockers: DataFrame) -> Data
     one. Blockers are counted per such span instead of being copied for every run. A key's list of
     spans is bounded by the run dates and templates, however many rows the key has.
     """
-    span = ("first_day", "last_day", "template", "kind")
+    span = ("first_day", "last_day", "template", "kind", "match_key")
+    per_text = (
+        _under_each_key(dated_blockers)
+        .groupBy("match_text", *span)
+        .count()
+        .groupBy("match_text")
+        .agg(F.collect_list(F.struct(*span, "count")).alias("spans"))
+    )
     for key in _MATCH_KEYS:
-        per_key = (
-            dated_blockers.groupBy(key, *span)
-            .count()
-            .groupBy(key)
-            .agg(F.collect_list(F.struct(*span, "count")).alias("spans"))
-        )
-        matched = _joined(patients, per_key, key).withColumn("spans", F.filter("spans", _holds))
-        counts = {name: _span_total(kind) for name, kind in _counters(key).items()}
+        matched = _joined(patients, per_text, key).withColumn("spans", F.filter("spans", _holds))
+        counts = {name: _span_total(key, kind) for name, kind in _counters(key).items()}
         patients = matched.withColumns(counts).drop("spans")
     return patients.withColumn("copies", _copies())
 
@@ -115,11 +125,17 @@ def matches_nothing() -> Column:
     return sum(F.col(name) for key in _MATCH_KEYS for name in _counters(key)) == 0
 
 
+def _under_each_key(rows: DataFrame) -> DataFrame:
+    """Each blocker twice, with the ``match_key`` and its value as ``match_text``."""
+    keys = (F.struct(F.lit(key), F.col(key).alias("text")) for key in _MATCH_KEYS)
+    return rows.select("*", F.inline(F.array(*keys)).alias("match_key", "match_text"))
+
+
 def _joined(
-    patients: DataFrame, per_key: DataFrame, key: str, hot_keys: Sequence[str] = _HOT_KEYS
+    patients: DataFrame, per_text: DataFrame, key: str, hot_keys: Sequence[str] = _HOT_KEYS
 ) -> DataFrame:
     join = lookup if key in hot_keys else DataFrame.join
-    return join(patients, per_key, key, "left")
+    return join(patients, per_text.withColumnRenamed("match_text", key), key, "left")
 
 
 def _copies() -> Column:
@@ -137,9 +153,10 @@ def _holds(span: Column) -> Column:
     return on_the_day & (span["template"].isNull() | (span["template"] == F.col("template_id")))
 
 
-def _span_total(kind: str) -> Column:
+def _span_total(key: str, kind: str) -> Column:
+    def add(total: Column, span: Column) -> Column:
+        is_wanted = (span["match_key"] == key) & (span["kind"] == kind)
+        return total + F.when(is_wanted, span["count"]).otherwise(0)
+
     zero = F.lit(0).cast("long")
-    total = F.aggregate(
-        "spans", zero, lambda n, span: n + F.when(span["kind"] == kind, span["count"]).otherwise(0)
-    )
-    return F.coalesce(total, zero)
+    return F.coalesce(F.aggregate("spans", zero, add), zero)

@@ -29,6 +29,20 @@ def scans_of(plan: str, table: str) -> list[str]:
     return [block for block in plan.split("\n\n") if f"/{table}.parquet]" in block]
 
 
+def tables_scanned(rows: DataFrame) -> list[str]:
+    """The table of every scan that ran. A reused shuffle is a leaf, so it counts once."""
+    tables, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            path = node.relation().location().rootPaths().head()
+            tables.append(path.getName().removesuffix(".parquet"))
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return tables
+
+
 @contextmanager
 def configured(spark, conf: dict[str, str]):
     before = {name: spark.conf.get(name) for name in conf}
@@ -122,13 +136,33 @@ def test_a_phone_that_a_third_of_all_patients_share_is_split(spark, like_a_clust
     assert "SortMergeJoin(skew=true) [telecom" in plan_of(per_phone, "simple")
 
 
+def test_a_text_under_one_key_matches_nothing_under_the_other(spark):
+    columns = "identifier string, telecom string"
+    today, template = F.lit(EXTRACT_RUN.today), F.lit("t")
+    patients = spark.createDataFrame([("0811", "X"), ("X", "0822"), ("Y", "0811")], columns)
+    patients = patients.withColumns({"run_date": today, "template_id": template})
+    blockers = exclusions.blockers(spark.createDataFrame([("X", "0811")], columns))
+    blockers = blockers.withColumns({"first_day": today, "last_day": today, "template": template})
+    for match in (exclusions.with_matches, exclusions.with_matches_per_run):
+        found = values(match(patients, blockers), "identifier", "copies")
+        assert found == [("0811", 1), ("X", 0), ("Y", 0)]
+
+
 def shuffled_columns(plan: str) -> list[str]:
     return [block for block in plan.split("\n\n") if re.match(r"\n?\(\d+\) Exchange", block)]
 
 
 def test_the_identifier_counts_are_shuffled_once(spark, sample_dir, like_a_cluster):
     plan = plan_of(cohort.due_cohort(spark, sample_dir), "simple")
-    assert plan.count("Exchange hashpartitioning(identifier") == 2, "estimates and blockers"
+    assert plan.count("Exchange hashpartitioning(identifier") == 1, "only the estimates"
+
+
+@pytest.mark.parametrize("plan", [cohort.due_cohort, cohort.all_campaigns_cohort])
+def test_both_match_keys_share_one_scan_of_conditions_and_ledger(spark, sample_dir, plan):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = plan(spark, sample_dir)
+        rows.collect()
+    assert sorted(tables_scanned(rows)) == ["conditions", "observations", "send_ledger"]
 
 
 def test_campaigns_are_bound_as_literals(spark, sample_dir):
