@@ -81,7 +81,7 @@ def token_budgets(
         F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
-        chars_within(F.col("prefix_tokens"), limit).alias("chars_within_limit"),
+        chars_within(F.col("budget_chars"), limit).alias("chars_within_limit"),
     )
 
 

@@ -5,8 +5,8 @@ tokens a prefix has. The recurrence here can. Dropping the last token of a BPE e
 encoding of the rest, and of all tokens that end at a byte, exactly one stays apart from the last
 token before it. So ``count[end] = count[end - len(token)] + 1`` for that token.
 
-The counts are stored per character. Questions about budgets and truncation are then lookups in
-the JVM, with no tokenizer.
+The counts are stored per character, and their inverse per token. A question about a length or a
+budget is then one lookup in the JVM, with no tokenizer and no pass over the text.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecare.llm.batches import as_lists, map_slices
+from duecare.llm.batches import as_lists, as_structs, map_slices
 from duecare.llm.corpus import whole_text
 from duecare.llm.pieces import CONTRACTIONS, PieceMemo, character_classes, split_pieces
 from duecare.llm.vocabulary import Vocabulary
@@ -32,7 +32,10 @@ _LONG_CONTRACTIONS = {f"'{ending}".encode() for ending in CONTRACTIONS if len(en
 
 
 def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with ``n_tokens``, and ``prefix_tokens[i]``, the count for the first i characters.
+    """``docs`` with ``n_tokens`` and two tables, ``prefix_tokens`` and ``budget_chars``.
+
+    ``prefix_tokens[i]`` is the count for the first i characters. ``budget_chars[n]`` is the length
+    of the longest prefix of at most n tokens, for every n up to ``n_tokens``.
 
     Counts are those of the ``tokenizers`` library: a special token's string counts as one token,
     and none is added. A null text counts as empty, and broken UTF-8 as U+FFFD.
@@ -44,29 +47,47 @@ def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counter = PrefixCounter(Vocabulary(**tables.value), classes.value)
         for texts in slices:
             counts = counter.counts(texts.to_pylist())
-            yield as_lists(np.concatenate(counts), [len(each) for each in counts])
+            lengths = [longest_prefixes(each) for each in counts]
+            yield as_structs(counts=_one_list_each(counts), lengths=_one_list_each(lengths))
 
-    counted = docs.withColumn("prefix_tokens", map_slices(whole_text(), count, "array<int>"))
-    return counted.withColumn("n_tokens", F.element_at("prefix_tokens", -1).cast("bigint"))
+    tables = map_slices(whole_text(), count, "counts array<int>, lengths array<int>")
+    counts, lengths = F.col("prefix_tokens.counts"), F.col("prefix_tokens.lengths")
+    n_tokens = F.element_at(counts, -1).cast("bigint")
+    return docs.withColumn("prefix_tokens", tables).withColumns(
+        {"prefix_tokens": counts, "budget_chars": lengths, "n_tokens": n_tokens}
+    )
 
 
 def tokens_in_first(prefix_tokens: Column, n_chars: Column | int) -> Column:
     """The token count of the text cut after ``n_chars`` characters, or whole if it is shorter."""
-    place = F.least(F.greatest(F.lit(n_chars), F.lit(0)), F.size(prefix_tokens) - 1)
-    return F.get(prefix_tokens, place.cast("int"))
+    return _entry_or_last(prefix_tokens, F.greatest(F.lit(n_chars), F.lit(0)))
+
+
+def chars_within(budget_chars: Column, budget: Column | int) -> Column:
+    """The length of the longest prefix within ``budget``; null if that is negative or null."""
+    return _entry_or_last(budget_chars, F.lit(budget))
 
 
-def chars_within(prefix_tokens: Column, budget: Column | int) -> Column:
-    """The length of the longest prefix of at most ``budget`` tokens; null if that is negative.
+def truncated(text: Column, budget_chars: Column, budget: Column | int) -> Column:
+    """The longest prefix of the text that encodes to at most ``budget`` tokens."""
+    return F.left(F.make_valid_utf8(text), chars_within(budget_chars, budget))
+
 
-    Counts may fall as a word is completed, so this is not the first place that exceeds the budget.
+def longest_prefixes(counts: np.ndarray) -> np.ndarray:
+    """For each budget up to the last of the prefix ``counts``, the last place that keeps to it.
+
+    Counts may fall as a word is completed, so the first place over a budget is not always the end.
     """
-    return F.array_max(F.transform(prefix_tokens, lambda n, chars: F.when(n <= budget, chars)))
+    least_ahead = np.minimum.accumulate(counts[::-1])
+    return np.cumsum(np.bincount(least_ahead), dtype=np.int32) - 1
 
 
-def truncated(text: Column, prefix_tokens: Column, budget: Column | int) -> Column:
-    """The longest prefix of the text that encodes to at most ``budget`` tokens."""
-    return F.left(F.make_valid_utf8(text), chars_within(prefix_tokens, budget))
+def _entry_or_last(table: Column, place: Column) -> Column:
+    return F.when(place >= 0, F.get(table, F.least(place, F.size(table) - 1).cast("int")))
+
+
+def _one_list_each(arrays: list[np.ndarray]) -> pa.ListArray:
+    return as_lists(np.concatenate(arrays), [len(each) for each in arrays])
 
 
 class PrefixCounter:
