@@ -41,7 +41,7 @@ def map_slices(
 def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The rows of the batches, about a megabyte at a time."""
     for batch in batches:
-        for start, stop in row_ranges(batch, _SLICE_BYTES):
+        for start, stop in _row_ranges(batch, _SLICE_BYTES):
             yield batch[start:stop]
 
 
@@ -51,12 +51,10 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def row_ranges(
-    values: pa.Array, size: int, row_bytes: int = _ROW_BYTES
-) -> Iterator[tuple[int, int]]:
+def _row_ranges(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of whole rows that start within ``size`` bytes of each other."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    lengths = measure(values).fill_null(0).to_numpy().astype(np.int64) + row_bytes
+    lengths = measure(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     starts = np.cumsum(lengths) - lengths
     return pairwise([*run_starts(starts // size).tolist(), len(values)])
 

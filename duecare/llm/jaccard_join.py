@@ -33,7 +33,7 @@ class JaccardJoin:
     Rows are told apart by id and text, so a row with a null or repeated id links by its own text.
     The nodes that share a prefix shingle are compared in tiles of about ``tile`` by ``tile``.
     Shingles are counted ``block_bytes`` of text at a time, which takes some twenty times as much
-    memory. Larger blocks pack the counts of a larger corpus more tightly.
+    memory and changes no result. By default it grows with the square root of the corpus.
     """
 
     def __init__(
@@ -42,7 +42,7 @@ class JaccardJoin:
         width: int = 5,
         threshold: float = 0.8,
         tile: int = 512,
-        block_bytes: int = 2**23,
+        block_bytes: int | None = None,
     ):
         if width < 1 or tile < 1 or not 0 < threshold <= 1:
             raise ValueError("width and tile must be positive, and the threshold in (0, 1]")

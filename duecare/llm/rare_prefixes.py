@@ -14,9 +14,12 @@ they are, which can add a candidate but never lose one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from duecare.llm.corpus import KEY_TYPE, document_key, whole_text
 
 SUFFIX_FIELDS = ("suffix0", "suffix1", "suffix2", "suffix3")
 
+_MIN_BLOCK_BYTES = 2**23
 _MAX_BLOCK_ROWS = 2**15 - 1
 _DOCUMENT = f"key: {KEY_TYPE}, doc_id: bigint, n_shingles: bigint, fingerprint: binary"
 # A tag is the row of the block's only document with the token, or minus the number that have it.
@@ -44,7 +48,7 @@ _PROFILE = f"{_DOCUMENT}, prefix: array<struct<token: bigint, position: bigint,
 
 
 def prefix_profiles(
-    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
+    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int | None = None
 ) -> DataFrame:
     """Per row: ``key``, ``doc_id``, ``n_shingles``, the set's ``fingerprint`` and its ``prefix``.
 
@@ -57,6 +61,7 @@ def prefix_profiles(
         document_key().alias("key"), F.col("doc_id").cast("bigint"), whole_text().alias("text")
     )
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block_bytes = block_bytes or block_bytes_for(text_bytes)
     tally = partial(
         _tally_blocks, width=width, block_bytes=block_bytes, buckets=1 + text_bytes // block_bytes
     )
@@ -71,6 +76,33 @@ def prefix_profiles(
     )
 
 
+def block_bytes_for(text_bytes: int) -> int:
+    """A block size that keeps the tallies packed: 8 MB up to 0.7 TB of text, 100 MB at 100 TB.
+
+    Every block sends a row to every bucket. With blocks that grow as the square root of the corpus,
+    that is about one row per hundred bytes of text; with fixed ones, it ends at one per shingle.
+    """
+    return max(_MIN_BLOCK_BYTES, 10 * math.isqrt(text_bytes))
+
+
+def cut_blocks(rows: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """Whole rows in blocks of about ``block_bytes`` of ``text``, however they were batched."""
+    # Each row is charged enough that its place in a block fits into a tag.
+    row_bytes = 1 + block_bytes // _MAX_BLOCK_ROWS
+
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        bytes_before = 0
+        for batch in rows:
+            lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + row_bytes
+            numbers = (bytes_before + np.cumsum(lengths) - lengths) // block_bytes
+            bytes_before += lengths.sum()
+            for start, stop in pairwise([*run_starts(numbers).tolist(), len(batch)]):
+                yield numbers[start], batch[start:stop]
+
+    for _, parts in groupby(numbered_parts(), itemgetter(0)):
+        yield pa.Table.from_batches([part for _, part in parts])
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles; too few words make one shingle."""
     words = batches.split_words(pc.ascii_lower(texts))
@@ -92,19 +124,15 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def _tally_blocks(
     rows: Iterable[pa.RecordBatch], width: int, block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    row_bytes = 1 + block_bytes // _MAX_BLOCK_ROWS
-    blocks = (
-        batch[start:stop]
-        for batch in rows
-        for start, stop in batches.row_ranges(batch["text"], block_bytes, row_bytes)
-    )
+    blocks = cut_blocks(rows, block_bytes)
     for number, block in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
         yield _tally(block, number, width, buckets)
     batches.release_memory()
 
 
-def _tally(block: pa.RecordBatch, number: int, width: int, buckets: int) -> pa.RecordBatch:
-    sets = [own for texts in batches.slices([block["text"]]) for own in shingle_sets(texts, width)]
+def _tally(block: pa.Table, number: int, width: int, buckets: int) -> pa.RecordBatch:
+    slices = batches.slices(block["text"].chunks)
+    sets = [own for texts in slices for own in shingle_sets(texts, width)]
     sizes = np.array([len(shingles) for shingles in sets])
     tokens = (np.concatenate(sets) % np.uint64(buckets << 32)).astype(np.int64)
     order = np.argsort(tokens)
@@ -115,9 +143,8 @@ def _tally(block: pa.RecordBatch, number: int, width: int, buckets: int) -> pa.R
 
     repeated = np.repeat(counts > 1, counts)
     fingerprints = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets])
-    documents = as_structs(
-        key=block["key"], doc_id=block["doc_id"], n_shingles=sizes, fingerprint=fingerprints
-    )
+    keys, ids = block["key"].combine_chunks(), block["doc_id"].combine_chunks()
+    documents = as_structs(key=keys, doc_id=ids, n_shingles=sizes, fingerprint=fingerprints)
     roster = as_structs(
         documents=as_lists(documents, [len(sets)]),
         tokens=as_lists(tokens[repeated], [repeated.sum()]),

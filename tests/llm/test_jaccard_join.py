@@ -8,13 +8,15 @@ import string
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from duecare.llm.jaccard_join import JaccardJoin
 from duecare.llm.queries import near_duplicate_components
-from duecare.llm.rare_prefixes import prefix_profiles
+from duecare.llm.rare_prefixes import block_bytes_for, cut_blocks, prefix_profiles
 from tests.comparing import values
 from tests.llm import texts as t
+from tests.test_query_plans import configured
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -90,7 +92,27 @@ def test_prefixes_do_not_depend_on_how_blocks_are_cut(spark):
         docs = t.documents(spark, families(7), partitions)
         return sorted(prefix_profiles(docs, 4, Fraction(4, 5), block_bytes=2_000).collect())
 
-    assert profiles(1) == profiles(5)
+    expected = profiles(1)
+    assert profiles(5) == expected
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert profiles(2) == expected
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 1_000])
+def test_blocks_fill_up_across_batches(batch_rows):
+    rows = pa.table({"text": ["x" * 99] * 95}).to_batches(batch_rows)
+    assert [len(block) for block in cut_blocks(rows, 4_000)] == [40, 40, 15]
+
+
+def test_a_block_of_empty_texts_has_no_more_rows_than_a_tag_can_name():
+    rows = pa.table({"text": [""] * 100_000}).to_batches(10_000)
+    sizes = [len(block) for block in cut_blocks(rows, block_bytes_for(10**14))]
+    assert sum(sizes) == 100_000 and max(sizes) < 2**15
+
+
+@pytest.mark.parametrize("text_bytes", [10**9, 10**12, 10**14])
+def test_the_rows_between_blocks_and_buckets_grow_no_faster_than_the_corpus(text_bytes):
+    assert (text_bytes // block_bytes_for(text_bytes)) ** 2 <= text_bytes // 100
 
 
 def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
