@@ -22,6 +22,7 @@ from duecare.sources.ledger import logged_on
 from duecare.sources.tables import read_table, read_tables
 from tests import builders as b
 from tests.comparing import assert_same_rows, run_sql, values
+from tests.shuffles import watch_shuffles
 
 CUT = date(2023, 12, 18)
 
@@ -258,6 +259,17 @@ def test_a_large_block_is_joined_up_by_a_linear_number_of_pairs(spark):
     assert values(persons, "person_id") == ["copy000"] * 60
 
 
+def test_facts_that_nobody_shares_are_shuffled_only_as_hashes(spark, monkeypatch):
+    twins = [patient(own, "Nina Example", "Z1", "800777888") for own in "AB"]
+    observations = b.table(spark, "observations", twins + strangers(1_000))
+    shuffles = watch_shuffles(monkeypatch, record_matching, "materialize")
+    persons = record_matching.persons(observations, record_matching.scored_pairs(observations))
+
+    assert values(persons.where("records > 1"), "person_id") == ["A", "A"]
+    assert max(rows for columns, rows in shuffles if {"fact", "record"} <= columns) < 100
+    assert [columns for columns, rows in shuffles if rows > 2_500] == [{"fact", "count"}]
+
+
 def test_the_same_patient_id_on_two_servers_is_two_persons(spark):
     rows = [
         patient("7", "Lena Fictive", "A1", source="north"),
