@@ -22,7 +22,7 @@ from duecare.sources.ledger import logged_on
 from duecare.sources.tables import read_table, read_tables
 from tests import builders as b
 from tests.comparing import assert_same_rows, run_sql, values
-from tests.shuffles import watch_shuffles
+from tests.shuffles import shuffles_of, watch_shuffles
 
 CUT = date(2023, 12, 18)
 
@@ -270,6 +270,16 @@ def test_facts_that_nobody_shares_are_shuffled_only_as_hashes(spark, monkeypatch
     assert [columns for columns, rows in shuffles if rows > 2_500] == [{"fact", "count"}]
 
 
+def test_scoring_shuffles_only_the_facts_of_candidates(spark):
+    # A fact that everybody has makes nobody a candidate.
+    crowd = [{**row, **b.lmp("2023-07-07")} for row in strangers(1_000)]
+    twins = [patient("A", "Nina Example", "Z1", "800777888"), patient("B", "Nina Example", "Z1")]
+    pairs = record_matching.scored_pairs(b.table(spark, "observations", twins + crowd))
+
+    assert max(rows for columns, rows in shuffles_of(pairs) if "fact" in columns) < 100
+    assert values(pairs, "patient_id", "other_patient_id") == [("B", "A")]
+
+
 def test_the_same_patient_id_on_two_servers_is_two_persons(spark):
     rows = [
         patient("7", "Lena Fictive", "A1", source="north"),
