@@ -17,6 +17,7 @@ from duecare.sources.stored import KeyedTable, SnapshotTable
 from duecare.sources.tables import read_table
 from tests import builders as b
 from tests.comparing import values
+from tests.shuffles import watch_shuffles
 
 
 def test_a_failed_write_leaves_no_trace_and_a_repeated_one_changes_nothing(spark, tmp_path):
@@ -83,6 +84,35 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
     assert load(*first) == load(*second) == unchanged
 
 
+def test_a_merge_shuffles_whole_rows_only_of_ids_that_repeat(spark, tmp_path, monkeypatch):
+    def version(number: int, day: int) -> dict:
+        stamp = b.utc(f"2024-01-0{day}")
+        return b.observation(f"day {day}", observation_id=number, last_updated=stamp)
+
+    first = [version(number, 2) for number in (*range(1_000), 5)]
+    second = [version(7, 3), version(8, 1), *(version(1_000 + n, 3) for n in range(200))]
+    loads = [b.table(spark, "observations", rows) for rows in (first, second)]
+    settings = spark.conf.getAll
+    shuffles = watch_shuffles(monkeypatch, folders, "publish")
+    stored = CurrentObservations(spark, str(tmp_path), ids_per_run=400)
+    for load in loads:
+        stored.merge(load)
+
+    outcomes = Counter(values(stored.read(), "outcome", "identifier"))
+    assert outcomes == {("kept", "day 2"): 999, ("updated", "day 3"): 1, ("inserted", "day 3"): 200}
+    assert 0 < sum(rows for columns, rows in shuffles if "components" in columns) < 20
+    assert spark.conf.getAll == settings
+
+
+def test_a_load_in_no_order_is_not_stored_as_many_small_files(spark, tmp_path):
+    rows = [b.observation(observation_id=number) for number in (*range(600), 5, 1_000, 1_001)]
+    stored = CurrentObservations(spark, str(tmp_path), ids_per_run=1_000)
+    stored.merge(b.table(spark, "observations", rows).repartition(140, "observation_id"))
+
+    assert values(stored.read(), "observation_id") == [*range(600), 1_000, 1_001]
+    assert len(list(tmp_path.glob("batch=0/bucket=0/part-*"))) == 1
+
+
 def test_running_a_day_again_replaces_only_that_day(spark, tmp_path):
     def backfill(name: str, first_day: date, **extra) -> list[tuple]:
         data = b.write_tables(tmp_path / name, observations=patients, **extra)
