@@ -280,6 +280,36 @@ def test_scoring_shuffles_only_the_facts_of_candidates(spark):
     assert values(pairs, "patient_id", "other_patient_id") == [("B", "A")]
 
 
+def test_namesakes_are_shuffled_by_name_and_not_by_every_spelling(spark, monkeypatch):
+    unnumbered = [{**row, "identifier": None} for row in strangers(300)]
+    rows = [{**row, "source": server} for row in unnumbered for server in ("north", "south")]
+    shuffles = watch_shuffles(monkeypatch, record_matching, "materialize")
+    pairs = record_matching.scored_pairs(b.table(spark, "observations", rows))
+    shuffles += shuffles_of(pairs)
+
+    # One row per record, and the odd spelling that falls on a name's place in the bitmap.
+    largest = max(count for columns, count in shuffles if columns & {"record", "block"})
+    assert largest < len(rows) + 10
+    odds = 0.1 / len(rows) * (0.7 * (len(rows) - 1) / 0.5)
+    expected = [(True, True, None, pytest.approx(odds / (1 + odds)))] * 300
+    evidence = "similar_name", "same_name", "same_identifier", "match_probability"
+    assert values(pairs, *evidence) == expected
+
+
+def test_a_spelling_of_two_names_counts_every_record_once(spark):
+    rows = [patient(own, "Nina Example", own) for own in "ABC"]
+    rows += [patient(own, "Nina Exmple", own) for own in "CD"]
+    pairs = record_matching.scored_pairs(b.table(spark, "observations", rows + strangers(96)))
+    assert values(pairs, "patient_id", "other_patient_id") == [(own, "C") for own in "ABD"]
+
+    rows.append(patient("E", "Nina Exomple", "A"))
+    pairs = record_matching.scored_pairs(b.table(spark, "observations", rows + strangers(95)))
+    # Three records besides A and E have the spelling "exmple", although C has it by both names.
+    odds = 0.1 / 100 * (0.28 * 99 / 3.5) * (0.6 * 99 / 0.01)
+    misspelt = values(pairs.where("NOT same_name"), "similar_name", "match_probability")
+    assert misspelt == [(True, pytest.approx(odds / (1 + odds)))]
+
+
 def test_the_same_patient_id_on_two_servers_is_two_persons(spark):
     rows = [
         patient("7", "Lena Fictive", "A1", source="north"),
