@@ -165,10 +165,11 @@ class ReminderJob:
         if not run.has_started():
             cohort = _not_handled_by(finished, select(self._current_ledger(settings)))
             folders.publish(build_outbox(cohort, settings), run.path("outbox"), unless_empty=True)
+        handled = 0
         if run.has_started():
             after_step(Step.OUTBOX)
-            self._send_and_record(run, sender, after_step)
-        return self._result(run.outcomes(), settings, run.run_id)
+            handled = self._send_and_record(run, sender, after_step)
+        return self._result(handled, run.outcomes(), settings, run.run_id)
 
     def todays_runs(self, settings: RunSettings) -> list[LiveRun]:
         """Today's finished live runs, and last the one that was stopped or comes next."""
@@ -186,8 +187,8 @@ class ReminderJob:
         own = self.ledger.read_imported(), self.ledger.read_month(settings.today)
         return stacked(self._shared("send_ledger"), *own)
 
-    def _append_report(self, settled: DataFrame, settings: RunSettings, run_id: str) -> None:
-        """Add a run's rows in order of identifier, numbered on from the last existing row."""
+    def _append_report(self, settled: DataFrame, settings: RunSettings, run_id: str) -> int:
+        """Add a run's rows in order of identifier, numbered on from the last; return how many."""
         existing = self._shared("report_sheet").union(self.report.read())
         last = existing.agg(F.max("row_no")).first()[0] or 0
         rows = outcomes.report_rows(settled, settings).orderBy(F.asc_nulls_last("identifier"))
@@ -195,6 +196,7 @@ class ReminderJob:
         rows = numbered.between(0, len(numbered), "row_no")
         rows = rows.withColumn("row_no", F.col("row_no") + last + 1)
         self.report.append(rows, settings.today, run_id)
+        return len(numbered)
 
     def _warn_of_hazards(self, settings: RunSettings) -> None:
         day_before = replace(settings, run_at=settings.run_at - timedelta(days=1))
@@ -207,12 +209,13 @@ class ReminderJob:
     def _dry_run(self, cohort: DataFrame, settings: RunSettings) -> RunResult:
         imagined = outcomes.dry_outcomes(build_outbox(cohort, settings), settings)
         imagined, run_id = folders.materialize(imagined, "test-run"), f"test-{uuid.uuid4().hex}"
-        self._append_report(imagined, settings, run_id)
-        return self._result(imagined, settings, run_id)
+        handled = self._append_report(imagined, settings, run_id)
+        return self._result(handled, imagined, settings, run_id)
 
     def _send_and_record(
         self, run: LiveRun, sender: Sender, after_step: Callable[[Step], None]
-    ) -> None:
+    ) -> int:
+        """Take a run through its remaining steps, and return its number of patients."""
         settings, outbox, attempts = run.settings, run.outbox(), run.attempts(self.pacing)
         requests = send_requests(outbox, settings)
         attempts.send_first(requests, sender)
@@ -224,12 +227,14 @@ class ReminderJob:
         settled = run.outcomes()
         self.ledger.append(outcomes.ledger_rows(settled, settings), settings.today, run.run_id)
         after_step(Step.LEDGER)
-        self._append_report(settled, settings, run.run_id)
+        handled = self._append_report(settled, settings, run.run_id)
         after_step(Step.REPORT)
+        return handled
 
-    def _result(self, settled: DataFrame, settings: RunSettings, run_id: str) -> RunResult:
+    def _result(
+        self, handled: int, settled: DataFrame, settings: RunSettings, run_id: str
+    ) -> RunResult:
         reported = typed_report(self.report.read_run(settings.today, run_id)).drop("row_no")
-        handled = reported.count()
         _LOG.info("handled %d patients for %s on %s", handled, settings.template_id, settings.today)
         return RunResult(handled, settled, reported)
 

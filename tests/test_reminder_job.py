@@ -122,6 +122,22 @@ def test_a_run_sends_falls_back_and_records_once_a_day(job, records, gateway):
     assert gateway.dialled() == EACH_ONCE
 
 
+def test_a_run_does_not_read_its_report_back_to_count_it(spark, job, gateway, monkeypatch):
+    twice = b.observation("M1", telecoms=b.phoned("1200"))
+    nameless = b.observation(None, patient_id=None, names=b.named(None), telecoms=b.phoned(None))
+    blank = b.observation("", telecoms=b.phoned("2200"))
+    records = b.cohort_inputs(spark, [twice, twice, nameless, blank])[:2]
+
+    monkeypatch.setattr(type(records[0]), "count", lambda _: pytest.fail("rows were read back"))
+    runs = EXTRACT_RUN, LIVE_EXTRACT_RUN, LIVE_EXTRACT_RUN
+    results = [job.run(*records, settings, gateway.sender) for settings in runs]
+
+    assert [result.handled for result in results] == [3, 3, 0]
+    reported = [values(result.report_rows, "identifier") for result in results]
+    assert reported == [[None, "", "M1"], [None, "", "M1"], []]
+    assert [run.has_started() for run in job.todays_runs(LIVE_EXTRACT_RUN)] == [True, False]
+
+
 def test_a_stop_after_every_step_changes_nothing(job, records, gateway):
     for stop in list(Step)[:-1]:
 
