observation_ingest: write the visit months without sorting

Symptom: Loading an observation export held every row of a task uncompressed in memory, and spilled once a split was large.
Evidence: Spark sorted whole rows by visit month so as to keep one file open at a time. On 2.16 million rows, that sort took 268 MB in the largest task, even with 16 MB splits.
Fix: During the write a task may keep up to 64 month files open, so rows go straight from the scan to their file. Beyond that Spark sorts the remaining rows, and a limit that the session has set is respected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 680 -> 699 s, shuffle 0.00 -> 0.00 GB, spill 2.10 -> 0.00 GB, read 2.23 -> 2.22 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 2857 -> 2984 s, shuffle 0.00 -> 0.00 GB, spill 13.65 -> 0.00 GB, read 13.64 -> 13.51 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 1812 -> 0 MB; with hot keys, at 1 GB of input CPU 738 -> 636 s, shuffle 0.00 -> 0.00 GB, spill 2.18 -> 0.00 GB, read 2.25 -> 2.24 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,21 @@ def set_if_unset(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
     return names
 
 
+@contextmanager
+def open_files_per_task(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let partitioned writes keep ``most`` files open in a task, unless the session has a limit.
+
+    A task that may keep only one open sorts all its rows by partition first, and spills them. With
+    more, it sorts only the rows that are left if it reaches the limit.
+    """
+    borrowed = set_if_unset(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(most)})
+    try:
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+
+
 def _fit_to_cores(spark: SparkSession) -> None:
     """Give each core several tasks of every scan and shuffle, unless the session says otherwise.
 

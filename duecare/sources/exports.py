@@ -14,6 +14,7 @@ from duecare.functions.json_text import member_text
 from duecare.operators.contacts import is_empty
 from duecare.operators.readings import VERSION_KEY, visit_date
 from duecare.operators.relational import split_by_keys
+from duecare.session import open_files_per_task
 from duecare.sources import folders, schemas
 from duecare.sources.schemas import QUARANTINE, VISIT_MONTH
 from duecare.sources.stored import Batches, SnapshotTable
@@ -42,6 +43,8 @@ CONDITION_EXPORT_NAMES = {
 }
 
 _LOADED = f"{schemas.OBSERVATIONS}, visit_date date, reason string, {VISIT_MONTH} string"
+# About five years of visits. An open file buffers compressed pages, where a sort holds whole rows.
+_OPEN_MONTHS = 64
 
 
 class ObservationLoad(NamedTuple):
@@ -86,7 +89,8 @@ def load_observations(spark: SparkSession, export_path: str, table_path: str) ->
     checked = export.withColumn("visit_date", visit_date()).withColumns(
         {"reason": reason, VISIT_MONTH: F.coalesce(month, F.lit(QUARANTINE))}
     )
-    folders.publish(checked, table.next_folder(), partition_by=[VISIT_MONTH])
+    with open_files_per_task(spark, _OPEN_MONTHS):
+        folders.publish(checked, table.next_folder(), partition_by=[VISIT_MONTH])
     stored = spark.read.schema(_LOADED).parquet(table_path).select(*checked.columns)
     set_aside = F.col(VISIT_MONTH) == QUARANTINE
     return ObservationLoad(

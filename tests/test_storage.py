@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duecare.plans.cohort import cohort_backfill
@@ -144,6 +145,50 @@ def test_loaded_and_quarantined_observations_are_exactly_the_export(spark, awkwa
     assert reasons == {(True, "missing_visit_date"), (False, "unreadable_visit_date")}
 
 
+def write_export(spark, path: Path, rows: list[dict]) -> str:
+    export = b.table(spark, "observations", rows).coalesce(1)
+    export.withColumnsRenamed(exports.OBSERVATION_EXPORT_NAMES).write.parquet(str(path))
+    return str(path)
+
+
+def test_a_load_writes_its_months_without_sorting_or_shuffling(spark, tmp_path, monkeypatch):
+    rows = [b.observation(last_visit_date=b.days_ago(days)) for days in (0, 400, 40, 0)]
+    export = write_export(spark, tmp_path / "export", rows)
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        command = writer.format("parquet")._jwrite.saveCommand(spark._jvm.scala.Some(path))
+        plan_only = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+        planned = spark._jsparkSession.sessionState().executePlan(command, plan_only)
+        plans.append(planned.executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    settings = spark.conf.getAll
+    exports.load_observations(spark, export, str(tmp_path / "table"))
+
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("months", [0, 3, 100])
+def test_a_load_keeps_odd_rows_however_many_months_it_has(spark, tmp_path, months):
+    days = [f"{2015 + month // 12}-{month % 12 + 1}-9" for month in range(months)]
+    # Made-up missing and unreadable dates, between the readable ones.
+    texts = [text for day in days for text in (day, None, "", "2023-02-30")]
+    odd = {"components": [None, ""], "names": [], "telecoms": None}
+    rows = [b.observation(None, last_visit_date=text, **odd) for text in texts] * 2
+    export = write_export(spark, tmp_path / "export", rows)
+    loaded, quarantine = exports.load_observations(spark, export, str(tmp_path / "table"))
+
+    given = b.table(spark, "observations", rows)
+    halves = (Counter(values(half, *given.columns)) for half in (loaded, quarantine))
+    assert sum(halves, Counter()) == Counter(values(given))
+    assert values(loaded, "last_visit_date") == sorted(days * 2)
+    assert len(loaded.select("_metadata.file_path").distinct().collect()) == months
+
+
 def test_a_later_load_adds_only_the_new_versions(spark, tmp_path):
     def load(name: str, *rows: dict) -> list[tuple]:
         export = b.table(spark, "observations", rows)
