@@ -114,6 +114,57 @@ def test_a_load_in_no_order_is_not_stored_as_many_small_files(spark, tmp_path):
     assert len(list(tmp_path.glob("batch=0/bucket=0/part-*"))) == 1
 
 
+def test_a_merge_chooses_its_buckets_from_one_scan_of_the_load(spark, tmp_path, monkeypatch):
+    data = b.write_tables(tmp_path / "data", observations=[b.observation(), b.observation()])
+    load = read_table(spark, data, "observations")
+    stored = CurrentObservations(spark, str(tmp_path / "table"))
+    stored.merge(load)
+    scanned, collect = [], type(load).collect
+
+    def watched(rows):
+        scanned.append(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(type(load), "collect", watched)
+    stored.merge(load)
+    assert scanned == [load.inputFiles()]
+
+
+@pytest.mark.parametrize(("open_cost", "files"), [("128m", 1), ("0", 4)])
+def test_stored_tasks_count_towards_scattering(spark, tmp_path, monkeypatch, open_cost, files):
+    monkeypatch.setattr("duecare.sources.current_observations._TASKS_PER_BUCKET", 4)
+    # The cost of opening a file decides whether each stored file gets a task, or all share one.
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.openCostInBytes", open_cost)
+    own.conf.set("spark.sql.files.minPartitionNum", "1")
+    nulls = {name: F.lit(None).cast(kind) for name, kind in b.table(own, "observations").dtypes}
+    stored = CurrentObservations(own, str(tmp_path))
+    for start in (0, 3):
+        ids = own.range(start, start + 3, numPartitions=3)
+        stored.merge(ids.withColumns(nulls | {"observation_id": F.col("id")}))
+
+    assert values(stored.read(), "observation_id") == list(range(6))
+    assert len(list(tmp_path.glob("batch=1/bucket=0/part-*"))) == files
+
+
+def test_a_merge_takes_nulls_copies_and_empty_loads(spark, tmp_path):
+    def load(*versions: tuple) -> list[tuple]:
+        rows = [
+            b.observation(text, observation_id=number, last_updated=day and b.utc(day))
+            for number, day, text in versions
+        ]
+        stored.merge(b.table(spark, "observations", rows * 2))
+        return values(stored.read(), "observation_id", "identifier", "outcome")
+
+    stored, early, late = CurrentObservations(spark, str(tmp_path)), "2024-01-01", "2024-01-02"
+    assert load() == []
+    first = [(None, early, "old"), (None, late, ""), (1, None, "undated"), (2, early, "dated")]
+    assert load(*first)[0] == (None, "", "inserted")
+    merged = [(None, "", "kept"), (1, None, "updated"), (2, "dated", "kept")]
+    assert load((1, early, None), (2, None, "undated")) == merged
+    assert load() == [(number, text, "kept") for number, text, _ in merged]
+
+
 def test_running_a_day_again_replaces_only_that_day(spark, tmp_path):
     def backfill(name: str, first_day: date, **extra) -> list[tuple]:
         data = b.write_tables(tmp_path / name, observations=patients, **extra)
